@@ -13,8 +13,14 @@ from regatlas.functions import numbers
 from regatlas.functions.columns import derive, named, those_that_hold
 from regatlas.functions.markup import NAMESPACE, end_tag, start_tag
 from regatlas.operators.joins import union
-from regatlas.operators.lanes import Lane, divide, greatest, total
-from regatlas.sources.documents import FIELD_PLACE, document_elements, parse_documents, summarize_documents
+from regatlas.operators.lanes import Lane, greatest, total
+from regatlas.sources.documents import (
+    FIELD_PLACE,
+    flatten_documents,
+    number_elements,
+    parse_documents,
+    summarize_documents,
+)
 from regatlas.storage.scratch import scratch_scope, stage
 from regatlas.storage.tables import Table
 
@@ -54,16 +60,13 @@ DOCUMENT_RULES: Rules = {
 }
 BLOCK_RULES: Rules = {
     "block_has_name": (SCHEMA, _not_a_name("block"), "block"),
-    "block_name_unique": (SCHEMA, "block IS NOT NULL AND block_uses > 1", "block"),
     "block_has_base_address": (SCHEMA, _absent("block_offset"), "block"),
     "block_has_range": (SCHEMA, _absent("block_range"), "block"),
     "base_address_is_number": (CONSISTENCY, _not_at_least("block_offset", "block_start", 0), "block_offset"),
     "range_is_positive": (CONSISTENCY, _not_at_least("block_range", "block_size", 1), "block_range"),
-    "blocks_disjoint": (CONSISTENCY, "block_size > 0 AND block_start <= block_reach", "block"),
 }
 REGISTER_RULES: Rules = {
     "register_has_name": (SCHEMA, _not_a_name("reg"), "reg"),
-    "register_name_unique": (SCHEMA, "reg IS NOT NULL AND register_uses > 1", "reg"),
     "register_has_offset": (SCHEMA, _absent("addr"), "reg"),
     "register_has_size": (SCHEMA, _absent("reg_size"), "reg"),
     "register_has_field": (SCHEMA, "field_pos = 0", "reg"),
@@ -71,23 +74,30 @@ REGISTER_RULES: Rules = {
     "size_is_positive": (CONSISTENCY, _not_at_least("reg_size", "reg_width", 1), "reg_size"),
     "size_within_block_width": (CONSISTENCY, "reg_width > try_cast(block_width AS BIGINT)", "reg"),
     "register_within_block": (CONSISTENCY, "register_size > block_size - register_start", "reg"),
-    "registers_disjoint": (CONSISTENCY, "register_size > 0 AND register_start <= register_reach", "reg"),
 }
 FIELD_RULES: Rules = {
     "field_has_name": (SCHEMA, _not_a_name("field"), "field"),
-    "field_name_unique": (SCHEMA, "field IS NOT NULL AND field_uses > 1", "field"),
     "field_has_bit_offset": (SCHEMA, _absent("bit_offset"), "field"),
     "field_has_bit_width": (SCHEMA, _absent("width"), "field"),
     "reset_has_value": (SCHEMA, f"n_resets > 0 AND {_absent('reset_value')}", "field"),
     "bit_width_is_positive": (CONSISTENCY, _not_at_least("width", "field_size", 1), "width"),
     "field_within_register": (CONSISTENCY, "field_size > try_subtract(reg_width, field_start)", "field"),
-    "fields_disjoint": (CONSISTENCY, "field_size > 0 AND field_start <= field_reach", "field"),
     "reset_is_number": (CONSISTENCY, _not_at_least("reset_value", "reset_size", 1), "reset_value"),
     "reset_within_field": (CONSISTENCY, "field_size > 0 AND reset_size > field_size", "reset_value"),
 }
+# These hold among the blocks of a memory map, the registers of a block and the fields of a register.
+SIBLING_RULES: Rules = {
+    "name_unique": (SCHEMA, "name IS NOT NULL AND uses > 1", "name"),
+    "overlaps_no_other": (CONSISTENCY, "size > 0 AND start <= reach", "name"),
+}
 
-# For each kind of element: which rows stand for one, and the column with its name.
-_LEVELS = {"block": ("opens_block", "block"), "register": ("opens_register", "reg"), "field": ("field_pos > 0", "field")}
+# For each kind of element, outermost first: the rows that stand for one, the column with its name, and its rules.
+_ELEMENTS = {
+    "block": ("opens_block", "block", BLOCK_RULES),
+    "register": ("opens_register", "reg", REGISTER_RULES),
+    "field": ("field_pos > 0", "field", FIELD_RULES),
+}
+_POSITIONS = FIELD_PLACE[1:]
 
 
 def check_conformance(spark: SparkSession, folder: str, output: str) -> DataFrame:
@@ -97,61 +107,56 @@ def check_conformance(spark: SparkSession, folder: str, output: str) -> DataFram
     violations and the first of them. A document that breaks none has one row, with a null rule.
     """
     with scratch_scope(spark):
-        late_resets = rf"text RLIKE r'{end_tag('resets')}\s*+(?!{start_tag('bitWidth')}|{start_tag('typeIdentifier')})'"
+        in_order = "|".join(map(start_tag, ("typeIdentifier", "bitWidth")))
+        late_resets = rf"text RLIKE r'{end_tag('resets')}\s*+(?!{in_order})'"
         chunks = stage(derive(parse_documents(spark, folder), late_resets=late_resets).drop("text"))
-        misordered = chunks.groupBy("xml_name").agg(*named(late_resets="any(late_resets)"))
-        documents = summarize_documents(chunks).join(misordered, "xml_name")
-
-        on_documents = [
-            *_cases("true", {"well_formed": (SCHEMA, "NOT well_formed", "xml_name")}),
-            *_cases("well_formed", DOCUMENT_RULES),
-        ]
-        on_elements = [
-            case
-            for (is_one, _), rules in zip(_LEVELS.values(), (BLOCK_RULES, REGISTER_RULES, FIELD_RULES))
-            for case in _cases(is_one, rules)
-        ]
-        elements = divide(stage(_measure(document_elements(chunks))), ["xml_name"]).each(_compare_siblings)
-        found = [
-            elements.selectExpr(*FIELD_PLACE, f"inline({those_that_hold(on_elements)})"),
-            documents.selectExpr("xml_name", f"inline({those_that_hold(on_documents)})"),
-        ]
-        violations = Table(spark, f"{output}/violations").replace(union(found))
-
-        place = FIELD_PLACE[1:]
-        first = f"min(struct({', '.join(place)}, example))"
+        orders = chunks.groupBy("xml_name").agg(*named(late_resets="any(late_resets)"))
+
+        malformed = _broken({"well_formed": (SCHEMA, "true", "xml_name")})
+        on_documents = summarize_documents(chunks).join(orders, "xml_name")
+        on_documents = on_documents.selectExpr("xml_name", f"inline(if(well_formed, {_broken(DOCUMENT_RULES)}, {malformed}))")
+        on_elements = flatten_documents(chunks).each(_check_elements)
+        violations = Table(spark, f"{output}/violations").replace(union([on_elements, on_documents]))
+
+        first = f"min(struct({', '.join(_POSITIONS)}, example))"
         broken = violations.groupBy("xml_name", "rule", "level").agg(*named(n="count(*)", first=first))
-        report = misordered.select("xml_name").join(broken, "xml_name", "left")
+        report = orders.select("xml_name").join(broken, "xml_name", "left")
         report = report.selectExpr("xml_name", "rule", "level", "coalesce(n, 0) AS n_violations", "first.*")
         return Table(spark, f"{output}/conformance").replace(report)
 
 
-def _cases(applies: str, rules: Rules) -> list[tuple[str, str]]:
-    return [
-        (f"{applies} AND ({broken})", f"struct('{rule}' AS rule, '{level}' AS level, {example} AS example)")
-        for rule, (level, broken, example) in rules.items()
-    ]
-
-
-def _measure(elements: DataFrame) -> DataFrame:
-    return derive(
-        elements,
+def _check_elements(documents: Lane) -> DataFrame:
+    """Apply each element's own rules, then compare siblings, for which all three kinds take one narrow shape."""
+    rows = derive(
+        number_elements(documents),
         block_start=numbers.address_number("block_offset"),
         block_size=numbers.address_number("block_range"),
         register_start=numbers.address_number("addr"),
         register_size="ceil(reg_width / 8)",
         field_start=numbers.address_number("bit_offset"),
-        field_size=numbers.address_number("width"),
+        field_size=f"coalesce({numbers.int32('width')}, {numbers.address_number('width')})",
         reset_size=f"length(bin({numbers.reset_bits('reset_value')}))",
     )
 
-
-def _compare_siblings(documents: Lane) -> DataFrame:
-    """Tell each element how often its name was used so far, and how far the siblings below it reach."""
-    rows = documents.rows
-    for depth, (level, (is_one, name)) in enumerate(_LEVELS.items(), 1):
-        parent, order = FIELD_PLACE[:depth], FIELD_PLACE[depth:]
-        last = f"CASE WHEN {is_one} AND {level}_size > 0 THEN try_add({level}_start, {level}_size - 1) END"
-        rows = documents.running(rows, [*parent, name], order, **{f"{level}_uses": total(f"int({is_one})")})
-        rows = documents.running(rows, parent, [f"{level}_start", *order], **{f"{level}_reach": greatest(last).before()})
-    return rows
+    def shape(depth: int, kind: str, name: str, rules: Rules) -> str:
+        parent = f"array({', '.join(_POSITIONS[:depth])}) AS parent, {_POSITIONS[depth]} AS position"
+        extent = f"{kind}_start AS start, {kind}_size AS size"
+        return f"struct('{kind}' AS kind, {parent}, {name} AS name, {extent}, {_broken(rules)} AS own)"
+
+    shapes = [(is_one, shape(depth, kind, *rest)) for depth, (kind, (is_one, *rest)) in enumerate(_ELEMENTS.items())]
+    elements = rows.selectExpr("xml_name", f"inline({those_that_hold(shapes)})")
+    siblings = ["xml_name", "parent"]
+    reach = greatest("CASE WHEN size > 0 THEN try_add(start, size - 1) END").before()
+    elements = documents.running(elements, siblings, ["start", "position"], reach=reach)
+    elements = documents.running(elements, [*siblings, "name"], ["position"], uses=total("1"))
+    place = (f"get(array_append(parent, position), {depth}) AS {name}" for depth, name in enumerate(_POSITIONS))
+    among_siblings = _broken(SIBLING_RULES, prefix="concat(kind, '_')")
+    return elements.selectExpr("xml_name", *place, f"inline(concat(own, {among_siblings}))")
+
+
+def _broken(rules: Rules, prefix: str = "''") -> str:
+    """An array of the rules that a row breaks."""
+    return those_that_hold(
+        (broken, f"struct(concat({prefix}, '{rule}') AS rule, '{level}' AS level, {example} AS example)")
+        for rule, (level, broken, example) in rules.items()
+    )

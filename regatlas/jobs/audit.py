@@ -9,7 +9,13 @@ from regatlas.operators.joins import lookup, union
 from regatlas.operators.lanes import Lane, total
 from regatlas.operators.registers import FIELD_VALUES, REGISTER_ORDER, decode_access, fields_in_registers
 from regatlas.operators.sheets import REGISTER, SHEET
-from regatlas.sources.documents import FIELD_PLACE, document_elements, parse_documents, summarize_documents
+from regatlas.sources.documents import (
+    FIELD_PLACE,
+    flatten_documents,
+    number_elements,
+    parse_documents,
+    summarize_documents,
+)
 from regatlas.sources.store import Store
 from regatlas.storage.scratch import scratch_scope, stage
 from regatlas.storage.tables import Table
@@ -29,8 +35,8 @@ def audit_export(store: Store, output: str) -> DataFrame:
     written = Table(spark, f"{output}/manifest").read().where("status = 'written'")
     with scratch_scope(spark):
         chunks = stage(parse_documents(spark, xml_folder(output)).drop("text"))
-        fields = document_elements(chunks).where("field_pos > 0").select(*FIELD_PLACE, *_FIELD_FACTS)
-        fields = Table(spark, f"{output}/document_fields").replace(fields)
+        fields = flatten_documents(chunks).each(number_elements).where("field_pos > 0")
+        fields = Table(spark, f"{output}/document_fields").replace(fields.select(*FIELD_PLACE, *_FIELD_FACTS))
         documents = written.join(identities(store.vendor_rows), "workbook_id")
         documents = derive(documents, well_formed="true", right_namespace="true")
         differences = [

@@ -25,7 +25,7 @@ def live_workbooks(judged: DataFrame) -> DataFrame:
 def catalog_rows(store: Store, live: DataFrame) -> DataFrame:
     """The fields of the given workbooks that some block maps. No other sheet is normalized."""
     owners = live.select("workbook_id", "path").join(identities(store.vendor_rows), "workbook_id")
-    mapped = lookup(named_sheets(store.address_rows), owners, "workbook_id")
+    mapped = stage(lookup(named_sheets(store.address_rows), owners, "workbook_id"))
     rows = store.register_sheets.only(mapped).each(lambda sheets: sheets.join(field_records(sheets), mapped))
     return rows.select(*CATALOG_COLUMNS)
 

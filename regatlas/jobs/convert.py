@@ -6,6 +6,7 @@ from regatlas.functions import paths
 from regatlas.functions.columns import derive, named
 from regatlas.jobs.export import count_elements, export_judged, xml_folder
 from regatlas.jobs.ingest import unseen_files
+from regatlas.jobs.steps import side_by_side
 from regatlas.jobs.validate import validate_workbooks
 from regatlas.operators.joins import id_filter, lookup
 from regatlas.operators.render import render_documents
@@ -18,6 +19,9 @@ from regatlas.storage.folders import Location, OwnFolder
 from regatlas.storage.scratch import scratch_scope, stage
 from regatlas.storage.tables import KeyedTable, Table
 
+_VERDICT = ("workbook_id", "path", "modified_at", "error_codes")
+_SOURCE_DIGEST = "concat(sha2(content, 256), to_json(struct(vendor_sheet, address_sheet)))"
+
 
 class ConversionError(Exception):
     """A workbook has an error, and the job was told to fail on any."""
@@ -72,17 +76,17 @@ class XmlFolder:
             files = unseen_files(files, known) if self.ledger.exists() else files
             store = load_store(files)
             issues = stage(all_issues(store))
-            judged = verdicts(store.workbooks, issues).selectExpr(
-                "workbook_id", "path", "modified_at", "error_codes", "accepted", f"{paths.xml_name('path')} AS xml_name"
+            judged = stage(verdicts(store.workbooks, issues).select(*_VERDICT, "accepted"))
+            judged = derive(judged, xml_name=paths.xml_name("path"))
+            documents = newest_arrivals(known, judged, "xml_name")
+            digests = files.selectExpr("file_id AS workbook_id", f"{_SOURCE_DIGEST} AS source_digest")
+            entries, *_ = side_by_side(
+                self.spark,
+                lambda: stage(count_elements(store, judged).join(digests, "workbook_id")),
+                lambda: write_documents(render_documents(store, documents), self.folder, keep_identical=True),
+                lambda: self.issues.upsert(issues),
+                lambda: self.quarantine.upsert(judged.where("NOT accepted").select(*_VERDICT)),
             )
-            digest = "concat(sha2(content, 256), to_json(struct(vendor_sheet, address_sheet)))"
-            digests = files.selectExpr("file_id AS workbook_id", f"{digest} AS source_digest")
-            entries = stage(count_elements(store, judged).join(digests, "workbook_id"))
-
-            documents = newest_arrivals(known, entries, "xml_name")
-            write_documents(render_documents(store, documents), self.folder, keep_identical=True)
-            self.issues.upsert(issues)
-            self.quarantine.upsert(entries.where("NOT accepted").select("workbook_id", "path", "modified_at", "error_codes"))
             self.ledger.append(entries)
 
     def documents(self) -> DataFrame:

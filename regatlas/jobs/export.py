@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 from regatlas.functions import paths
 from regatlas.functions.columns import derive, named
+from regatlas.jobs.steps import side_by_side
 from regatlas.operators.blocks import address_blocks, with_sheet_totals
 from regatlas.operators.joins import lookup
 from regatlas.operators.registers import sheet_totals
@@ -33,11 +34,22 @@ def export_components(store: Store, output: str) -> DataFrame:
 def export_judged(store: Store, judged: DataFrame, output: str) -> DataFrame:
     """Write the newest accepted workbook of each file name to the XML folder of `output`.
 
-    Returns the `manifest` table: every workbook with its status and the size of its document.
+    Returns the `manifest` table, which is written last: every workbook with its status and the size
+    of its document. `judged` is read several times, so it should be stored or staged.
     """
-    manifest = Table(judged.sparkSession, f"{output}/manifest").replace(count_elements(store, settle_names(judged)))
-    write_documents(render_documents(store, manifest.where("status = 'written'")), xml_folder(output))
-    return manifest
+    spark = judged.sparkSession
+    counted, _ = side_by_side(
+        spark,
+        lambda: stage(count_elements(store, settle_names(judged))),
+        lambda: write_documents(render_documents(store, name_owners(judged)), xml_folder(output)),
+    )
+    return Table(spark, f"{output}/manifest").replace(counted)
+
+
+def name_owners(judged: DataFrame) -> DataFrame:
+    """For each `xml_name`, the newest accepted workbook that would have it."""
+    accepted = judged.where("accepted").selectExpr(f"{paths.xml_name('path')} AS xml_name", "path", *SAVE_ORDER)
+    return newest(accepted, "xml_name")
 
 
 def settle_names(judged: DataFrame) -> DataFrame:
@@ -47,8 +59,7 @@ def settle_names(judged: DataFrame) -> DataFrame:
     `duplicate_name` that another path took, or are `rejected`.
     """
     saves = derive(judged, xml_name=paths.xml_name("path"))
-    owners = newest(saves.where("accepted").select("xml_name", "path", *SAVE_ORDER), "xml_name")
-    owners = owners.selectExpr("xml_name", "workbook_id AS owner_id", "path AS owner_path")
+    owners = name_owners(judged).selectExpr("xml_name", "workbook_id AS owner_id", "path AS owner_path")
     status = """CASE
         WHEN NOT accepted THEN 'rejected'
         WHEN workbook_id = owner_id THEN 'written'
@@ -88,8 +99,7 @@ class ResumableExport:
         """The documents of this export. They are settled once, so a restart doesn't validate again."""
         if not self._due.exists():
             with scratch_scope(self.spark):
-                accepted = screen_workbooks(self.store).where("accepted")
-                owners = stage(newest(accepted.selectExpr(f"{paths.xml_name('path')} AS xml_name", *SAVE_ORDER), "xml_name"))
+                owners = stage(name_owners(screen_workbooks(self.store)))
                 self._due.replace(self._with_files(owners).selectExpr("workbook_id", "xml_name", "changed_ns AS stale_ns"))
         return self._due.read()
 

@@ -1,23 +1,14 @@
 """Load spreadsheet files into row tables, so that later jobs need not decode them again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
+from pyspark.sql import DataFrame
+
+from regatlas.jobs.steps import side_by_side
 from regatlas.operators.joins import id_filter, union
-from regatlas.sources.store import HEADERS, SCHEMAS, Store
+from regatlas.sources.store import HEADERS, Store, ingested_table
 from regatlas.sources.workbooks import load_store
 from regatlas.storage.scratch import scratch_scope, stage
-from regatlas.storage.tables import KeyedTable
-
-_TABLES = {
-    **{
-        f"{role}_rows": "workbook_id BIGINT, sheet STRING, row_idx BIGINT, "
-        + ", ".join(f"{column} STRING" for column in headers.values())
-        for role, headers in HEADERS.items()
-    },
-    "sheets": f"{SCHEMAS['sheets']}, role STRING",
-    "quarantine": SCHEMAS["workbooks"],
-    "workbooks": SCHEMAS["workbooks"],
-}
 
 
 def ingest_workbooks(files: DataFrame, output: str) -> Store:
@@ -30,12 +21,12 @@ def ingest_workbooks(files: DataFrame, output: str) -> Store:
     spark = files.sparkSession
     loaded = ingested_table(spark, output, "workbooks")
     with scratch_scope(spark):
-        batch = load_store(unseen_files(files, loaded.read()) if loaded.exists() else files)
-        for name in ("vendor_rows", "address_rows", "register_rows", "sheets"):
-            ingested_table(spark, output, name).upsert(getattr(batch, name))
-        ingested_table(spark, output, "quarantine").upsert(batch.workbooks.where("read_error IS NOT NULL"))
+        batch = load_store(unseen_files(files, loaded.read()) if loaded.exists() else files, descriptions=True)
+        rows = {name: getattr(batch, name) for name in ("vendor_rows", "address_rows", "register_rows", "sheets")}
+        rows["quarantine"] = batch.workbooks.where("read_error IS NOT NULL")
+        side_by_side(spark, *(partial(ingested_table(spark, output, name).upsert, rows[name]) for name in rows))
         loaded.upsert(batch.workbooks)
-    return open_ingested(spark, output)
+    return Store.read(spark, output)
 
 
 def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
@@ -44,15 +35,6 @@ def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     return id_filter(stage(unseen), "file_id")(files)
 
 
-def ingested_table(spark: SparkSession, output: str, name: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/{name}", ["workbook_id"], _TABLES[name])
-
-
-def open_ingested(spark: SparkSession, output: str) -> Store:
-    """The store that `ingest_workbooks` keeps in a folder."""
-    return Store(lambda name: ingested_table(spark, output, name).read())
-
-
 def rows_by_role(store: Store) -> DataFrame:
     """The three row tables of an ingested store as one, with the `role` of each row."""
     return union(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regatlas.functions import access, numbers
-from regatlas.functions.columns import derive, named, text_array
+from regatlas.functions.columns import derive, text_array
 from regatlas.operators.joins import lookup
 from regatlas.operators.normalize import drop_reserved
 from regatlas.operators.sheets import ROW

@@ -45,7 +45,7 @@ def cluster_blocks(register_rows: RegisterRows, output: str, k: int = 8, seed: i
     if len(centres) > k:
         vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(points)
         fitted = KMeans(k=k, seed=seed, weightCol="weight", tol=1e-3).fit(vectors).clusterCenters()
-        centres = _fill_clusters(points, [centre.tolist() for centre in fitted], k)
+        centres = fill_clusters(points, [centre.tolist() for centre in fitted], k)
 
     clustered = derive(profiles, cluster_id=f"{_nearest(centres)}.cluster_id")
     means = {share: f"avg({share})" for share in SHARES}
@@ -55,7 +55,7 @@ def cluster_blocks(register_rows: RegisterRows, output: str, k: int = 8, seed: i
     return clustered
 
 
-def _fill_clusters(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
+def fill_clusters(points: DataFrame, centres: list[Point], k: int) -> list[Point]:
     """K-means may leave a cluster empty. Reseed such clusters at the point farthest from all centres."""
     while True:
         placed = derive(points, nearest=_nearest(centres)).groupBy("nearest.cluster_id")

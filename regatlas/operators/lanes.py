@@ -108,14 +108,16 @@ class Lane:
         return rows
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on the keys of the lane; `how` is `inner`, `left_semi` or `right`."""
+        """Join on the keys of the lane; `how` is `inner` or `right`."""
         if how == "right" and self.heavy is not None:
             other = lookup(other, self.heavy, self.keys, "left_anti")
-        return rows.join(other, list(self.keys), how)
+        # The rows are already in place for a merge. Spark can't see how far they have grown since the
+        # scan, and might otherwise broadcast them.
+        return rows.hint("merge").join(other, list(self.keys), how)
 
-    def only(self, groups: DataFrame) -> "Lane":
-        """The lane of just those groups whose keys are in `groups`."""
-        return replace(self, source=self.join(self.source, groups.select(*self.keys), "left_semi"))
+    def only(self, groups: DataFrame) -> "Lane | None":
+        """The lane of just those groups whose keys are in `groups`. A short list applies before the shuffle."""
+        return replace(self, source=self.source.join(groups.select(*self.keys), list(self.keys), "left_semi"))
 
 
 class SlicedLane(Lane):
@@ -135,7 +137,7 @@ class SlicedLane(Lane):
         in_slice = [*by, "_slice"]
         values = {f"_value_{name}": fold.value for name, fold in folds.items()}
         cut = derive(rows.repartitionByRange(self.slices, *by, *order), _slice="spark_partition_id()", **values)
-        own = stage(super().running(cut, in_slice, order, **folds))
+        own = stage(super().running(cut.repartitionById(self.slices, "_slice"), in_slice, order, **folds))
 
         summaries = {f"_earlier_{name}": fold.summary(f"_value_{name}", order) for name, fold in folds.items()}
         earlier_slices = f"{_window(by, ['_slice'])} {_BEFORE_ROW}"
@@ -169,7 +171,13 @@ class SlicedLane(Lane):
             return union([self.join(rows, other), unmatched])
         salted = derive(rows, _salt=f"pmod(hash(*), {self.slices})")
         repeated = derive(other, _salt=f"explode(sequence(0, {self.slices - 1}))")
-        return lookup(salted, repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return lookup(salted.hint("merge"), repeated, [*self.keys, "_salt"]).drop("_salt")
+
+    def only(self, groups: DataFrame) -> "Lane | None":
+        wanted, any_wanted = _pin(lookup(groups.select(*self.keys), self.heavy, self.keys, "left_semi").distinct())
+        if not any_wanted:
+            return None
+        return replace(self, source=lookup(self.source, wanted, self.keys, "left_semi"))
 
 
 @dataclass(frozen=True)
@@ -183,19 +191,18 @@ class Lanes:
         return union(step(lane) for lane in self.lanes)
 
     def only(self, groups: DataFrame) -> "Lanes":
-        return Lanes([lane.only(groups) for lane in self.lanes])
+        """Just the groups whose keys are in `groups`. The sliced lane falls away if none of them is heavy."""
+        return Lanes([narrowed for lane in self.lanes if (narrowed := lane.only(groups))])
 
 
 def divide(rows: DataFrame, keys: Sequence[str], weight: str = "count(*)") -> Lanes:
     """Weigh every group, in one pre-aggregated pass over the few columns it takes, and pick its lane."""
     spark = rows.sparkSession
     limit = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    heavy = rows.groupBy(*keys).agg(*named(weight=weight)).where(f"weight > {limit}").drop("weight")
-    found = heavy.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if not found.num_rows:
+    weights = rows.groupBy(*keys).agg(*named(weight=weight))
+    heavy, any_heavy = _pin(weights.where(f"weight > {limit}").drop("weight"))
+    if not any_heavy:
         return Lanes([Lane(rows, keys)])
-    fits = found.num_rows <= MAX_BROADCAST_KEYS
-    heavy = F.broadcast(spark.createDataFrame(found, heavy.schema)) if fits else stage(heavy)
     return Lanes(
         [
             Lane(lookup(rows, heavy, keys, "left_anti"), keys, heavy),
@@ -214,5 +221,13 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
 
 
+def _pin(keys: DataFrame) -> tuple[DataFrame, bool]:
+    """A list of keys made cheap to join with, and whether it has any: broadcast if it proves short, else staged."""
+    found = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if found.num_rows > MAX_BROADCAST_KEYS:
+        return stage(keys), True
+    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)), found.num_rows > 0
+
+
 def _window(by: Sequence[str], order: Sequence[str] = ()) -> str:
     return f"PARTITION BY {', '.join(by)}" + (f" ORDER BY {', '.join(order)}" if order else "")

@@ -35,7 +35,7 @@ def outline_components(nested: DataFrame) -> DataFrame:
     return nested.groupBy(*_BLOCK).agg(
         *named(
             n_registers="coalesce(max(array_max(registers.reg_pos)), 0)",
-            n_fields="sum(size(flatten(registers.fields)))",
+            n_fields="sum(aggregate(registers.n_fields, 0L, (total, n) -> total + n))",
             first_reg="min_by(try_element_at(registers.reg, 1), part)",
             last_reg="max_by(try_element_at(registers.reg, -1), part)",
         )
@@ -49,7 +49,7 @@ def _nest_sheets(sheets: Lane, fields_per_part: int) -> DataFrame:
     register = ("reg_pos", "reg", "addr", "reg_width")
     return (
         fields.groupBy(*SHEET, "part", *register)
-        .agg(*named(fields=f"sort_array(collect_list({_FIELD}))"))
+        .agg(*named(n_fields="count(*)", fields=f"sort_array(collect_list({_FIELD}))"))
         .groupBy(*SHEET, "part")
-        .agg(*named(registers=f"sort_array(collect_list(struct({', '.join(register)}, fields)))"))
+        .agg(*named(registers=f"sort_array(collect_list(struct({', '.join(register)}, n_fields, fields)))"))
     )

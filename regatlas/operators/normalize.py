@@ -103,6 +103,17 @@ def element_names(rows: DataFrame) -> DataFrame:
     return derive(rows, reg=f"if(n IS NULL, reg, {cells.element_name('base_name', 'n')})")
 
 
+def expand_rows(sheets: Lane, rows: DataFrame) -> DataFrame:
+    """Turn each described row of an array into one row per element, with that element's name and address."""
+    return (
+        sheets.spread(rows, "row_idx")
+        .transform(base_addresses, where="kind = 'array'")
+        .transform(repeat_per_element)
+        .transform(element_addresses)
+        .transform(element_names)
+    )
+
+
 @per_sheet
 def expand_arrays(sheets: Lane) -> DataFrame:
     """One row per element of each register array, with its name and address."""
@@ -119,16 +130,8 @@ def normalize_registers(sheets: Lane) -> DataFrame:
     Sizes are summed first, so padding counts toward `reg_width`. The order of a sheet's fields is
     `row_idx`, then `n`.
     """
-    rows = describe_rows(sheets).transform(drop_incomplete).transform(drop_reserved)
-    return (
-        sheets.spread(rows, "row_idx")
-        .transform(base_addresses, where="kind = 'array'")
-        .transform(bit_offsets)
-        .transform(repeat_per_element)
-        .transform(element_addresses)
-        .transform(element_names)
-        .select(*ROW, *FIELD_COLUMNS)
-    )
+    rows = describe_rows(sheets).transform(drop_incomplete).transform(drop_reserved).transform(bit_offsets)
+    return expand_rows(sheets, rows).select(*ROW, *FIELD_COLUMNS)
 
 
 @per_sheet

@@ -94,7 +94,7 @@ def render_documents(store: Store, documents: DataFrame) -> DataFrame:
     rows. Fields travel as their few short values and become text only after the shuffle.
     """
     documents = documents.select("workbook_id", "xml_name")
-    blocks = lookup(address_blocks(store.address_rows), documents.select("workbook_id"), "workbook_id")
+    blocks = stage(address_blocks(lookup(store.address_rows, documents, "workbook_id", "left_semi")))
     places = blocks.selectExpr(*SHEET, f"{_INSIDE} AS in_component", "block_row", f"{_INSIDE} AS in_block")
 
     component_tags = documents.join(identities(store.vendor_rows), "workbook_id").selectExpr(

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 
 from regatlas.functions import access, cells, numbers
 from regatlas.functions.columns import derive, named, text_array, those_that_hold
-from regatlas.operators.blocks import identities, unmapped_blocks
+from regatlas.operators.blocks import HAS_IDENTITY, unmapped_blocks
 from regatlas.operators.joins import lookup, union
 from regatlas.operators.lanes import Lane
 from regatlas.operators.normalize import YIELDS_FIELDS, describe_rows
-from regatlas.operators.sheets import ROW, per_sheet
+from regatlas.operators.sheets import ROW, SHEET, per_sheet
 from regatlas.sources.store import ADDRESS_SHEET, HEADERS, Store
+from regatlas.storage.scratch import stage
 
 ISSUE_COLUMNS = ("workbook_id", "code", "sheet", "row_idx", "header", "severity")
 
@@ -67,25 +68,14 @@ def readable_workbooks(store: Store) -> DataFrame:
 
 def workbook_issues(store: Store) -> DataFrame:
     """Structural faults: an unreadable file, no identity, no blocks, missing columns, blank block cells."""
-    readable = readable_workbooks(store)
-    with_blocks = store.address_rows.select("workbook_id").distinct()
     address_rows = store.address_rows
     if "sheet" not in address_rows.columns:
         address_rows = derive(address_rows, sheet=f"'{ADDRESS_SHEET}'")
-
-    def error(rows: DataFrame, code: str, *place: str) -> DataFrame:
-        return rows.selectExpr("workbook_id", f"'{code}' AS code", "'error' AS severity", *place)
-
     in_sheets = [
-        error(missing_columns(store.sheets), "missing_column", "sheet", "header"),
-        _findings(address_rows, BLOCK_WARNINGS).distinct(),
-    ]
-    issues = [
-        error(store.workbooks.where("read_error IS NOT NULL"), "unreadable"),
-        error(readable.join(identities(store.vendor_rows), "workbook_id", "left_anti"), "missing_vendor"),
-        error(readable.join(with_blocks, "workbook_id", "left_anti"), "missing_blocks"),
-        lookup(union(in_sheets), readable, "workbook_id"),
+        missing_columns(store.sheets).selectExpr(*SHEET, "header", "'missing_column' AS code", "'error' AS severity"),
+        derive(_findings(address_rows, BLOCK_WARNINGS).distinct(), severity="'warning'"),
     ]
+    issues = [_missing_parts(store), lookup(union(in_sheets), readable_workbooks(store), "workbook_id")]
     return union(issues).select(*ISSUE_COLUMNS)
 
 
@@ -114,11 +104,42 @@ def verdicts(workbooks: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def screen_workbooks(store: Store) -> DataFrame:
-    """Each workbook with just `accepted` and `error_codes`, which spares the search for warnings."""
-    errors = union([workbook_issues(store).where("severity = 'error'"), row_issues(store.register_sheets, ROW_ERRORS)])
+    """Each workbook with just `accepted` and `error_codes`. Only the few suspect sheets are normalized for that."""
+    suspects = store.register_sheets.only(stage(suspect_sheets(store.register_rows)))
+    errors = union([workbook_issues(store).where("severity = 'error'"), row_issues(suspects, ROW_ERRORS)])
     return verdicts(store.workbooks, errors).select("workbook_id", "path", "modified_at", "accepted", "error_codes")
 
 
+def suspect_sheets(register_rows: DataFrame) -> DataFrame:
+    """The sheets that may have one of the `ROW_ERRORS`, found without sorting or shuffling any row.
+
+    The fill only copies cells. So an error takes a cell that is bad as typed, or a first row without access code.
+    """
+    kind = cells.declaration_kind("reg", cells.start_bound("reg"), cells.end_bound("reg"))
+    bad_cell = f"""(width IS NOT NULL AND {numbers.int32("width")} IS NULL)
+        OR (attribute IS NOT NULL AND NOT {access.is_known_code("attribute")})
+        OR {kind} = 'bad_range'"""
+    signs = named(bad_cell=f"any({bad_cell})", starts_blank="min_by(attribute IS NULL, row_idx)")
+    return register_rows.groupBy(*SHEET).agg(*signs).where("bad_cell OR starts_blank").select(*SHEET)
+
+
+def _missing_parts(store: Store) -> DataFrame:
+    """The errors that concern a workbook as a whole. One aggregate over three tables replaces two joins."""
+    marks = [
+        store.workbooks.selectExpr("workbook_id", "read_error IS NULL AS readable"),
+        store.vendor_rows.selectExpr("workbook_id", "row_idx", f"{HAS_IDENTITY} AS identified"),
+        store.address_rows.selectExpr("workbook_id", "true AS has_blocks"),
+    ]
+    facts = named(readable="any(readable)", identified="min_by(identified, row_idx)", has_blocks="any(has_blocks)")
+    codes = [
+        ("NOT readable", "'unreadable'"),
+        ("readable AND identified IS NOT TRUE", "'missing_vendor'"),
+        ("readable AND has_blocks IS NOT TRUE", "'missing_blocks'"),
+    ]
+    workbooks = union(marks).groupBy("workbook_id").agg(*facts)
+    return workbooks.selectExpr("workbook_id", f"explode({those_that_hold(codes)}) AS code", "'error' AS severity")
+
+
 def _findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     found = those_that_hold(
         (check.condition, f"struct('{check.code}' AS code, '{check.header}' AS header, '{check.severity}' AS severity)")

@@ -10,7 +10,7 @@ from regatlas.learning import access_codes, clusters, outliers
 from regatlas.operators.validation import screen_workbooks
 from regatlas.plans.files import MIDYEAR
 from regatlas.sources.store import Store
-from regatlas.storage.scratch import new_folder, scratch_scope, stage
+from regatlas.storage.scratch import new_folder, scratch_scope
 from regatlas.storage.tables import Table
 
 
@@ -44,7 +44,7 @@ def issue_trends(spark: SparkSession, folder: str) -> DataFrame:
 def access_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The published registers by vendor and library, with their access types and subtotals."""
     store = Store.read(spark, folder)
-    return statistics.access_mix(catalog_rows(store, stage(live_workbooks(screen_workbooks(store)))))
+    return statistics.access_mix(catalog_rows(store, live_workbooks(screen_workbooks(store))))
 
 
 def distinct_name_estimates(spark: SparkSession, folder: str) -> DataFrame:

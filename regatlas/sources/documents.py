@@ -1,8 +1,8 @@
 """IP-XACT documents read back into tables.
 
 An ordinary document is parsed whole, under the nested schema of a component. A large one is cut
-into chunks before a block, register or field. Each chunk is wrapped in the elements that are open
-at its two ends, which makes it a small component of its own, so that many tasks share the file.
+into chunks between two blocks, registers or fields. Each chunk is wrapped in the elements that are
+open at its ends, which makes it a small component of its own, so that many tasks share the file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from regatlas.functions.columns import derive, named
 from regatlas.functions.markup import NAMESPACE, PREFIX, end_tag, start_tag
 from regatlas.operators.blocks import IDENTITY
-from regatlas.operators.lanes import Lane, divide, latest, task_count, total
+from regatlas.operators.lanes import Lane, Lanes, divide, latest, task_count, total
 from regatlas.storage.files import list_files, read_chunks
 
 CHUNK_BYTES = 2 * 2**20
@@ -58,9 +58,9 @@ def parse_documents(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_B
     """One row per chunk of every document in a folder, with its nested `blocks` and its `text`.
 
     The chunk at `offset` 0 also has the identity and the namespace. Stage the columns that you
-    need before passing the result to `document_elements`, which reads it more than once.
+    need before passing the result to `flatten_documents`, which reads it more than once.
     """
-    cut = f"<{PREFIX}:({'|'.join(_CUT_BEFORE)})>".encode()
+    cut = rf"</{PREFIX}:({'|'.join(_CUT_BEFORE)})>(?=\s{{0,200}}<{PREFIX}:\1>)".encode()
     chunks = read_chunks(list_files(spark, folder), folder, cut, chunk_bytes, task_count(spark))
     around = {name: _NESTING[: _NESTING.index(name)] for name in _CUT_BEFORE}
     reopen = " ".join(f"WHEN '{name}' THEN '{start_tag(*outer)}'" for name, outer in around.items())
@@ -108,12 +108,8 @@ def summarize_documents(chunks: DataFrame) -> DataFrame:
     )
 
 
-def document_elements(chunks: DataFrame) -> DataFrame:
-    """One row per field element, with its register and block and the position of all three.
-
-    An empty block or register keeps one row, with 0 for the positions below it. `opens_block` and
-    `opens_register` mark the first row of each.
-    """
+def flatten_documents(chunks: DataFrame) -> Lanes:
+    """The elements of the chunks as flat rows, dealt to lanes by document. `number_elements` completes them."""
 
     def leaves(parent: str, columns: dict[str, str]) -> list[str]:
         return [f"{parent}.{_child(tag)} AS {column}" for tag, column in columns.items()]
@@ -140,21 +136,26 @@ def document_elements(chunks: DataFrame) -> DataFrame:
             "r IS NOT NULL AND coalesce(f, 0) = 0 AND (b > 0 OR r > 0 OR NOT starts_at <=> 'field') AS opens_register",
         )
     )
+    return divide(rows, ["xml_name"])
 
-    def number(lane: Lane) -> DataFrame:
-        order = ["offset", "b", "r", "f"]
-        placed = lane.running(
-            lane.rows,
-            FIELD_PLACE[:1],
-            order,
-            block_pos=total("int(opens_block)"),
-            block_leaves=latest("CASE WHEN opens_block THEN block_leaves END"),
-            register_leaves=latest("CASE WHEN opens_block OR opens_register THEN register_leaves END"),
-        )
-        placed = lane.running(placed, FIELD_PLACE[:2], order, reg_pos=total("int(opens_register)"))
-        return lane.running(placed, FIELD_PLACE[:3], order, field_pos=total("int(f IS NOT NULL)"))
 
-    numbered = divide(rows, ["xml_name"]).each(number)
+def number_elements(documents: Lane) -> DataFrame:
+    """One row per field element, with its register and block and the position of all three.
+
+    An empty block or register keeps one row, with 0 for the positions below it. `opens_block` and
+    `opens_register` mark the first row of each.
+    """
+    order = ["offset", "b", "r", "f"]
+    rows = documents.running(
+        documents.rows,
+        FIELD_PLACE[:1],
+        order,
+        block_pos=total("int(opens_block)"),
+        block_leaves=latest("CASE WHEN opens_block THEN block_leaves END"),
+        register_leaves=latest("CASE WHEN opens_block OR opens_register THEN register_leaves END"),
+    )
+    rows = documents.running(rows, FIELD_PLACE[:2], order, reg_pos=total("int(opens_register)"))
+    rows = documents.running(rows, FIELD_PLACE[:3], order, field_pos=total("int(f IS NOT NULL)"))
     values = ("block_leaves.*", "register_leaves.*", *_FIELD_LEAVES.values(), "reset_value", "n_resets")
-    elements = numbered.select(*FIELD_PLACE, "opens_block", "opens_register", *values)
+    elements = rows.select(*FIELD_PLACE, "opens_block", "opens_register", *values)
     return derive(elements, reg_width="try_cast(reg_size AS BIGINT)")

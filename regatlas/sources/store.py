@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regatlas.operators.joins import id_filter
 from regatlas.operators.lanes import Lanes
 from regatlas.operators.sheets import divide_sheets
+from regatlas.storage.tables import KeyedTable
 
 # The usual names of the two special sheets, and the headers of each role with the columns they fill.
 VENDOR_SHEET = "version"
@@ -40,21 +41,41 @@ SCHEMAS = {
     "address_rows": f"workbook_id BIGINT, row_idx BIGINT, {_text_columns('address')}, description STRING",
     "register_rows": f"workbook_id BIGINT, sheet STRING, row_idx BIGINT, {_text_columns('register')}, description STRING",
 }
+# Files may name their special sheets freely, so ingested tables also keep those names and the roles.
+_INGESTED = {
+    "workbooks": SCHEMAS["workbooks"],
+    "quarantine": SCHEMAS["workbooks"],
+    "sheets": f"{SCHEMAS['sheets']}, role STRING",
+    "vendor_rows": f"{SCHEMAS['vendor_rows']}, sheet STRING",
+    "address_rows": f"{SCHEMAS['address_rows']}, sheet STRING",
+    "register_rows": SCHEMAS["register_rows"],
+}
 
 # Orders the saves of a workbook from oldest to newest.
 SAVE_ORDER = ("modified_at", "workbook_id")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `<folder>/<name>.parquet`, under its declared schema."""
+    """A table of the store in `folder`: the one that the ingest job keeps there, or else `<name>.parquet`."""
+    if name in _INGESTED and (table := ingested_table(spark, folder, name)).exists():
+        return table.read()
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def ingested_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/{name}", ["workbook_id"], _INGESTED[name])
+
+
 def sheet_role(vendor_sheet: str = f"'{VENDOR_SHEET}'", address_sheet: str = f"'{ADDRESS_SHEET}'") -> str:
     """SQL for the role of `sheet`, given SQL for the names of the two special sheets."""
     return f"CASE sheet WHEN {vendor_sheet} THEN 'vendor' WHEN {address_sheet} THEN 'address' ELSE 'register' END"
 
 
+def with_roles(sheets: DataFrame) -> DataFrame:
+    """A sheet list with each sheet's `role`. Unless it states them, the usual sheet names decide."""
+    return sheets if "role" in sheets.columns else sheets.selectExpr("*", f"{sheet_role()} AS role")
+
+
 class Store:
     """Workbooks loaded cell by cell into five tables, each opened when it is first used.
 
@@ -79,9 +100,7 @@ class Store:
 
     @cached_property
     def sheets(self) -> DataFrame:
-        """The sheet list. Unless it states each sheet's `role`, the usual sheet names decide."""
-        sheets = self._open("sheets")
-        return sheets if "role" in sheets.columns else sheets.selectExpr("*", f"{sheet_role()} AS role")
+        return with_roles(self._open("sheets"))
 
     @cached_property
     def vendor_rows(self) -> DataFrame:

@@ -78,15 +78,19 @@ def route_rows(records: DataFrame) -> DataFrame:
     return records.where("row_idx > 0").selectExpr("file_id", "sheet", "row_idx", "role", *cells)
 
 
-def load_store(files: DataFrame) -> Store:
-    """Decode the files once and present them as a store, in which `file_id` is the `workbook_id`."""
+def load_store(files: DataFrame, descriptions: bool = False) -> Store:
+    """Decode the files once and present them as a store, in which `file_id` is the `workbook_id`.
+
+    The conversion never uses the DESCRIPTION column, which is bulky, so it is null unless asked for.
+    """
     cells = {column: _cell_under(header) for headers in HEADERS.values() for header, column in headers.items()}
+    cells["description"] = _cell_under("DESCRIPTION") if descriptions else "CAST(NULL AS STRING)"
     records = derive(decode_files(files), **cells).withColumnRenamed("file_id", "workbook_id")
     records = stage(derive(records, headers="CASE WHEN row_idx = 0 THEN headers END").drop("col_idxs", "texts"))
 
     def rows_of(role: str) -> DataFrame:
         rows = records.where(f"role = '{role}' AND row_idx > 0")
-        return rows.select("workbook_id", "sheet", "row_idx", *HEADERS[role].values())
+        return rows.select("workbook_id", "sheet", "row_idx", *HEADERS[role].values(), "description")
 
     failures = records.where("error IS NOT NULL").selectExpr("workbook_id", "error AS read_error")
     saves = files.selectExpr("file_id AS workbook_id", "path", "modified_at", "arrived_at")

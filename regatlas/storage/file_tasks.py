@@ -18,8 +18,8 @@ from pyspark import TaskContext
 Batches = Iterator[pa.RecordBatch]
 
 COPY_BYTES = 2**20
-# Enough to hold any tag at which a document may be cut.
-_LONGEST_TAG = 64
+# The most bytes that a pattern may need to see in order to cut a file.
+_LONGEST_CUT = 512
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -99,7 +99,7 @@ def look_up(batches: Batches, folder: str) -> Batches:
 
 
 def read_chunks(batches: Batches, folder: str, cut: bytes) -> Batches:
-    """Read byte ranges of files, moving both ends forward to the next match of `cut`.
+    """Read byte ranges of files, moving both ends forward to where the next match of `cut` ends.
 
     Gives the `content` between, and in `starts_at` and `stops_at` what the pattern captured there.
     These are null at the two ends of the file.
@@ -156,6 +156,6 @@ def _describe(entries: list[fs.FileInfo], folder: str) -> pa.RecordBatch:
 
 def _next_cut(file: pa.NativeFile, position: int, pattern: re.Pattern) -> tuple[int, str | None]:
     for start in range(position, file.size(), 2**16):
-        if match := pattern.search(file.read_at(2**16 + _LONGEST_TAG, start)):
-            return start + match.start(), match[1].decode()
+        if match := pattern.search(file.read_at(2**16 + _LONGEST_CUT, start)):
+            return start + match.end(), match[1].decode()
     return file.size(), None

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from regatlas.functions import access, cells, numbers
-from regatlas.functions.columns import named, those_that_hold
+from regatlas.functions.columns import derive, named, those_that_hold
 from regatlas.operators.joins import id_filter, union
 from regatlas.operators.lanes import Lane
-from regatlas.operators.registers import registers
+from regatlas.operators.normalize import YIELDS_FIELDS, describe_rows, expand_rows
+from regatlas.operators.registers import registers_of
 from regatlas.operators.sheets import CELLS, ROW, SHEET, divide_sheets, per_sheet
-from regatlas.sources.store import sheet_role
+from regatlas.sources.store import with_roles
 from regatlas.storage.tables import KeyedTable, Table
 from regatlas.streaming.runner import start, start_batches
 
@@ -43,10 +44,18 @@ def stored_alerts(spark: SparkSession, output: str) -> DataFrame:
 @per_sheet
 def register_totals(sheets: Lane) -> DataFrame:
     """The rows of each sheet, and the registers, fields and bits that they yield, zero included."""
-    rows = sheets.rows.groupBy(*SHEET).agg(*named(n_rows="count(DISTINCT row_idx)", last_row="max(row_idx)"))
-    yields = {"n_registers": "count(*)", "n_fields": "sum(n_fields)", "total_bits": "sum(reg_width)"}
-    yielded = registers(sheets).groupBy(*SHEET).agg(*named(**yields))
-    return rows.join(yielded, list(SHEET), "left").fillna(0, list(yields))
+    # The rows that yield nothing come along as one nameless register, so that a single pass counts all.
+    rows = derive(describe_rows(sheets), reg=f"if({YIELDS_FIELDS}, reg, NULL)", kind=f"if({YIELDS_FIELDS}, kind, NULL)")
+    grouped = registers_of(expand_rows(sheets, rows), n_rows="count_if(n IS NULL OR n = n_start)", end="max(row_idx)")
+    return grouped.groupBy(*SHEET).agg(
+        *named(
+            n_rows="sum(n_rows)",
+            last_row="max(end)",
+            n_registers="count(reg)",
+            n_fields="sum(if(reg IS NULL, 0, n_fields))",
+            total_bits="sum(if(reg IS NULL, 0, reg_width))",
+        )
+    )
 
 
 def start_register_totals(register_rows: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -79,7 +88,7 @@ def match_names(address_rows: DataFrame, sheets: DataFrame) -> DataFrame:
     key can: the late partner updates the row, and its warning turns null.
     """
     blocks = address_rows.selectExpr("workbook_id", "block AS name", "row_idx", "false AS is_sheet")
-    tabs = sheets.selectExpr("workbook_id", "sheet AS name", f"{sheet_role()} = 'register' AS is_sheet")
+    tabs = with_roles(sheets).selectExpr("workbook_id", "sheet AS name", "role = 'register' AS is_sheet")
     mentions = union([blocks.dropDuplicates(["workbook_id", "row_idx"]), tabs])
     names = mentions.groupBy("workbook_id", "name").agg(*named(n_blocks="count(row_idx)", has_sheet="any(is_sheet)"))
     warning = "CASE WHEN n_blocks > 0 AND NOT has_sheet THEN 'unmapped_block' WHEN n_blocks = 0 AND has_sheet THEN 'orphan_sheet' END"

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from regatlas.sources.store import read_table
+from regatlas.storage.folders import Location
 from regatlas.storage.scratch import scratch_path, scratch_scope
 
 
 def replay_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
     """A table of a store as a stream of at least `batches` batches, in the order it is stored in.
 
-    A table of many files is streamed where it lies, and files added later join the stream. A table
-    with too few is first cut into more, in scratch space.
+    A plain Parquet folder of many files is streamed where it lies, and files added later join the
+    stream. Any other table is first copied to scratch space, cut into enough files.
     """
     table = read_table(spark, folder, name).select(*columns)
     path = f"{folder}/{name}.parquet"
-    if len(table.inputFiles()) < batches:
+    if len(table.inputFiles()) < batches or not Location(spark, path).exists():
         path = scratch_path(spark)
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
     files = spark.read.schema(table.schema).parquet(path).inputFiles()

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from regatlas.sources.store import HEADERS, SCHEMAS
 from tests.support.spreadsheets import members, sheet_data, zipped
@@ -105,3 +106,12 @@ def write_store(folder: Path, books: Iterable[Workbook], on_top_of: str | None =
             table = pa.concat_tables([table, pq.read_table(f"{on_top_of}/{name}.parquet").cast(table.schema)])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
+
+
+def files_of(spark: SparkSession, contents: Iterable[Workbook | bytes | None], vendor_sheet: str | None = None) -> DataFrame:
+    """A frame of files. Bare contents are numbered from 0."""
+    rows = []
+    for number, item in enumerate(contents):
+        book, content = (item, item.content()) if isinstance(item, Workbook) else (Workbook(number), item)
+        rows.append((book.id, book.path, book.modified_at, book.modified_at + book.delay, vendor_sheet, None, content))
+    return spark.createDataFrame(as_table("workbook_files", rows))
