@@ -1,7 +1,6 @@
 """The command line: `python -m regatlas --help`."""
 
 import argparse
-import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -14,7 +13,7 @@ from regatlas.jobs.convert import ConversionError, XmlFolder, convert_folders_st
 from regatlas.jobs.export import ResumableExport, export_components
 from regatlas.jobs.ingest import ingest_workbooks
 from regatlas.jobs.validate import validate_workbooks
-from regatlas.plans import collection, components, files, quality, registers, streams
+from regatlas.plans import all_queries
 from regatlas.session import build_session
 from regatlas.sources.store import ADDRESS_SHEET, VENDOR_SHEET, Store
 from regatlas.sources.workbooks import open_files, with_sheet_names
@@ -87,16 +86,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query and write its rows to OUTPUT, a new Parquet folder."""
-    _queries()[args.name](spark, args.input).write.parquet(args.output)
-
-
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        name: function
-        for module in (files, registers, components, quality, collection, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+    all_queries()[args.name](spark, args.input).write.parquet(args.output)
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -118,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         if run is _query:
-            options.add_argument("name", metavar="NAME", choices=_queries(), help="one of: %(choices)s")
+            options.add_argument("name", metavar="NAME", choices=all_queries(), help="one of: %(choices)s")
         options.add_argument("input", metavar="INPUT", help=source)
         options.add_argument("output", metavar="OUTPUT", help="a folder that all executors can reach")
         if source == _FILES:

@@ -50,9 +50,9 @@ def count_overlaps(lane: Lane, ranges: DataFrame, name: str) -> DataFrame:
     group, cell = list(lane.keys), [*lane.keys, "level", "cell"]
     if not lane.sliced:
         # Most ranges overlap nothing, which one look at their sorted neighbours shows.
-        window = f"PARTITION BY {', '.join(group)} ORDER BY first"
-        reach = greatest("last").over("last", f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        ranges = derive(ranges, touched=f"{reach} >= first OR lead(first) OVER ({window}) <= last").where("touched")
+        reach = greatest("last").before().running(group, ["first"])
+        following = f"lead(first) OVER (PARTITION BY {', '.join(group)} ORDER BY first)"
+        ranges = derive(ranges, touched=f"{reach} >= first OR {following} <= last").where("touched")
 
     ranges = lane.totals(ranges, group, top_level=greatest(_TOP_LEVEL))
     cells = those_that_hold([*_COVERING_CELLS, ("true", f"struct({_STARTING_CELL} AS cell, false AS covers)")])

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regatlas.storage.scratch import stage
+
+MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -22,6 +25,17 @@ def lookup(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str =
     return many.join(one.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def pin(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute a list that is expected to be short, ready to join with, and tell whether it has any row.
+
+    It is broadcast if it proves short. Otherwise it is staged and joined by shuffle.
+    """
+    found = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if found.num_rows > MAX_BROADCAST_ROWS:
+        return stage(rows, lasting=True).hint("merge"), True
+    return F.broadcast(rows.sparkSession.createDataFrame(found, rows.schema)), found.num_rows > 0
+
+
 def id_filter(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows large tables to the integer ids found in `batch`.
 

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regatlas.functions.columns import derive, named
-from regatlas.operators.joins import lookup, union
+from regatlas.operators.joins import lookup, pin, union
 from regatlas.storage.scratch import stage
 
 HEAVY_ROWS_SETTING = "spark.regatlas.heavyGroupRows"
-DEFAULT_HEAVY_ROWS = 131072
-MAX_BROADCAST_KEYS = 100_000
+DEFAULT_HEAVY_ROWS = 250_000
+ROW_COUNT = "count(*)"
 
 _UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -32,7 +32,11 @@ _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of `value` that can be computed piecewise. The other texts are SQL templates."""
+    """An aggregate of `value` that can be computed piecewise.
+
+    `aggregate` is its SQL around one argument. `combine` is SQL that merges the result over the
+    `{earlier}` slices of a group with that over a row's `{own}` slice.
+    """
 
     value: str
     aggregate: str
@@ -44,13 +48,15 @@ class Fold:
         """The same running aggregate without the current row; null on the first row of a group."""
         return replace(self, frame=_BEFORE_ROW)
 
-    def over(self, value: str, window: str) -> str:
-        return f"{self.aggregate.format(value)} OVER ({window})"
+    def running(self, by: Sequence[str], order: Sequence[str]) -> str:
+        window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)} {self.frame}"
+        return f"{self.aggregate.format(self.value)} OVER ({window})"
 
-    def summary(self, value: str, order: Sequence[str]) -> str:
+    def summary(self, order: Sequence[str] = ()) -> str:
+        """The aggregate over a whole group, whatever order its rows come in."""
         if self.needs_order:
-            return f"max_by({value}, struct({', '.join(order)})) FILTER (WHERE {value} IS NOT NULL)"
-        return self.aggregate.format(value)
+            return f"max_by({self.value}, ({', '.join(order)})) FILTER (WHERE {self.value} IS NOT NULL)"
+        return self.aggregate.format(self.value)
 
 
 def total(value: str) -> Fold:
@@ -73,39 +79,44 @@ def latest(value: str) -> Fold:
 
 @dataclass(frozen=True)
 class Lane:
-    """Groups that each fit one task. `heavy` lists the keys that took the other lane."""
+    """Groups that each fit one task. `heavy` lists the keys of the heavy groups, if there are any.
+
+    The `by` columns of an operation are the lane's `keys`, or those and more. Spark sizes the one
+    shuffle by its bytes, unless `tasks` is given.
+    """
 
     source: DataFrame
     keys: Sequence[str]
     heavy: DataFrame | None = None
+    tasks: int | None = None
 
     sliced = False
 
     @property
     def rows(self) -> DataFrame:
         """The rows of the lane, ready for its other operations."""
-        return self.source.repartition(*self.keys)
-
-    def running(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
-        """Set one column per fold to its aggregate over the group's rows so far. `order` has no ties."""
-        window = _window(by, order)
-        return derive(rows, **{name: fold.over(fold.value, f"{window} {fold.frame}") for name, fold in folds.items()})
+        return self.source.repartition(self.tasks, *self.keys) if self.tasks else self.source.repartition(*self.keys)
 
-    def running_once(self, position: str, **folds: Fold) -> DataFrame:
-        """`running` over the lane's own rows, of which those at one position are copies and count once.
+    def fill_down(self, position: str, **sources: str) -> DataFrame:
+        """The lane's rows, with each named column set to the last non-null value of its source column so far.
 
-        The copies are spotted in the same pass, so the folds must be indifferent to repeats.
+        Rows at one integer `position` of a group are copies, and only one of them is kept.
         """
+        folds = {name: latest(source) for name, source in sources.items()}
         rows = self.running(self.rows, self.keys, [position], _previous=greatest(position).before(), **folds)
         return rows.where(f"NOT _previous <=> {position}").drop("_previous")
 
-    def totals(self, rows: DataFrame, by: Sequence[str], **folds: Fold) -> DataFrame:
-        """Add one column per fold, with its aggregate over all rows of the group."""
-        return derive(rows, **{name: fold.over(fold.value, _window(by)) for name, fold in folds.items()})
+    def running(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+        """Set one column per fold to its aggregate over the group's rows so far. `order` has no ties."""
+        return derive(rows, **{name: fold.running(by, order) for name, fold in folds.items()})
 
-    def spread(self, rows: DataFrame, *by: str) -> DataFrame:
-        """Prepare for a step that multiplies rows."""
-        return rows
+    def totals(self, rows: DataFrame, by: Sequence[str], weight: str = ROW_COUNT, **folds: Fold) -> DataFrame:
+        """Add one column per fold, with its aggregate over all rows of the group.
+
+        If the next step multiplies rows, `weight` should be the aggregate that tells how many a group becomes.
+        """
+        window = f"OVER (PARTITION BY {', '.join(by)})"
+        return derive(rows, **{name: f"{fold.summary()} {window}" for name, fold in folds.items()})
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys of the lane; `how` is `inner` or `right`."""
@@ -121,7 +132,11 @@ class Lane:
 
 
 class SlicedLane(Lane):
-    """Groups that are too heavy for one task. Its steps are staged, as each result is read twice."""
+    """Groups that are too heavy for one task.
+
+    Their subgroups, such as the registers of a giant sheet, are mostly small. So an operation on
+    subgroups weighs those in turn, and slices only the ones that are still heavy.
+    """
 
     sliced = True
 
@@ -129,55 +144,56 @@ class SlicedLane(Lane):
     def rows(self) -> DataFrame:
         return self.source
 
-    @property
-    def slices(self) -> int:
-        return task_count(self.source.sparkSession, per_core=4)
+    def fill_down(self, position: str, **sources: str) -> DataFrame:
+        # Positions are dense, so bands of consecutive ones make even slices without any sampling.
+        limit = heavy_rows(self.source.sparkSession)
+        in_band = [*self.keys, "_band"]
+        rows = derive(self.source, _band=f"{position} DIV {max(limit // 16, 2)}", **sources)
+        last_values = {name: latest(name).summary([position]) for name in sources}
+        bands = stage(rows.groupBy(*in_band).agg(*named(_size="count(*)", **last_values)))
+        if not bands.where(f"_size > {limit}").isEmpty():
+            # Only copies can overfill a band, and this folds them before they are shuffled.
+            rows = rows.distinct()
+        # Each band is headed by a row of what it inherits. Having no position, that row is then dropped.
+        heads = running(bands.drop("_size"), self.keys, ["_band"], **{name: latest(name).before() for name in sources})
+        filled = Lane(union([rows, heads]), in_band, tasks=self.tasks).fill_down(position, **{name: name for name in sources})
+        return filled.drop("_band")
 
     def running(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+        if len(by) > len(self.keys):
+            return divide(rows, by, tasks=self.tasks).each(lambda lane: lane.running(lane.rows, by, order, **folds))
+
+        # Ranges drawn from a sample balance the slices under any order. Staging then fixes them for both uses below.
         in_slice = [*by, "_slice"]
         values = {f"_value_{name}": fold.value for name, fold in folds.items()}
-        cut = derive(rows.repartitionByRange(self.slices, *by, *order), _slice="spark_partition_id()", **values)
-        own = stage(super().running(cut.repartitionById(self.slices, "_slice"), in_slice, order, **folds))
-
-        summaries = {f"_earlier_{name}": fold.summary(f"_value_{name}", order) for name, fold in folds.items()}
-        earlier_slices = f"{_window(by, ['_slice'])} {_BEFORE_ROW}"
-        carried = derive(
-            own.groupBy(*in_slice).agg(*named(**summaries)),
-            _continues=f"count(*) OVER ({earlier_slices}) > 0",
-            **{column: fold.over(column, earlier_slices) for column, fold in zip(summaries, folds.values())},
-        )
+        cut = derive(rows.repartitionByRange(self.tasks, *by, *order), _slice="spark_partition_id()", **values)
+        own = stage(super().running(cut.repartitionById(self.tasks, "_slice"), in_slice, order, **folds))
+
+        carried = {f"_earlier_{name}": replace(fold, value=f"_value_{name}") for name, fold in folds.items()}
+        slices = own.groupBy(*in_slice).agg(*named(**{name: fold.summary(order) for name, fold in carried.items()}))
+        over_slices = {name: replace(fold, value=name).before() for name, fold in carried.items()}
+        earlier = super().running(slices, by, ["_slice"], _n_earlier=total("1").before(), **over_slices)
         # Only the first group of a slice can continue an earlier one: at most one row per slice.
-        carried = F.broadcast(carried.where("_continues").drop("_continues"))
+        earlier = F.broadcast(earlier.where("_n_earlier > 0").drop("_n_earlier"))
         combined = {name: fold.combine.format(earlier=f"_earlier_{name}", own=name) for name, fold in folds.items()}
-        return derive(lookup(own, carried, in_slice, "left"), **combined).drop("_slice", *values, *summaries)
-
-    def running_once(self, position: str, **folds: Fold) -> DataFrame:
-        return self.running(self.rows.distinct(), self.keys, [position], **folds)
-
-    def totals(self, rows: DataFrame, by: Sequence[str], **folds: Fold) -> DataFrame:
-        in_slice = [*by, "_slice"]
-        cut = stage(derive(rows, _slice="spark_partition_id()"))
-        partial = cut.groupBy(*in_slice).agg(*named(**{n: fold.summary(fold.value, ()) for n, fold in folds.items()}))
-        whole = derive(partial, **{name: fold.over(name, _window(by)) for name, fold in folds.items()})
-        return lookup(cut, whole, in_slice).drop("_slice")
+        return derive(lookup(own, earlier, in_slice, "left"), **combined).drop("_slice", *values, *carried)
 
-    def spread(self, rows: DataFrame, *by: str) -> DataFrame:
-        return rows.repartition(task_count(rows.sparkSession), *self.keys, *by)
+    def totals(self, rows: DataFrame, by: Sequence[str], weight: str = ROW_COUNT, **folds: Fold) -> DataFrame:
+        if len(by) > len(self.keys):
+            return divide(rows, by, weight, self.tasks).each(lambda lane: lane.totals(lane.rows, by, **folds))
+        whole, _ = pin(rows.groupBy(*by).agg(*named(**{name: fold.summary() for name, fold in folds.items()})))
+        return lookup(rows.repartition(self.tasks), whole, by)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        other = lookup(other, self.heavy, self.keys, "left_semi")
-        if how == "right":
-            unmatched = lookup(other, rows.select(*self.keys).distinct(), self.keys, "left_anti")
-            return union([self.join(rows, other), unmatched])
-        salted = derive(rows, _salt=f"pmod(hash(*), {self.slices})")
-        repeated = derive(other, _salt=f"explode(sequence(0, {self.slices - 1}))")
-        return lookup(salted.hint("merge"), repeated, [*self.keys, "_salt"]).drop("_salt")
+        other, _ = pin(lookup(other, self.heavy, self.keys, "left_semi"))
+        matched = lookup(rows, other, self.keys)
+        if how == "inner":
+            return matched
+        return union([matched, lookup(other, rows.select(*self.keys).distinct(), self.keys, "left_anti")])
 
     def only(self, groups: DataFrame) -> "Lane | None":
-        wanted, any_wanted = _pin(lookup(groups.select(*self.keys), self.heavy, self.keys, "left_semi").distinct())
-        if not any_wanted:
-            return None
-        return replace(self, source=lookup(self.source, wanted, self.keys, "left_semi"))
+        wanted, any_wanted = pin(lookup(groups.select(*self.keys), self.heavy, self.keys, "left_semi").distinct())
+        return replace(self, source=lookup(self.source, wanted, self.keys, "left_semi")) if any_wanted else None
 
 
 @dataclass(frozen=True)
@@ -195,20 +211,16 @@ class Lanes:
         return Lanes([narrowed for lane in self.lanes if (narrowed := lane.only(groups))])
 
 
-def divide(rows: DataFrame, keys: Sequence[str], weight: str = "count(*)") -> Lanes:
+def divide(rows: DataFrame, keys: Sequence[str], weight: str = ROW_COUNT, tasks: int | None = None) -> Lanes:
     """Weigh every group, in one pre-aggregated pass over the few columns it takes, and pick its lane."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
     weights = rows.groupBy(*keys).agg(*named(weight=weight))
-    heavy, any_heavy = _pin(weights.where(f"weight > {limit}").drop("weight"))
+    heavy, any_heavy = pin(weights.where(f"weight > {heavy_rows(rows.sparkSession)}").drop("weight"))
     if not any_heavy:
-        return Lanes([Lane(rows, keys)])
-    return Lanes(
-        [
-            Lane(lookup(rows, heavy, keys, "left_anti"), keys, heavy),
-            SlicedLane(lookup(rows, heavy, keys, "left_semi"), keys, heavy),
-        ]
-    )
+        return Lanes([Lane(rows, keys, tasks=tasks)])
+    ordinary = Lane(lookup(rows, heavy, keys, "left_anti"), keys, heavy, tasks)
+    # The rows of a heavy group are alike and compress well, so their bytes would earn them too few tasks.
+    sliced = SlicedLane(lookup(rows, heavy, keys, "left_semi"), keys, heavy, task_count(rows.sparkSession))
+    return Lanes([ordinary, sliced])
 
 
 def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
@@ -216,18 +228,11 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: F
     return divide(rows, by).each(lambda lane: lane.running(lane.rows, by, order, **folds))
 
 
-def task_count(spark: SparkSession, per_core: int = 1) -> int:
-    """How many tasks a step gets when its input size says little about its cost."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
-
+def heavy_rows(spark: SparkSession) -> int:
+    """The weight beyond which a group is sliced. It affects speed only, never a result."""
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
-def _pin(keys: DataFrame) -> tuple[DataFrame, bool]:
-    """A list of keys made cheap to join with, and whether it has any: broadcast if it proves short, else staged."""
-    found = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if found.num_rows > MAX_BROADCAST_KEYS:
-        return stage(keys), True
-    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)), found.num_rows > 0
 
-
-def _window(by: Sequence[str], order: Sequence[str] = ()) -> str:
-    return f"PARTITION BY {', '.join(by)}" + (f" ORDER BY {', '.join(order)}" if order else "")
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a step gets when its input size says little about its cost."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from regatlas.functions import cells, numbers
 from regatlas.functions.columns import derive
-from regatlas.operators.lanes import Lane, latest, least, total
+from regatlas.operators.lanes import Lane, least, total
 from regatlas.operators.sheets import CELLS, ROW, SHEET, per_sheet
 
 ADDRESS_GROUP = (*SHEET, "addr")
@@ -24,7 +24,7 @@ YIELDS_FIELDS = f"({IS_COMPLETE} AND NOT {cells.is_reserved('field')})"
 @per_sheet
 def forward_fill(sheets: Lane) -> DataFrame:
     """Give each blank cell the nearest value above it in its sheet. Repeated rows count once."""
-    return sheets.running_once("row_idx", **{cell: latest(cell) for cell in CELLS})
+    return sheets.fill_down("row_idx", **{cell: cell for cell in CELLS})
 
 
 @per_sheet
@@ -44,6 +44,7 @@ def describe_rows(sheets: Lane) -> DataFrame:
     rows = sheets.totals(
         rows,
         ADDRESS_GROUP,
+        weight=f"count(*) * max(if({kind} = 'array', n_end - n_start + 1, 1))",
         leader=least(f"struct(row_idx, reg, n_start, n_end, {kind} AS kind)"),
         n_rows=total("1"),
         reg_width=total("coalesce(width_bits, 0)"),
@@ -103,11 +104,10 @@ def element_names(rows: DataFrame) -> DataFrame:
     return derive(rows, reg=f"if(n IS NULL, reg, {cells.element_name('base_name', 'n')})")
 
 
-def expand_rows(sheets: Lane, rows: DataFrame) -> DataFrame:
+def expand_rows(rows: DataFrame) -> DataFrame:
     """Turn each described row of an array into one row per element, with that element's name and address."""
     return (
-        sheets.spread(rows, "row_idx")
-        .transform(base_addresses, where="kind = 'array'")
+        rows.transform(base_addresses, where="kind = 'array'")
         .transform(repeat_per_element)
         .transform(element_addresses)
         .transform(element_names)
@@ -117,9 +117,7 @@ def expand_rows(sheets: Lane, rows: DataFrame) -> DataFrame:
 @per_sheet
 def expand_arrays(sheets: Lane) -> DataFrame:
     """One row per element of each register array, with its name and address."""
-    arrays = sheets.spread(address_groups(sheets).where("kind = 'array'"), "first_row")
-    elements = arrays.transform(repeat_per_element).transform(element_addresses)
-    elements = derive(elements, reg=cells.element_name("base_name", "n"))
+    elements = expand_rows(describe_rows(sheets).where("kind = 'array' AND row_idx = first_row"))
     return elements.select(*SHEET, "first_row", "n", "reg", "addr", "reg_width", "stride")
 
 
@@ -131,7 +129,7 @@ def normalize_registers(sheets: Lane) -> DataFrame:
     `row_idx`, then `n`.
     """
     rows = describe_rows(sheets).transform(drop_incomplete).transform(drop_reserved).transform(bit_offsets)
-    return expand_rows(sheets, rows).select(*ROW, *FIELD_COLUMNS)
+    return expand_rows(rows).select(*ROW, *FIELD_COLUMNS)
 
 
 @per_sheet

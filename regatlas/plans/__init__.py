@@ -3,3 +3,20 @@
 A query that writes tables or files also takes an `output` folder. Without one, it uses a new
 folder under `spark.checkpoint.dir`. The `sql` folder restates the queries for DuckDB, as a check.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from regatlas.plans import collection, components, files, quality, registers, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query, by name."""
+    return {
+        name: function
+        for module in (files, registers, components, quality, collection, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

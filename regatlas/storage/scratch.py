@@ -33,18 +33,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_folder(spark), label).uri()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts until the enclosing `scratch_scope` ends, or else until the application does."""
-    return f"{_open_scope.get() or _application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, lasting: bool = False) -> str:
+    """An unused path. It goes with the enclosing `scratch_scope`; without one or if `lasting`, with the application."""
+    scope = None if lasting else _open_scope.get()
+    return f"{scope or _application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them from a scratch table.
+def stage(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute rows once and return them from a table at a `scratch_path`.
 
     This cuts the lineage, and tells Spark the true size of the rows when it plans the next join.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = scratch_path(spark, lasting)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

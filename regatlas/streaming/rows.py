@@ -46,7 +46,7 @@ def register_totals(sheets: Lane) -> DataFrame:
     """The rows of each sheet, and the registers, fields and bits that they yield, zero included."""
     # The rows that yield nothing come along as one nameless register, so that a single pass counts all.
     rows = derive(describe_rows(sheets), reg=f"if({YIELDS_FIELDS}, reg, NULL)", kind=f"if({YIELDS_FIELDS}, kind, NULL)")
-    grouped = registers_of(expand_rows(sheets, rows), n_rows="count_if(n IS NULL OR n = n_start)", end="max(row_idx)")
+    grouped = registers_of(expand_rows(rows), n_rows="count_if(n IS NULL OR n = n_start)", end="max(row_idx)")
     return grouped.groupBy(*SHEET).agg(
         *named(
             n_rows="sum(n_rows)",

@@ -16,7 +16,6 @@ def spark():
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         # Far from UTC, so that a calendar rule that leans on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from regatlas.functions.columns import derive, named
-from regatlas.operators import joins, lanes
+from regatlas.operators import joins
 from regatlas.operators.joins import id_filter, lookup
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING, Lane, divide, greatest, latest, least, total
 from regatlas.operators.normalize import describe_rows, forward_fill
@@ -86,9 +86,9 @@ def test_a_giant_document_is_rendered_by_many_tasks(spark):
         assert largest_share(render_documents(store, spark.sql("SELECT 1L AS workbook_id, 'a' AS xml_name"))) < 0.1
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [100, 0])
-def test_sliced_windows_equal_plain_windows(spark, heavy_groups, monkeypatch, max_broadcast_keys):
-    monkeypatch.setattr(lanes, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+@pytest.mark.parametrize("max_broadcast_rows", [100, 0])
+def test_sliced_windows_equal_plain_windows(spark, heavy_groups, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN id % 40 END"
     rows = spark.range(300).selectExpr("id", f"{key} AS key", "if(id % 70 > 55, hash(id) % 9, NULL) AS value")
     folds = {fold.__name__: fold("value") for fold in (total, least, greatest, latest)}
