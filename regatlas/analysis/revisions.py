@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from regatlas.functions.columns import derive, named, those_that_hold
+from regatlas.functions.hashing import row_hash
 from regatlas.functions.paths import micros_between
 from regatlas.operators.blocks import identities
 from regatlas.operators.joins import lookup
 from regatlas.operators.lanes import Lane, divide, latest, running, total
 from regatlas.operators.normalize import normalize_registers
 from regatlas.operators.registers import FIELD_NAMES, registers_of
+from regatlas.operators.sheets import CELLS, SHEET
 from regatlas.operators.validation import screen_workbooks
 from regatlas.sources.store import SAVE_ORDER, Store
 from regatlas.storage.scratch import stage
@@ -29,10 +31,12 @@ def revision_diff(store: Store, pairs: DataFrame | None = None) -> DataFrame:
     """The fields added, removed or changed between `previous_id` and `workbook_id` of each pair of saves.
 
     The pairs are the `consecutive_versions` unless given. A rename is a removal and an addition.
+    A save leaves most sheets as they were, so only the others are normalized and compared.
     """
     pairs = consecutive_versions(store) if pairs is None else pairs
-    fields = derive(normalize_registers(store.register_sheets), attribute="upper(attribute)")
-    compared = _side_by_side(fields, pairs, ("sheet", "reg", "field"), COMPARED)
+    edited = stage(_edited_sheets(store.register_rows, pairs))
+    fields = store.register_sheets.only(edited).each(lambda sheets: sheets.join(normalize_registers(sheets), edited))
+    compared = _old_and_new(derive(fields, attribute="upper(attribute)"), ("sheet", "reg", "field"), COMPARED)
     unequal = those_that_hold((f"NOT old.{column} <=> new.{column}", f"'{column}'") for column in COMPARED)
     changes = compared.selectExpr(
         *("workbook_id", "sheet", "reg", "field", "previous_id"),
@@ -49,7 +53,8 @@ def breaking_changes(store: Store) -> DataFrame:
     pairs = consecutive_versions(store)
     kinds = {f"n_{kind}": f"count_if(change_kind = '{kind}')" for kind in ("added", "removed", "changed")}
     fields = revision_diff(store, pairs).groupBy("workbook_id").agg(*named(**kinds))
-    blocks = _side_by_side(store.address_rows.where("block IS NOT NULL"), pairs, ("block",), ("block_offset",))
+    blocks = lookup(store.address_rows.where("block IS NOT NULL"), _both_sides(pairs), "workbook_id")
+    blocks = _old_and_new(blocks, ("block",), ("block_offset",))
     moved = "count_if(old IS NOT NULL AND (new IS NULL OR NOT old.block_offset <=> new.block_offset))"
     versions = identities(store.vendor_rows)
 
@@ -119,12 +124,25 @@ def _accepted(store: Store) -> DataFrame:
     return stage(screen_workbooks(store).where("accepted").select("path", *SAVE_ORDER))
 
 
-def _side_by_side(rows: DataFrame, pairs: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def _both_sides(pairs: DataFrame, *keep: str) -> DataFrame:
+    """Each pair twice, once under the `workbook_id` of each of its saves. `later_id` and `previous_id` name it."""
+    either = "explode(array(workbook_id, previous_id)) AS workbook_id"
+    return pairs.selectExpr("workbook_id AS later_id", "previous_id", *keep, either)
+
+
+def _edited_sheets(register_rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Both sides of every sheet whose stored rows differ within a pair, told by checksums that need no sort."""
+    # Sums rather than XOR, under which a row that is stored twice would drop out.
+    checksum = "array(try_sum(shiftright(hash, 32)), try_sum(hash & 4294967295))"
+    hashed = derive(register_rows, hash=row_hash("row_idx", *CELLS))
+    sheets = lookup(hashed.groupBy(*SHEET).agg(*named(checksum=checksum)), _both_sides(pairs), "workbook_id")
+    same = "count(checksum[0]) + count(checksum[1]) = 4 AND min(checksum) = max(checksum)"
+    compared = sheets.groupBy("later_id", "previous_id", "sheet").agg(*named(same=same))
+    return _both_sides(compared.where("NOT same").withColumnRenamed("later_id", "workbook_id"), "sheet")
+
+
+def _old_and_new(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For each pair of saves and each key: the values on its first row in the `old` and in the `new` save."""
-    sides = pairs.selectExpr(
-        "workbook_id AS later_id", "previous_id", "explode(array(workbook_id, previous_id)) AS workbook_id"
-    )
-    first = f"min(struct(row_idx, {', '.join(values)}))"
-    both = named(old=f"{first} FILTER (WHERE workbook_id = previous_id)", new=f"{first} FILTER (WHERE workbook_id = later_id)")
-    compared = lookup(rows, sides, "workbook_id").groupBy("later_id", "previous_id", *keys).agg(*both)
-    return compared.withColumnRenamed("later_id", "workbook_id")
+    first = f"min(struct(row_idx, {', '.join(values)})) FILTER (WHERE workbook_id = {{}})"
+    both = named(old=first.format("previous_id"), new=first.format("later_id"))
+    return rows.groupBy("later_id", "previous_id", *keys).agg(*both).withColumnRenamed("later_id", "workbook_id")

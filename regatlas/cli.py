@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regatlas import __version__
 from regatlas.analysis.conformance import check_conformance
+from regatlas.jobs.audit import audit_export
 from regatlas.jobs.catalog import FieldCatalog
 from regatlas.jobs.convert import ConversionError, XmlFolder, convert_folders_strict, convert_workbooks
 from regatlas.jobs.export import ResumableExport, export_components
@@ -17,13 +18,14 @@ from regatlas.plans import all_queries
 from regatlas.session import build_session
 from regatlas.sources.store import ADDRESS_SHEET, VENDOR_SHEET, Store
 from regatlas.sources.workbooks import open_files, with_sheet_names
+from regatlas.storage.tables import Table
 
 _FILES = "an .xlsx file, a folder of them, or a .parquet table of workbook files"
 _STORE = "a folder of loaded workbook tables, such as the output of `ingest`"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it was told to fail on faulty workbooks and met one."""
+    """Run one command. The exit status is 1 if a strict conversion meets a fault, or an audit a difference."""
     args = _parser().parse_args(argv)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
@@ -72,6 +74,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         _tally(export_components(store, args.output), "status")
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Read back what `export` wrote to OUTPUT, and compare it with the loaded workbooks."""
+    audit_export(Store.read(spark, args.input), args.output)
+    differences = Table(spark, f"{args.output}/differences").read()
+    _tally(differences, "kind")
+    return int(not differences.isEmpty())
+
+
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the field catalog in OUTPUT up to date with loaded workbooks."""
     catalog = FieldCatalog(spark, args.output)
@@ -125,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, _STORE)
     export = command("export", _export, _STORE)
     export.add_argument("--resume", action="store_true", help="keep progress, and carry on where such a run stopped")
+    command("audit", _audit, _STORE)
     command("catalog", _catalog, _STORE)
     command("check", _check, "a folder of XML documents")
     command("query", _query, _STORE)

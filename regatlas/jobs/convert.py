@@ -74,6 +74,8 @@ class XmlFolder:
         with scratch_scope(self.spark):
             known = self.ledger.read()
             files = unseen_files(files, known) if self.ledger.exists() else files
+            if files.isEmpty():
+                return
             store = load_store(files)
             issues = stage(all_issues(store))
             judged = stage(verdicts(store.workbooks, issues).select(*_VERDICT, "accepted"))

@@ -1,6 +1,7 @@
 """Propose an access code from what else a row says about its field.
 
 A naive Bayes model over hashed words trains in one pass, and its size is fixed in advance.
+Its confidence ranks the suggestions, but overstates how often they are right.
 """
 
 from datetime import datetime
@@ -9,7 +10,6 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from regatlas.functions import access, numbers
 from regatlas.functions.columns import derive, text_array
@@ -18,7 +18,6 @@ from regatlas.operators.normalize import drop_reserved
 from regatlas.operators.sheets import ROW
 from regatlas.sources.store import Store
 from regatlas.storage.folders import OwnFolder
-from regatlas.storage.scratch import scratch_scope, stage
 from regatlas.storage.tables import Table
 
 N_FEATURES = 2**14
@@ -34,13 +33,11 @@ def suggest_access_codes(store: Store, output: str, cutoff: datetime) -> DataFra
     model against always answering the commonest code.
     """
     spark = store.workbooks.sparkSession
-    with scratch_scope(spark):
-        periods = store.workbooks.select("workbook_id", (F.col("modified_at") < cutoff).alias("earlier"))
-        rows = stage(labelled_rows(lookup(store.register_rows, periods, "workbook_id"), "earlier"))
-        train(rows.where("earlier"), output)
-        suggested = predict(rows.where("NOT earlier"), output)
-        suggested = suggested.select(*ROW, "field", "given_code", "predicted_code", "confidence")
-        suggestions = Table(spark, f"{output}/suggestions").replace(suggested)
+    early = store.workbooks.modified_at < cutoff
+    train(labelled_rows(store.register_rows, store.workbooks.where(early)), output)
+    suggested = predict(labelled_rows(store.register_rows, store.workbooks.where(~early)), output)
+    suggested = suggested.select(*ROW, "field", "given_code", "predicted_code", "confidence")
+    suggestions = Table(spark, f"{output}/suggestions").replace(suggested)
 
     codes, _ = _saved_model(Table(spark, f"{output}/codes"))
     baseline = f"'{codes[0]}'" if codes else "CAST(NULL AS STRING)"
@@ -54,18 +51,20 @@ def suggest_access_codes(store: Store, output: str, cutoff: datetime) -> DataFra
     return suggestions
 
 
-def labelled_rows(register_rows: DataFrame, *keep: str) -> DataFrame:
-    """The unfilled rows of real fields, once each, with their `given_code` if it is a known one."""
+def labelled_rows(register_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """The unfilled rows of real fields in the workbooks, once each, with their `given_code` if it is a known one."""
+    rows = lookup(drop_reserved(register_rows), workbooks, "workbook_id", "left_semi")
     given = f"CASE WHEN {access.is_known_code('attribute')} THEN upper(attribute) END AS given_code"
-    return drop_reserved(register_rows).selectExpr(*ROW, *_EVIDENCE, given, *keep).distinct()
+    return rows.selectExpr(*ROW, *_EVIDENCE, given).distinct()
 
 
 def train(rows: DataFrame, output: str) -> None:
     """Fit a model to the rows that have a code, and save it. The table `codes` then points to it."""
     spark = rows.sparkSession
     examples = rows.where("given_code IS NOT NULL")
+    tally = examples.groupBy("given_code").count()
     # There are only as many of these as there are access codes.
-    counts = sorted(examples.groupBy("given_code").count().collect(), key=lambda row: (-row["count"], row.given_code))
+    counts = sorted(tally.collect(), key=lambda row: (-row["count"], row.given_code))
     codes = f"CAST({text_array(row.given_code for row in counts)} AS ARRAY<STRING>)"
     path = None
     if counts:

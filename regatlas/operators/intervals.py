@@ -38,7 +38,8 @@ def overlapping_pairs(ranges: DataFrame, group: Sequence[str], name: str) -> Dat
     starts = derive(lookup(ranges, levels, group), level="explode(levels)")
     starts = starts.selectExpr(*group, f"{whole} AS later", "level", f"{_STARTING_CELL} AS cell")
     in_order = f"(earlier.first, earlier.{name}) < (later.first, later.{name})"
-    return covered.join(starts, [*group, "level", "cell"]).where(in_order).select(*group, "earlier", "later")
+    pairs = covered.hint("merge").join(starts, [*group, "level", "cell"])
+    return pairs.where(in_order).select(*group, "earlier", "later")
 
 
 def count_overlaps(lane: Lane, ranges: DataFrame, name: str) -> DataFrame:

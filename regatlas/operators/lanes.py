@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from regatlas.functions.columns import derive, named
 from regatlas.operators.joins import lookup, pin, union
+from regatlas.session import task_count
 from regatlas.storage.scratch import stage
 
 HEAVY_ROWS_SETTING = "spark.regatlas.heavyGroupRows"
@@ -231,8 +232,3 @@ def running(rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: F
 def heavy_rows(spark: SparkSession) -> int:
     """The weight beyond which a group is sliced. It affects speed only, never a result."""
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a step gets when its input size says little about its cost."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -13,6 +13,7 @@ from regatlas.functions.columns import derive, named
 from regatlas.operators.graphs import connected_components, relabel
 from regatlas.operators.joins import lookup, union
 from regatlas.operators.lanes import divide, total
+from regatlas.session import task_count
 from regatlas.storage.scratch import stage
 
 # A token is crowded when more sets than this lead with it.
@@ -88,12 +89,15 @@ class SetIndex:
         return self._pair_up(everywhere, derive(many, tile=f"pmod(xxhash64(id), {tiles})"), apart)
 
     def _pair_up(self, some: DataFrame, others: DataFrame, apart: str = "id") -> DataFrame:
-        one, other = (
-            side.selectExpr("token", "tile", f"struct(size, id) AS {name}", f"left AS {name}_left", f"{apart} AS {name}_key")
-            for side, name in ((some, "one"), (others, "other"))
-        )
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            columns = (f"struct(size, id) AS {name}", f"left AS {name}_left", f"{apart} AS {name}_key")
+            # A tile is few bytes but much work, so the number of tasks is set here and not by size.
+            tiled = rows.selectExpr("token", "tile", *columns)
+            return tiled.repartition(task_count(rows.sparkSession), "token", "tile").hint("merge")
+
         reachable = self._enough("least(one_left, other_left)", "one", "other")
-        met = one.join(other, ["token", "tile"]).where(f"one_key <> other_key AND {reachable}")
+        met = side(some, "one").join(side(others, "other"), ["token", "tile"])
+        met = met.where(f"one_key <> other_key AND {reachable}")
         return met.selectExpr("least(one, other) AS small", "greatest(one, other) AS large")
 
     def _verify(self, candidates: DataFrame) -> DataFrame:

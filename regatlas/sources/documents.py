@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from regatlas.functions.columns import derive, named
 from regatlas.functions.markup import NAMESPACE, PREFIX, end_tag, start_tag
 from regatlas.operators.blocks import IDENTITY
-from regatlas.operators.lanes import Lane, Lanes, divide, latest, task_count, total
+from regatlas.operators.lanes import Lane, Lanes, divide, latest, total
 from regatlas.storage.files import list_files, read_chunks
 
 CHUNK_BYTES = 2 * 2**20
@@ -61,7 +61,7 @@ def parse_documents(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_B
     need before passing the result to `flatten_documents`, which reads it more than once.
     """
     cut = rf"</{PREFIX}:({'|'.join(_CUT_BEFORE)})>(?=\s{{0,200}}<{PREFIX}:\1>)".encode()
-    chunks = read_chunks(list_files(spark, folder), folder, cut, chunk_bytes, task_count(spark))
+    chunks = read_chunks(list_files(spark, folder), folder, cut, chunk_bytes)
     around = {name: _NESTING[: _NESTING.index(name)] for name in _CUT_BEFORE}
     reopen = " ".join(f"WHEN '{name}' THEN '{start_tag(*outer)}'" for name, outer in around.items())
     close = " ".join(f"WHEN '{name}' THEN '{end_tag(*reversed(outer))}'" for name, outer in around.items())

@@ -10,9 +10,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from regatlas.functions.columns import derive, named
 from regatlas.operators.blocks import HAS_IDENTITY
-from regatlas.operators.lanes import task_count
+from regatlas.session import task_count
 from regatlas.sources import xlsx
 from regatlas.sources.store import ADDRESS_SHEET, HEADERS, SCHEMAS, VENDOR_SHEET, Store, sheet_role
+from regatlas.storage.files import find_files, list_files, with_contents
 from regatlas.storage.folders import Location
 from regatlas.storage.scratch import stage
 
@@ -27,7 +28,6 @@ def open_files(spark: SparkSession, source: str) -> DataFrame:
     """The files in a Parquet table (a path ending in `.parquet`), under a folder, or a single `.xlsx` file.
 
     Files in a folder get their path below it, and an id that changes whenever they are saved.
-    Like every Spark source, this skips names that begin with a dot or an underscore.
     """
     source = str(source).rstrip("/")
     if source.endswith(".parquet"):
@@ -119,16 +119,22 @@ def _cell_under(header: str) -> str:
 
 
 def _scan_folder(spark: SparkSession, source: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    root = Location(spark, source).uri()
-    # Spark spells paths as URLs, in which a plus sign stands for itself.
-    full_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    path = f"coalesce(nullif(substring({full_path}, {len(root) + 2}), ''), substring_index({full_path}, '/', -1))"
-    return reader.load(root).selectExpr(
-        f"xxhash64({path}, modificationTime, length) AS file_id",
-        f"{path} AS path",
-        "modificationTime AS modified_at",
-        "modificationTime AS arrived_at",
+    location = Location(spark, source)
+    if not location.exists():
+        raise FileNotFoundError(source)
+    if source.lower().endswith(".xlsx"):
+        folder, _, name = location.uri().rpartition("/")
+        listing = find_files(spark.sql("SELECT :name AS name", {"name": name}), folder)
+    else:
+        folder = source
+        listing = list_files(spark, folder).where(r"name RLIKE r'(?i)\.xlsx\z'")
+    # Staged, the listing stays the same for all steps of a job, whatever is added to the folder meanwhile.
+    listing = stage(listing.repartition(task_count(spark), "name"), lasting=True)
+    return with_contents(listing, folder).selectExpr(
+        "xxhash64(name, changed_ns, size) AS file_id",
+        "name AS path",
+        "timestamp_micros(changed_ns DIV 1000) AS modified_at",
+        "timestamp_micros(changed_ns DIV 1000) AS arrived_at",
         "CAST(NULL AS STRING) AS vendor_sheet",
         "CAST(NULL AS STRING) AS address_sheet",
         "content",

@@ -99,6 +99,8 @@ def _read_sheets(content: bytes) -> dict[str, Grid]:
             if attributes["name"] in sheets:
                 raise ValueError(f"sheet {attributes['name']!r} is listed twice")
             sheets[attributes["name"]] = _read_grid(archive, links[attributes["id"]], shared_strings)
+        if not sheets:
+            raise ValueError("the workbook lists no sheet")
         return sheets
 
 

@@ -1,7 +1,8 @@
-"""The file operations that executors perform on a folder of documents.
+"""The file operations that executors perform on folders of workbooks and documents.
 
-Spark's own writers choose their file names, and its readers skip some, whereas a document must
-bear the name of its workbook. So these tasks reach the shared storage through Arrow instead.
+A document must bear the name of its workbook, and no workbook may go unnoticed. But Spark's own
+writers choose their file names, and its readers skip empty files and names that begin with a dot
+or an underscore. So these tasks reach the shared storage through Arrow instead.
 """
 
 import os
@@ -84,11 +85,14 @@ def publish(system: fs.FileSystem, finished: str, destination: str, keep_identic
     system.move(finished, destination)
 
 
-def list_folder(batches: Batches, folder: str) -> Batches:
-    """The name, size and modification time of each file in the folder."""
+def list_folder(_: Batches, folder: str) -> Batches:
+    """The name, size and modification time of each file under the folder, one subfolder at a time."""
     system, path = resolve(folder)
-    for _ in batches:
-        yield _describe(system.get_file_info(fs.FileSelector(path, recursive=True)), path)
+    pending = [path]
+    while pending:
+        entries = system.get_file_info(fs.FileSelector(pending.pop()))
+        pending += [entry.path for entry in entries if entry.type == fs.FileType.Directory]
+        yield _describe(entries, path)
 
 
 def look_up(batches: Batches, folder: str) -> Batches:
@@ -98,6 +102,20 @@ def look_up(batches: Batches, folder: str) -> Batches:
         yield _describe(system.get_file_info([f"{path}/{name}" for name in batch.column(0).to_pylist()]), path)
 
 
+def read_whole(batches: Iterator[pa.Array], folder: str) -> Iterator[pa.Array]:
+    """The content of each named file, handed on before much of it piles up."""
+    system, path = resolve(folder)
+    for names in batches:
+        contents, held = [], 0
+        for place, name in enumerate(names.to_pylist(), 1):
+            with system.open_input_file(f"{path}/{name}") as file:
+                contents.append(file.read())
+            held += len(contents[-1])
+            if held >= COPY_BYTES or place == len(names):
+                yield pa.array(contents, pa.binary())
+                contents, held = [], 0
+
+
 def read_chunks(batches: Batches, folder: str, cut: bytes) -> Batches:
     """Read byte ranges of files, moving both ends forward to where the next match of `cut` ends.
 

@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from regatlas.functions.columns import derive
+from regatlas.session import task_count
 from regatlas.storage import file_tasks
 from regatlas.storage.folders import Location, OwnFolder
 
@@ -55,10 +57,22 @@ def find_files(names: DataFrame, folder: str) -> DataFrame:
     return names.mapInArrow(task, "name STRING, size BIGINT, changed_ns BIGINT")
 
 
-def read_chunks(files: DataFrame, folder: str, cut: bytes, chunk_bytes: int, tasks: int) -> DataFrame:
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `content` of listed files. A file is opened only if a plan needs that column of its row."""
+    uri = Location(files.sparkSession, folder).uri()
+    read = partial(file_tasks.read_whole, folder=uri)
+
+    @F.arrow_udf("BINARY")
+    def content(names: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return read(names)
+
+    return files.withColumn("content", content("name"))
+
+
+def read_chunks(files: DataFrame, folder: str, cut: bytes, chunk_bytes: int) -> DataFrame:
     """Listed files in chunks of about `chunk_bytes`, each cut where the pattern `cut` matches."""
     ranges = files.selectExpr("name", f"explode(sequence(0L, greatest(size - 1, 0L), {chunk_bytes}L)) AS start")
-    ranges = derive(ranges, stop=f"start + {chunk_bytes}").repartition(tasks, "name", "start")
+    ranges = derive(ranges, stop=f"start + {chunk_bytes}").repartition(task_count(files.sparkSession), "name", "start")
     task = partial(file_tasks.read_chunks, folder=Location(files.sparkSession, folder).uri(), cut=cut)
     return ranges.mapInArrow(task, "name STRING, offset BIGINT, starts_at STRING, stops_at STRING, content BINARY")
 

@@ -10,6 +10,9 @@ from regatlas.sources.store import read_table
 from regatlas.storage.folders import Location
 from regatlas.storage.scratch import scratch_path, scratch_scope
 
+# A large batch comes as several files, so that several tasks can read it.
+ROWS_PER_FILE = 250_000
+
 
 def replay_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
     """A table of a store as a stream of at least `batches` batches, in the order it is stored in.
@@ -21,9 +24,12 @@ def replay_table(spark: SparkSession, folder: str, name: str, columns: Sequence[
     path = f"{folder}/{name}.parquet"
     if len(table.inputFiles()) < batches or not Location(spark, path).exists():
         path = scratch_path(spark)
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-    files = spark.read.schema(table.schema).parquet(path).inputFiles()
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(len(files) // batches, 1)).parquet(path)
+        per_batch = math.ceil(table.count() / batches)
+        per_file = math.ceil(per_batch / max(math.ceil(per_batch / ROWS_PER_FILE), 1))
+        table.write.option("maxRecordsPerFile", per_file).parquet(path)
+    n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(n_files // batches, 1))
+    return reader.parquet(path)
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:

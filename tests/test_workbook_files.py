@@ -45,6 +45,7 @@ DAMAGED = {
     "cut short": zipped(SOUND)[:-40],
     "wrong checksum": zipped(SOUND).replace(b"NAME", b"GAME"),
     "no workbook": without("xl/workbook.xml"),
+    "no sheet list": zipped(SOUND | {"xl/workbook.xml": "<html/>"}),
     "no second sheet": without("xl/worksheets/sheet2.xml"),
     "no shared strings": without("xl/strings.xml"),
     "too few shared strings": zipped(members({"kinds": EVERY_KIND_OF_CELL}, "<si><t>NAME</t></si>")),
@@ -126,14 +127,16 @@ def test_sample_files_agree_across_the_scans(spark, sample_store):
     assert_same_rows(files.ingest_workbooks(spark, sample_store), files.route_sheets(spark, sample_store))
 
 
-def test_files_in_a_folder_keep_their_path_below_it(spark, tmp_path):
+def test_every_file_in_a_folder_is_found_under_its_own_path(spark, tmp_path):
     folder = tmp_path / "in 100%+"
-    names = ["top.xlsx", "team/a b+c%20.XLSX", "验证/x/寄存器.xlsx"]
+    names = ["top.xlsx", "team/a b+c%20.XLSX", "验证/x/寄存器.xlsx", "_drafts/.a:b[1].xlsx"]
     for name in [*names, "notes.txt"]:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(Workbook(1).content())
-    before = dict(rows_of(open_files(spark, str(folder)), "path", "file_id"))
-    assert sorted(before) == sorted(names)
+    (folder / "empty.xlsx").touch()
+    found = open_files(spark, str(folder))
+    assert dict(rows_of(found, "path", "content")) == dict.fromkeys(names, Workbook(1).content()) | {"empty.xlsx": b""}
+    before = dict(rows_of(found, "path", "file_id"))
 
     os.utime(folder / "top.xlsx", (0, 1))
     [(path, file_id)] = rows_of(open_files(spark, str(folder / "top.xlsx")), "path", "file_id")
