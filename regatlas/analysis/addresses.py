@@ -53,7 +53,8 @@ def overlapping_blocks(address_rows: DataFrame) -> DataFrame:
 def overlapping_registers(sheets: Lane) -> DataFrame:
     """The registers that share bytes with others of their sheet: with how many, and the first of them."""
     ranges = _as_ranges(_measured_registers(sheets), "reg_offset", "n_bytes")
-    ranges = ranges.selectExpr(*SHEET, f"struct({', '.join(REGISTER_ORDER)}, reg) AS register", "first", "last", "n_bytes")
+    in_sheet_order = f"struct({', '.join(REGISTER_ORDER)}, reg)"
+    ranges = ranges.selectExpr(*SHEET, f"{in_sheet_order} AS register", "first", "last", "n_bytes")
     return count_overlaps(sheets, ranges, "register").selectExpr(
         *SHEET, "register.reg", "first AS reg_offset", "n_bytes", "n_overlaps", "first_other.reg AS first_other"
     )
@@ -69,7 +70,11 @@ def free_address_ranges(store: Store) -> DataFrame:
 
     runs = store.register_sheets.each(unused).fillna(-1, ["after"]).where("after < block_bytes - 1")
     return runs.selectExpr(
-        "workbook_id", "block_row", "after + 1 AS gap_start", "block", "least(before, block_bytes) - (after + 1) AS gap_bytes"
+        "workbook_id",
+        "block_row",
+        "after + 1 AS gap_start",
+        "block",
+        "least(before, block_bytes) - (after + 1) AS gap_bytes",
     )
 
 

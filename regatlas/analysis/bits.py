@@ -75,7 +75,9 @@ def register_reset_words(sheets: Lane) -> DataFrame:
         reset=numbers.reset_bits("reset_value"),
     )
     ones = f"shiftrightunsigned(-1L, {WORD_BITS} - size)"
-    fields = derive(fields, mask=f"CASE WHEN size > 0 AND size <= {WORD_BITS} - shift THEN shiftleft({ones}, shift) END")
+    fields = derive(
+        fields, mask=f"CASE WHEN size > 0 AND size <= {WORD_BITS} - shift THEN shiftleft({ones}, shift) END"
+    )
 
     def word(bits: str) -> str:
         return numbers.hex_text(f"coalesce(bit_or({bits}), 0)")

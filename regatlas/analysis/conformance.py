@@ -50,7 +50,7 @@ Rules = Mapping[str, tuple[str, str, str]]
 
 DOCUMENT_RULES: Rules = {
     "root_in_namespace": (SCHEMA, "NOT right_namespace", "xml_name"),
-    "schema_location_given": (SCHEMA, f"NOT contains(coalesce(schema_location, ''), '{NAMESPACE} ')", "schema_location"),
+    "schema_location_given": (SCHEMA, f"contains(schema_location, '{NAMESPACE} ') IS NOT TRUE", "schema_location"),
     "vendor_is_name": (SCHEMA, _not_a_name("vendor"), "vendor"),
     "library_is_name": (SCHEMA, _not_a_name("library"), "library"),
     "component_name_is_token": (SCHEMA, _not_a_token("name"), "name"),
@@ -113,8 +113,8 @@ def check_conformance(spark: SparkSession, folder: str, output: str) -> DataFram
         orders = chunks.groupBy("xml_name").agg(*named(late_resets="any(late_resets)"))
 
         malformed = _broken({"well_formed": (SCHEMA, "true", "xml_name")})
-        on_documents = summarize_documents(chunks).join(orders, "xml_name")
-        on_documents = on_documents.selectExpr("xml_name", f"inline(if(well_formed, {_broken(DOCUMENT_RULES)}, {malformed}))")
+        findings = f"inline(if(well_formed, {_broken(DOCUMENT_RULES)}, {malformed}))"
+        on_documents = summarize_documents(chunks).join(orders, "xml_name").selectExpr("xml_name", findings)
         on_elements = flatten_documents(chunks).each(_check_elements)
         violations = Table(spark, f"{output}/violations").replace(union([on_elements, on_documents]))
 

@@ -17,7 +17,11 @@ def subsystem_links(store: Store) -> DataFrame:
     saves = store.workbooks.join(identities(store.vendor_rows), "workbook_id")
     components = newest(saves.select("vendor", "name", *SAVE_ORDER), "vendor", "name")
     blocks = lookup(unmapped_blocks(store), components.select("workbook_id", "vendor"), "workbook_id").selectExpr(
-        "workbook_id AS root_id", "row_idx", "vendor", "block AS name", f"{address_number('block_offset')} AS base_address"
+        "workbook_id AS root_id",
+        "row_idx",
+        "vendor",
+        "block AS name",
+        f"{address_number('block_offset')} AS base_address",
     )
     links = lookup(blocks, components, ["vendor", "name"]).where("root_id <> workbook_id")
     return links.select("root_id", "row_idx", "workbook_id", "name", "base_address")
@@ -31,7 +35,12 @@ def flatten_subsystems(store: Store) -> DataFrame:
     of two long routes would then cross themselves.
     """
     links = subsystem_links(store).selectExpr(
-        "root_id", "CAST(row_idx AS STRING) AS route", "workbook_id", "name", "base_address", "array(workbook_id) AS visited"
+        "root_id",
+        "CAST(row_idx AS STRING) AS route",
+        "workbook_id",
+        "name",
+        "base_address",
+        "array(workbook_id) AS visited",
     )
     found = [stage(links)]
     longest, depth = found[0], 1
@@ -71,7 +80,8 @@ def component_lineage(store: Store) -> DataFrame:
 
 def _extend(routes: DataFrame, onward: DataFrame) -> DataFrame:
     tails = onward.selectExpr("root_id AS workbook_id", "struct(*) AS tail")
-    joined = lookup(routes, tails, "workbook_id").where("NOT arrays_overlap(array_append(visited, root_id), tail.visited)")
+    crosses_itself = "arrays_overlap(array_append(visited, root_id), tail.visited)"
+    joined = lookup(routes, tails, "workbook_id").where(f"NOT {crosses_itself}")
     return joined.selectExpr(
         "root_id",
         "concat(route, '/', tail.route) AS route",

@@ -44,7 +44,8 @@ def invalid_names(store: Store) -> DataFrame:
 
 def identity_conflicts(store: Store) -> DataFrame:
     """Identities that the newest saves of several paths claim, and whether their registers differ."""
-    claims = newest(store.workbooks.select("path", *SAVE_ORDER), "path").join(identities(store.vendor_rows), "workbook_id")
+    latest = newest(store.workbooks.select("path", *SAVE_ORDER), "path")
+    claims = latest.join(identities(store.vendor_rows), "workbook_id")
     shared = claims.groupBy(*IDENTITY).agg(*named(n_paths="count(*)")).where("n_paths > 1")
     rivals = stage(lookup(claims, shared, IDENTITY, "left_semi"))
 
@@ -61,7 +62,8 @@ def _name_uses(sheets: Lane) -> DataFrame:
     """At how many addresses each register name is used, and on how many rows each field name, in one pass."""
     uses = "stack(2, 'register', NULL, addr, 'field', field, CAST(row_idx AS STRING)) AS (kind, field, place)"
     marks = normalize_registers(sheets).selectExpr(*REGISTER, "row_idx", uses)
-    return marks.groupBy(*REGISTER, "kind", "field").agg(*named(n_uses="count(DISTINCT place)", first_row="min(row_idx)"))
+    counts = named(n_uses="count(DISTINCT place)", first_row="min(row_idx)")
+    return marks.groupBy(*REGISTER, "kind", "field").agg(*counts)
 
 
 @per_sheet

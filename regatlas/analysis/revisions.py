@@ -11,7 +11,7 @@ from regatlas.operators.blocks import identities
 from regatlas.operators.joins import lookup
 from regatlas.operators.lanes import Lane, divide, latest, running, total
 from regatlas.operators.normalize import normalize_registers
-from regatlas.operators.registers import FIELD_NAMES, registers_of
+from regatlas.operators.registers import FIELD_NAMES, registers
 from regatlas.operators.sheets import CELLS, SHEET
 from regatlas.operators.validation import screen_workbooks
 from regatlas.sources.store import SAVE_ORDER, Store
@@ -76,12 +76,13 @@ def breaking_changes(store: Store) -> DataFrame:
 
 def register_history(store: Store) -> DataFrame:
     """The periods in which each register of a path kept its address, size and fields, over its good versions."""
-    states = store.register_sheets.each(lambda sheets: registers_of(normalize_registers(sheets), field_names=FIELD_NAMES))
+    states = registers(store.register_sheets, field_names=FIELD_NAMES)
     register_in_state = ["path", "sheet", "reg", *REGISTER_STATE]
 
     def periods(paths: Lane) -> DataFrame:
         versions = paths.running(paths.rows, ["path"], SAVE_ORDER, version_no=total("1"))
-        held = paths.running(lookup(states, versions, "workbook_id"), register_in_state, ["version_no"], seen=total("1"))
+        held = lookup(states, versions, "workbook_id")
+        held = paths.running(held, register_in_state, ["version_no"], seen=total("1"))
         runs = held.groupBy(*register_in_state, *named(run="version_no - seen")).agg(
             *named(
                 workbook_id="min_by(workbook_id, version_no)",
@@ -94,7 +95,9 @@ def register_history(store: Store) -> DataFrame:
         return lookup(runs, successors, ["path", "next_no"], "left")
 
     history = divide(_accepted(store), ["path"]).each(periods)
-    return history.select("workbook_id", "sheet", "reg", "path", *REGISTER_STATE, "valid_from", "valid_to", "n_versions")
+    return history.select(
+        "workbook_id", "sheet", "reg", "path", *REGISTER_STATE, "valid_from", "valid_to", "n_versions"
+    )
 
 
 def time_to_repair(store: Store) -> DataFrame:

@@ -21,7 +21,8 @@ SKETCH_BITS = 14
 def issue_trends(store: Store) -> DataFrame:
     """Per team, month and kind of fault: how often it occurs, and what share of the saves it hits."""
     period = ["team", "month_start"]
-    saves = derive(store.workbooks, team=paths.team_of("path"), month_start=f"trunc({paths.utc_date('modified_at')}, 'MM')")
+    month_start = f"trunc({paths.utc_date('modified_at')}, 'MM')"
+    saves = derive(store.workbooks, team=paths.team_of("path"), month_start=month_start)
     issues = union([workbook_issues(store), row_issues(store.register_sheets)])
     per_save = issues.groupBy("workbook_id", "code", "severity").agg(*named(n="count(*)")).join(saves, "workbook_id")
     faults = per_save.groupBy(*period, "code", "severity").agg(*named(n_issues="sum(n)", n_affected="count(*)"))

@@ -42,12 +42,12 @@ def hex_text(number: str) -> str:
 
 
 def whole_bytes(bits: str) -> str:
-    """A number of bits in bytes, rounded toward minus infinity."""
+    """A number of bits in full bytes: the floor, also for a negative number."""
     return f"shiftright({bits}, 3)"
 
 
 def occupied_bytes(bits: str) -> str:
-    """A number of bits in bytes, rounded up."""
+    """The bytes that a number of bits takes up, a partly used one included."""
     return whole_bytes(f"{bits} + 7")
 
 

@@ -80,7 +80,11 @@ class FieldCatalog:
     def changes_since(self, earlier: DataFrame) -> DataFrame:
         """What became of each live path since `status` returned `earlier`."""
         before = earlier.selectExpr("path", "live_id AS previous_id", "n_fields AS n_before")
-        action = "CASE WHEN previous_id IS NULL THEN 'inserted' WHEN previous_id = live_id THEN 'kept' ELSE 'replaced' END"
+        action = """CASE
+            WHEN previous_id IS NULL THEN 'inserted'
+            WHEN previous_id = live_id THEN 'kept'
+            ELSE 'replaced'
+        END"""
         compared = self.status().where("live_id IS NOT NULL").join(before, "path", "left").fillna(0, ["n_before"])
         return compared.selectExpr(
             "path", "live_id AS workbook_id", "previous_id", f"{action} AS action", "n_before", "n_fields AS n_after"

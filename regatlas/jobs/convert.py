@@ -105,7 +105,9 @@ class XmlFolder:
             ELSE 'replaced'
         END"""
         compared = self.documents().join(before, "xml_name", "left")
-        return compared.selectExpr("xml_name", "workbook_id AS file_id", "previous_id", f"{action} AS action", "n_fields")
+        return compared.selectExpr(
+            "xml_name", "workbook_id AS file_id", "previous_id", f"{action} AS action", "n_fields"
+        )
 
     def status(self) -> DataFrame:
         """For each document name: its accepted and rejected files, and the one now in the folder."""
@@ -137,8 +139,7 @@ def convert_folders_strict(files: DataFrame, output: str) -> DataFrame:
         passing = lookup(judged, failures.select("folder").distinct(), "folder", "left_anti")
         documents = passing.selectExpr("workbook_id", f"concat({subfolder}, '/', xml_name) AS xml_name")
         write_documents(render_documents(store, documents), xml_folder(unreleased))
-        earlier = [int(name[8:]) for name in Location(spark, output).names() if name.startswith("release-")]
-        release = f"{output}/release-{max(earlier, default=0) + 1}"
+        release = f"{output}/release-{Location(spark, output).next_number('release-')}"
         Location(spark, xml_folder(unreleased)).move_to(Location(spark, release))
 
         present = find_files(documents.select("xml_name"), release).selectExpr("name AS xml_name")

@@ -99,8 +99,8 @@ class ResumableExport:
         """The documents of this export. They are settled once, so a restart doesn't validate again."""
         if not self._due.exists():
             with scratch_scope(self.spark):
-                owners = stage(name_owners(screen_workbooks(self.store)))
-                self._due.replace(self._with_files(owners).selectExpr("workbook_id", "xml_name", "changed_ns AS stale_ns"))
+                owners = self._with_files(stage(name_owners(screen_workbooks(self.store))))
+                self._due.replace(owners.selectExpr("workbook_id", "xml_name", "changed_ns AS stale_ns"))
         return self._due.read()
 
     def run(self, only: Column | str = "true") -> None:

@@ -8,7 +8,7 @@ from regatlas.storage.tables import Table
 
 
 def validate_workbooks(store: Store, output: str) -> DataFrame:
-    """Judge every workbook, and return the `workbooks` table with the verdicts added.
+    """Check every workbook, and return the `workbooks` table with the verdicts added.
 
     Replaces three tables in `output`: `issues` has every error, warning and unmapped block,
     `verdicts` the returned rows, and `quarantine` the rejected workbooks with their error codes.

@@ -80,9 +80,10 @@ def predict(rows: DataFrame, output: str) -> DataFrame:
     codes, path = _saved_model(Table(rows.sparkSession, f"{output}/codes"))
     if not codes:
         return derive(rows, predicted_code="CAST(NULL AS STRING)", confidence="CAST(NULL AS DOUBLE)")
-    scored = NaiveBayesModel.load(path).transform(_with_features(rows)).withColumn("odds", vector_to_array("probability"))
-    best = "CAST(array_position(odds, array_max(odds)) AS INT)"
-    return scored.selectExpr(*rows.columns, f"element_at({text_array(codes)}, {best}) AS predicted_code", "array_max(odds) AS confidence")
+    scored = NaiveBayesModel.load(path).transform(_with_features(rows))
+    scored = scored.select(*rows.columns, vector_to_array("probability").alias("odds"))
+    best = f"element_at({text_array(codes)}, CAST(array_position(odds, array_max(odds)) AS INT))"
+    return derive(scored, predicted_code=best, confidence="array_max(odds)").drop("odds")
 
 
 def _saved_model(entry: Table) -> tuple[list[str], str | None]:

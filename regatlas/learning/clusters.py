@@ -70,5 +70,7 @@ def _nearest(centres: Sequence[Point]) -> str:
     def distance(centre: Point) -> str:
         return " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, centre))
 
-    options = (f"struct({distance(centre)} AS distance, {number} AS cluster_id)" for number, centre in enumerate(centres))
+    options = (
+        f"struct({distance(centre)} AS distance, {number} AS cluster_id)" for number, centre in enumerate(centres)
+    )
     return f"array_min(array({', '.join(options) or 'struct(0 AS cluster_id)'}))"

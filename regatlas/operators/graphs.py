@@ -30,10 +30,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while True:
         edges = stage(edges)
         tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-        rank = f"xxhash64({{}}, {len(merges)})"
-        ranked = edges.selectExpr("src", "dst", rank.format("src"), rank.format("dst")).repartition(tasks, "src", "dst")
-        met = ranked.mapInArrow(_label_share, edges.selectExpr("src AS node", "dst AS component").schema)
-        merges.append(stage(met.groupBy("node").agg(*named(component=f"min_by(component, {rank.format('component')})"))))
+        merges.append(stage(_merge_neighbours(edges, tasks, seed=len(merges))))
         if tasks == 1:
             break
         edges = relabel(relabel(edges, merges[-1], "src"), merges[-1], "dst").where("src <> dst")
@@ -51,6 +48,15 @@ def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return derive(labelled, **{column: f"coalesce(_label, {column})"}).drop("_label")
 
 
+def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    def rank(node: str) -> str:
+        return f"xxhash64({node}, {seed})"
+
+    shares = edges.selectExpr("src", "dst", rank("src"), rank("dst")).repartition(tasks, "src", "dst")
+    met = shares.mapInArrow(_label_share, edges.selectExpr("src AS node", "dst AS component").schema)
+    return met.groupBy("node").agg(*named(component=f"min_by(component, {rank('component')})"))
+
+
 def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node in one task's edges with the lowest-ranked node that they connect it to."""
     batches = list(batches)

@@ -15,9 +15,10 @@ from regatlas.operators.joins import lookup
 from regatlas.operators.lanes import Lane, greatest, least, total
 
 _TOP_LEVEL = "length(bin(last - first + 1)) - 1"
+# The first and last cell of a level that lie wholly inside a range, worked out without overflow.
 _LOWEST = "shiftright(first - 1, level) + 1"
 _HIGHEST = "shiftright(last, level) - int((last | shiftleft(-1L, level)) <> -1)"
-# Of the cells that lie wholly inside a range, only an outermost one can lack its sibling there.
+# Only these two can lack their sibling inside the range; all others pair up into the next level.
 _COVERING_CELLS = (
     (f"{_LOWEST} <= {_HIGHEST} AND ({_LOWEST}) % 2 = 1", f"struct({_LOWEST} AS cell, true AS covers)"),
     (f"{_LOWEST} <= {_HIGHEST} AND ({_HIGHEST}) % 2 = 0", f"struct({_HIGHEST} AS cell, true AS covers)"),
@@ -73,7 +74,10 @@ def count_overlaps(lane: Lane, ranges: DataFrame, name: str) -> DataFrame:
         next_covering=least(f"if(covers AND {name} > covering, {name}, NULL)"),
         next_starting=least(f"if(NOT covers AND {name} > starting, {name}, NULL)"),
     )
-    other = f"if(covers, if(starting = {name}, next_starting, starting), if(covering = {name}, next_covering, covering))"
+    other = f"""CASE
+        WHEN covers THEN if(starting = {name}, next_starting, starting)
+        ELSE if(covering = {name}, next_covering, covering)
+    END"""
     # Ranges with the same first address, the range itself among them, are met from both sides.
     met = "if(covers, n_starting, n_covering - if(level = 0, n_starting, 0))"
     counted = marks.groupBy(*columns).agg(*named(n_overlaps=f"sum({met}) - 1", first_other=f"min({other})"))

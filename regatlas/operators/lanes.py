@@ -156,9 +156,10 @@ class SlicedLane(Lane):
             # Only copies can overfill a band, and this folds them before they are shuffled.
             rows = rows.distinct()
         # Each band is headed by a row of what it inherits. Having no position, that row is then dropped.
-        heads = running(bands.drop("_size"), self.keys, ["_band"], **{name: latest(name).before() for name in sources})
-        filled = Lane(union([rows, heads]), in_band, tasks=self.tasks).fill_down(position, **{name: name for name in sources})
-        return filled.drop("_band")
+        inherited = {name: latest(name).before() for name in sources}
+        heads = running(bands.drop("_size"), self.keys, ["_band"], **inherited)
+        banded = Lane(union([rows, heads]), in_band, tasks=self.tasks)
+        return banded.fill_down(position, **{name: name for name in sources}).drop("_band")
 
     def running(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
         if len(by) > len(self.keys):

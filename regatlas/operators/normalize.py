@@ -141,5 +141,9 @@ def yielding_rows(sheets: Lane) -> DataFrame:
 @per_sheet
 def dropped_rows(sheets: Lane) -> DataFrame:
     """Every row that `normalize_registers` leaves out, with the reason."""
-    reason = f"CASE WHEN kind NOT IN ('plain', 'array') THEN kind WHEN {IS_COMPLETE} THEN 'reserved' ELSE 'no_field' END"
+    reason = f"""CASE
+        WHEN kind NOT IN ('plain', 'array') THEN kind
+        WHEN {IS_COMPLETE} THEN 'reserved'
+        ELSE 'no_field'
+    END"""
     return describe_rows(sheets).where(f"NOT {YIELDS_FIELDS}").selectExpr(*ROW, "reg", "field", f"{reason} AS reason")

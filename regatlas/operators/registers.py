@@ -11,7 +11,7 @@ from regatlas.operators.sheets import REGISTER, ROW, SHEET, per_sheet
 FIELD_VALUES = ("field", "bit_offset", "width", *access.BEHAVIOUR, "reset_value")
 
 # A register takes its place in the sheet, its address and its size from its first field.
-_FIRST_FIELD = "struct(row_idx, coalesce(n, -1) AS n, addr, reg_width)"
+_FIRST_FIELD = "struct(row_idx AS reg_row, coalesce(n, -1) AS reg_n, addr, reg_width)"
 REGISTER_ORDER = ("reg_row", "reg_n")
 FIELD_NAMES = "array_join(sort_array(collect_list(struct(row_idx, field))).field, ',')"
 
@@ -50,15 +50,15 @@ def registers_of(fields: DataFrame, **aggregates: str) -> DataFrame:
 
 
 @per_sheet
-def registers(sheets: Lane) -> DataFrame:
-    """The registers of each sheet, for uses that need no position numbers."""
-    return registers_of(normalize_registers(sheets))
+def registers(sheets: Lane, **aggregates: str) -> DataFrame:
+    """The `registers_of` each sheet, for uses that need no position numbers."""
+    return registers_of(normalize_registers(sheets), **aggregates)
 
 
 @per_sheet
 def group_registers(sheets: Lane) -> DataFrame:
     """The registers of each sheet, numbered in sheet order, with the names of their fields."""
-    numbered = number_registers(sheets, registers_of(normalize_registers(sheets), field_names=FIELD_NAMES))
+    numbered = number_registers(sheets, registers(sheets, field_names=FIELD_NAMES))
     return numbered.select(*REGISTER, "reg_pos", "addr", "reg_width", "n_fields", "field_names")
 
 
@@ -87,5 +87,4 @@ def sheet_totals(sheets: Lane) -> DataFrame:
 
 
 def _open_register(rows: DataFrame) -> DataFrame:
-    opened = derive(rows, reg_row="opening.row_idx", reg_n="opening.n", addr="opening.addr", reg_width="opening.reg_width")
-    return opened.drop("opening")
+    return rows.drop("addr", "reg_width").selectExpr("* EXCEPT (opening)", "opening.*")

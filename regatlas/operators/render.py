@@ -97,10 +97,9 @@ def render_documents(store: Store, documents: DataFrame) -> DataFrame:
     blocks = stage(address_blocks(lookup(store.address_rows, documents, "workbook_id", "left_semi")))
     places = blocks.selectExpr(*SHEET, f"{_INSIDE} AS in_component", "block_row", f"{_INSIDE} AS in_block")
 
-    component_tags = documents.join(identities(store.vendor_rows), "workbook_id").selectExpr(
-        "workbook_id",
-        f"stack(2, {_START}, {_COMPONENT_START}, xml_name, {_END}, {_COMPONENT_END}, NULL) AS (in_component, tags, name)",
-    )
+    both_ends = f"stack(2, {_START}, {_COMPONENT_START}, xml_name, {_END}, {_COMPONENT_END}, NULL)"
+    components = documents.join(identities(store.vendor_rows), "workbook_id")
+    component_tags = components.selectExpr("workbook_id", f"{both_ends} AS (in_component, tags, name)")
     block_tags = blocks.selectExpr(
         "workbook_id",
         f"{_INSIDE} AS in_component",
@@ -108,8 +107,10 @@ def render_documents(store: Store, documents: DataFrame) -> DataFrame:
         f"stack(2, {_START}, {_BLOCK_START}, {_END}, {_BLOCK_END}) AS (in_block, tags)",
     )
     fields = store.register_sheets.only(places).each(lambda lane: lane.join(fields_in_registers(lane), places))
+    # Cutting ranges reads the input twice. This shuffle is far cheaper than normalizing the sheets again.
+    fields = fields.drop("sheet").repartition("workbook_id", "block_row", *named(band="row_idx DIV 64"))
 
     order = ("workbook_id", "in_component", "block_row", "in_block", *_FIELD_ORDER)
-    fragments = union([component_tags, block_tags, fields.drop("sheet")])
+    fragments = union([component_tags, block_tags, fields])
     fragments = decode_access(fragments.repartitionByRange(*order).sortWithinPartitions(*order))
     return fragments.selectExpr("name", f"in_component = {_END} AS ends", f"coalesce(tags, {_FIELD}) AS text")

@@ -28,7 +28,9 @@ class SetIndex:
     `members` has one row per set and token: the BIGINT columns `id` and `token`, and the set's `size`.
     """
 
-    def __init__(self, members: DataFrame, threshold: float, crowd: int = CROWD, tokens_per_chunk: int = TOKENS_PER_CHUNK):
+    def __init__(
+        self, members: DataFrame, threshold: float, crowd: int = CROWD, tokens_per_chunk: int = TOKENS_PER_CHUNK
+    ):
         if not 0 < threshold <= 1:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
         self._members = members
@@ -107,12 +109,19 @@ class SetIndex:
         chunks = chunked.groupBy("id", "chunk").agg(*named(tokens="collect_list(token)"))
 
         pairs = lookup(derive(candidates.distinct(), id="large.id"), chunks, "id").selectExpr(
-            "small", "large", "small.id AS id", f"pmod(chunk, {chunks_of.format('small.size')}) AS chunk", "tokens AS others"
+            "small",
+            "large",
+            "small.id AS id",
+            f"pmod(chunk, {chunks_of.format('small.size')}) AS chunk",
+            "tokens AS others",
         )
         shared = named(n_shared="sum(size(array_intersect(tokens, others)))")
         compared = lookup(pairs, chunks, ["id", "chunk"]).groupBy("small", "large").agg(*shared)
         return compared.where(self._enough("n_shared", "small", "large")).selectExpr(
-            "small.id AS src", "large.id AS dst", "n_shared", "n_shared / (small.size + large.size - n_shared) AS jaccard"
+            "small.id AS src",
+            "large.id AS dst",
+            "n_shared",
+            "n_shared / (small.size + large.size - n_shared) AS jaccard",
         )
 
     def _enough(self, shared: str, one: str, other: str) -> str:

@@ -73,6 +73,7 @@ def workbook_issues(store: Store) -> DataFrame:
         address_rows = derive(address_rows, sheet=f"'{ADDRESS_SHEET}'")
     in_sheets = [
         missing_columns(store.sheets).selectExpr(*SHEET, "header", "'missing_column' AS code", "'error' AS severity"),
+        # As a constant, the severity lets a search for errors skip this branch.
         derive(_findings(address_rows, BLOCK_WARNINGS).distinct(), severity="'warning'"),
     ]
     issues = [_missing_parts(store), lookup(union(in_sheets), readable_workbooks(store), "workbook_id")]
@@ -82,7 +83,12 @@ def workbook_issues(store: Store) -> DataFrame:
 def all_issues(store: Store) -> DataFrame:
     """The errors and warnings of the listed workbooks, and a note on each of their unmapped blocks."""
     notes = unmapped_blocks(store).selectExpr(
-        "workbook_id", "'unmapped_block' AS code", "block AS sheet", "row_idx", "'BLOCK' AS header", "'note' AS severity"
+        "workbook_id",
+        "'unmapped_block' AS code",
+        "block AS sheet",
+        "row_idx",
+        "'BLOCK' AS header",
+        "'note' AS severity",
     )
     listed = store.workbooks.select("workbook_id")
     on_rows = lookup(union([row_issues(store.register_sheets), notes]), listed, "workbook_id")

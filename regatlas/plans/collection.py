@@ -87,7 +87,9 @@ def component_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.component_lineage(Store.read(spark, folder))
 
 
-def suggest_access_codes(spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = MIDYEAR) -> DataFrame:
+def suggest_access_codes(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = MIDYEAR
+) -> DataFrame:
     """Learn access codes from the workbooks saved before `cutoff`, and propose one for each later field."""
     return access_codes.suggest_access_codes(Store.read(spark, folder), output or new_folder(spark, "codes"), cutoff)
 

@@ -1,4 +1,4 @@
-"""Queries that put loaded workbooks together as components, judge them and publish them."""
+"""Queries that put loaded workbooks together as components, validate them and publish them."""
 
 from datetime import datetime
 
@@ -103,7 +103,9 @@ def build_field_catalog(spark: SparkSession, folder: str, output: str | None = N
     return FieldCatalog(spark, output or new_folder(spark, "catalog")).rebuild(Store.read(spark, folder))
 
 
-def upsert_field_catalog(spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = MIDYEAR) -> DataFrame:
+def upsert_field_catalog(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = MIDYEAR
+) -> DataFrame:
     """Catalog the workbooks that arrived before `cutoff`, merge in the rest, and tell what that changed."""
     store = Store.read(spark, folder)
     early = store.workbooks.arrived_at < cutoff

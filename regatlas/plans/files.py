@@ -44,7 +44,9 @@ def convert_workbooks(spark: SparkSession, folder: str, output: str | None = Non
     return manifest.select("file_id", "path", "xml_name", "status", "error_codes", *export.ELEMENT_COUNTS)
 
 
-def convert_changed_files(spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = MIDYEAR) -> DataFrame:
+def convert_changed_files(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: datetime = MIDYEAR
+) -> DataFrame:
     """Convert the files that arrived before `cutoff`, catch up with the rest, and tell what that changed."""
     files = _files(spark, folder)
     documents = convert.XmlFolder(spark, output or new_folder(spark, "convert"))

@@ -16,7 +16,8 @@ def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_widths(spark: SparkSession, folder: str) -> DataFrame:
     """The size, byte stride and leading register name at each address of a sheet."""
-    return normalize.address_groups(_rows(spark, folder)).select(*_GROUP, "addr", "lead_reg", "n_rows", "reg_width", "stride")
+    groups = normalize.address_groups(_rows(spark, folder))
+    return groups.select(*_GROUP, "addr", "lead_reg", "n_rows", "reg_width", "stride")
 
 
 def lead_register_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,8 @@ def lead_register_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def array_specs(spark: SparkSession, folder: str) -> DataFrame:
     """What the name at each address declares, and which declarations won't expand."""
-    return normalize.address_groups(_rows(spark, folder)).select(*_GROUP, "kind", "base_name", "n_start", "n_end", "base_addr")
+    groups = normalize.address_groups(_rows(spark, folder))
+    return groups.select(*_GROUP, "kind", "base_name", "n_start", "n_end", "base_addr")
 
 
 def base_addresses(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ def stream_convert_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def stream_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the field catalog current as versions are announced, and show where it lags behind a broken save."""
     output = new_folder(spark, "catalog")
-    publishing.start_catalog(replay_table(spark, folder, "workbooks"), Store.read(spark, folder), output).awaitTermination()
+    announced = replay_table(spark, folder, "workbooks")
+    publishing.start_catalog(announced, Store.read(spark, folder), output).awaitTermination()
     return FieldCatalog(spark, output).status()
 
 

@@ -69,6 +69,7 @@ def parse_documents(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_B
     parsed = derive(chunks, text=text).withColumn(
         "root", F.from_xml("text", COMPONENT_SCHEMA, {"ignoreSurroundingSpaces": "false"})
     )
+    parses = "root IS NOT NULL AND root._corrupt_record IS NULL AND is_valid_utf8(text)"
     # The parser stops at the end of the root element, so what follows has to be checked apart.
     root_name = r"regexp_extract(text, r'<([^?!\s/>]+)')"
     root_end = f"concat('</', {root_name}, '>')"
@@ -79,7 +80,7 @@ def parse_documents(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_B
         "offset",
         "starts_at",
         "text",
-        f"root IS NOT NULL AND root._corrupt_record IS NULL AND is_valid_utf8(text) AND {ends_with_root} AS well_formed",
+        f"{parses} AND {ends_with_root} AS well_formed",
         f"CASE WHEN {root_name} = '{PREFIX}:component' THEN root.`_xmlns:{PREFIX}` END AS namespace",
         "root.`_xsi:schemaLocation` AS schema_location",
         *(f"root.{_child(name)} AS {name}" for name in IDENTITY),

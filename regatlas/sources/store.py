@@ -33,13 +33,14 @@ def _text_columns(role: str) -> str:
 
 
 _SAVE = "path STRING, modified_at TIMESTAMP, arrived_at TIMESTAMP"
+ROW_SCHEMA = "workbook_id BIGINT, sheet STRING, row_idx BIGINT"
 SCHEMAS = {
     "workbook_files": f"file_id BIGINT, {_SAVE}, vendor_sheet STRING, address_sheet STRING, content BINARY",
     "workbooks": f"workbook_id BIGINT, {_SAVE}, read_error STRING",
     "sheets": "workbook_id BIGINT, sheet STRING, sheet_idx INT, headers ARRAY<STRING>",
     "vendor_rows": f"workbook_id BIGINT, row_idx BIGINT, {_text_columns('vendor')}",
     "address_rows": f"workbook_id BIGINT, row_idx BIGINT, {_text_columns('address')}, description STRING",
-    "register_rows": f"workbook_id BIGINT, sheet STRING, row_idx BIGINT, {_text_columns('register')}, description STRING",
+    "register_rows": f"{ROW_SCHEMA}, {_text_columns('register')}, description STRING",
 }
 # Files may name their special sheets freely, so ingested tables also keep those names and the roles.
 _INGESTED = {

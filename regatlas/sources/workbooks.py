@@ -35,7 +35,9 @@ def open_files(spark: SparkSession, source: str) -> DataFrame:
     return _scan_folder(spark, source)
 
 
-def with_sheet_names(files: DataFrame, vendor_sheet: str = VENDOR_SHEET, address_sheet: str = ADDRESS_SHEET) -> DataFrame:
+def with_sheet_names(
+    files: DataFrame, vendor_sheet: str = VENDOR_SHEET, address_sheet: str = ADDRESS_SHEET
+) -> DataFrame:
     """Name the two special sheets of the files whose submitter didn't."""
     return files.fillna({"vendor_sheet": vendor_sheet, "address_sheet": address_sheet})
 
@@ -109,7 +111,9 @@ def read_form_headers(files: DataFrame) -> DataFrame:
     records = decode_files(files).where(f"sheet = '{FORM_SHEET}'")
     entries = derive(records, tag=_cell_under(FORM_TAG), value=_cell_under(FORM_VALUE))
     is_form = f"any(row_idx = 0 AND array_contains(headers, '{FORM_TAG}') AND array_contains(headers, '{FORM_VALUE}'))"
-    values = {column: f"min_by(value, row_idx) FILTER (WHERE tag = '{tag}')" for tag, column in HEADERS["vendor"].items()}
+    values = {
+        column: f"min_by(value, row_idx) FILTER (WHERE tag = '{tag}')" for tag, column in HEADERS["vendor"].items()
+    }
     forms = entries.groupBy("file_id").agg(*named(is_form=is_form, **values)).where("is_form")
     return forms.selectExpr("file_id", *values, f"{HAS_IDENTITY} AS complete")
 

@@ -26,6 +26,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def next_number(self, prefix: str) -> int:
+        """One more than the highest number that follows `prefix` in the name of an entry."""
+        numbers = (name.removeprefix(prefix) for name in self.names() if name.startswith(prefix))
+        return 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

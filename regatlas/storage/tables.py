@@ -54,8 +54,7 @@ class Table:
         return live
 
     def _commit(self, rows: DataFrame, mode: str) -> None:
-        names = Location(self.spark, self.path).names()
-        number = 1 + max((int(name.removeprefix("commit=")) for name in names if name.startswith("commit=")), default=0)
+        number = Location(self.spark, self.path).next_number("commit=")
         rows.write.parquet(f"{self.path}/commit={number}")
         Location(self.spark, f"{self.path}/_commits/{number:012d}.{mode}").make_marker()
         self._schema = rows.schema

@@ -37,8 +37,8 @@ def intake_counts(workbooks: DataFrame) -> DataFrame:
 
 def start_intake_counts(workbooks: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep `intake_counts` in a table. The state has one row per team and day."""
-    counts = intake_counts(workbooks)
-    return start_batches(counts, lambda changed: intake_table(changed.sparkSession, output).upsert(changed), output, interval)
+    table = intake_table(workbooks.sparkSession, output)
+    return start_batches(intake_counts(workbooks), table.upsert, output, interval)
 
 
 def intake_table(spark: SparkSession, output: str) -> KeyedTable:

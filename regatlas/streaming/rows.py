@@ -10,12 +10,10 @@ from regatlas.operators.lanes import Lane
 from regatlas.operators.normalize import YIELDS_FIELDS, describe_rows, expand_rows
 from regatlas.operators.registers import registers_of
 from regatlas.operators.sheets import CELLS, ROW, SHEET, divide_sheets, per_sheet
-from regatlas.sources.store import with_roles
+from regatlas.sources.store import ROW_SCHEMA, with_roles
 from regatlas.storage.tables import KeyedTable, Table
 from regatlas.streaming.runner import start, start_batches
 
-_ROW = "workbook_id BIGINT, sheet STRING, row_idx BIGINT"
-
 
 def cell_alerts(register_rows: DataFrame) -> DataFrame:
     """Bad width and access cells, once each. Rows are judged unfilled, so none has to wait for another."""
@@ -34,11 +32,11 @@ def cell_alerts(register_rows: DataFrame) -> DataFrame:
 def start_cell_alerts(register_rows: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append `cell_alerts` to a table. The state remembers only the bad cells, not every row."""
     writer = cell_alerts(register_rows).writeStream.format("parquet").option("path", f"{output}/alerts")
-    return start(writer, output, interval)
+    return start(register_rows.sparkSession, writer, output, interval)
 
 
 def stored_alerts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(f"{_ROW}, code STRING, cell_text STRING").parquet(f"{output}/alerts")
+    return spark.read.schema(f"{ROW_SCHEMA}, code STRING, cell_text STRING").parquet(f"{output}/alerts")
 
 
 @per_sheet
@@ -67,7 +65,7 @@ def start_register_totals(register_rows: DataFrame, output: str, interval: str |
 
     def revise(batch: DataFrame) -> None:
         spark = batch.sparkSession
-        received = Table(spark, f"{output}/rows", ", ".join([_ROW, *(f"{cell} STRING" for cell in CELLS)]))
+        received = Table(spark, f"{output}/rows", ", ".join([ROW_SCHEMA, *(f"{cell} STRING" for cell in CELLS)]))
         received.append(batch)
         touched = batch.select(*SHEET).distinct()
         rows = id_filter(touched, "workbook_id")(received.read())
@@ -91,14 +89,19 @@ def match_names(address_rows: DataFrame, sheets: DataFrame) -> DataFrame:
     tabs = with_roles(sheets).selectExpr("workbook_id", "sheet AS name", "role = 'register' AS is_sheet")
     mentions = union([blocks.dropDuplicates(["workbook_id", "row_idx"]), tabs])
     names = mentions.groupBy("workbook_id", "name").agg(*named(n_blocks="count(row_idx)", has_sheet="any(is_sheet)"))
-    warning = "CASE WHEN n_blocks > 0 AND NOT has_sheet THEN 'unmapped_block' WHEN n_blocks = 0 AND has_sheet THEN 'orphan_sheet' END"
+    warning = """CASE
+        WHEN n_blocks > 0 AND NOT has_sheet THEN 'unmapped_block'
+        WHEN n_blocks = 0 AND has_sheet THEN 'orphan_sheet'
+    END"""
     return names.selectExpr("*", f"{warning} AS warning")
 
 
-def start_block_mapping(address_rows: DataFrame, sheets: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_block_mapping(
+    address_rows: DataFrame, sheets: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep `match_names` of two streams in a table."""
-    names = match_names(address_rows, sheets)
-    return start_batches(names, lambda changed: mapping_table(changed.sparkSession, output).upsert(changed), output, interval)
+    table = mapping_table(sheets.sparkSession, output)
+    return start_batches(match_names(address_rows, sheets), table.upsert, output, interval)
 
 
 def mapping_table(spark: SparkSession, output: str) -> KeyedTable:

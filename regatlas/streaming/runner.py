@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from regatlas.session import SHUFFLE_PARTITIONS, task_count
 from regatlas.sources.store import read_table
 from regatlas.storage.folders import Location
 from regatlas.storage.scratch import scratch_path, scratch_scope
@@ -14,7 +15,9 @@ from regatlas.storage.scratch import scratch_path, scratch_scope
 ROWS_PER_FILE = 250_000
 
 
-def replay_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+def replay_table(
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
     """A table of a store as a stream of at least `batches` batches, in the order it is stored in.
 
     A plain Parquet folder of many files is streamed where it lies, and files added later join the
@@ -32,17 +35,28 @@ def replay_table(spark: SparkSession, folder: str, name: str, columns: Sequence[
     return reader.parquet(path)
 
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a query that polls at `interval`, such as "1 minute". Without one, it ends once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
-
-
-def start_batches(stream: DataFrame, handle: Callable[[DataFrame], None], output: str, interval: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger)
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return writer.start()
+    # State partitions are never coalesced, so Spark's default won't do. The query copies the setting as it starts.
+    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+def start_batches(
+    stream: DataFrame, handle: Callable[[DataFrame], None], output: str, interval: str | None
+) -> StreamingQuery:
     """Start a query that hands the new or changed rows of each batch to `handle`."""
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             handle(batch)
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(handle_batch), output, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    return start(stream.sparkSession, writer, output, interval)

@@ -5,7 +5,6 @@ import pytest
 
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING
 from regatlas.session import build_session
-from tests.support.frames import setting
 from tests.support.odd_workbooks import odd_workbooks
 from tests.support.workbooks import write_store
 
@@ -16,11 +15,11 @@ def spark():
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         # Far from UTC, so that a calendar rule that leans on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -42,8 +41,9 @@ def odd_store(tmp_path_factory, odd_books) -> str:
     return write_store(tmp_path_factory.mktemp("odd"), odd_books)
 
 
-@pytest.fixture
-def heavy_groups(spark):
-    """Make all but the smallest groups count as heavy, so that both lanes carry rows."""
-    with setting(spark, {HEAVY_ROWS_SETTING: "6"}):
-        yield
+@pytest.fixture(scope="session")
+def slicing_spark(spark):
+    """A session in which all but the smallest groups count as heavy, so that both lanes carry rows."""
+    session = spark.newSession()
+    session.conf.set(HEAVY_ROWS_SETTING, "6")
+    return session

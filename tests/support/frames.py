@@ -27,6 +27,7 @@ def assert_same_rows(found: DataFrame | Iterable[tuple], expected: DataFrame | I
 def by_sql(folder: str, name: str) -> pa.Table:
     """The result of a DuckDB statement over a store."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             connection.execute(f"CREATE TABLE {table} AS SELECT * FROM '{folder}/{table}.parquet'")
         return pa.table(connection.sql(statement(name)))

@@ -35,7 +35,9 @@ def expected_blocks(folder: str) -> dict[int, list[Tree]]:
         fields[row["workbook_id"], row["sheet"], row["reg"]].append(("field", [*leaves, *effects, resets]))
 
     blocks = defaultdict(list)
-    for row in sorted(by_sql(folder, "attach_registers").to_pylist(), key=lambda row: (row["block_row"], row["reg_pos"])):
+    for row in sorted(
+        by_sql(folder, "attach_registers").to_pylist(), key=lambda row: (row["block_row"], row["reg_pos"])
+    ):
         own = blocks[row["workbook_id"]]
         if row["reg_pos"] <= 1:
             leaves = _leaves(row, name="block", baseAddress="block_offset", range="block_range")

@@ -7,34 +7,137 @@ from datetime import timedelta
 from regatlas.functions.access import ACCESS_CODES
 from tests.support.workbooks import Rows, Workbook
 
-PATHS = ["a/x/regs.xlsx", "a/y/regs.XLSX", "a/x/regs.xls", "b/x/_top 100%.v2.xlsx", "验证/x/寄存器 [a]:1+.xlsx", "bare", "/.xlsx", "a/x/d.e/io"]
+PATHS = [
+    "a/x/regs.xlsx",
+    "a/y/regs.XLSX",
+    "a/x/regs.xls",
+    "b/x/_top 100%.v2.xlsx",
+    "验证/x/寄存器 [a]:1+.xlsx",
+    "bare",
+    "/.xlsx",
+    "a/x/d.e/io",
+]
 COMPONENTS = ["soc", "bus", "io", "cpu"]
 SHEETS = ["uart", "Uart ", "uart1", "spi", "a<b>&", "模块", "Version", "a_rather_long_name_for_a_sheet_7"]
-BLOCKS = [*COMPONENTS, "UART", "urt", "spii ", "模", "", " ", None, "version", "a_rather_long_nme_for_a_sheet_77", "xa_rather_long_name_for_a_sheet_"]
+BLOCKS = [
+    *COMPONENTS,
+    "UART",
+    "urt",
+    "spii ",
+    "模",
+    "",
+    " ",
+    None,
+    "version",
+    "a_rather_long_nme_for_a_sheet_77",
+    "xa_rather_long_name_for_a_sheet_",
+]
 NUMBERS = [
-    *("0x0", "0x4", "0x04", "0X10", "16", "10h", " 0x8 ", "0x1000_0000", "_ 12", "0x", "", "-4", "0xg 0x2", "0x3\n", "٣"),
+    *(
+        "0x0",
+        "0x4",
+        "0x04",
+        "0X10",
+        "16",
+        "10h",
+        " 0x8 ",
+        "0x1000_0000",
+        "_ 12",
+        "0x",
+        "",
+        "-4",
+        "0xg 0x2",
+        "0x3\n",
+        "٣",
+    ),
     *("0x7FFFFFFFFFFFFFFF", "0x7FFFFFFFFFFFFFFC", "0x8000000000000000", "0x1FFFFFFFFFFFFFFFF", "0x" + "0" * 70 + "c"),
     *("9223372036854775807", "9223372036854775808", "0" * 30 + "6", None),
 ]
 REGISTERS = [
     *("ctrl", "stat", "r_1", "2go", "", "a b", "ch{n}_ctl, n=2~3", "r{n}, n=0~11", "r_{n} (n = 1 ~ 1)", "{n}n=0~1"),
-    *("x\ny{n}\nn=0~2", "q{n}, len=1, n=0~2", "r{n}", "r{n}, n=3~1", "r{n}, N=0~1", "r{n}, n=0～3", "p, n=0~99999", None),
+    *(
+        "x\ny{n}\nn=0~2",
+        "q{n}, len=1, n=0~2",
+        "r{n}",
+        "r{n}, n=3~1",
+        "r{n}, N=0~1",
+        "r{n}, n=0～3",
+        "p, n=0~99999",
+        None,
+    ),
     "top{n}, n=2147483646~2147483647",
 ]
 BAD_REGISTERS = ["r{n}, n=0~65536", "r{n}, n=0~2147483648", "plain ~ " + "9" * 30, "r{n}, n=" + "9" * 12 + "~1"]
-FIELDS = ["en", "EN", "mode", "rsvd", "reserved12", "RSVD", "rsvd_1", "rsvd\n", "rsvd٣", "", " ", "a<1>&]]>", "x\r\ny", "😀", "9", None]
-BITS = ["[0]", "[7:0]", "[0:7]", "[15:08]", "7:0", "[7 : 0]", " [3:2] ", "[63:60]", "[999999999:5]", "[99999999999]", "x[4]", "", None]
+FIELDS = [
+    "en",
+    "EN",
+    "mode",
+    "rsvd",
+    "reserved12",
+    "RSVD",
+    "rsvd_1",
+    "rsvd\n",
+    "rsvd٣",
+    "",
+    " ",
+    "a<1>&]]>",
+    "x\r\ny",
+    "😀",
+    "9",
+    None,
+]
+BITS = [
+    "[0]",
+    "[7:0]",
+    "[0:7]",
+    "[15:08]",
+    "7:0",
+    "[7 : 0]",
+    " [3:2] ",
+    "[63:60]",
+    "[999999999:5]",
+    "[99999999999]",
+    "x[4]",
+    "",
+    None,
+]
 WIDTHS = ["1", "4", "8", "12", "32", "64", "+8", "-9", "0", "007", "2147483647", None]
 BAD_WIDTHS = ["8.0", " 8", "8\n", "", "wide", "2147483648", "８"]
 CODES = [*ACCESS_CODES, "rw", "w1C"]
 BAD_CODES = ["XX", "RW ", "", "ＲＷ"]
 RESETS = [
-    *("0", "0x0", "0XfF", "3", "8'hFF", "'H1_0", "2'b01", "", "n/a", " 1 ", "-1", "0xFFFFFFFFFFFFFFFF", "0x8000000000000000"),
+    *(
+        "0",
+        "0x0",
+        "0XfF",
+        "3",
+        "8'hFF",
+        "'H1_0",
+        "2'b01",
+        "",
+        "n/a",
+        " 1 ",
+        "-1",
+        "0xFFFFFFFFFFFFFFFF",
+        "0x8000000000000000",
+    ),
     *("0x10000000000000000", "18446744073709551615", "18446744073709551616", "0" * 25 + "1", None),
 ]
 HEADER_ROWS = [None, [], ["ADDRESS", " addr", "Addr ", None, "REG", "FIELD", "BITS", "WIDTH", "ATTRIBUTE", "DEFAULT"]]
-PAUSES = [timedelta(), timedelta(minutes=30), timedelta(minutes=30, microseconds=1), timedelta(seconds=61.5), timedelta(hours=2)]
-DELAYS = [timedelta(), timedelta(minutes=-3), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=40)]
+PAUSES = [
+    timedelta(),
+    timedelta(minutes=30),
+    timedelta(minutes=30, microseconds=1),
+    timedelta(seconds=61.5),
+    timedelta(hours=2),
+]
+DELAYS = [
+    timedelta(),
+    timedelta(minutes=-3),
+    timedelta(hours=24),
+    timedelta(hours=24, microseconds=1),
+    timedelta(days=40),
+]
 
 
 def odd_workbooks(seed: int, count: int = 48) -> list[Workbook]:
@@ -65,12 +168,22 @@ def _split_votes(workbook_id: int) -> Workbook:
 
 def _fresh(chance: random.Random) -> Workbook:
     sheets = {name: _sheet(chance) for name in chance.sample(SHEETS, chance.randint(1, 3))}
-    names = [*chance.choices(list(sheets), k=len(sheets) + 1), *chance.choices(BLOCKS + COMPONENTS, k=chance.randint(0, 5))]
+    names = [
+        *chance.choices(list(sheets), k=len(sheets) + 1),
+        *chance.choices(BLOCKS + COMPONENTS, k=chance.randint(0, 5)),
+    ]
     sizes = ["0x10", "0x40", "4096", "1", "0", *NUMBERS]
     blocks = [(name, chance.choice(NUMBERS), chance.choice(chance.choice([sizes[:3], sizes]))) for name in names]
-    identity = (chance.choice(["v", "v", "V<&>"]), chance.choice(["ip", ""]), chance.choice(COMPONENTS), chance.choice(["1.0", " 2"]))
+    identity = (
+        chance.choice(["v", "v", "V<&>"]),
+        chance.choice(["ip", ""]),
+        chance.choice(COMPONENTS),
+        chance.choice(["1.0", " 2"]),
+    )
     history = chance.choice([[], [("old", None, "name", "0.9")]])
-    return Workbook(0, vendor=[None, identity, *history], blocks=[None, *chance.sample(blocks, len(blocks))], sheets=sheets)
+    return Workbook(
+        0, vendor=[None, identity, *history], blocks=[None, *chance.sample(blocks, len(blocks))], sheets=sheets
+    )
 
 
 def _sheet(chance: random.Random) -> Rows:
@@ -92,7 +205,13 @@ def _edit(chance: random.Random, book: Workbook) -> Workbook:
         column, pool = chance.choice(list(enumerate((NUMBERS, REGISTERS, FIELDS, BITS, WIDTHS, CODES, RESETS))))
         book = _set_cell(chance, book, column, pool)
     other = _fresh(chance)
-    changes = [{}, {}, {"vendor": other.vendor}, {"blocks": [*other.blocks, *book.blocks]}, {"sheets": other.sheets | book.sheets}]
+    changes = [
+        {},
+        {},
+        {"vendor": other.vendor},
+        {"blocks": [*other.blocks, *book.blocks]},
+        {"sheets": other.sheets | book.sheets},
+    ]
     return replace(book, **chance.choice(changes))
 
 

@@ -108,7 +108,9 @@ def write_store(folder: Path, books: Iterable[Workbook], on_top_of: str | None =
     return str(folder)
 
 
-def files_of(spark: SparkSession, contents: Iterable[Workbook | bytes | None], vendor_sheet: str | None = None) -> DataFrame:
+def files_of(
+    spark: SparkSession, contents: Iterable[Workbook | bytes | None], vendor_sheet: str | None = None
+) -> DataFrame:
     """A frame of files. Bare contents are numbered from 0."""
     rows = []
     for number, item in enumerate(contents):

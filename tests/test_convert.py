@@ -77,7 +77,10 @@ def test_an_update_touches_only_the_documents_that_change(spark, tmp_path):
 
 def test_one_failure_holds_back_its_folder_and_no_other(spark, tmp_path):
     books = [
-        *(Workbook(n, path=path) for n, path in enumerate(["a/x.xlsx", "a/y.xlsx", "a/b/x.xlsx", "top.xlsx", "../x.xlsx"])),
+        *(
+            Workbook(n, path=path)
+            for n, path in enumerate(["a/x.xlsx", "a/y.xlsx", "a/b/x.xlsx", "top.xlsx", "../x.xlsx"])
+        ),
         Workbook(10, path="a/y.xlsx", saved=-HOUR, unreadable=True),
         Workbook(11, path="faulty/fine.xlsx"),
         Workbook(12, path="faulty/z.xlsx", saved=-HOUR),

@@ -46,7 +46,9 @@ def test_size_quantiles_stand_at_their_rank(spark, store):
     exact = [(library, pct, len(own), own[-1]) for library, own in sizes.items() for pct in (50, 90, 99)]
     assert_same_rows([row[:4] for row in quantiles], exact)
     for library, pct, n_sheets, _, estimate in quantiles:
-        assert any(size == estimate and abs(rank - pct * n_sheets / 100) <= 1 for rank, size in enumerate(sizes[library], 1))
+        assert any(
+            size == estimate and abs(rank - pct * n_sheets / 100) <= 1 for rank, size in enumerate(sizes[library], 1)
+        )
 
 
 def test_suggested_codes_beat_the_baseline_and_ignore_later_labels(spark, sample_store, tmp_path):
@@ -60,7 +62,9 @@ def test_suggested_codes_beat_the_baseline_and_ignore_later_labels(spark, sample
     assert all(0 <= confidence <= 1 for (confidence,) in rows_of(suggested, "confidence"))
 
     later = loaded.workbooks.select("workbook_id", (loaded.workbooks.modified_at >= MIDYEAR).alias("later"))
-    relabelled = loaded.register_rows.join(later, "workbook_id").selectExpr("* EXCEPT (attribute)", "if(later, 'W1T', attribute) AS attribute")
+    relabelled = loaded.register_rows.join(later, "workbook_id").selectExpr(
+        "* EXCEPT (attribute)", "if(later, 'W1T', attribute) AS attribute"
+    )
     again = suggest_access_codes(Store.of(workbooks=loaded.workbooks, register_rows=relabelled), str(tmp_path), MIDYEAR)
     assert_same_rows(again.drop("given_code"), suggested.drop("given_code"))
 
@@ -77,7 +81,9 @@ def test_clusters_are_full_and_tight(spark, store, tmp_path):
             kinds = [row["access"] == kind for kind in ("read-only", "read-write", "write-only")]
             flags[row["workbook_id"], row["sheet"]].append([*kinds, bool(row["write_effect"] or row["read_effect"])])
     clustered = rows_of(collection.cluster_blocks(spark, store, str(tmp_path)))
-    assert_same_rows([row[:-1] for row in clustered], [(*sheet, *np.mean(rows, axis=0)) for sheet, rows in flags.items()])
+    assert_same_rows(
+        [row[:-1] for row in clustered], [(*sheet, *np.mean(rows, axis=0)) for sheet, rows in flags.items()]
+    )
 
     points, labels = np.array([row[2:-1] for row in clustered]), np.array([row[-1] for row in clustered])
     assert set(labels) == set(range(8))
@@ -99,7 +105,10 @@ def test_empty_clusters_are_reseeded(spark):
 
 
 def test_a_planted_oddity_ranks_first_and_its_copies_count_once(spark, sample_store, tmp_path):
-    oddity = [("0x3", "weird{n}, n=0~49", "a", "[40:0]", "41", "W1", "huge"), (None, None, "b", "[9:4]", "6", "WOC", "1")]
+    oddity = [
+        ("0x3", "weird{n}, n=0~49", "a", "[40:0]", "41", "W1", "huge"),
+        (None, None, "b", "[9:4]", "6", "WOC", "1"),
+    ]
     store = write_store(tmp_path, [Workbook(1, sheets={"uart": oddity})], on_top_of=sample_store)
     ranking = sorted(collection.rank_unusual_registers(spark, store).collect())
     assert [row.place for row in ranking] == list(range(1, 101))

@@ -110,7 +110,16 @@ def test_a_restarted_conversion_stream_ends_with_the_folder_of_a_full_conversion
         own = [row for row in manifest if row["xml_name"] == name]
         live = next((row for row in own if row["status"] == "written"), {})
         rejected = sum(row["status"] == "rejected" for row in own)
-        expected.append((name, live.get("workbook_id"), len(own) - rejected, rejected, live.get("n_registers"), live.get("n_fields")))
+        expected.append(
+            (
+                name,
+                live.get("workbook_id"),
+                len(own) - rejected,
+                rejected,
+                live.get("n_registers"),
+                live.get("n_fields"),
+            )
+        )
     folder = XmlFolder(spark, str(tmp_path))
     assert_same_rows(folder.status(), expected)
     assert folder.quarantine.read().count() == sum(row[3] for row in expected)
@@ -163,7 +172,8 @@ def test_a_repeated_row_alerts_once_across_a_restart(spark, tmp_path):
 
 def test_a_late_save_joins_two_sessions_and_counts_on_its_own_day(spark, tmp_path):
     def save(workbook_id, minutes, delay=timedelta()):
-        return workbook_id, "team/a.xlsx", START + timedelta(minutes=minutes), START + timedelta(minutes=minutes) + delay
+        modified_at = START + timedelta(minutes=minutes)
+        return workbook_id, "team/a.xlsx", modified_at, modified_at + delay
 
     inbox = Inbox(spark, tmp_path, "workbooks")
     jobs = {"sessions": intake.start_save_sessions, "intake": intake.start_intake_counts}
@@ -175,5 +185,7 @@ def test_a_late_save_joins_two_sessions_and_counts_on_its_own_day(spark, tmp_pat
     inbox.deliver(save(3, 30, delay=timedelta(days=50)))
     for table, start in jobs.items():
         run_with_a_stop(partial(start, inbox.stream, f"{tmp_path}/{table}"), table)
-    assert rows_of(intake.sessions_table(spark, f"{tmp_path}/sessions").read()) == [("team/a.xlsx", START, save(2, 60)[2], 3, 2)]
-    assert rows_of(intake.intake_table(spark, f"{tmp_path}/intake").read()) == [("team", START.date(), 3, 0, 1, 50 * 86400)]
+    sessions = intake.sessions_table(spark, f"{tmp_path}/sessions").read()
+    assert rows_of(sessions) == [("team/a.xlsx", START, START + timedelta(hours=1), 3, 2)]
+    counts = intake.intake_table(spark, f"{tmp_path}/intake").read()
+    assert rows_of(counts) == [("team", START.date(), 3, 0, 1, 50 * 86400)]

@@ -87,10 +87,10 @@ def test_a_giant_document_is_rendered_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [100, 0])
-def test_sliced_windows_equal_plain_windows(spark, heavy_groups, monkeypatch, max_broadcast_rows):
+def test_sliced_windows_equal_plain_windows(slicing_spark, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN id % 40 END"
-    rows = spark.range(300).selectExpr("id", f"{key} AS key", "if(id % 70 > 55, hash(id) % 9, NULL) AS value")
+    rows = slicing_spark.range(300).selectExpr("id", f"{key} AS key", "if(id % 70 > 55, hash(id) % 9, NULL) AS value")
     folds = {fold.__name__: fold("value") for fold in (total, least, greatest, latest)}
     folds |= {f"{name}_before": fold.before() for name, fold in folds.items()}
 
@@ -112,7 +112,9 @@ def test_adaptive_execution_can_split_a_lookup_between_two_aggregates(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with setting(spark, LIKE_A_CLUSTER | low_thresholds):
-        assert "skew=true" in plan_of(lookup(many, one, "key").groupBy("key").agg(*named(a="max(text)", b="sum(count)")))
+        assert "skew=true" in plan_of(
+            lookup(many, one, "key").groupBy("key").agg(*named(a="max(text)", b="sum(count)"))
+        )
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(3, True), (2, False)])

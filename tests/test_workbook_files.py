@@ -75,7 +75,9 @@ def test_a_damaged_file_gives_one_error_and_no_cells(spark):
 
 def decode(content):
     file = {"file_id": 1, "vendor_sheet": "", "address_sheet": "", "content": content}
-    return [record for batch in xlsx.decode_batches([pa.RecordBatch.from_pylist([file])]) for record in batch.to_pylist()]
+    return [
+        record for batch in xlsx.decode_batches([pa.RecordBatch.from_pylist([file])]) for record in batch.to_pylist()
+    ]
 
 
 def test_a_file_that_unzips_beyond_the_limit_is_unreadable(monkeypatch):
@@ -83,7 +85,9 @@ def test_a_file_that_unzips_beyond_the_limit_is_unreadable(monkeypatch):
     assert "unzips to more" in decode(zipped(SOUND))[0]["error"]
 
 
-TEXTS = st.none() | st.text(st.characters(min_codepoint=32, exclude_categories=["Cs", "Cn"]) | st.sampled_from("\t\r\n"))
+TEXTS = st.none() | st.text(
+    st.characters(min_codepoint=32, exclude_categories=["Cs", "Cn"]) | st.sampled_from("\t\r\n")
+)
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -95,7 +99,9 @@ def test_any_text_survives_decoding(rows):
 
 
 def test_rows_are_routed_by_sheet_name_and_leftmost_header(spark):
-    table = sheet_data({1: ["NAME", "REG", "BLOCK", "REG", "reg"], 2: ["n", None, "b", "twin", "x"], 3: [None, "r", None, "twin"]})
+    table = sheet_data(
+        {1: ["NAME", "REG", "BLOCK", "REG", "reg"], 2: ["n", None, "b", "twin", "x"], 3: [None, "r", None, "twin"]}
+    )
     content = zipped(members(dict.fromkeys(["info", "version", "address_map"], table)))
     routed = route_rows(decode_files(files_of(spark, [content], vendor_sheet="info")))
     assert_same_rows(
@@ -113,7 +119,13 @@ def test_the_blank_form_gives_up_its_identity(spark):
         return zipped(members({sheet: sheet_data(dict(enumerate(rows, 1)))}))
 
     head, tags = ("TAG", "VALUE"), list(zip(HEADERS["vendor"], ["v", "", "n", "1"]))
-    forms = [form(head, *tags, ("NAME", "later")), form(head, ("NAME", None), *tags), form(head), form(("TAG",)), form(head, sheet="Vendor")]
+    forms = [
+        form(head, *tags, ("NAME", "later")),
+        form(head, ("NAME", None), *tags),
+        form(head),
+        form(("TAG",)),
+        form(head, sheet="Vendor"),
+    ]
     assert_same_rows(
         read_form_headers(files_of(spark, forms)),
         [(0, "v", "", "n", "1", True), (1, "v", "", None, "1", False), (2, None, None, None, None, False)],
