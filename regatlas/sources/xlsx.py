@@ -19,7 +19,9 @@ import pyarrow as pa
 
 # A file that unzips to more is reported as unreadable instead of exhausting its executor.
 MAX_UNZIPPED_BYTES = 4 * 2**30
-ROWS_PER_BATCH = 20_000
+# A larger member is streamed instead of being parsed whole, which is slower but takes little memory.
+MAX_TREE_BYTES = 8 * 2**20
+ROWS_PER_BATCH = 2048
 
 RECORD = pa.schema(
     [
@@ -44,6 +46,14 @@ _NUMBER = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
 
+class _Tags:
+    """The full tag names in a member, which depend on the edition of the format."""
+
+    def __init__(self, namespace: str):
+        self.cell, self.value, self.inline = f"{namespace}c", f"{namespace}v", f"{namespace}is"
+        self.run, self.text = f"{namespace}r", f"{namespace}t"
+
+
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map files to records: one per sheet, with `row_idx` 0, and one per row below its header.
 
@@ -91,7 +101,7 @@ def _read_sheets(content: bytes) -> dict[str, Grid]:
         @cache
         def shared_strings() -> list[str]:
             member = links.get("sharedStrings", "xl/sharedStrings.xml")
-            return [_rich_text(item, namespace) for _, namespace, item in _elements(archive, member, "si")]
+            return [_rich_text(item, tags) for _, tags, item in _elements(archive, member, "si")]
 
         sheets = {}
         for _, _, tab in _elements(archive, workbook, "sheet"):
@@ -114,15 +124,20 @@ def _links(archive: zipfile.ZipFile, member: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, member: str, *names: str) -> Iterator[tuple[str, str, ElementTree.Element]]:
-    """Stream the named elements of a member as `(name, namespace, element)`, freeing each after use."""
+def _elements(archive: zipfile.ZipFile, member: str, *names: str) -> Iterator[tuple[str, _Tags, ElementTree.Element]]:
+    """The named elements of a member as `(name, tags, element)`."""
+    if archive.getinfo(member).file_size <= MAX_TREE_BYTES:
+        root = ElementTree.fromstring(archive.read(member))
+        uri, brace, _ = root.tag.rpartition("}")
+        tags = _Tags(uri + brace)
+        yield from ((name, tags, element) for name in names for element in root.iter(uri + brace + name))
+        return
     with archive.open(member) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(names):
-                uri, brace, name = element.tag.rpartition("}")
-                if name in names:
-                    yield name, uri + brace, element
-                    element.clear()
+            uri, brace, name = element.tag.rpartition("}")
+            if name in names:
+                yield name, _Tags(uri + brace), element
+                element.clear()
 
 
 def _read_grid(archive: zipfile.ZipFile, member: str, shared_strings: Callable[[], list[str]]) -> Grid:
@@ -130,17 +145,17 @@ def _read_grid(archive: zipfile.ZipFile, member: str, shared_strings: Callable[[
     merges = []
     number = 0
     column_number = cache(_column_number)
-    for name, namespace, element in _elements(archive, member, "row", "mergeCell"):
+    for name, tags, element in _elements(archive, member, "row", "mergeCell"):
         if name == "mergeCell":
             merges.append(_CELL_NAME.findall(element.get("ref", "")))
             continue
         number = int(element.get("r", number + 1))
         cells = grid.setdefault(number, {})
         column = 0
-        for cell in element.findall(f"{namespace}c"):
+        for cell in element.findall(tags.cell):
             place = cell.get("r")
             column = column_number(place.rstrip("0123456789")) if place else column + 1
-            if (text := _cell_text(cell, namespace, shared_strings)) is not None:
+            if (text := _cell_text(cell, tags, shared_strings)) is not None:
                 cells[column] = text
 
     numbers = sorted(grid)
@@ -152,12 +167,12 @@ def _read_grid(archive: zipfile.ZipFile, member: str, shared_strings: Callable[[
     return {number: cells for number, cells in grid.items() if cells}
 
 
-def _cell_text(cell: ElementTree.Element, namespace: str, shared_strings: Callable[[], list[str]]) -> str | None:
+def _cell_text(cell: ElementTree.Element, tags: _Tags, shared_strings: Callable[[], list[str]]) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        item = cell.find(f"{namespace}is")
-        return None if item is None else _rich_text(item, namespace)
-    value = cell.findtext(f"{namespace}v")
+        item = cell.find(tags.inline)
+        return None if item is None else _rich_text(item, tags)
+    value = cell.findtext(tags.value)
     if kind == "str" and value is not None:
         return _unescape(value)
     if not value or kind == "e":
@@ -173,10 +188,12 @@ def _cell_text(cell: ElementTree.Element, namespace: str, shared_strings: Callab
     return value
 
 
-def _rich_text(item: ElementTree.Element, namespace: str) -> str:
+def _rich_text(item: ElementTree.Element, tags: _Tags) -> str:
     """The text of a string item with its formatted runs joined. Phonetic hints are no part of it."""
-    runs = (item, *item.findall(f"{namespace}r"))
-    return _unescape("".join([run.findtext(f"{namespace}t", "") for run in runs]))
+    text = item.findtext(tags.text, "")
+    for run in item.findall(tags.run):
+        text += run.findtext(tags.text, "")
+    return _unescape(text)
 
 
 def _unescape(text: str) -> str:

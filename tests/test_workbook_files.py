@@ -85,6 +85,13 @@ def test_a_file_that_unzips_beyond_the_limit_is_unreadable(monkeypatch):
     assert "unzips to more" in decode(zipped(SOUND))[0]["error"]
 
 
+def test_large_members_are_streamed_to_the_same_cells(monkeypatch):
+    parsed_whole = decode(zipped(SOUND))
+    monkeypatch.setattr(xlsx, "MAX_TREE_BYTES", 0)
+    assert decode(zipped(SOUND)) == parsed_whole
+    assert decode(DAMAGED["broken second sheet"])[0]["error"].startswith("ParseError")
+
+
 TEXTS = st.none() | st.text(
     st.characters(min_codepoint=32, exclude_categories=["Cs", "Cn"]) | st.sampled_from("\t\r\n")
 )
