@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from regatlas.functions.columns import derive, named, those_that_hold
 from regatlas.operators.joins import lookup
 from regatlas.operators.lanes import Lane, greatest, least, total
+from regatlas.storage.scratch import stage
 
 _TOP_LEVEL = "length(bin(last - first + 1)) - 1"
 # The first and last cell of a level that lie wholly inside a range, worked out without overflow.
@@ -50,7 +51,10 @@ def count_overlaps(lane: Lane, ranges: DataFrame, name: str) -> DataFrame:
     """
     columns = ranges.columns
     group, cell = list(lane.keys), [*lane.keys, "level", "cell"]
-    if not lane.sliced:
+    if lane.sliced:
+        # Each of the steps below reads a heavy group more than once.
+        ranges = stage(ranges)
+    else:
         # Most ranges overlap nothing, which one look at their sorted neighbours shows.
         reach = greatest("last").before().running(group, ["first"])
         following = f"lead(first) OVER (PARTITION BY {', '.join(group)} ORDER BY first)"
