@@ -12,7 +12,7 @@ down two lanes that offer the same operations:
 A computation is written once, against `Lane`, and `Lanes.each` runs it on both.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,13 +132,17 @@ class Lane:
         return replace(self, source=self.source.join(groups.select(*self.keys), list(self.keys), "left_semi"))
 
 
+@dataclass(frozen=True)
 class SlicedLane(Lane):
     """Groups that are too heavy for one task.
 
     Their subgroups, such as the registers of a giant sheet, are mostly small. So an operation on
-    subgroups weighs those in turn, and slices only the ones that are still heavy.
+    subgroups weighs those in turn, and slices only the ones that are still heavy. `small_by` names
+    columns that are already known to give small subgroups, which saves that pass.
     """
 
+    small_by: Collection[str] = ()
+
     sliced = True
 
     @property
@@ -163,7 +167,7 @@ class SlicedLane(Lane):
 
     def running(self, rows: DataFrame, by: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
         if len(by) > len(self.keys):
-            return divide(rows, by, tasks=self.tasks).each(lambda lane: lane.running(lane.rows, by, order, **folds))
+            return self._subgroups(rows, by).each(lambda lane: lane.running(lane.rows, by, order, **folds))
 
         # Ranges drawn from a sample balance the slices under any order. Staging then fixes them for both uses below.
         in_slice = [*by, "_slice"]
@@ -182,7 +186,7 @@ class SlicedLane(Lane):
 
     def totals(self, rows: DataFrame, by: Sequence[str], weight: str = ROW_COUNT, **folds: Fold) -> DataFrame:
         if len(by) > len(self.keys):
-            return divide(rows, by, weight, self.tasks).each(lambda lane: lane.totals(lane.rows, by, **folds))
+            return self._subgroups(rows, by, weight).each(lambda lane: lane.totals(lane.rows, by, **folds))
         whole, _ = pin(rows.groupBy(*by).agg(*named(**{name: fold.summary() for name, fold in folds.items()})))
         return lookup(rows.repartition(self.tasks), whole, by)
 
@@ -197,6 +201,11 @@ class SlicedLane(Lane):
         wanted, any_wanted = pin(lookup(groups.select(*self.keys), self.heavy, self.keys, "left_semi").distinct())
         return replace(self, source=lookup(self.source, wanted, self.keys, "left_semi")) if any_wanted else None
 
+    def _subgroups(self, rows: DataFrame, by: Sequence[str], weight: str = ROW_COUNT) -> "Lanes":
+        if any(column in self.small_by for column in by):
+            return Lanes([Lane(rows, by, tasks=self.tasks)])
+        return divide(rows, by, weight, self.tasks)
+
 
 @dataclass(frozen=True)
 class Lanes:

@@ -1,12 +1,14 @@
 """Register sheets as the unit of work."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import wraps
 
 from pyspark.sql import DataFrame
 
 from regatlas.functions import cells
-from regatlas.operators.lanes import Lane, Lanes, divide
+from regatlas.functions.columns import named
+from regatlas.operators.lanes import Lane, Lanes, divide, heavy_rows
 
 SHEET = ("workbook_id", "sheet")
 ROW = (*SHEET, "row_idx")
@@ -18,10 +20,8 @@ RegisterRows = DataFrame | Lanes | Lane
 
 def divide_sheets(register_rows: DataFrame) -> Lanes:
     """Deal sheets to lanes by the rows they are expected to have once their arrays are expanded."""
-    span = f"{cells.end_bound('reg')} - {cells.start_bound('reg')}"
-    extra_elements = f"CASE WHEN {span} BETWEEN 0 AND {cells.MAX_ARRAY_ELEMENTS - 1} THEN {span} END"
-    weight = f"count(*) * (1 + coalesce(try_divide(sum({extra_elements}), count(reg)), 0))"
-    return divide(register_rows.select(*ROW, *CELLS), SHEET, weight)
+    ordinary, *heavy = divide(register_rows.select(*ROW, *CELLS), SHEET, _expanded_rows()).lanes
+    return Lanes([ordinary, *(replace(lane, small_by=_scattered_columns(lane.rows)) for lane in heavy)])
 
 
 def per_sheet(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -35,3 +35,26 @@ def per_sheet(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return lanes.each(lambda lane: step(lane, *args, **options))
 
     return run
+
+
+def _expanded_rows() -> str:
+    """An aggregate for about how many fields unfilled rows become: their number times the mean array length."""
+    span = f"{cells.end_bound('reg')} - {cells.start_bound('reg')}"
+    extra_elements = f"CASE WHEN {span} BETWEEN 0 AND {cells.MAX_ARRAY_ELEMENTS - 1} THEN {span} END"
+    return f"count(*) * (1 + coalesce(try_divide(sum({extra_elements}), count(reg)), 0))"
+
+
+def _scattered_columns(heavy_sheets: DataFrame) -> set[str]:
+    """Those of `addr` and `reg` in which no value comes near being heavy by itself, estimated without filling.
+
+    Each stretch of 128 rows counts toward one of its values, drawn at random. Stretches without any
+    inherit theirs, and all count toward a single value.
+    """
+    columns = ("addr", "reg")
+    drawn = {name: f"min_by(xxhash64({name}), hash(row_idx)) FILTER (WHERE {name} IS NOT NULL)" for name in columns}
+    stretches = heavy_sheets.groupBy(*SHEET, *named(stretch="row_idx DIV 128"))
+    stretches = stretches.agg(*named(weight=_expanded_rows(), **drawn))
+    values = stretches.unpivot([*SHEET, "weight"], columns, "name", "value")
+    weights = values.groupBy(*SHEET, "name", "value").agg(*named(weight="sum(weight)"))
+    crowded = weights.where(f"2 * weight > {heavy_rows(heavy_sheets.sparkSession)}").select("name").distinct()
+    return set(columns) - {row.name for row in crowded.collect()}

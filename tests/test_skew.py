@@ -76,6 +76,19 @@ def test_a_short_sheet_with_a_long_array_counts_as_heavy(spark):
         assert largest_share(field_records(one_register(spark, 50, "'r{n}, n=0~399'"))) < 0.15
 
 
+def test_a_long_sheet_of_small_registers_gives_the_same_fields_without_weighing_them(spark):
+    heads = {
+        "addr": "if(row_idx % 3 = 1, hex(row_idx), NULL)",
+        "reg": "if(row_idx % 3 = 1, 'r' || row_idx % 2000, NULL)",
+    }
+    rows = derive(one_register(spark, 5_000), **heads)
+    expected = rows_of(field_records(rows))
+    with setting(spark, LIKE_A_CLUSTER):
+        assert divide_sheets(rows).lanes[1].small_by == {"addr", "reg"}
+        assert divide_sheets(derive(rows, reg="'same'")).lanes[1].small_by == {"addr"}
+        assert_same_rows(field_records(rows), expected)
+
+
 def test_a_giant_document_is_rendered_by_many_tasks(spark):
     store = Store.of(
         vendor_rows=spark.createDataFrame(as_table("vendor_rows", [(1, 1, "v", "l", "n", "1")])),
