@@ -81,18 +81,18 @@ def register_history(store: Store) -> DataFrame:
 
     def periods(paths: Lane) -> DataFrame:
         versions = paths.running(paths.rows, ["path"], SAVE_ORDER, version_no=total("1"))
-        held = lookup(states, versions, "workbook_id")
+        successors = versions.selectExpr("path", "version_no - 1 AS version_no", "modified_at AS replaced_at")
+        held = lookup(states, stage(lookup(versions, successors, ["path", "version_no"], "left")), "workbook_id")
+        # Within an unbroken run, the version number and the count of versions in this state rise together.
         held = paths.running(held, register_in_state, ["version_no"], seen=total("1"))
-        runs = held.groupBy(*register_in_state, *named(run="version_no - seen")).agg(
+        return held.groupBy(*register_in_state, *named(run="version_no - seen")).agg(
             *named(
                 workbook_id="min_by(workbook_id, version_no)",
                 valid_from="min(modified_at)",
+                valid_to="max_by(replaced_at, version_no)",
                 n_versions="count(*)",
-                next_no="max(version_no) + 1",
             )
         )
-        successors = versions.selectExpr("path", "version_no AS next_no", "modified_at AS valid_to")
-        return lookup(runs, successors, ["path", "next_no"], "left")
 
     history = divide(_accepted(store), ["path"]).each(periods)
     return history.select(

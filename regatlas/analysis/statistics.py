@@ -49,14 +49,13 @@ def access_mix(catalog: DataFrame) -> DataFrame:
 def distinct_name_estimates(store: Store) -> DataFrame:
     """About how many different register and field names each vendor uses, and all together.
 
-    Each task sends on one sketch per vendor, so no name is shuffled.
+    Each sheet is reduced to two sketches where it lies, and only sketches travel on from there.
     """
     vendors = component_headers(store.vendor_rows).where("vendor IS NOT NULL").select("workbook_id", "vendor")
-    fields = lookup(normalize_registers(store.register_sheets), vendors, "workbook_id")
-    # The sketch would skip an empty name, but not its hash.
-    sketches = {name: f"hll_sketch_agg(xxhash64({name}), {SKETCH_BITS})" for name in ("reg", "field")}
+    sheets = lookup(_name_sketches(store.register_sheets), vendors, "workbook_id")
+    merged = named(n="sum(n)", reg="hll_union_agg(reg)", field="hll_union_agg(field)")
     return _subtotals(
-        fields.groupBy("vendor").agg(*named(n="count(*)", **sketches)),
+        sheets.groupBy("vendor").agg(*merged),
         ["vendor"],
         n_fields="coalesce(sum(n), 0)",
         register_names="hll_sketch_estimate(hll_union_agg(reg))",
@@ -81,6 +80,13 @@ def frequent_field_names(register_rows: RegisterRows, min_share: float = 0.005)
     return counts.where(f"n_estimate >= {min_share} * n_total")
 
 
+@per_sheet
+def _name_sketches(sheets: Lane) -> DataFrame:
+    # A sketch would skip an empty name, but not its hash.
+    sketches = {name: f"hll_sketch_agg(xxhash64({name}), {SKETCH_BITS})" for name in ("reg", "field")}
+    return normalize_registers(sheets).groupBy(*SHEET).agg(*named(n="count(*)", **sketches))
+
+
 @per_sheet
 def _sheet_sizes(sheets: Lane) -> DataFrame:
     return describe_rows(sheets).groupBy(*SHEET).agg(*named(size=f"sum(if({YIELDS_FIELDS}, {ELEMENT_COUNT}, 0))"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regatlas.functions import paths
 from regatlas.functions.columns import derive, named
-from regatlas.jobs.export import count_elements, export_judged, xml_folder
+from regatlas.jobs.export import count_elements, export_judged, write_components, xml_folder
 from regatlas.jobs.ingest import unseen_files
 from regatlas.jobs.steps import side_by_side
 from regatlas.jobs.validate import validate_workbooks
@@ -138,7 +138,7 @@ def convert_folders_strict(files: DataFrame, output: str) -> DataFrame:
         subfolder = "concat('folder=', replace(replace(folder, '%', '%25'), '/', '%2F'))"
         passing = lookup(judged, failures.select("folder").distinct(), "folder", "left_anti")
         documents = passing.selectExpr("workbook_id", f"concat({subfolder}, '/', xml_name) AS xml_name")
-        write_documents(render_documents(store, documents), xml_folder(unreleased))
+        write_components(store, documents, unreleased)
         release = f"{output}/release-{Location(spark, output).next_number('release-')}"
         Location(spark, xml_folder(unreleased)).move_to(Location(spark, release))
 

@@ -41,11 +41,17 @@ def export_judged(store: Store, judged: DataFrame, output: str) -> DataFrame:
     counted, _ = side_by_side(
         spark,
         lambda: stage(count_elements(store, settle_names(judged))),
-        lambda: write_documents(render_documents(store, name_owners(judged)), xml_folder(output)),
+        lambda: write_components(store, name_owners(judged), output),
     )
     return Table(spark, f"{output}/manifest").replace(counted)
 
 
+def write_components(store: Store, documents: DataFrame, output: str) -> None:
+    """Write each `workbook_id` of `documents` under its `xml_name` to the XML folder of `output`."""
+    with scratch_scope(documents.sparkSession):
+        write_documents(render_documents(store, documents), xml_folder(output))
+
+
 def name_owners(judged: DataFrame) -> DataFrame:
     """For each `xml_name`, the newest accepted workbook that would have it."""
     accepted = judged.where("accepted").selectExpr(f"{paths.xml_name('path')} AS xml_name", "path", *SAVE_ORDER)
@@ -91,6 +97,7 @@ class ResumableExport:
     def __init__(self, store: Store, output: str):
         self.store = store
         self.spark = store.workbooks.sparkSession
+        self.output = output
         self.folder = xml_folder(output)
         self._due = Table(self.spark, f"{output}/due", "workbook_id BIGINT, xml_name STRING, stale_ns BIGINT")
         self._progress = Table(self.spark, f"{output}/progress", "workbook_id BIGINT, xml_name STRING, run_no INT")
@@ -108,9 +115,7 @@ class ResumableExport:
         missing = self._with_files(self.due()).where("changed_ns IS NULL OR changed_ns = stale_ns")
         run_no = 1 + self._progress.read().selectExpr("coalesce(max(run_no), 0)").first()[0]
         self._progress.append(missing.selectExpr("workbook_id", "xml_name", f"{run_no} AS run_no"))
-        with scratch_scope(self.spark):
-            documents = self._progress.read().where(f"run_no = {run_no}").where(only)
-            write_documents(render_documents(self.store, documents), self.folder)
+        write_components(self.store, self._progress.read().where(f"run_no = {run_no}").where(only), self.output)
 
     def report(self) -> DataFrame:
         """What each file in the folder holds, with the `run_no` of the run that completed it."""

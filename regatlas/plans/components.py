@@ -10,7 +10,7 @@ from regatlas.operators import blocks, nesting, render, validation
 from regatlas.plans.files import MIDYEAR
 from regatlas.sources.store import Store, read_table
 from regatlas.storage.files import list_files
-from regatlas.storage.scratch import new_folder, scratch_scope
+from regatlas.storage.scratch import new_folder, scratch_scope, stage
 from regatlas.storage.tables import Table
 
 
@@ -81,10 +81,11 @@ def export_components(spark: SparkSession, folder: str, output: str | None = Non
 
 def write_xml(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the IP-XACT files without counting their elements, and list them with their sizes."""
-    job = export.ResumableExport(Store.read(spark, folder), output or new_folder(spark, "export"))
-    job.run()
-    files = list_files(spark, job.folder).selectExpr("name AS xml_name", "size AS n_bytes")
-    return job.due().join(files, "xml_name").select("xml_name", "workbook_id", "n_bytes")
+    store, output = Store.read(spark, folder), output or new_folder(spark, "export")
+    documents = stage(export.name_owners(validation.screen_workbooks(store)))
+    export.write_components(store, documents, output)
+    files = list_files(spark, export.xml_folder(output)).selectExpr("name AS xml_name", "size AS n_bytes")
+    return documents.join(files, "xml_name").select("xml_name", "workbook_id", "n_bytes")
 
 
 def resume_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regatlas.analysis import addresses, authoring, bits, conformance, names
-from regatlas.jobs.export import ResumableExport
+from regatlas.jobs.export import xml_folder
+from regatlas.plans.components import write_xml
 from regatlas.sources.store import Store
 from regatlas.storage.scratch import new_folder
 
@@ -101,6 +102,5 @@ def register_reset_words(spark: SparkSession, folder: str) -> DataFrame:
 def check_standard_conformance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the workbooks, and tell which rules of IEEE 1685-2014 each written document breaks."""
     output = output or new_folder(spark, "conformance")
-    export = ResumableExport(Store.read(spark, folder), output)
-    export.run()
-    return conformance.check_conformance(spark, export.folder, output)
+    write_xml(spark, folder, output)
+    return conformance.check_conformance(spark, xml_folder(output), output)
