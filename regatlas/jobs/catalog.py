@@ -8,7 +8,7 @@ from regatlas.operators.joins import lookup
 from regatlas.operators.registers import FIELD_VALUES, field_records
 from regatlas.operators.sheets import REGISTER
 from regatlas.operators.validation import screen_workbooks
-from regatlas.operators.versions import newest, newest_arrivals
+from regatlas.operators.versions import newest, newest_arrivals, unseen
 from regatlas.sources.store import SAVE_ORDER, Store
 from regatlas.storage.scratch import scratch_scope, stage
 from regatlas.storage.tables import KeyedTable, Table
@@ -52,14 +52,16 @@ class FieldCatalog:
             self.versions.replace(judged)
         return rows
 
-    def merge(self, batch: Store) -> None:
+    def merge(self, store: Store, saves: DataFrame | None = None) -> None:
         """Let each accepted save replace all rows of its path, unless a newer one is live already.
 
-        Only the paths that change are written, and saves that were merged before change nothing.
+        `saves` are rows of the store's `workbooks` table, by default all of them. Those that were
+        merged before are skipped unread, and only the paths that change are written.
         """
         with scratch_scope(self.spark):
             known = self.versions.read()
-            judged = stage(screen_workbooks(batch).join(known, "workbook_id", "left_anti"))
+            batch = store.only(unseen(store.workbooks if saves is None else saves, known))
+            judged = stage(screen_workbooks(batch))
             promoted = newest_arrivals(known, judged, "path")
             self.fields.upsert(catalog_rows(batch, promoted), withdraw=promoted)
             self.versions.append(judged)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from regatlas.jobs.steps import side_by_side
 from regatlas.operators.joins import id_filter, union
+from regatlas.operators.versions import unseen
 from regatlas.sources.store import HEADERS, Store, ingested_table
 from regatlas.sources.workbooks import load_store
-from regatlas.storage.scratch import scratch_scope, stage
+from regatlas.storage.scratch import scratch_scope
 
 
 def ingest_workbooks(files: DataFrame, output: str) -> Store:
@@ -31,8 +32,8 @@ def ingest_workbooks(files: DataFrame, output: str) -> Store:
 
 def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     """The files whose id is no `workbook_id` of `seen`. Only ids are compared; no content is moved for it."""
-    unseen = files.select("file_id").join(seen.selectExpr("workbook_id AS file_id"), "file_id", "left_anti")
-    return id_filter(stage(unseen), "file_id")(files)
+    new_ids = unseen(files.selectExpr("file_id AS workbook_id"), seen).withColumnRenamed("workbook_id", "file_id")
+    return id_filter(new_ids, "file_id")(files)
 
 
 def rows_by_role(store: Store) -> DataFrame:

@@ -93,12 +93,11 @@ def render_documents(store: Store, documents: DataFrame) -> DataFrame:
     Ranges of equal size are cut across documents, so a giant document is spread like any other
     rows. Fields travel as their few short values and become text only after the shuffle.
     """
-    documents = documents.select("workbook_id", "xml_name")
-    blocks = stage(address_blocks(lookup(store.address_rows, documents, "workbook_id", "left_semi")))
+    components = documents.select("workbook_id", "xml_name").join(identities(store.vendor_rows), "workbook_id")
+    blocks = stage(address_blocks(lookup(store.address_rows, components, "workbook_id", "left_semi")))
     places = blocks.selectExpr(*SHEET, f"{_INSIDE} AS in_component", "block_row", f"{_INSIDE} AS in_block")
 
     both_ends = f"stack(2, {_START}, {_COMPONENT_START}, xml_name, {_END}, {_COMPONENT_END}, NULL)"
-    components = documents.join(identities(store.vendor_rows), "workbook_id")
     component_tags = components.selectExpr("workbook_id", f"{both_ends} AS (in_component, tags, name)")
     block_tags = blocks.selectExpr(
         "workbook_id",

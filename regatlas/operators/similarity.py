@@ -60,6 +60,7 @@ class SetIndex:
         if self._crowded.isEmpty():
             return labels
 
+        # Under each crowded token, only the strays outside its largest family still need comparing.
         crowds = relabel(derive(self._leading.where("n_sets > 1"), family="id"), labels, "family")
         shares = crowds.groupBy("token", "family").agg(*named(share="count(*)"))
         largest = shares.groupBy("token").agg(*named(largest="max_by(family, struct(share, family))"))
@@ -76,6 +77,7 @@ class SetIndex:
 
         The smaller set of a similar pair has less room for differences: it must begin at an `early` token.
         """
+        # Counting from the common end lets the tokens that a single set has be left out altogether.
         uses = self._members.groupBy("token").agg(*named(rarity="-count(*)")).where("rarity < -1")
         counted = divide(self._members, ["id"]).each(
             lambda lane: lane.running(lookup(lane.source, uses, "token"), ["id"], ["rarity", "token"], left=total("1"))
@@ -91,6 +93,8 @@ class SetIndex:
         return self._pair_up(everywhere, derive(many, tile=f"pmod(xxhash64(id), {tiles})"), apart)
 
     def _pair_up(self, some: DataFrame, others: DataFrame, apart: str = "id") -> DataFrame:
+        """The sets that share a token and tile, and have enough tokens left from there to reach the threshold."""
+
         def side(rows: DataFrame, name: str) -> DataFrame:
             columns = (f"struct(size, id) AS {name}", f"left AS {name}_left", f"{apart} AS {name}_key")
             # A tile is few bytes but much work, so the number of tasks is set here and not by size.

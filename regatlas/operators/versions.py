@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from regatlas.functions.columns import derive, named
+from regatlas.operators.joins import id_filter, lookup
 from regatlas.sources.store import SAVE_ORDER
+from regatlas.storage.scratch import stage
 
 
 def newest(saves: DataFrame, *by: str) -> DataFrame:
@@ -13,10 +15,15 @@ def newest(saves: DataFrame, *by: str) -> DataFrame:
     return saves.groupBy(*by).agg(*named(last=last)).select(*by, "last.*")
 
 
+def unseen(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The offered saves whose `workbook_id` isn't known yet, staged. A small offer never shuffles a long record."""
+    return stage(offered.join(id_filter(offered, "workbook_id")(known), "workbook_id", "left_anti"))
+
+
 def newest_arrivals(known: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """The arrivals that are now the newest accepted save of their `key`, among both frames."""
     columns = (key, *SAVE_ORDER)
     candidates = arrivals.where("accepted").select(*columns)
-    rivals = known.where("accepted").select(*columns)
+    rivals = lookup(known.where("accepted").select(*columns), candidates.select(key).distinct(), key, "left_semi")
     saves = derive(candidates, arrived="true").unionByName(derive(rivals, arrived="false"))
     return newest(saves, key).where("arrived").drop("arrived")

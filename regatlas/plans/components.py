@@ -113,5 +113,5 @@ def upsert_field_catalog(
     catalog = FieldCatalog(spark, output or new_folder(spark, "catalog"))
     catalog.rebuild(store.only(store.workbooks.where(early)))
     earlier = catalog.status()
-    catalog.merge(store.only(store.workbooks.where(~early)))
+    catalog.merge(store, store.workbooks.where(~early))
     return catalog.changes_since(earlier)

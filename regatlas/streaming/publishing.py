@@ -18,6 +18,6 @@ def start_catalog(workbooks: DataFrame, store: Store, output: str, interval: str
     """Merge a stream of announced workbooks, whose rows are in `store`, into the `FieldCatalog` in `output`."""
 
     def merge(batch: DataFrame) -> None:
-        FieldCatalog(batch.sparkSession, output).merge(store.only(batch))
+        FieldCatalog(batch.sparkSession, output).merge(store, batch)
 
     return start_batches(workbooks, merge, output, interval)

@@ -89,13 +89,13 @@ def test_a_stopped_or_repeated_merge_gives_the_rebuilt_catalog(spark, tmp_path):
     late = [replace(book, **{"id": book.id + 10, "saved": hour, **change}) for book, change in zip(early, changes)]
     folder = write_store(tmp_path / "store", early + late)
     store, catalog = Store.read(spark, folder), FieldCatalog(spark, str(tmp_path / "out"))
-    batch = store.only(store.workbooks.where("workbook_id >= 10"))
+    batch = store.workbooks.where("workbook_id >= 10")
 
     catalog.rebuild(store.only(store.workbooks.where("workbook_id < 10")))
     with pytest.raises(Stop), stop_after_commit("fields"):
-        catalog.merge(batch)
+        catalog.merge(store, batch)
     for _ in range(2):
-        catalog.merge(batch)
+        catalog.merge(store, batch)
         assert_same_rows(catalog.fields.read(), rows_of(by_sql(folder, "build_field_catalog")))
         assert_same_rows(catalog.status(), rows_of(by_sql(folder, "catalog_freshness")))
 
@@ -125,6 +125,14 @@ def test_a_restarted_conversion_stream_ends_with_the_folder_of_a_full_conversion
     assert folder.quarantine.read().count() == sum(row[3] for row in expected)
 
 
+def test_a_restarted_catalog_stream_ends_with_the_rebuilt_catalog(spark, odd_store, tmp_path):
+    announced, store = replay_table(spark, odd_store, "workbooks", batches=2), Store.read(spark, odd_store)
+    run_with_a_stop(lambda: publishing.start_catalog(announced, store, str(tmp_path)), "versions")
+    catalog = FieldCatalog(spark, str(tmp_path))
+    assert_same_rows(catalog.fields.read(), rows_of(by_sql(odd_store, "build_field_catalog")))
+    assert_same_rows(catalog.status(), rows_of(by_sql(odd_store, "catalog_freshness")))
+
+
 def test_a_late_row_lowers_the_totals_of_its_sheet(spark, tmp_path):
     inbox, output = Inbox(spark, tmp_path, "register_rows"), str(tmp_path)
     array = (1, "s", 2, "0x0", "r{n}, n=0~3", "f", "[7:0]", "8")
