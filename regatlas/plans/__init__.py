@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and the folder of a workbook store, and returns a frame.
 
-A query that writes tables or files also takes an `output` folder. Without one, it uses a new
-folder under `spark.checkpoint.dir`. The `sql` folder restates the queries for DuckDB, as a check.
+A query that writes tables or files puts them in a new folder under `spark.checkpoint.dir`; a batch
+query also takes an `output` folder instead. The `sql` folder restates the queries for DuckDB, as a check.
 """
 
 import inspect

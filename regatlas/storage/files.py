@@ -31,7 +31,8 @@ def write_documents(fragments: DataFrame, folder: str, keep_identical: bool = Fa
     its `name`, the last has `ends` set, and each has some `text`. A file replaces any other of that
     name; with `keep_identical`, one that already holds the same bytes is left untouched.
 
-    Unfinished files lie in a new folder next to `folder`, which is removed however the job ends.
+    Unfinished files lie in a new folder next to `folder`, which is removed when the job ends or fails.
+    Only a killed application leaves it behind.
     """
     spark = fragments.sparkSession
     target = Location(spark, folder)

@@ -1,5 +1,6 @@
 """Stored tables, merges and streams come out the same wherever they are stopped."""
 
+import time
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -33,7 +34,9 @@ class Inbox:
         self.stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", 1).parquet(str(self.folder))
 
     def deliver(self, *delivered):
-        pq.write_table(as_table(self.table, delivered), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        hidden = self.folder / "_incoming"
+        pq.write_table(as_table(self.table, delivered), hidden)
+        hidden.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 def run_with_a_stop(start, table, nth=1):
@@ -178,6 +181,20 @@ def test_a_repeated_row_alerts_once_across_a_restart(spark, tmp_path):
     )
 
 
+def test_a_polling_stream_picks_up_rows_while_it_runs(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "register_rows")
+    query = rows.start_cell_alerts(inbox.stream, str(tmp_path), interval="100 milliseconds")
+    try:
+        for row_idx in (1, 2):
+            inbox.deliver((1, "s", row_idx, None, None, None, None, "wide"))
+            deadline = time.monotonic() + 120
+            while rows.stored_alerts(spark, str(tmp_path)).count() < row_idx:
+                assert query.isActive and time.monotonic() < deadline
+                query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def test_a_late_save_joins_two_sessions_and_counts_on_its_own_day(spark, tmp_path):
     def save(workbook_id, minutes, delay=timedelta()):
         modified_at = START + timedelta(minutes=minutes)
