@@ -48,6 +48,15 @@ def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return derive(labelled, **{column: f"coalesce(_label, {column})"}).drop("_label")
 
 
+def join_roots(root: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Within one task, add edges to a forest in which `root[i]` is the lowest node connected to node `i`."""
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     def rank(node: str) -> str:
         return f"xxhash64({node}, {seed})"
@@ -69,10 +78,6 @@ def _label_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_rank = np.argsort(ranks)
     src, dst = np.split(np.argsort(by_rank)[codes], 2)
 
-    root = np.arange(len(by_rank))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = join_roots(np.arange(len(by_rank)), src, dst)
     nodes = ends.dictionary.take(by_rank)
     yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
