@@ -1,20 +1,24 @@
-"""Find benchmark passages in a corpus with an Aho-Corasick automaton.
+"""Find benchmark passages in a corpus with one Aho-Corasick automaton.
 
-Test questions and answers are reduced to their words, and every window of consecutive words is a pattern. Each
-text is reduced alike and scanned once, where it lies. Matches are mapped back to characters of the original.
+Test questions and answers are reduced to their words and cut into patterns of half a window, so the automaton holds
+each word once and every window still contains a whole pattern. Each text is reduced alike and scanned once, where
+it lies. A match counts if the words around it complete a window, and is mapped back to characters of the original.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import takewhile
+from operator import eq
 
 import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regatlas.llm.frames import unpack, unused_name, valid_text
+from regatlas.llm.frames import broadcast_if_few, fingerprint, unpack, unused_name, valid_text
 from regatlas.llm.tasks import PerWorker, map_texts
 from regatlas.llm.words import WORD, split_words
+from regatlas.operators.joins import union
 from regatlas.storage.scratch import stage
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
@@ -28,7 +32,7 @@ def find_contamination(
     item_texts: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    automaton_bytes: int = 1 << 18,
+    automaton_bytes: int = 1 << 23,
 ) -> DataFrame:
     """Add `n_words`, the `n_hit` words inside a window, their `spans`, the `items` hit, and `contaminated`.
 
@@ -37,8 +41,8 @@ def find_contamination(
     from 0, end excluded. `items` are the distinct keys as sorted strings, a null key being the empty one.
     A text is contaminated if it has a hit and at least `min_percent` of its words are hit. Each row is judged alone.
 
-    An automaton takes about a kilobyte of worker memory per benchmark byte. A benchmark of more than
-    `automaton_bytes` is dealt into parts of about that size, each with a pass of its own, for the same result.
+    The automaton takes some 40 bytes of each worker's memory per benchmark byte. A benchmark of more than
+    `automaton_bytes` is dealt into parts of about that size. Each reads the corpus once, for the same result.
     """
     items = benchmark.select(
         valid_text(item_key).alias("item"), F.explode(F.array(*map(valid_text, item_texts))).alias("text")
@@ -46,12 +50,14 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("item") + F.octet_length("text"))).first()[0] or 0
     parts = max(math.ceil(size / automaton_bytes), 1)
 
-    found = unused_name(docs, "found")
-    for part in range(parts):
+    def scan(part: int) -> Column:
         some = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        scan = _scan(text, PerWorker(docs.sparkSession, _Matcher, list(map(tuple, some.collect())), window))
-        docs = stage(docs).withColumn(found, F.array_append(found, scan)) if part else docs.withColumn(found, F.array(scan))
+        matcher = PerWorker(docs.sparkSession, _Matcher, list(map(tuple, some.collect())), window)
+        fields = f"n_words long, spans {_SPANS}, items array<string>"
+        return map_texts(text, fields, lambda texts: map(matcher.get().scan, texts))
 
+    found = unused_name(docs, "found")
+    docs = _with_hits(docs, text, found, map(scan, range(1, parts))).withColumn(found, F.array_append(found, scan(0)))
     passes = F.col(found)
     merged = F.struct(
         passes[0]["n_words"].alias("n_words"),
@@ -63,9 +69,16 @@ def find_contamination(
     return unpack(docs, merged).drop(found).withColumn("n_hit", hit).withColumn("contaminated", contaminated)
 
 
-def _scan(text: str, matcher: PerWorker) -> Column:
-    fields = f"n_words long, spans {_SPANS}, items array<string>"
-    return map_texts(text, fields, lambda texts: map(matcher.get().scan, texts))
+def _with_hits(docs: DataFrame, text: str, name: str, scans: Iterable[Column]) -> DataFrame:
+    """Add an array with the result of each scan that hits the text. Only those results are stored between passes."""
+    source, content = unused_name(docs, "content"), fingerprint(valid_text(text))
+    results = (docs.select(content.alias(source), scan.alias(name)) for scan in scans)
+    hits = [stage(result.where(F.size(F.col(name)["items"]) > 0)) for result in results]
+    if not hits:
+        return docs.withColumn(name, F.array())
+    by_text = stage(union(hits).groupBy(source).agg(F.collect_set(name).alias(name)))
+    joined = docs.join(broadcast_if_few(by_text, by_text.count()), content == F.col(source), "left")
+    return joined.drop(source).withColumn(name, F.coalesce(name, F.array()))
 
 
 def _merge_spans(spans: Column) -> Column:
@@ -84,16 +97,20 @@ def _merge_spans(spans: Column) -> Column:
 
 
 class _Matcher:
+    """Each pattern leads to its places in the items: the words `before` and `after` it, of which a window `needs` some."""
+
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.automaton = ahocorasick.Automaton()
         for item, text in items:
             words = split_words(text.encode())
-            width = min(window, len(words))
-            for first in range(len(words) - width + 1 if words else 0):
-                pattern = _spelled(words[first : first + width])
+            size = (window + 1) // 2 if len(words) > window else max(len(words), 1)
+            needs = min(window, len(words)) - size
+            for first in range(0, len(words) - size + 1, size):
+                pattern, end = _spelled(words[first : first + size]), first + size
                 if pattern not in self.automaton:
-                    self.automaton.add_word(pattern, (width, set()))
-                self.automaton.get(pattern)[1].add(item)
+                    self.automaton.add_word(pattern, (size, []))
+                before, after = b" ".join(words[max(first - needs, 0) : first]), b" ".join(words[end : end + needs])
+                self.automaton.get(pattern)[1].append((item, before, after, needs))
         self.automaton.make_automaton()
 
     def scan(self, text: bytes) -> tuple[int, list[tuple], list[str]]:
@@ -105,15 +122,24 @@ class _Matcher:
 
         space_after = np.cumsum([len(word) + 1 for word in words])
         is_hit, items = np.zeros(len(words), bool), set()
-        for closing_space, (width, owners) in matches:
-            end_word = space_after.searchsorted(closing_space) + 1
-            is_hit[end_word - width : end_word] = True
-            items |= owners
+        for closing_space, (size, places) in matches:
+            end = int(space_after.searchsorted(closing_space)) + 1
+            first = end - size
+            for item, before, after, needs in places:
+                back = _agreeing(reversed(words[max(first - needs, 0) : first]), reversed(before.split()))
+                ahead = _agreeing(words[end : end + needs], after.split())
+                if back + ahead >= needs:
+                    is_hit[first - back : end + ahead] = True
+                    items.add(item)
         edges = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).tolist()
         places = np.fromiter((word.span() for word in WORD.finditer(text.decode())), (np.int64, 2), len(words))
         return len(words), [(first, end, places[first, 0], places[end - 1, 1]) for first, end in edges], list(items)
 
 
+def _agreeing(words: Iterable[bytes], others: Iterable[bytes]) -> int:
+    return sum(takewhile(bool, map(eq, words, others)))
+
+
 def _spelled(words: list[bytes]) -> str:
     """Words with a space on either side, so that only whole words match. Each byte is one symbol."""
     return (b" %b " % b" ".join(words)).decode("latin-1")
