@@ -7,6 +7,7 @@ A tile returns link counts and a spanning forest, not pairs. The work is still q
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from regatlas.storage.scratch import stage
 
 STRIPS = 64
 PATCH_ROWS = 512
+SURVIVING_SHARE = 0.25
 # Rounding must never make a bound fall below the cosine that it bounds.
 SLACK = 1e-9
 
@@ -36,14 +38,20 @@ class Rotation:
 
     @classmethod
     def fit(cls, vectors: np.ndarray, threshold: float) -> "Rotation":
-        """Fit to a sample. The first stop is where a typical suffix is well short of the threshold."""
+        """Fit to a sample. The first stop is the earliest that leaves most vectors of a patch no false partner."""
         units = _units(vectors)
-        energies, axes = np.linalg.eigh(units.T @ units / max(len(units), 1))
-        dimensions = len(energies)
-        stops = [min(int(np.searchsorted(np.cumsum(energies[::-1]), 4 * (1 - threshold))) + 1, dimensions)]
+        axes = np.ascontiguousarray(np.linalg.eigh(units.T @ units)[1][:, ::-1])
+        patch, dimensions = units[:PATCH_ROWS] @ axes, len(axes)
+        is_far = patch @ patch.T < threshold
+
+        def is_decisive(stop: int) -> bool:
+            known = np.column_stack([patch[:, :stop], np.linalg.norm(patch[:, stop:], axis=1)])
+            return (is_far & (known @ known.T >= threshold)).any(axis=1).mean() <= SURVIVING_SHARE
+
+        stops = [bisect_left(range(dimensions), True, lo=1, key=is_decisive)]
         while stops[-1] < dimensions:
             stops.append(min(2 * stops[-1], dimensions))
-        return cls(np.ascontiguousarray(axes[:, ::-1]), stops)
+        return cls(axes, stops)
 
     def segments(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For each stop, the unit coordinates since the last one, followed by the norm of all later ones."""
@@ -59,7 +67,7 @@ def embedding_duplicates(
     key: str = "vec_id",
     vector: str = "embedding",
     threshold: float = 0.9,
-    block_values: int = 1 << 19,
+    block_values: int = 1 << 21,
     sample_vectors: int = 4096,
 ) -> DataFrame:
     """For each row its `key`, its `n_links` to other rows, its `component_id`, and whether it is `kept`.
@@ -69,8 +77,8 @@ def embedding_duplicates(
     repeated rows too. Vectors that are null, empty or zero, or hold a null or non-finite number, link with
     nothing, and vectors of different lengths don't link with each other.
 
-    A task holds two blocks of about `block_values` numbers. The axes are fitted on `sample_vectors` vectors; they
-    decide how early comparisons stop, never the result.
+    A task holds two blocks of up to about `block_values` numbers. The axes are fitted on `sample_vectors` vectors;
+    they decide how early comparisons stop, never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -82,12 +90,13 @@ def embedding_duplicates(
     linkable = keyed.where("node IS NOT NULL")
     nodes = stage(linkable.groupBy("node", "vector").agg(F.count("*").alias("copies")))
 
-    lengths = nodes.groupBy(F.size("vector")).count().where("count > 1").collect()
-    compared = (
-        _compare(nodes.where(F.size("vector") == length), length, threshold, block_values, sample_vectors)
-        for length, _ in lengths
-    )
-    met = stage(union([nodes.where("copies > 1").selectExpr("node", "node AS root", "copies - 1 AS links"), *compared]))
+    found = [nodes.where("copies > 1").selectExpr("node", "node AS root", "copies - 1 AS links")]
+    for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
+        # Every vector is sent once per block, so there are only as many blocks as give each task a tile.
+        enough_rows = max(math.ceil(count / math.isqrt(2 * task_count(rows.sparkSession))), PATCH_ROWS)
+        block_rows = max(min(enough_rows, block_values // length), 1)
+        found.append(_compare(nodes.where(F.size("vector") == length), length, threshold, block_rows, sample_vectors))
+    met = stage(union(found))
 
     classes = label_classes(linkable.drop("vector"), met.where("node <> root").selectExpr("node AS src", "root AS dst"))
     counted = lookup(classes, met.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -113,7 +122,7 @@ def surviving(left: list[np.ndarray], right: list[np.ndarray], threshold: float)
     return ones, others
 
 
-def _compare(nodes: DataFrame, length: int, threshold: float, block_values: int, sample_vectors: int) -> DataFrame:
+def _compare(nodes: DataFrame, length: int, threshold: float, block_rows: int, sample_vectors: int) -> DataFrame:
     """For each tile and each node linked in it: the rows that it `links` to, and the `root` of its tree there."""
     sample = bounded_sample(nodes.select("vector"), sample_vectors).toArrow()["vector"].combine_chunks()
     rotation = Rotation.fit(_matrix(sample, length), threshold)
@@ -127,15 +136,20 @@ def _compare(nodes: DataFrame, length: int, threshold: float, block_values: int,
         tile = tile.sort_by("side")
         sides, copies = tile["side"].to_numpy(), tile["copies"].to_numpy()
         root, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        for ones, others in _linked_pairs(_matrix(tile["vector"].combine_chunks(), length), sides, rotation, threshold):
-            np.add.at(links, ones, copies[others])
-            np.add.at(links, others, copies[ones])
-            root = join_roots(root, ones, others)
+        vectors = _matrix(tile["vector"].combine_chunks(), length)
+        for ones, others, linked in _linked_patches(vectors, sides, rotation, threshold):
+            links[ones] += linked @ copies[others]
+            links[others] += copies[ones] @ linked
+            rows, columns = np.nonzero(linked & (root[ones, None] != root[others]))
+            root = join_roots(root, ones[rows], others[columns])
         return pa.table({"node": tile["node"], "root": tile["node"].take(root), "links": links}).filter(links > 0)
 
-    tiles = _tiles(stage(nodes.withColumn("strip", strip_of("vector"))), threshold, max(block_values // length, 1))
-    spread = tiles.repartition(task_count(nodes.sparkSession), "low", "high")
-    return spread.groupBy("low", "high").applyInArrow(link_tile, "node binary, root binary, links long")
+    tasks = task_count(nodes.sparkSession)
+    tiles = _tiles(stage(nodes.withColumn("strip", strip_of("vector"))), threshold, block_rows)
+    # Tiles are few and equally costly, so they are dealt in turn; a hash would give some tasks several.
+    dealt = tiles.withColumn("task", F.expr(f"int((high * (high + 1) DIV 2 + low) % {tasks})"))
+    grouped = dealt.repartitionById(tasks, "task").groupBy("task", "low", "high")
+    return grouped.applyInArrow(link_tile, "node binary, root binary, links long")
 
 
 def _tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
@@ -161,20 +175,23 @@ def _tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     )
 
 
-def _linked_pairs(
+def _linked_patches(
     vectors: np.ndarray, sides: np.ndarray, rotation: Rotation, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The links of a tile, a patch at a time: across its sorted `sides` -1 and 1, or among all if they are 0."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The surviving rows and columns of each patch of a tile, and which of them are linked.
+
+    A tile compares its sorted `sides` -1 and 1, or all vectors among themselves if they are 0.
+    """
     segments, norms = rotation.segments(vectors), np.linalg.norm(vectors, axis=1)
     left_end, right_start = sides.searchsorted(0, "right"), sides.searchsorted(0, "left")
     for row in range(0, left_end, PATCH_ROWS):
         left = [segment[row : min(row + PATCH_ROWS, left_end)] for segment in segments]
         for column in range(max(row, right_start), len(vectors), PATCH_ROWS):
             ones, others = surviving(left, [segment[column : column + PATCH_ROWS] for segment in segments], threshold)
-            ones, others = ones + row, others + column
-            cosines = vectors[ones] @ vectors[others].T / np.outer(norms[ones], norms[others])
-            at_row, at_column = np.nonzero((cosines >= threshold) & (ones[:, None] < others))
-            yield ones[at_row], others[at_column]
+            if len(ones):
+                ones, others = ones + row, others + column
+                cosines = vectors[ones] @ vectors[others].T / np.outer(norms[ones], norms[others])
+                yield ones, others, (cosines >= threshold) & (ones[:, None] < others)
 
 
 def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
