@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from regatlas.llm.frames import unused_name, valid_text
 from regatlas.llm.pretokens import Encoder
 from regatlas.llm.tasks import PerWorker, blocks, map_groups, map_records, slices
+from regatlas.operators.lanes import divide, total
 
 POOL_PIECES = 8192
 
 _PIECE_FIELDS = "start long, length long, loss_tokens long, example_tokens long, ids binary, loss_mask binary"
+_PIECE_IDENTITY = ("example_id", "start", "length", "loss_tokens", "example_tokens", "ids_crc32")
 
 
 @dataclass(frozen=True)
@@ -41,25 +43,32 @@ def document_examples(docs: DataFrame, key: str = "doc_id", text: str = "text")
     return docs.select(F.col(key).alias("example_id"), F.array(turn).alias("turns"))
 
 
-def conversation_examples(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def conversation_examples(
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), max_turns: int = 1024
+) -> DataFrame:
     """Rows of `(conv_id, turn, role, text)` as one example per conversation, in which `loss_roles` bear loss.
 
-    Repeated rows count once. Turns without a number come first, and tied ones go by their text. A row without
-    a `conv_id` belongs to no conversation and is an example by itself.
+    An `example_id` is a struct of the `conv_id` and a `part` from 0. After `max_turns` turns, which would overfill
+    a sequence of as many tokens anyway, a conversation goes on in its next part. Repeated rows count once. Turns
+    without a number come first, and tied ones go by their text. Each row without a `conv_id` is a part by itself.
     """
     bears_loss = F.coalesce(F.col("role").isin(*loss_roles), F.lit(False))
-    said = F.struct(valid_text("text").alias("text"), bears_loss.alias("bears_loss"))
-    numbered = turns.select(F.col("conv_id").alias("example_id"), F.struct("turn", said.alias("said")).alias("turn"))
-    whole = numbered.dropna(subset="example_id").groupBy("example_id")
-    alone = numbered.where("example_id IS NULL").select("example_id", F.array("turn.said"))
-    return whole.agg(F.sort_array(F.collect_set("turn"))["said"].alias("turns")).union(alone)
+    said = turns.select("conv_id", "turn", valid_text("text").alias("text"), bears_loss.alias("bears_loss"))
+    numbered = divide(said, ["conv_id"]).each(
+        lambda lane: lane.running(lane.rows.distinct(), ["conv_id"], said.columns[1:], place=total("1"))
+    )
+    part = F.expr(f"(place - 1) DIV if(conv_id IS NULL, 1, {max_turns})").alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("text", "bears_loss").alias("said"))))
+    parts = numbered.groupBy("conv_id", part).agg(in_order["said"].alias("turns"))
+    return parts.select(F.struct("conv_id", "part").alias("example_id"), "turns")
 
 
 def cut_pieces(examples: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int = 0) -> DataFrame:
     """Encode examples, with `end_id` after each turn, and cut those that exceed a limit into pieces that don't.
 
     A piece has its `example_id`, its `start` and `length` among the `example_tokens`, its number of `loss_tokens`,
-    its `ids` as little-endian 32-bit numbers and a `loss_mask` of one byte per id. Every id lies in one piece.
+    its `ids` as little-endian 32-bit numbers, their `ids_crc32` and a `loss_mask` of one byte per id. Every id lies
+    in one piece.
     """
     encoder = PerWorker(examples.sparkSession, Encoder, tokenizer)
     end = np.array([end_id], "<u4")
@@ -75,7 +84,8 @@ def cut_pieces(examples: DataFrame, tokenizer: str, limits: Limits = Limits(), e
 
     turns = F.col("turns").cast("array<struct<text: binary, bears_loss: boolean>>")
     id_type = examples.schema["example_id"].dataType.simpleString()
-    return map_records(examples.select("example_id", turns), f"example_id {id_type}, {_PIECE_FIELDS}", cut)
+    pieces = map_records(examples.select("example_id", turns), f"example_id {id_type}, {_PIECE_FIELDS}", cut)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def most_pieces(examples: DataFrame, limits: Limits = Limits()) -> int:
@@ -109,8 +119,9 @@ def pack_pieces(
                 sequences += 1
 
     schema = pieces.withColumns({name: F.lit(None).cast("long") for name in ("sequence_id", "offset")}).schema
-    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64("example_id", "start", "length"), F.lit(pools)))
-    return map_groups(pooled, pool, schema, pack, order=("example_id", "start", "length", "loss_tokens"))
+    # With their content, even the pieces of many rows that share an id are dealt evenly and in a fixed order.
+    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(*_PIECE_IDENTITY), F.lit(pools)))
+    return map_groups(pooled, pool, schema, pack, order=_PIECE_IDENTITY)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

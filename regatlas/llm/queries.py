@@ -14,6 +14,7 @@ from regatlas.llm.pretokens import read_tokenizer
 from regatlas.llm.quality import score_quality, train_quality_model
 from regatlas.llm.sharding import assign_shards, regular_tree, shard_of
 from regatlas.llm.token_counts import count_tokens
+from regatlas.storage.scratch import stage
 
 FOLDS = 5
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -54,28 +55,21 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(docs: DataFrame, with_ids: bool) -> DataFrame:
     """The packed pieces of documents. Without their `ids`, only sizes and checksums are shuffled."""
     examples = document_examples(docs)
-    pieces = cut_pieces(examples, read_tokenizer(PACKING_TOKENIZER), SEQUENCE_LIMITS).select(
-        "example_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        F.col("example_tokens").alias("doc_tokens"),
-        "loss_tokens",
-        *["ids"] * with_ids,
-    )
-    packed = pack_pieces(pieces, SEQUENCE_LIMITS, most_pieces(examples, SEQUENCE_LIMITS))
-    placed = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
-    return packed.select(F.col("example_id").alias("doc_id"), *placed, *["ids"] * with_ids)
+    pieces = cut_pieces(examples, read_tokenizer(PACKING_TOKENIZER), SEQUENCE_LIMITS).drop("loss_mask")
+    expected = most_pieces(examples, SEQUENCE_LIMITS)
+    packed = pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_LIMITS, expected)
+    piece = ("example_id AS doc_id", "start", "length", "ids_crc32", "example_tokens AS doc_tokens")
+    return packed.selectExpr(*piece, "sequence_id", "offset", "loss_tokens", *["ids"] * with_ids)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot in four full regions, and its `grown_shard` once one more shard opens a fifth."""
     text = valid_text("text")
-    records = read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"), F.crc32(text).alias("text_crc32")
-    )
+    size = F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES
+    docs = read_table(spark, folder, "documents")
+    records = stage(docs.select("doc_id", size.alias("size"), F.crc32(text).alias("text_crc32")))
     grown = shard_of("doc_id", regular_tree(SHARDS + 1))
-    placed = assign_shards(records, regular_tree(SHARDS))
+    placed = assign_shards(records, regular_tree(SHARDS), tell_apart=["text_crc32"])
     return placed.select(*records.columns, F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regatlas.llm.frames import MAX_BROADCAST_ROWS, number_array, uniform, unused_name
+from regatlas.operators.joins import lookup
 from regatlas.session import task_count
 
 RANGES_PER_TASK = 16
@@ -55,21 +56,26 @@ def shard_of(key: Column | str, tree: Sequence[Shard]) -> Column:
     return number_array((shard.number for shard in leaves), "int")[node]
 
 
-def assign_shards(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -> DataFrame:
-    """Add each row's `shard` and its `slot` there, gapless from 0 in the order of the keys' hashes.
+def assign_shards(
+    rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id", tell_apart: Sequence[str] = ()
+) -> DataFrame:
+    """Add each row's `shard` and its `slot` there, gapless from 0 in the order of a hash of `key` and `tell_apart`.
 
     No task sees a whole shard. Shards are cut into ranges of hashes, which are counted first and then numbered
-    independently. Rows with equal keys, null included, take consecutive slots in any order.
+    independently. If many rows may share a key, null included, name columns that `tell_apart` those rows, which
+    spreads them too. Rows that agree in all of these take consecutive slots in any order.
     """
+    draw = uniform(key, *tell_apart)
     ranges = max(min(RANGES_PER_TASK * task_count(rows.sparkSession), MAX_BROADCAST_ROWS) // len(tree), 1)
     part, before = unused_name(rows, "part"), unused_name(rows, "before")
-    placed = rows.withColumns({"shard": shard_of(key, tree), part: F.floor(uniform(key) * ranges)})
+    placed = rows.withColumns({"shard": shard_of(key, tree), part: F.floor(draw * ranges)})
 
     counts = placed.groupBy("shard", part).count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(part)) - F.col("count")
     starts = F.broadcast(counts.select("shard", part, earlier.alias(before)))
-    in_range = F.row_number().over(Window.partitionBy("shard", part).orderBy(uniform(key), key)) - 1
-    return placed.join(starts, ["shard", part], "left").withColumn("slot", F.col(before) + in_range).drop(part, before)
+    in_range = F.row_number().over(Window.partitionBy("shard", part).orderBy(draw, key, *tell_apart)) - 1
+    started = lookup(placed, starts, ["shard", part], "left")
+    return started.withColumn("slot", F.col(before) + in_range).drop(part, before)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -86,7 +86,7 @@ def test_conversations_keep_all_three_limits_and_read_back(spark, definition, en
         sequence = sequences[piece.sequence_id]
         assert piece.offset in sequence.offsets
         tokens = list(zip(np.frombuffer(sequence.ids, "<u4").tolist(), sequence.loss_mask))
-        found[piece.example_id] += tokens[piece.offset : piece.offset + piece.length]
+        found[piece.example_id.conv_id] += tokens[piece.offset : piece.offset + piece.length]
     for conv_id, _, role, text in turns:
         expected[conv_id] += [(token, role == "assistant") for token in encode(text)]
     assert found == expected
@@ -96,7 +96,18 @@ def test_turns_without_a_conversation_stand_alone(spark):
     # The chat turns are made up for the test.
     turns = [(None, 0, "user", "a"), (None, 1, "assistant", None), (1, 0, "user", "c"), (1, None, "user", "d")]
     examples = conversation_examples(spark.createDataFrame(turns, "conv_id BIGINT, turn BIGINT, role STRING, text STRING"))
-    assert_same_rows(examples.selectExpr("example_id", "array_join(turns.text, '+')"), [(None, "a"), (None, ""), (1, "d+c")])
+    found = examples.selectExpr("example_id.*", "array_join(turns.text, '+')")
+    assert_same_rows(found, [(None, 0, "a"), (None, 1, ""), (1, 0, "d+c")])
+
+
+def test_a_conversation_with_a_third_of_all_turns_is_gathered_in_parts(slicing_spark):
+    # The chat turns are made up for the test.
+    turns = slicing_spark.range(90).selectExpr(
+        "if(id < 30, 0, id) AS conv_id", "id DIV 20 AS turn", "'user' AS role", "lpad(id, 2, '0') AS text"
+    )
+    examples = conversation_examples(turns, max_turns=8).where("example_id.conv_id = 0").orderBy("example_id")
+    texts = [f"{n:02}" for n in range(30)]
+    assert rows_of(examples.select("turns.text")) == [(texts[first : first + 8],) for first in (0, 8, 16, 24)]
 
 
 def test_the_heuristic_pairs_pieces_whose_demands_complement_each_other():

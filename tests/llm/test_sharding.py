@@ -58,6 +58,15 @@ def test_slots_are_gapless_and_the_same_under_any_partitioning(spark):
         assert max(Counter(rows_of(spread.selectExpr("spark_partition_id() AS task", "slot"), "task")).values()) < 500
 
 
+def test_the_rows_of_a_hot_key_share_a_shard_but_no_task(spark):
+    rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS source")
+    with setting(spark, {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(rows, regular_tree(2), "source", tell_apart=["id"])
+        found = rows_of(placed.selectExpr("source", "shard", "spark_partition_id()", "slot"))
+    assert len({shard for source, shard, _, _ in found if source is None}) == 1
+    assert max(Counter(task for _, _, task, _ in found).values()) < 300
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     with setting(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_shards(assign_shards(spark.range(900), regular_tree(3), "id"), f"{tmp_path}/out")
