@@ -15,6 +15,7 @@ from regatlas.storage.scratch import scratch_scope, stage
 
 GRAM_SIZES = (3, 4, 5)
 MOMENTUM = 0.8
+EXAMPLES_PER_TASK = 5_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -69,8 +70,9 @@ def train_url_model(
     examples = bounded_sample(labelled.select("url", F.col("blocked").cast("int")).dropna(), max_examples)
     parameters, velocity, squares = np.zeros((3, buckets + 1))
     with scratch_scope(labelled.sparkSession):
-        features = stage(split_urls(examples).select("blocked", _gram_buckets(buckets).alias("buckets")))
-        count = features.count()
+        count = examples.count()
+        parts = split_urls(examples.repartition(count // EXAMPLES_PER_TASK + 1))
+        features = stage(parts.select("blocked", _gram_buckets(buckets).alias("buckets")))
         for _ in range(steps if count else 0):
             gradient = _gradient(features, UrlModel(parameters[:-1], float(parameters[-1]))) / count
             gradient[:-1] += penalty * parameters[:-1]
@@ -131,7 +133,7 @@ def _gradient(features: DataFrame, model: UrlModel) -> np.ndarray:
     """The summed gradient of the log loss, with that of the bias last. One row per bucket is fetched."""
     bias_slot = len(model.weights)
     buckets = F.col("buckets")
-    errors = features.coalesce(1).select(buckets, (model.risk(buckets) - F.col("blocked")).alias("error"))
+    errors = features.select(buckets, (model.risk(buckets) - F.col("blocked")).alias("error"))
     terms = errors.select("error", _gram_value(buckets).alias("value"), F.array_append(buckets, bias_slot).alias("slots"))
     sums = (
         terms.select("error", "value", F.explode("slots").alias("slot"))
