@@ -71,11 +71,22 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
-    """Exactly one row of each class of `near_duplicate_classes`, with all its columns, even if rows repeat."""
+    """Exactly one row of each class of `near_duplicate_classes`, with all its columns.
+
+    Of kept rows that are equal in key and text, any one stays. While few rows go, no text is shuffled.
+    """
     row = unused_name(docs, "row")
-    kept = _classify(docs, key, text, similarity).where("kept").select(F.struct("id", "node").alias(row))
+    members = _classify(docs, key, text, similarity).where("class_size > 1")
+    counted = members.groupBy(F.struct("id", "node").alias(row), "kept").count()
+    surplus = stage(counted.where("NOT kept OR count > 1"))
+    n_surplus, n_repeated = surplus.selectExpr("count(*)", "count_if(kept)").first()
+
     keyed = docs.withColumn(row, F.struct(F.col(key).alias("id"), fingerprint(valid_text(text)).alias("node")))
-    return keyed.dropDuplicates([row]).join(kept, row, "left_semi").drop(row)
+    kept = keyed.join(broadcast_if_few(surplus.select(row), n_surplus), row, "left_anti")
+    if n_repeated:
+        repeated = broadcast_if_few(surplus.where("kept").select(row), n_repeated)
+        kept = kept.union(keyed.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return kept.drop(row)
 
 
 def _classify(docs: DataFrame, key: str, text: str, similarity: Similarity) -> DataFrame:
