@@ -18,7 +18,8 @@ from regatlas.llm.line_dedup import remove_repeated_chunks
 from regatlas.llm.near_duplicates import drop_near_duplicates
 from regatlas.llm.queries import is_held_out, pack_documents, read_table
 from regatlas.session import build_session
-from regatlas.storage.scratch import stage
+from regatlas.storage.scratch import scratch_path, scratch_scope
+from regatlas.storage.tables import Table
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +74,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet to a table under `output` and read again.
+
+    A run on the same `output` skips the stages that are complete there. Without one, scratch space is used.
+    """
+    output = output or scratch_path(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        result = Table(spark, f"{output}/{name}")
+        with scratch_scope(spark):
+            docs = result.read() if result.exists() else result.replace(apply(spark, docs, sf_dir))
     return docs
 
 
@@ -89,9 +96,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a folder for the table of each stage; that of a stopped run resumes it")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run(build_session(), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":

@@ -8,6 +8,7 @@ from regatlas.llm import queries
 from regatlas.storage.scratch import stage
 from tests.llm.support import edited, library_tokenizer, prose, with_columns
 from tests.support.frames import rows_of
+from tests.support.stops import Stop, stop_before_commit
 
 DOCUMENT = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 CLASHING = ("document", "score", "rejected", "removed_lines", "row", "kept", "contaminated", "spans", "ids", "offset")
@@ -64,6 +65,20 @@ def test_the_packed_ids_spell_the_surviving_texts(spark, folder):
     assert {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == expected
 
 
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def counted(spark, docs, sf_dir):
+        calls.append(docs.count())
+        return docs.where(f"doc_id >= {10 * len(calls)}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", counted), ("second", counted)])
+    with pytest.raises(Stop), stop_before_commit("second"):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == 9
+    assert calls == [41, 29, 29]
+
+
 @pytest.mark.parametrize(
     ("name", "blank_rows"), [("language_id", 0), ("line_dedup", 3), ("near_dedup", 1), ("decontamination", 3), ("packing", 3)]
 )
