@@ -20,7 +20,7 @@ from regatlas.sources.store import ADDRESS_SHEET, VENDOR_SHEET, Store
 from regatlas.sources.workbooks import open_files, with_sheet_names
 from regatlas.storage.tables import Table
 
-_FILES = "an .xlsx file, a folder of them, or a .parquet table of workbook files"
+_FILES = "an .xlsx or .xlsm file, a folder of them, or a .parquet table of workbook files"
 _STORE = "a folder of loaded workbook tables, such as the output of `ingest`"
 
 

@@ -23,11 +23,17 @@ cloudpickle.register_pickle_by_value(xlsx)
 # The vendor sheet of the blank form has one row per value under these two headers.
 FORM_SHEET, FORM_TAG, FORM_VALUE = "vendor", "TAG", "VALUE"
 
+# Workbooks with and without macros share one container format.
+EXTENSIONS = (".xlsx", ".xlsm")
+# While a workbook is open, its editor keeps a lock file beside it, named with `~$` in front.
+_LOCK_MARK = r"(?<![^/])~\$(?=[^/]*\z)"
+
 
 def open_files(spark: SparkSession, source: str) -> DataFrame:
-    """The files in a Parquet table (a path ending in `.parquet`), under a folder, or a single `.xlsx` file.
+    """The files in a Parquet table (a path ending in `.parquet`), under a folder, or a single workbook file.
 
-    Files in a folder get their path below it, and an id that changes whenever they are saved.
+    Files in a folder get their path below it, and an id that changes whenever they are saved. A lock file is no
+    workbook; it marks the one that it belongs to as `locked`.
     """
     source = str(source).rstrip("/")
     if source.endswith(".parquet"):
@@ -95,7 +101,7 @@ def load_store(files: DataFrame, descriptions: bool = False) -> Store:
         return rows.select("workbook_id", "sheet", "row_idx", *HEADERS[role].values(), "description")
 
     failures = records.where("error IS NOT NULL").selectExpr("workbook_id", "error AS read_error")
-    saves = files.selectExpr("file_id AS workbook_id", "path", "modified_at", "arrived_at")
+    saves = files.selectExpr("file_id AS workbook_id", "path", "modified_at", "arrived_at", *{"locked"} & {*files.columns})
     sheets = records.where("row_idx = 0 AND error IS NULL")
     return Store.of(
         workbooks=saves.join(failures, "workbook_id", "left"),
@@ -126,12 +132,15 @@ def _scan_folder(spark: SparkSession, source: str) -> DataFrame:
     location = Location(spark, source)
     if not location.exists():
         raise FileNotFoundError(source)
-    if source.lower().endswith(".xlsx"):
+    if source.lower().endswith(EXTENSIONS):
         folder, _, name = location.uri().rpartition("/")
-        listing = find_files(spark.sql("SELECT :name AS name", {"name": name}), folder)
+        listing = find_files(spark.sql("SELECT explode(array(:name, '~$' || :name))", {"name": name}), folder)
     else:
         folder = source
-        listing = list_files(spark, folder).where(r"name RLIKE r'(?i)\.xlsx\z'")
+        listing = list_files(spark, folder).where(f"lower(right(name, 5)) IN {EXTENSIONS}")
+    is_lock = f"name RLIKE r'{_LOCK_MARK}'"
+    locks = listing.where(is_lock).selectExpr(f"regexp_replace(name, r'{_LOCK_MARK}', '') AS name", "true AS locked")
+    listing = listing.where(f"NOT {is_lock}").join(locks, "name", "left").fillna(False, ["locked"])
     # Staged, the listing stays the same for all steps of a job, whatever is added to the folder meanwhile.
     listing = stage(listing.repartition(task_count(spark), "name"), lasting=True)
     return with_contents(listing, folder).selectExpr(
@@ -142,4 +151,5 @@ def _scan_folder(spark: SparkSession, source: str) -> DataFrame:
         "CAST(NULL AS STRING) AS vendor_sheet",
         "CAST(NULL AS STRING) AS address_sheet",
         "content",
+        "locked",
     )

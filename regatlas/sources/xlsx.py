@@ -1,59 +1,40 @@
 """The step inside the workbook scan that turns `.xlsx` bytes into rows of text cells.
 
-It runs on the executors and does only what needs the whole file at hand: unzipping, resolving
-shared strings and blanking merged cells. Routing and all that follows is Spark's work.
+It does only what needs the whole file at hand: unzipping, resolving shared strings and blanking merged cells.
+Members are streamed. Rows wait compressed until the whole file has proved sound, so a task holds about as much
+as the zipped file and its shared strings, however much the sheets unzip to.
 """
 
 import io
+import marshal
 import posixpath
 import re
 import zipfile
-from bisect import bisect_left, bisect_right
+import zlib
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 from functools import cache
-from itertools import islice
-from xml.etree import ElementTree
+from itertools import groupby, islice
+from operator import itemgetter
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 
 import pyarrow as pa
 
-# A file that unzips to more is reported as unreadable instead of exhausting its executor.
-MAX_UNZIPPED_BYTES = 4 * 2**30
-# A larger member is streamed instead of being parsed whole, which is slower but takes little memory.
-MAX_TREE_BYTES = 8 * 2**20
+READ_BYTES = 2**17
 ROWS_PER_BATCH = 2048
 
-RECORD = pa.schema(
-    [
-        ("file_id", pa.int64()),
-        ("vendor_sheet", pa.string()),
-        ("address_sheet", pa.string()),
-        ("sheet_idx", pa.int32()),
-        ("sheet", pa.string()),
-        ("row_idx", pa.int64()),
-        ("col_idxs", pa.list_(pa.int32())),
-        ("headers", pa.list_(pa.string())),
-        ("texts", pa.list_(pa.string())),
-        ("n_rows", pa.int64()),
-        ("error", pa.string()),
-    ]
-)
-
-Grid = dict[int, dict[int, str]]
+_FILE = {"file_id": pa.int64(), "vendor_sheet": pa.string(), "address_sheet": pa.string()}
+_PLACE = {"sheet_idx": pa.int32(), "sheet": pa.string(), "row_idx": pa.int64()}
+_CELLS = {"col_idxs": pa.list_(pa.int32()), "headers": pa.list_(pa.string()), "texts": pa.list_(pa.string())}
+RECORD = pa.schema(_FILE | _PLACE | _CELLS | {"n_rows": pa.int64(), "error": pa.string()})
+
+Rows = Iterator[tuple[int, dict[int, str]]]
 
 _CELL_NAME = re.compile(r"\$?([A-Z]{1,3})\$?([0-9]+)")
 _NUMBER = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?")
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
 
-class _Tags:
-    """The full tag names in a member, which depend on the edition of the format."""
-
-    def __init__(self, namespace: str):
-        self.cell, self.value, self.inline = f"{namespace}c", f"{namespace}v", f"{namespace}is"
-        self.run, self.text = f"{namespace}r", f"{namespace}t"
-
-
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map files to records: one per sheet, with `row_idx` 0, and one per row below its header.
 
@@ -74,105 +55,127 @@ def _file_records(file_id: int, vendor_sheet: str, address_sheet: str, content:
         # Damaged archives fail in many ways, and none of them may stop the other files.
         yield *file, 0, None, 0, None, None, None, None, f"{type(error).__name__}: {error}"
         return
-    for sheet_idx, (sheet, grid) in enumerate(sheets.items(), 1):
-        top = min(grid, default=0)
-        header = dict(sorted(grid.pop(top, {}).items()))
-        yield *file, sheet_idx, sheet, 0, list(header), list(header.values()), None, len(grid), None
+    for sheet_idx, (sheet, rows) in enumerate(sheets.items(), 1):
+        top, header = next(rows, (0, {}))
+        header, n_rows = dict(sorted(header.items())), 0
         # Under a repeated header even a blank cell is listed, or its twin would pass for the leftmost.
         leftmost = {text: column for column, text in reversed(header.items())}
         always = {leftmost[text] for column, text in header.items() if leftmost[text] != column}
-        for number, cells in grid.items():
+        for n_rows, (number, cells) in enumerate(rows, 1):
             columns = sorted(always.union(cells))
             headers, texts = list(map(header.get, columns)), list(map(cells.get, columns))
             yield *file, sheet_idx, sheet, number - top, columns, headers, texts, None, None
+        yield *file, sheet_idx, sheet, 0, list(header), list(header.values()), None, n_rows, None
 
 
-def _read_sheets(content: bytes) -> dict[str, Grid]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if sum(member.file_size for member in archive.infolist()) > MAX_UNZIPPED_BYTES:
-            raise ValueError(f"the file unzips to more than {MAX_UNZIPPED_BYTES} bytes")
-        if damaged := archive.testzip():
-            raise ValueError(f"member {damaged!r} is damaged")
-        workbook = "xl/workbook.xml"
-        if workbook not in archive.namelist():
-            workbook = _links(archive, "")["officeDocument"]
-        links = _links(archive, workbook)
+def _read_sheets(content: bytes) -> dict[str, Rows]:
+    with _Archive(content) as archive:
+        workbook = "xl/workbook.xml" if "xl/workbook.xml" in archive.unread else archive.links("")["officeDocument"]
+        links = archive.links(workbook)
 
         @cache
         def shared_strings() -> list[str]:
-            member = links.get("sharedStrings", "xl/sharedStrings.xml")
-            return [_rich_text(item, tags) for _, tags, item in _elements(archive, member, "si")]
+            parts = archive.parts(links.get("sharedStrings", "xl/sharedStrings.xml"), "si")
+            return [_rich_text(item, space) for space, part in parts for item in part.iter(f"{space}si")]
 
         sheets = {}
-        for _, _, tab in _elements(archive, workbook, "sheet"):
-            attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
-            if attributes["name"] in sheets:
-                raise ValueError(f"sheet {attributes['name']!r} is listed twice")
-            sheets[attributes["name"]] = _read_grid(archive, links[attributes["id"]], shared_strings)
+        for tab in archive.attributes(workbook, "sheet"):
+            if tab["name"] in sheets:
+                raise ValueError(f"sheet {tab['name']!r} is listed twice")
+            sheets[tab["name"]] = _read_rows(archive.parts(links[tab["id"]], "row"), shared_strings)
         if not sheets:
             raise ValueError("the workbook lists no sheet")
+        for member in sorted(archive.unread):
+            sum(map(len, archive.blocks(member)))
         return sheets
 
 
-def _links(archive: zipfile.ZipFile, member: str) -> dict[str, str]:
-    """The members that a member links to, both by link id and by kind of link."""
-    folder, name = posixpath.split(member)
-    targets = {}
-    for _, _, link in _elements(archive, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
-        target = posixpath.normpath(posixpath.join(folder, link.get("Target", ""))).lstrip("/")
-        targets[link.get("Id")] = targets[link.get("Type", "").rpartition("/")[2]] = target
-    return targets
-
-
-def _elements(archive: zipfile.ZipFile, member: str, *names: str) -> Iterator[tuple[str, _Tags, ElementTree.Element]]:
-    """The named elements of a member as `(name, tags, element)`."""
-    if archive.getinfo(member).file_size <= MAX_TREE_BYTES:
-        root = ElementTree.fromstring(archive.read(member))
-        uri, brace, _ = root.tag.rpartition("}")
-        tags = _Tags(uri + brace)
-        yield from ((name, tags, element) for name in names for element in root.iter(uri + brace + name))
-        return
-    with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            uri, brace, name = element.tag.rpartition("}")
-            if name in names:
-                yield name, _Tags(uri + brace), element
-                element.clear()
-
-
-def _read_grid(archive: zipfile.ZipFile, member: str, shared_strings: Callable[[], list[str]]) -> Grid:
-    grid: Grid = {}
-    merges = []
-    number = 0
+class _Archive(zipfile.ZipFile):
+    def __init__(self, content: bytes):
+        super().__init__(io.BytesIO(content))
+        self.unread = set(self.namelist())
+
+    def blocks(self, member: str) -> Iterator[bytes]:
+        """The bytes of a member, ending with an empty block once its checksum has proved right."""
+        self.unread.discard(member)
+        with self.open(member) as stream:
+            yield from iter(lambda: stream.read(READ_BYTES), b"")
+        yield b""
+
+    def parts(self, member: str, whole: str) -> Iterator[tuple[str, Element]]:
+        """The root's namespace and the elements that each block completes. Those named `whole` are never taken apart."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
+        for block in self.blocks(member):
+            parser.feed(block) if block else parser.close()
+            space = "".join(document[0].tag.rpartition("}")[:2]) if len(document) else ""
+            # Only the last child of each level can still be open.
+            finished, parent = Element("finished"), document
+            while block and len(parent) and parent.tag != space + whole:
+                finished.extend(parent[:-1])
+                del parent[:-1]
+                parent = parent[0]
+            yield space, finished if block else document
+
+    def attributes(self, member: str, name: str) -> Iterator[dict[str, str]]:
+        for space, part in self.parts(member, name):
+            for element in part.iter(space + name):
+                yield {key.rpartition("}")[2]: value for key, value in element.items()}
+
+    def links(self, member: str) -> dict[str, str]:
+        """The members that a member links to, both by link id and by kind of link."""
+        (folder, name), targets = posixpath.split(member), {}
+        for link in self.attributes(posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+            target = posixpath.normpath(posixpath.join(folder, link.get("Target", ""))).lstrip("/")
+            targets[link.get("Id")] = targets[link.get("Type", "").rpartition("/")[2]] = target
+        return targets
+
+
+def _read_rows(parts: Iterator[tuple[str, Element]], shared_strings: Callable[[], list[str]]) -> Rows:
+    """Parse a whole sheet now. The returned rows are unpacked as they are asked for, and can no longer fail."""
+    packed, merges, number, in_order = [], [], 0, True
     column_number = cache(_column_number)
-    for name, tags, element in _elements(archive, member, "row", "mergeCell"):
-        if name == "mergeCell":
-            merges.append(_CELL_NAME.findall(element.get("ref", "")))
-            continue
-        number = int(element.get("r", number + 1))
-        cells = grid.setdefault(number, {})
-        column = 0
-        for cell in element.findall(tags.cell):
-            place = cell.get("r")
-            column = column_number(place.rstrip("0123456789")) if place else column + 1
-            if (text := _cell_text(cell, tags, shared_strings)) is not None:
-                cells[column] = text
-
-    numbers = sorted(grid)
-    for corners in merges:
-        (left, top), (right, bottom) = ((column_number(c), int(r)) for c, r in (corners[0], corners[-1]))
-        for number in numbers[bisect_left(numbers, top) : bisect_right(numbers, bottom)]:
-            first = left + (number == top)
-            grid[number] = {column: text for column, text in grid[number].items() if not first <= column <= right}
-    return {number: cells for number, cells in grid.items() if cells}
-
-
-def _cell_text(cell: ElementTree.Element, tags: _Tags, shared_strings: Callable[[], list[str]]) -> str | None:
+    for space, part in parts:
+        rows = []
+        for row in part.iter(f"{space}row"):
+            previous, number, cells, column = number, int(row.get("r", number + 1)), {}, 0
+            if abs(number) >= 2**62:
+                raise ValueError(f"there is no row {number}")
+            in_order &= previous <= number
+            for cell in row.findall(f"{space}c"):
+                place = cell.get("r")
+                column = column_number(place.rstrip("0123456789")) if place else column + 1
+                if (text := _cell_text(cell, space, shared_strings)) is not None:
+                    cells[column] = text
+            rows.append((number, cells))
+        packed.append(zlib.compress(marshal.dumps(rows), 1))
+        for merge in part.iter(f"{space}mergeCell"):
+            corners = [(int(r), column_number(c)) for c, r in _CELL_NAME.findall(merge.get("ref", ""))]
+            merges.append((*corners[0], *corners[-1]))
+    rows = (row for some in packed for row in marshal.loads(zlib.decompress(some)))
+    return _filled_rows(rows if in_order else sorted(rows, key=itemgetter(0)), sorted(merges, reverse=True))
+
+
+def _filled_rows(rows: Rows, merges: list[tuple[int, int, int, int]]) -> Rows:
+    """The rows that keep a cell once `merges`, which are given last first, have blanked what they cover."""
+    current = []
+    for number, pieces in groupby(rows, itemgetter(0)):
+        cells = {column: text for _, piece in pieces for column, text in piece.items()}
+        while merges and merges[-1][0] <= number:
+            current.append(merges.pop())
+        current = [merge for merge in current if merge[2] >= number]
+        for top, left, _, right in current:
+            cells = {column: text for column, text in cells.items() if not left + (number == top) <= column <= right}
+        if cells:
+            yield number, cells
+
+
+def _cell_text(cell: Element, space: str, shared_strings: Callable[[], list[str]]) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        item = cell.find(tags.inline)
-        return None if item is None else _rich_text(item, tags)
-    value = cell.findtext(tags.value)
+        item = cell.find(f"{space}is")
+        return None if item is None else _rich_text(item, space)
+    value = cell.findtext(f"{space}v")
     if kind == "str" and value is not None:
         return _unescape(value)
     if not value or kind == "e":
@@ -188,11 +191,11 @@ def _cell_text(cell: ElementTree.Element, tags: _Tags, shared_strings: Callable[
     return value
 
 
-def _rich_text(item: ElementTree.Element, tags: _Tags) -> str:
+def _rich_text(item: Element, space: str) -> str:
     """The text of a string item with its formatted runs joined. Phonetic hints are no part of it."""
-    text = item.findtext(tags.text, "")
-    for run in item.findall(tags.run):
-        text += run.findtext(tags.text, "")
+    text = item.findtext(f"{space}t", "")
+    for run in item.findall(f"{space}r"):
+        text += run.findtext(f"{space}t", "")
     return _unescape(text)
 
 

@@ -1,6 +1,9 @@
 """Reading spreadsheet files. The damaged files here are made up for the tests."""
 
+import io
 import os
+import tracemalloc
+import zipfile
 
 import pyarrow as pa
 import pytest
@@ -11,11 +14,11 @@ from regatlas.jobs.ingest import ingest_workbooks, rows_by_role
 from regatlas.plans import components, files
 from regatlas.sources import xlsx
 from regatlas.sources.store import HEADERS, Store, ingested_table, read_table
-from regatlas.sources.workbooks import decode_files, list_sheets, open_files, read_cells, read_form_headers, route_rows
+from regatlas.sources.workbooks import decode_files, list_sheets, open_files, read_cells, route_rows
 from tests.support.frames import assert_same_rows, by_sql, rows_of
-from tests.support.spreadsheets import members, sheet_data, zipped
+from tests.support.spreadsheets import MAIN, members, sheet_data, zipped
 from tests.support.stops import Stop, stop_before_commit
-from tests.support.workbooks import Workbook, files_of
+from tests.support.workbooks import Workbook, files_of, write_store
 
 STRINGS = (
     "<si><t>NAME</t></si>"
@@ -49,6 +52,8 @@ DAMAGED = {
     "no second sheet": without("xl/worksheets/sheet2.xml"),
     "no shared strings": without("xl/strings.xml"),
     "too few shared strings": zipped(members({"kinds": EVERY_KIND_OF_CELL}, "<si><t>NAME</t></si>")),
+    "damage in an unused member": zipped(SOUND | {"xl/styles.xml": "<styles/>"}).replace(b"<styles", b"<stales"),
+    "impossible row": zipped(members({"sheet": sheet_data({1: ["H"], 10**20: ["x"]})})),
     "broken second sheet": zipped(SOUND | {"xl/worksheets/sheet2.xml": "<worksheet><sheetData>"}),
 }
 
@@ -73,25 +78,53 @@ def test_a_damaged_file_gives_one_error_and_no_cells(spark):
     assert set(rows_of(read_cells(delivered), "file_id")) == {(0,)}
 
 
-def decode(content):
+def decoded_batches(content):
     file = {"file_id": 1, "vendor_sheet": "", "address_sheet": "", "content": content}
-    return [
-        record for batch in xlsx.decode_batches([pa.RecordBatch.from_pylist([file])]) for record in batch.to_pylist()
-    ]
+    return xlsx.decode_batches([pa.RecordBatch.from_pylist([file])])
 
 
-def test_a_file_that_unzips_beyond_the_limit_is_unreadable(monkeypatch):
-    monkeypatch.setattr(xlsx, "MAX_UNZIPPED_BYTES", 100)
-    assert "unzips to more" in decode(zipped(SOUND))[0]["error"]
+def decode(content):
+    records = (record for batch in decoded_batches(content) for record in batch.to_pylist())
+    return sorted(records, key=lambda record: (record["sheet_idx"], record["row_idx"]))
 
 
-def test_large_members_are_streamed_to_the_same_cells(monkeypatch):
-    parsed_whole = decode(zipped(SOUND))
-    monkeypatch.setattr(xlsx, "MAX_TREE_BYTES", 0)
-    assert decode(zipped(SOUND)) == parsed_whole
+@pytest.mark.parametrize("read_bytes", [1, 7, 100])
+def test_the_blocks_in_which_a_member_is_read_change_no_cell(monkeypatch, read_bytes):
+    in_one_block = decode(zipped(SOUND))
+    monkeypatch.setattr(xlsx, "READ_BYTES", read_bytes)
+    assert decode(zipped(SOUND)) == in_one_block
     assert decode(DAMAGED["broken second sheet"])[0]["error"].startswith("ParseError")
 
 
+@pytest.mark.parametrize("padding", [0, 9 * 2**20])
+def test_foreign_elements_are_ignored_at_any_size(padding):
+    foreign_merge = '<other:mergeCell xmlns:other="urn:other" ref="A2:B2"/>'
+    body = sheet_data({1: ["A", "B"], 2: ["x", "y"]}) + " " * padding + foreign_merge
+    assert decode(zipped(members({"sheet": body})))[1]["texts"] == ["x", "y"]
+
+
+def test_rows_may_be_stored_out_of_order_and_in_pieces():
+    body = "".join(sheet_data(rows) for rows in ({5: ["x"]}, {2: ["A", "B"]}, {5: [None, "y"]}))
+    header, row = decode(zipped(members({"sheet": body})))
+    assert (header["headers"], header["n_rows"], row["row_idx"], row["texts"]) == (["A", "B"], 1, 3, ["x", "y"])
+
+
+def test_a_large_workbook_takes_far_less_memory_than_it_unzips_to():
+    sheets, n_rows, content = dict.fromkeys("abcd", ""), 12_000, io.BytesIO()
+    rows = "".join(f'<row><c t="str"><v>{n:01000}</v></c></row>' for n in range(n_rows))
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in members(sheets).items():
+            is_sheet = "worksheets/" in name
+            archive.writestr(name, f'<worksheet xmlns="{MAIN}">{rows}</worksheet>' if is_sheet else text)
+
+    tracemalloc.start()
+    n_records = sum(map(len, decoded_batches(content.getvalue())))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_records == len(sheets) * n_rows
+    assert peak < len(rows), "not even one of the sheets is held whole"
+
+
 TEXTS = st.none() | st.text(
     st.characters(min_codepoint=32, exclude_categories=["Cs", "Cn"]) | st.sampled_from("\t\r\n")
 )
@@ -121,7 +154,7 @@ def test_rows_are_routed_by_sheet_name_and_leftmost_header(spark):
     )
 
 
-def test_the_blank_form_gives_up_its_identity(spark):
+def test_the_blank_form_gives_up_its_identity(spark, tmp_path):
     def form(*rows, sheet="vendor"):
         return zipped(members({sheet: sheet_data(dict(enumerate(rows, 1)))}))
 
@@ -133,8 +166,9 @@ def test_the_blank_form_gives_up_its_identity(spark):
         form(("TAG",)),
         form(head, sheet="Vendor"),
     ]
+    store = write_store(tmp_path, [Workbook(9)], workbook_files=rows_of(files_of(spark, forms)))
     assert_same_rows(
-        read_form_headers(files_of(spark, forms)),
+        files.read_template_headers(spark, store),
         [(0, "v", "", "n", "1", True), (1, "v", "", None, "1", False), (2, None, None, None, None, False)],
     )
 
@@ -148,7 +182,7 @@ def test_sample_files_agree_across_the_scans(spark, sample_store):
 
 def test_every_file_in_a_folder_is_found_under_its_own_path(spark, tmp_path):
     folder = tmp_path / "in 100%+"
-    names = ["top.xlsx", "team/a b+c%20.XLSX", "验证/x/寄存器.xlsx", "_drafts/.a:b[1].xlsx"]
+    names = ["top.xlsx", "team/a b+c%20.XLSX", "验证/x/寄存器.xlsx", "_drafts/.a:b[1].xlsx", "~$x/macros.xlsm"]
     for name in [*names, "notes.txt"]:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(Workbook(1).content())
@@ -162,6 +196,14 @@ def test_every_file_in_a_folder_is_found_under_its_own_path(spark, tmp_path):
     assert path == "top.xlsx" and file_id != before[path]
 
 
+def test_a_lock_file_marks_its_workbook_instead_of_passing_for_one(spark, tmp_path):
+    (tmp_path / "team").mkdir()
+    for name in ("a.xlsx", "team/a.xlsx", "team/~$a.xlsx", "~$gone.xlsx"):
+        (tmp_path / name).touch()
+    assert dict(rows_of(open_files(spark, str(tmp_path)), "path", "locked")) == {"a.xlsx": False, "team/a.xlsx": True}
+    assert rows_of(open_files(spark, f"{tmp_path}/team/a.xlsx"), "path", "locked") == [("a.xlsx", True)]
+
+
 def test_ingest_adds_each_file_once_even_across_a_stop(spark, odd_store, tmp_path):
     delivered, output = read_table(spark, odd_store, "workbook_files"), str(tmp_path)
     ingest_workbooks(delivered.where("file_id < 200"), output)
