@@ -1,11 +1,29 @@
 """Parts of a workbook's `team/project/name.xlsx` path, and the calendar of its saves."""
 
+# The longest name that common file systems and HDFS take.
+MAX_NAME_BYTES = 255
+
 
 def xml_name(path: str) -> str:
     """The name of a workbook's document: its file name with `.xml` for the last extension."""
     return rf"concat(regexp_replace(substring_index({path}, '/', -1), r'\.[^.]*\z', ''), '.xml')"
 
 
+def is_file_name(name: str) -> str:
+    """Whether a file can bear a name."""
+    return f"(octet_length({name}) <= {MAX_NAME_BYTES} AND NOT contains({name}, chr(0)))"
+
+
+def flat_name(folder: str) -> str:
+    """A file name of its own for each folder path, whether that is nested, empty, `..` or of any length."""
+    escaped = folder
+    for character in "%/:\0":
+        escaped = f"replace({escaped}, chr({ord(character)}), '%{ord(character):02X}')"
+    name = f"concat('folder=', {escaped})"
+    # No escaped path holds `%%`, so a shortened name can't equal a whole one.
+    return f"if({is_file_name(name)}, {name}, concat(left({name}, 50), '%%', left(sha2({folder}, 256), 32)))"
+
+
 def folder_of(path: str) -> str:
     """The path before its last slash; empty without one."""
     return f"regexp_extract({path}, r'(?s)^(.*)/')"

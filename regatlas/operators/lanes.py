@@ -224,8 +224,12 @@ class Lanes:
 
 def divide(rows: DataFrame, keys: Sequence[str], weight: str = ROW_COUNT, tasks: int | None = None) -> Lanes:
     """Weigh every group, in one pre-aggregated pass over the few columns it takes, and pick its lane."""
-    weights = rows.groupBy(*keys).agg(*named(weight=weight))
-    heavy, any_heavy = pin(weights.where(f"weight > {heavy_rows(rows.sparkSession)}").drop("weight"))
+    return deal(rows, keys, rows.groupBy(*keys).agg(*named(weight=weight)), tasks)
+
+
+def deal(rows: DataFrame, keys: Sequence[str], weights: DataFrame, tasks: int | None = None) -> Lanes:
+    """Pick each group's lane by its `weight` in `weights`. A group that isn't listed there is ordinary."""
+    heavy, any_heavy = pin(weights.where(f"weight > {heavy_rows(rows.sparkSession)}").select(*keys))
     if not any_heavy:
         return Lanes([Lane(rows, keys, tasks=tasks)])
     ordinary = Lane(lookup(rows, heavy, keys, "left_anti"), keys, heavy, tasks)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from regatlas.functions import cells
 from regatlas.functions.columns import named
-from regatlas.operators.lanes import Lane, Lanes, divide, heavy_rows
+from regatlas.operators.lanes import Lane, Lanes, deal, heavy_rows
+from regatlas.storage.scratch import stage
 
 SHEET = ("workbook_id", "sheet")
 ROW = (*SHEET, "row_idx")
@@ -17,11 +18,20 @@ CELLS = ("addr", "reg", "field", "bits", "width", "attribute", "reset_value")
 
 RegisterRows = DataFrame | Lanes | Lane
 
+# No sheet expands to more than this many times its weight.
+WEIGHT_TOLERANCE = 8
+
 
 def divide_sheets(register_rows: DataFrame) -> Lanes:
-    """Deal sheets to lanes by the rows they are expected to have once their arrays are expanded."""
-    ordinary, *heavy = divide(register_rows.select(*ROW, *CELLS), SHEET, _expanded_rows()).lanes
-    return Lanes([ordinary, *(replace(lane, small_by=_scattered_columns(lane.rows)) for lane in heavy)])
+    """Deal sheets to lanes by the rows they may have once their arrays are expanded."""
+    return _deal_sheets(register_rows, register_rows.groupBy(*SHEET).agg(*named(weight=_expanded_rows())))
+
+
+def survey_sheets(register_rows: DataFrame, condition: str) -> tuple[Lanes, DataFrame]:
+    """`divide_sheets`, and from the same pass the staged list of the sheets that meet an aggregate condition."""
+    sheets = register_rows.groupBy(*SHEET).agg(*named(weight=_expanded_rows(), wanted=condition))
+    notable = stage(sheets.where(f"wanted OR weight > {heavy_rows(register_rows.sparkSession)}"))
+    return _deal_sheets(register_rows, notable), notable.where("wanted").select(*SHEET)
 
 
 def per_sheet(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -37,11 +47,21 @@ def per_sheet(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def _deal_sheets(register_rows: DataFrame, weights: DataFrame) -> Lanes:
+    ordinary, *heavy = deal(register_rows.select(*ROW, *CELLS), SHEET, weights).lanes
+    return Lanes([ordinary, *(replace(lane, small_by=_scattered_columns(lane.rows)) for lane in heavy)])
+
+
 def _expanded_rows() -> str:
-    """An aggregate for about how many fields unfilled rows become: their number times the mean array length."""
+    """An aggregate for about how many fields unfilled rows become: their number times the mean array length.
+
+    Many plain registers would hide one wide array from that mean. So the weight is never less than a fixed share
+    of the upper bound, in which every row belongs to the longest array.
+    """
     span = f"{cells.end_bound('reg')} - {cells.start_bound('reg')}"
     extra_elements = f"CASE WHEN {span} BETWEEN 0 AND {cells.MAX_ARRAY_ELEMENTS - 1} THEN {span} END"
-    return f"count(*) * (1 + coalesce(try_divide(sum({extra_elements}), count(reg)), 0))"
+    mean, longest = f"1 + try_divide(sum({extra_elements}), count(reg))", f"1 + max({extra_elements})"
+    return f"count(*) * greatest(1, {mean}, ({longest}) / {WEIGHT_TOLERANCE})"
 
 
 def _scattered_columns(heavy_sheets: DataFrame) -> set[str]:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from regatlas.functions import access, cells, numbers
+from regatlas.functions import access, cells, numbers, paths
 from regatlas.functions.columns import derive, named, text_array, those_that_hold
 from regatlas.operators.blocks import HAS_IDENTITY, unmapped_blocks
 from regatlas.operators.joins import lookup, union
@@ -13,7 +13,6 @@ from regatlas.operators.lanes import Lane
 from regatlas.operators.normalize import YIELDS_FIELDS, describe_rows
 from regatlas.operators.sheets import ROW, SHEET, per_sheet
 from regatlas.sources.store import ADDRESS_SHEET, HEADERS, Store
-from regatlas.storage.scratch import stage
 
 ISSUE_COLUMNS = ("workbook_id", "code", "sheet", "row_idx", "header", "severity")
 
@@ -80,8 +79,20 @@ def workbook_issues(store: Store) -> DataFrame:
     return union(issues).select(*ISSUE_COLUMNS)
 
 
-def all_issues(store: Store) -> DataFrame:
-    """The errors and warnings of the listed workbooks, and a note on each of their unmapped blocks."""
+def name_issues(store: Store) -> DataFrame:
+    """An error for each workbook whose document would have a name that file systems refuse. Only exports mind."""
+    unwritable = store.workbooks.where(f"{paths.is_file_name(paths.xml_name('path'))} IS NOT TRUE")
+    return unwritable.selectExpr("workbook_id", "'unwritable_name' AS code", "'error' AS severity")
+
+
+def all_issues(store: Store, *further: DataFrame) -> DataFrame:
+    """The errors and warnings of the listed workbooks, and any `further` ones.
+
+    Notes mark their unmapped blocks, and the files that an editor had open, whose last changes may be unsaved.
+    """
+    if "locked" in store.workbooks.columns:
+        locked = store.workbooks.where("locked")
+        further += (locked.selectExpr("workbook_id", "'lock_file' AS code", "'note' AS severity"),)
     notes = unmapped_blocks(store).selectExpr(
         "workbook_id",
         "'unmapped_block' AS code",
@@ -92,7 +103,7 @@ def all_issues(store: Store) -> DataFrame:
     )
     listed = store.workbooks.select("workbook_id")
     on_rows = lookup(union([row_issues(store.register_sheets), notes]), listed, "workbook_id")
-    return union([workbook_issues(store), on_rows])
+    return union([workbook_issues(store), on_rows, *further])
 
 
 def verdicts(workbooks: DataFrame, issues: DataFrame) -> DataFrame:
@@ -109,14 +120,18 @@ def verdicts(workbooks: DataFrame, issues: DataFrame) -> DataFrame:
     return derive(judged, accepted="n_errors = 0", error_codes="nullif(array_join(codes, ','), '')").drop("codes")
 
 
-def screen_workbooks(store: Store) -> DataFrame:
-    """Each workbook with just `accepted` and `error_codes`. Only the few suspect sheets are normalized for that."""
-    suspects = store.register_sheets.only(stage(suspect_sheets(store.register_rows)))
-    errors = union([workbook_issues(store).where("severity = 'error'"), row_issues(suspects, ROW_ERRORS)])
+def screen_workbooks(store: Store, *further: DataFrame) -> DataFrame:
+    """Each workbook with just `accepted` and `error_codes`, counting any `further` issues.
+
+    Only the few suspect sheets are normalized for that.
+    """
+    suspects = suspect_sheets(store)
+    on_rows = row_issues(store.register_sheets.only(suspects), ROW_ERRORS)
+    errors = union([workbook_issues(store).where("severity = 'error'"), on_rows, *further])
     return verdicts(store.workbooks, errors).select("workbook_id", "path", "modified_at", "accepted", "error_codes")
 
 
-def suspect_sheets(register_rows: DataFrame) -> DataFrame:
+def suspect_sheets(store: Store) -> DataFrame:
     """The sheets that may have one of the `ROW_ERRORS`, found without sorting or shuffling any row.
 
     The fill only copies cells. So an error takes a cell that is bad as typed, or a first row without access code.
@@ -125,8 +140,7 @@ def suspect_sheets(register_rows: DataFrame) -> DataFrame:
     bad_cell = f"""(width IS NOT NULL AND {numbers.int32("width")} IS NULL)
         OR (attribute IS NOT NULL AND NOT {access.is_known_code("attribute")})
         OR {kind} = 'bad_range'"""
-    signs = named(bad_cell=f"any({bad_cell})", starts_blank="min_by(attribute IS NULL, row_idx)")
-    return register_rows.groupBy(*SHEET).agg(*signs).where("bad_cell OR starts_blank").select(*SHEET)
+    return store.sheets_where(f"any({bad_cell}) OR min_by(attribute IS NULL, row_idx)")
 
 
 def _missing_parts(store: Store) -> DataFrame:

@@ -76,6 +76,16 @@ def test_a_short_sheet_with_a_long_array_counts_as_heavy(spark):
         assert largest_share(field_records(one_register(spark, 50, "'r{n}, n=0~399'"))) < 0.15
 
 
+def test_one_wide_array_among_many_plain_registers_is_spread_over_tasks(spark):
+    heads = {
+        "addr": "if(row_idx > 30, hex(row_idx), addr)",
+        "reg": "if(row_idx > 30, 'plain' || row_idx, reg)",
+    }
+    rows = derive(one_register(spark, 230, "'r{n}, n=0~499'"), **heads)
+    with setting(spark, LIKE_A_CLUSTER):
+        assert largest_share(field_records(rows)) < 0.15
+
+
 def test_a_long_sheet_of_small_registers_gives_the_same_fields_without_weighing_them(spark):
     heads = {
         "addr": "if(row_idx % 3 = 1, hex(row_idx), NULL)",
@@ -142,4 +152,4 @@ def test_a_batch_of_ids_is_broadcast_only_within_its_limit(spark, monkeypatch, l
 def test_screening_skips_only_sheets_without_errors(spark, odd_store):
     rows = read_table(spark, odd_store, "register_rows")
     faulty, everything = (set(rows_of(frame, "workbook_id", "sheet")) for frame in (row_issues(rows, ROW_ERRORS), rows))
-    assert set() < faulty <= set(rows_of(suspect_sheets(rows))) < everything
+    assert set() < faulty <= set(rows_of(suspect_sheets(Store.read(spark, odd_store)))) < everything
