@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from regatlas.functions import access, numbers
 from regatlas.functions.columns import derive, named
-from regatlas.operators.lanes import Lane
+from regatlas.operators.lanes import Lane, running, total
 from regatlas.operators.normalize import normalize_registers
 from regatlas.operators.registers import decode_access, registers_of
 from regatlas.operators.sheets import REGISTER, RegisterRows, per_sheet
@@ -78,8 +78,8 @@ def register_traits(sheets: Lane) -> DataFrame:
     return derive(measured, offset=numbers.address_number("addr")).selectExpr(*REGISTER, f"array({traits}) AS traits")
 
 
-def rank_unusual_registers(register_rows: RegisterRows, top: int = 100) -> DataFrame:
-    """The `top` most surprising register designs, each with its first instance and the rare traits behind its score.
+def rank_unusual_registers(register_rows: RegisterRows) -> DataFrame:
+    """Every register design with its `place` by surprise, its first instance and the rare traits behind its score.
 
     Registers whose traits and names agree, apart from numbers in the name, are one design. So a
     widely copied sheet or a long array neither passes for normal nor fills the list.
@@ -97,5 +97,7 @@ def rank_unusual_registers(register_rows: RegisterRows, top: int = 100) -> DataF
         f"array_join(filter(traits, trait -> model[trait] > {NOTABLE_BITS}), '; ') AS reasons",
         "n_copies",
     )
-    unusual = scored.orderBy(scored.score.desc(), *REGISTER).limit(top)
-    return unusual.selectExpr(f"row_number() OVER (ORDER BY score DESC, {', '.join(REGISTER)}) AS place", "*")
+    # All designs form one group, which is numbered in slices once it is heavy.
+    ordered = stage(derive(scored, ranking="0", usualness="-score"))
+    ranked = running(ordered, ["ranking"], ["usualness", *REGISTER], place=total("1"))
+    return ranked.select("place", *scored.columns)

@@ -5,51 +5,38 @@ from pyspark.sql import DataFrame
 from regatlas.functions.columns import derive, named
 from regatlas.operators.blocks import BLOCK_CELLS, IDENTITY, address_blocks, identities, number_blocks
 from regatlas.operators.joins import lookup
-from regatlas.operators.lanes import Lane, total
-from regatlas.operators.registers import REGISTER_ORDER, decode_access, fields_in_registers
+from regatlas.operators.lanes import Lane
+from regatlas.operators.normalize import normalize_registers
+from regatlas.operators.registers import decode_access, number_registers, registers_of
 from regatlas.operators.sheets import SHEET
 from regatlas.sources.store import Store
 
-# A block with more fields continues in further rows, so that no row outgrows the memory of a task.
-FIELDS_PER_PART = 65536
-
 _BLOCK = ("workbook_id", "block_pos", *IDENTITY, "memory_map", *BLOCK_CELLS, "block_width")
+_REGISTER = "struct(reg_pos, reg, addr, reg_width, n_fields, fields)"
 _FIELD = """struct(row_idx, field, bit_offset, width, access, write_effect, read_effect,
                    array(struct(reset_value AS value)) AS resets)"""
 
 
-def nest_components(store: Store, fields_per_part: int = FIELDS_PER_PART) -> DataFrame:
-    """One row per address block of each identified component, with its `registers` and their `fields` in order.
-
-    A block with over `fields_per_part` fields takes several rows, numbered by `part` from 0. A
-    register that straddles two parts appears in both, under one `reg_pos`, with its share of fields.
-    """
+def nest_components(store: Store) -> DataFrame:
+    """One row per address block of each identified component, with its `registers` and their `fields` in order."""
     blocks = lookup(number_blocks(address_blocks(store.address_rows)), identities(store.vendor_rows), "workbook_id")
     blocks = derive(blocks, memory_map="name")
-    nested = store.register_sheets.each(lambda lane: lane.join(_nest_sheets(lane, fields_per_part), blocks, "right"))
-    return nested.selectExpr(*_BLOCK, "coalesce(part, 0) AS part", "coalesce(registers, array()) AS registers")
+    nested = store.register_sheets.each(lambda lane: lane.join(_nest_sheets(lane), blocks, "right"))
+    return nested.selectExpr(*_BLOCK, "coalesce(registers, array()) AS registers")
 
 
 def outline_components(nested: DataFrame) -> DataFrame:
-    """One flat row per block of a nested table: its sizes and its first and last register."""
-    return nested.groupBy(*_BLOCK).agg(
-        *named(
-            n_registers="coalesce(max(array_max(registers.reg_pos)), 0)",
-            n_fields="sum(aggregate(registers.n_fields, 0L, (total, n) -> total + n))",
-            first_reg="min_by(try_element_at(registers.reg, 1), part)",
-            last_reg="max_by(try_element_at(registers.reg, -1), part)",
-        )
+    """One flat row per block of a nested table: its sizes and its first and last register. No field is read."""
+    return nested.selectExpr(
+        *_BLOCK,
+        "bigint(array_size(registers.reg)) AS n_registers",
+        "aggregate(registers.n_fields, 0L, (total, n) -> total + n) AS n_fields",
+        "try_element_at(registers.reg, 1) AS first_reg",
+        "try_element_at(registers.reg, -1) AS last_reg",
     )
 
 
-def _nest_sheets(sheets: Lane, fields_per_part: int) -> DataFrame:
-    order = [*REGISTER_ORDER, "row_idx"]
-    fields = sheets.running(fields_in_registers(sheets), SHEET, order, place=total("1"), reg_pos=total("int(opens)"))
-    fields = derive(decode_access(fields), part=f"(place - 1) DIV {fields_per_part}")
-    register = ("reg_pos", "reg", "addr", "reg_width")
-    return (
-        fields.groupBy(*SHEET, "part", *register)
-        .agg(*named(n_fields="count(*)", fields=f"sort_array(collect_list({_FIELD}))"))
-        .groupBy(*SHEET, "part")
-        .agg(*named(registers=f"sort_array(collect_list(struct({', '.join(register)}, n_fields, fields)))"))
-    )
+def _nest_sheets(sheets: Lane) -> DataFrame:
+    fields = decode_access(normalize_registers(sheets))
+    registers = number_registers(sheets, registers_of(fields, fields=f"sort_array(collect_list({_FIELD}))"))
+    return registers.groupBy(*SHEET).agg(*named(registers=f"sort_array(collect_list({_REGISTER}))"))

@@ -40,7 +40,7 @@ def field_records(sheets: Lane) -> DataFrame:
     return fields.select(*REGISTER, "field_pos", "row_idx", "addr", "reg_width", *FIELD_VALUES)
 
 
-def registers_of(fields: DataFrame, **aggregates: str) -> DataFrame:
+def registers_of(fields: DataFrame, /, **aggregates: str) -> DataFrame:
     """Group normalized fields by register name, so one name at two addresses is one register.
 
     Gives `addr`, `reg_width`, `n_fields`, the sort keys `REGISTER_ORDER` and any further aggregates.

@@ -100,5 +100,5 @@ def cluster_blocks(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def rank_unusual_registers(spark: SparkSession, folder: str) -> DataFrame:
-    """The 100 register designs that look least like the rest, with the reasons."""
+    """Every register design, ranked by how little it looks like the rest, with the reasons."""
     return outliers.rank_unusual_registers(Store.read(spark, folder).register_rows)

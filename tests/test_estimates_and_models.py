@@ -111,7 +111,14 @@ def test_a_planted_oddity_ranks_first_and_its_copies_count_once(spark, sample_st
     ]
     store = write_store(tmp_path, [Workbook(1, sheets={"uart": oddity})], on_top_of=sample_store)
     ranking = sorted(collection.rank_unusual_registers(spark, store).collect())
-    assert [row.place for row in ranking] == list(range(1, 101))
+    assert [row.place for row in ranking] == list(range(1, len(ranking) + 1))
+    assert sum(row.n_copies for row in ranking) == len(by_sql(store, "group_registers"))
     assert [row.score for row in ranking] == sorted((row.score for row in ranking), reverse=True)
     assert [(row.place, row.reg, row.n_copies) for row in ranking if row.workbook_id == 1] == [(1, "weird_0", 50)]
     assert "size: 47" in ranking[0].reasons
+
+
+def test_a_ranking_that_is_numbered_in_slices_is_the_same(spark, slicing_spark, tmp_path):
+    sheet = [(hex(n), name, "f" * n, "[0]", str(n % 5 + 1), "RW", "0") for n, name in enumerate("abcdefghijkl", 1)]
+    store = write_store(tmp_path, [Workbook(1, sheets={"one": sheet[:4], "two": sheet[4:8], "three": sheet[8:]})])
+    assert_same_rows(*(collection.rank_unusual_registers(session, store) for session in (spark, slicing_spark)))
