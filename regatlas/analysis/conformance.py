@@ -1,17 +1,18 @@
 """Checks documents against IEEE 1685-2014, for the elements that a register map uses.
 
-The rules are restated here, so no schema file has to be fetched. `schema` rules cover form, names,
-required elements and uniqueness; `consistency` rules cover what the values mean together. Numbers
-may be decimal or `0x` hex, as the sheets spell them, and reset values also hardware literals.
+The rules are restated here, so no schema file has to be fetched. `schema` rules cover form, names, required
+elements, uniqueness and all of `structure`; `consistency` rules cover what the values mean together.
+Numbers may be decimal or `0x` hex, as the sheets spell them, and reset values also hardware literals.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regatlas.analysis.structure import check_structure
 from regatlas.functions import numbers
 from regatlas.functions.columns import derive, named, those_that_hold
-from regatlas.functions.markup import NAMESPACE, end_tag, start_tag
+from regatlas.functions.markup import NAMESPACE
 from regatlas.operators.joins import union
 from regatlas.operators.lanes import Lane, greatest, total
 from regatlas.sources.documents import (
@@ -56,14 +57,15 @@ DOCUMENT_RULES: Rules = {
     "component_name_is_token": (SCHEMA, _not_a_token("name"), "name"),
     "version_is_token": (SCHEMA, _not_a_token("version"), "version"),
     "memory_map_has_name": (SCHEMA, f"n_blocks > 0 AND {_not_a_name('memory_map')}", "memory_map"),
-    "resets_precede_bit_width": (SCHEMA, "late_resets", "'resets'"),
 }
 BLOCK_RULES: Rules = {
     "block_has_name": (SCHEMA, _not_a_name("block"), "block"),
     "block_has_base_address": (SCHEMA, _absent("block_offset"), "block"),
     "block_has_range": (SCHEMA, _absent("block_range"), "block"),
+    "block_has_width": (SCHEMA, _absent("block_width"), "block"),
     "base_address_is_number": (CONSISTENCY, _not_at_least("block_offset", "block_start", 0), "block_offset"),
     "range_is_positive": (CONSISTENCY, _not_at_least("block_range", "block_size", 1), "block_range"),
+    "block_width_is_positive": (CONSISTENCY, _not_at_least("block_width", "bus_width", 1), "block_width"),
 }
 REGISTER_RULES: Rules = {
     "register_has_name": (SCHEMA, _not_a_name("reg"), "reg"),
@@ -72,7 +74,7 @@ REGISTER_RULES: Rules = {
     "register_has_field": (SCHEMA, "field_pos = 0", "reg"),
     "offset_is_number": (CONSISTENCY, _not_at_least("addr", "register_start", 0), "addr"),
     "size_is_positive": (CONSISTENCY, _not_at_least("reg_size", "reg_width", 1), "reg_size"),
-    "size_within_block_width": (CONSISTENCY, "reg_width > try_cast(block_width AS BIGINT)", "reg"),
+    "size_within_block_width": (CONSISTENCY, "reg_width > bus_width", "reg"),
     "register_within_block": (CONSISTENCY, "register_size > block_size - register_start", "reg"),
 }
 FIELD_RULES: Rules = {
@@ -80,6 +82,7 @@ FIELD_RULES: Rules = {
     "field_has_bit_offset": (SCHEMA, _absent("bit_offset"), "field"),
     "field_has_bit_width": (SCHEMA, _absent("width"), "field"),
     "reset_has_value": (SCHEMA, f"n_resets > 0 AND {_absent('reset_value')}", "field"),
+    "bit_offset_is_number": (CONSISTENCY, _not_at_least("bit_offset", "field_start", 0), "bit_offset"),
     "bit_width_is_positive": (CONSISTENCY, _not_at_least("width", "field_size", 1), "width"),
     "field_within_register": (CONSISTENCY, "field_size > try_subtract(reg_width, field_start)", "field"),
     "reset_is_number": (CONSISTENCY, _not_at_least("reset_value", "reset_size", 1), "reset_value"),
@@ -100,27 +103,27 @@ _ELEMENTS = {
 _POSITIONS = FIELD_PLACE[1:]
 
 
-def check_conformance(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Check every document in `folder`, and keep each violation with its place in the table `violations`.
+def check_conformance(spark: SparkSession, folder: str, output: str, names: DataFrame | None = None) -> DataFrame:
+    """Check every document in `folder`, or those in `names`, and keep each violation in the table `violations`.
 
     Returns the table `conformance`: one row per document and broken rule, with the number of
     violations and the first of them. A document that breaks none has one row, with a null rule.
     """
     with scratch_scope(spark):
-        in_order = "|".join(map(start_tag, ("typeIdentifier", "bitWidth")))
-        late_resets = rf"text RLIKE r'{end_tag('resets')}\s*+(?!{in_order})'"
-        chunks = stage(derive(parse_documents(spark, folder), late_resets=late_resets).drop("text"))
-        orders = chunks.groupBy("xml_name").agg(*named(late_resets="any(late_resets)"))
+        parsed = parse_documents(spark, folder, names=names)
+        chunks = stage(parsed.drop("text"))
+        documents = stage(summarize_documents(chunks))
 
         malformed = _broken({"well_formed": (SCHEMA, "true", "xml_name")})
-        findings = f"inline(if(well_formed, {_broken(DOCUMENT_RULES)}, {malformed}))"
-        on_documents = summarize_documents(chunks).join(orders, "xml_name").selectExpr("xml_name", findings)
+        on_documents = documents.selectExpr("xml_name", f"inline(if(well_formed, {_broken(DOCUMENT_RULES)}, {malformed}))")
+        on_structure = check_structure(parsed).join(documents.where("well_formed"), "xml_name", "left_semi")
         on_elements = flatten_documents(chunks).each(_check_elements)
-        violations = Table(spark, f"{output}/violations").replace(union([on_elements, on_documents]))
+        found = union([on_elements, on_documents, derive(on_structure, level=f"'{SCHEMA}'")])
+        violations = Table(spark, f"{output}/violations").replace(found)
 
         first = f"min(struct({', '.join(_POSITIONS)}, example))"
         broken = violations.groupBy("xml_name", "rule", "level").agg(*named(n="count(*)", first=first))
-        report = orders.select("xml_name").join(broken, "xml_name", "left")
+        report = documents.select("xml_name").join(broken, "xml_name", "left")
         report = report.selectExpr("xml_name", "rule", "level", "coalesce(n, 0) AS n_violations", "first.*")
         return Table(spark, f"{output}/conformance").replace(report)
 
@@ -131,6 +134,7 @@ def _check_elements(documents: Lane) -> DataFrame:
         number_elements(documents),
         block_start=numbers.address_number("block_offset"),
         block_size=numbers.address_number("block_range"),
+        bus_width=numbers.address_number("block_width"),
         register_start=numbers.address_number("addr"),
         register_size="ceil(reg_width / 8)",
         field_start=numbers.address_number("bit_offset"),

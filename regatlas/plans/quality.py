@@ -102,5 +102,5 @@ def register_reset_words(spark: SparkSession, folder: str) -> DataFrame:
 def check_standard_conformance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the workbooks, and tell which rules of IEEE 1685-2014 each written document breaks."""
     output = output or new_folder(spark, "conformance")
-    write_xml(spark, folder, output)
-    return conformance.check_conformance(spark, xml_folder(output), output)
+    written = write_xml(spark, folder, output).select("xml_name")
+    return conformance.check_conformance(spark, xml_folder(output), output, written)

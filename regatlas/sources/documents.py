@@ -3,16 +3,17 @@
 An ordinary document is parsed whole, under the nested schema of a component. A large one is cut
 into chunks between two blocks, registers or fields. Each chunk is wrapped in the elements that are
 open at its ends, which makes it a small component of its own, so that many tasks share the file.
+Elements are known by their namespace, whichever prefixes a document binds to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regatlas.functions.columns import derive, named
-from regatlas.functions.markup import NAMESPACE, PREFIX, end_tag, start_tag
+from regatlas.functions.markup import NAMESPACE, PREFIX, XSI_NAMESPACE, end_tag, start_tag
 from regatlas.operators.blocks import IDENTITY
 from regatlas.operators.lanes import Lane, Lanes, divide, latest, total
-from regatlas.storage.files import list_files, read_chunks
+from regatlas.storage.files import find_files, list_files, read_chunks
 
 CHUNK_BYTES = 2 * 2**20
 
@@ -48,32 +49,37 @@ def _many(leaves=(), **nested: str) -> str:
 _FIELDS = _many(_FIELD_LEAVES, resets=f"STRUCT<{_members(reset=_many(['value']))}>")
 _BLOCKS = _many(_BLOCK_LEAVES, register=_many(_REGISTER_LEAVES, field=_FIELDS))
 _MEMORY_MAPS = f"STRUCT<{_members(memoryMap=_many(['name'], addressBlock=_BLOCKS))}>"
-COMPONENT_SCHEMA = (
-    f"STRUCT<`_xmlns:{PREFIX}`: STRING, `_xsi:schemaLocation`: STRING, "
-    f"{_members(IDENTITY, memoryMaps=_MEMORY_MAPS)}, _corrupt_record: STRING>"
-)
+COMPONENT_SCHEMA = f"STRUCT<{_members(IDENTITY, memoryMaps=_MEMORY_MAPS)}, _corrupt_record: STRING>"
 
+# The start tag of the root, which captures its prefix, and the gap between two like elements with that prefix.
+_ROOT_TAG = rb"<((?:[^\s<>:/]+:)?)component(?:\s[^<>]*)?>"
+_CUT = rf"</%(opening)b({'|'.join(_CUT_BEFORE)})>(?=\s{{0,200}}<%(opening)b\1[\s>])".encode()
 
-def parse_documents(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """One row per chunk of every document in a folder, with its nested `blocks` and its `text`.
+
+def parse_documents(
+    spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, names: DataFrame | None = None
+) -> DataFrame:
+    """One row per chunk of every document in a folder, or of those in `names`, with its nested `blocks` and its `text`.
 
     The chunk at `offset` 0 also has the identity and the namespace. Stage the columns that you
     need before passing the result to `flatten_documents`, which reads it more than once.
     """
-    cut = rf"</{PREFIX}:({'|'.join(_CUT_BEFORE)})>(?=\s{{0,200}}<{PREFIX}:\1>)".encode()
-    chunks = read_chunks(list_files(spark, folder), folder, cut, chunk_bytes)
+    files = list_files(spark, folder) if names is None else find_files(names, folder)
+    chunks = derive(read_chunks(files, folder, _ROOT_TAG, _CUT, chunk_bytes), text="CAST(content AS STRING)")
     around = {name: _NESTING[: _NESTING.index(name)] for name in _CUT_BEFORE}
     reopen = " ".join(f"WHEN '{name}' THEN '{start_tag(*outer)}'" for name, outer in around.items())
     close = " ".join(f"WHEN '{name}' THEN '{end_tag(*reversed(outer))}'" for name, outer in around.items())
-    text = f"concat(CASE starts_at {reopen} ELSE '' END, CAST(content AS STRING), CASE stops_at {close} ELSE '' END)"
-    parsed = derive(chunks, text=text).withColumn(
+    text = f"concat(CASE starts_at {reopen} ELSE '' END, text, CASE stops_at {close} ELSE '' END)"
+    parsed = derive(_with_usual_prefix(chunks), text=text).withColumn(
         "root", F.from_xml("text", COMPONENT_SCHEMA, {"ignoreSurroundingSpaces": "false"})
     )
     parses = "root IS NOT NULL AND root._corrupt_record IS NULL AND is_valid_utf8(text)"
     # The parser stops at the end of the root element, so what follows has to be checked apart.
-    root_name = r"regexp_extract(text, r'<([^?!\s/>]+)')"
+    root_name = r"regexp_extract(text, r'(?s)^(?:[^<]++|<!--.*?-->|<[?!])*+<([^\s/>]+)')"
     root_end = f"concat('</', {root_name}, '>')"
     ends_with_root = rf"substring(text, length(substring_index(text, {root_end}, 1)) + 1) RLIKE r'^<[^<>]*>\s*\z'"
+    xsi_prefix = f"get({_prefixes_of(XSI_NAMESPACE, 'opening')}, 0)"
+    location = rf"concat(r'\s\Q', {xsi_prefix}, r'\E:schemaLocation\s*=\s*[\x22\x27]([^\x22\x27]*)')"
     maps = f"root.{_child('memoryMaps', 'memoryMap')}"
     return parsed.selectExpr(
         "name AS xml_name",
@@ -81,8 +87,8 @@ def parse_documents(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_B
         "starts_at",
         "text",
         f"{parses} AND {ends_with_root} AS well_formed",
-        f"CASE WHEN {root_name} = '{PREFIX}:component' THEN root.`_xmlns:{PREFIX}` END AS namespace",
-        "root.`_xsi:schemaLocation` AS schema_location",
+        f"{root_name} = '{PREFIX}:component' AND array_size(prefixes) > 0 AS right_namespace",
+        rf"nullif(regexp_replace(regexp_extract(opening, {location}), r'\s+', ' '), '') AS schema_location",
         *(f"root.{_child(name)} AS {name}" for name in IDENTITY),
         f"get({maps}.{_child('name')}, 0) AS memory_map",
         f"flatten(array_compact({maps}.{_child('addressBlock')})) AS blocks",
@@ -100,7 +106,7 @@ def summarize_documents(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("xml_name").agg(
         *named(
             well_formed="every(well_formed)",
-            right_namespace=f"any(namespace <=> '{NAMESPACE}')",
+            right_namespace="min_by(right_namespace, offset)",
             **{name: f"min_by({name}, offset)" for name in ("schema_location", *IDENTITY, "memory_map")},
             n_blocks=count("blocks", "starts_at <=> 'register' OR starts_at <=> 'field'"),
             n_registers=count(registers, "starts_at <=> 'field'"),
@@ -160,3 +166,21 @@ def number_elements(documents: Lane) -> DataFrame:
     values = ("block_leaves.*", "register_leaves.*", *_FIELD_LEAVES.values(), "reset_value", "n_resets")
     elements = rows.select(*FIELD_PLACE, "opens_block", "opens_register", *values)
     return derive(elements, reg_width="try_cast(reg_size AS BIGINT)")
+
+
+def _with_usual_prefix(chunks: DataFrame) -> DataFrame:
+    """Add the `prefixes` that are bound to the namespace, and respell their tags in `text` with the usual one.
+
+    A document that binds none is left as it is, so that it can still be read.
+    """
+    declared = f"array_distinct({_prefixes_of(NAMESPACE, 'concat_ws(chr(10), opening, text)')})"
+    spelled = r"array_join(transform(prefixes, prefix -> if(prefix = '', '', concat(r'\Q', prefix, r':\E'))), '|')"
+    freed = f"if(array_contains(prefixes, '{PREFIX}'), text, regexp_replace(text, '(</?){PREFIX}:', '$1foreign:'))"
+    respelled = rf"regexp_replace({freed}, concat('(</?)(?:', {spelled}, r')(?=[\w.-]+[\s/>])'), '$1{PREFIX}:')"
+    is_usual = f"forall(prefixes, prefix -> prefix = '{PREFIX}') OR NOT is_valid_utf8(text)"
+    return derive(derive(chunks, prefixes=declared), text=f"if({is_usual}, text, {respelled})")
+
+
+def _prefixes_of(namespace: str, text: str) -> str:
+    """The prefixes that a text binds to a namespace. The default namespace has the empty one."""
+    return rf"regexp_extract_all({text}, r'xmlns:?([^\s=]*)\s*=\s*[\x22\x27]\Q{namespace}\E[\x22\x27]')"
