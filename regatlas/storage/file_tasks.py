@@ -7,9 +7,9 @@ or an underscore. So these tasks reach the shared storage through Arrow instead.
 
 import os
 import re
-import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,11 @@ from pyspark import TaskContext
 Batches = Iterator[pa.RecordBatch]
 
 COPY_BYTES = 2**20
+NAMES_PER_BATCH = 10_000
+# The empty file that declares a published folder complete.
+COMPLETE_MARKER = "_SUCCESS"
 # The most bytes that a pattern may need to see in order to cut a file.
-_LONGEST_CUT = 512
+_LONGEST_CUT = 2**13
 
 
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
@@ -48,10 +51,11 @@ def write_runs(batches: Batches, folder: str, staging: str, keep_identical: bool
         if ends:
             stream.close()
             stream = None
+            finished, destination = f"{staging_path}/{part['file']}", f"{folder}/{part['name']}"
             if part["name"] is None:
                 parts.append(part)
-            else:
-                publish(system, f"{staging_path}/{part['file']}", f"{folder}/{part['name']}", keep_identical)
+            elif not (keep_identical and _holds(system, destination, part["size"], 0, _blocks(system, finished))):
+                _publish(system, finished, destination)
     if stream is not None:
         stream.close()
         parts.append(part)
@@ -60,46 +64,63 @@ def write_runs(batches: Batches, folder: str, staging: str, keep_identical: bool
     yield pa.RecordBatch.from_pylist([part | {"place": place} for place, part in enumerate(parts, first_place)], schema)
 
 
+def compare(batches: Batches, folder: str, staging: str) -> Batches:
+    """The `name` of each published file that differs in `size`, or from `offset` on, from ranges of part files."""
+    system, path = resolve(staging)
+    for task in _records(batches):
+        if not _holds(system, f"{folder}/{task['name']}", task["size"], task["offset"], _ranges(system, path, task)):
+            yield pa.record_batch({"name": [task["name"]]})
+
+
 def splice(batches: Batches, staging: str) -> Batches:
     """Fill each `target` file from `offset` on with the given ranges of part files."""
     system, path = resolve(staging)
+    for task in _records(batches):
+        if isinstance(system, fs.LocalFileSystem):
+            target = open(os.open(f"{path}/{task['target']}", os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+            target.seek(task["offset"])
+        else:
+            target = system.open_output_stream(f"{path}/{task['target']}")
+        with target:
+            target.writelines(_ranges(system, path, task))
+        yield pa.record_batch({"name": [task["name"]]})
+
+
+def publish_files(batches: Batches, folder: str, staging: str) -> Batches:
+    """Give each finished `target` file its final `name`, unless an earlier attempt of the task has done so."""
+    system, path = resolve(staging)
+    for task in _records(batches):
+        finished, destination = f"{path}/{task['target']}", f"{folder}/{task['name']}"
+        if _exists(system, finished) or system.get_file_info(destination).size != task["size"]:
+            _publish(system, finished, destination)
+        yield pa.record_batch({"name": [task["name"]]})
+
+
+def publish_folders(batches: Batches, source: str, target: str) -> Batches:
+    """Move each folder of that `name` from `source` to `target`, unless it is there already, and mark it complete."""
+    (system, source), (_, target) = resolve(source), resolve(target)
     for batch in batches:
-        for task in batch.to_pylist():
-            if isinstance(system, fs.LocalFileSystem):
-                target = open(os.open(f"{path}/{task['target']}", os.O_WRONLY | os.O_CREAT, 0o666), "wb")
-                target.seek(task["offset"])
-            else:
-                target = system.open_output_stream(f"{path}/{task['target']}")
-            with target:
-                for piece in task["ranges"]:
-                    with system.open_input_file(f"{path}/{piece['file']}") as source:
-                        shutil.copyfileobj(source.get_stream(piece["start"], piece["size"]), target, COPY_BYTES)
-        yield batch.select(["target"])
-
-
-def publish(system: fs.FileSystem, finished: str, destination: str, keep_identical: bool) -> None:
-    """Give a finished file its final name in one step, replacing any file of that name."""
-    if keep_identical and _same_bytes(system, finished, destination):
-        return
-    system.create_dir(destination.rpartition("/")[0])
-    system.move(finished, destination)
+        for name in batch.column(0).to_pylist():
+            if not _exists(system, f"{target}/{name}"):
+                system.move(f"{source}/{name}", f"{target}/{name}")
+            system.open_output_stream(f"{target}/{name}/{COMPLETE_MARKER}").close()
+        yield batch
 
 
-def list_folder(_: Batches, folder: str) -> Batches:
-    """The name, size and modification time of each file under the folder, one subfolder at a time."""
+def list_folders(batches: Batches, folder: str) -> Batches:
+    """The entries directly in each subfolder, whose `name` ends with a slash. Those that are folders have no size."""
     system, path = resolve(folder)
-    pending = [path]
-    while pending:
-        entries = system.get_file_info(fs.FileSelector(pending.pop()))
-        pending += [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-        yield _describe(entries, path)
+    entries = (entry for task in _records(batches) for entry in _entries(system, f"{path}/{task['name']}"))
+    while some := list(islice(entries, NAMES_PER_BATCH)):
+        yield _describe([entry for entry in some if entry.type in (fs.FileType.File, fs.FileType.Directory)], path)
 
 
 def look_up(batches: Batches, folder: str) -> Batches:
     """The name, size and modification time of those named files that exist in the folder."""
     system, path = resolve(folder)
     for batch in batches:
-        yield _describe(system.get_file_info([f"{path}/{name}" for name in batch.column(0).to_pylist()]), path)
+        entries = system.get_file_info([f"{path}/{name}" for name in batch.column(0).to_pylist()])
+        yield _describe([entry for entry in entries if entry.is_file], path)
 
 
 def read_whole(batches: Iterator[pa.Array], folder: str) -> Iterator[pa.Array]:
@@ -116,24 +137,26 @@ def read_whole(batches: Iterator[pa.Array], folder: str) -> Iterator[pa.Array]:
                 contents, held = [], 0
 
 
-def read_chunks(batches: Batches, folder: str, cut: bytes) -> Batches:
+def read_chunks(batches: Batches, folder: str, opening: bytes, cut: bytes) -> Batches:
     """Read byte ranges of files, moving both ends forward to where the next match of `cut` ends.
 
-    Gives the `content` between, and in `starts_at` and `stops_at` what the pattern captured there.
-    These are null at the two ends of the file.
+    Gives the `content` between, and in `starts_at` and `stops_at` what the pattern captured there. These are null
+    at the two ends of the file. Each chunk also gets the file's first match of `opening`, whose capture takes the
+    place of every `%(opening)b` in `cut`.
     """
     system, path = resolve(folder)
-    pattern = re.compile(cut)
-    text, number = pa.string(), pa.int64()
-    schema = pa.schema({"name": text, "offset": number, "starts_at": text, "stops_at": text, "content": pa.binary()})
+    texts = dict.fromkeys(("name", "opening", "starts_at", "stops_at"), pa.string())
+    schema = pa.schema(texts | {"offset": pa.int64(), "content": pa.binary()})
     chunks, held = [], 0
-    for task in (task for batch in batches for task in batch.to_pylist()):
+    for task in _records(batches):
         with system.open_input_file(f"{path}/{task['name']}") as file:
-            start, starts_at = _next_cut(file, task["start"], pattern) if task["start"] else (0, None)
-            stop, stops_at = _next_cut(file, task["stop"], pattern)
+            _, opened = _next_match(file, 0, opening)
+            pattern = cut % {b"opening": re.escape(opened[1] if opened else b"")}
+            start, starts = _next_match(file, task["start"], pattern) if task["start"] else (0, None)
+            stop, stops = _next_match(file, task["stop"], pattern)
             if start < stop or not task["start"]:
-                values = (task["name"], start, starts_at, stops_at, file.read_at(stop - start, start))
-                chunks.append(dict(zip(schema.names, values)))
+                found = (match and match[n].decode(errors="replace") for match, n in ((opened, 0), (starts, 1), (stops, 1)))
+                chunks.append(dict(zip(schema.names, (task["name"], *found, start, file.read_at(stop - start, start)))))
                 held += stop - start
         if held >= COPY_BYTES:
             yield pa.RecordBatch.from_pylist(chunks, schema)
@@ -141,6 +164,10 @@ def read_chunks(batches: Batches, folder: str, cut: bytes) -> Batches:
     yield pa.RecordBatch.from_pylist(chunks, schema)
 
 
+def _records(batches: Batches) -> Iterator[dict]:
+    return (record for batch in batches for record in batch.to_pylist())
+
+
 def _runs(batches: Batches) -> Iterator[tuple[str | None, pa.Buffer, bool]]:
     """Each stretch of fragments of one document, as `(name, bytes, ends)`, without copying the bytes."""
     for batch in batches:
@@ -153,27 +180,60 @@ def _runs(batches: Batches) -> Iterator[tuple[str | None, pa.Buffer, bool]]:
             yield batch["name"][start].as_py(), data[offsets[start] : offsets[stop]], ends[stop - 1]
 
 
-def _same_bytes(system: fs.FileSystem, one: str, other: str) -> bool:
-    one_info, other_info = system.get_file_info([one, other])
-    if one_info.size != other_info.size:
+def _publish(system: fs.FileSystem, finished: str, destination: str) -> None:
+    """Give a finished file its final name in one step, replacing any file of that name."""
+    system.create_dir(destination.rpartition("/")[0])
+    system.move(finished, destination)
+
+
+def _exists(system: fs.FileSystem, path: str) -> bool:
+    return system.get_file_info(path).type != fs.FileType.NotFound
+
+
+def _blocks(system: fs.FileSystem, path: str, start: int = 0, size: int | None = None) -> Iterator[bytes]:
+    with system.open_input_file(path) as file:
+        stop = file.size() if size is None else start + size
+        for at in range(start, stop, COPY_BYTES):
+            yield file.read_at(min(COPY_BYTES, stop - at), at)
+
+
+def _ranges(system: fs.FileSystem, folder: str, task: dict) -> Iterator[bytes]:
+    for piece in task["ranges"]:
+        yield from _blocks(system, f"{folder}/{piece['file']}", piece["start"], piece["size"])
+
+
+def _holds(system: fs.FileSystem, path: str, size: int, offset: int, blocks: Iterable[bytes]) -> bool:
+    """Whether there is a file of that `size` with these bytes from `offset` on."""
+    if system.get_file_info(path).size != size:
         return False
-    with system.open_input_file(one) as left, system.open_input_file(other) as right:
-        return all(chunk == right.read(len(chunk)) for chunk in iter(lambda: left.read(COPY_BYTES), b""))
+    with system.open_input_file(path) as file:
+        file.seek(offset)
+        return all(block == file.read(len(block)) for block in blocks)
+
+
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    if isinstance(system, fs.LocalFileSystem):
+        # Unlike Arrow's own listing, this one is streamed.
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder.removesuffix("/")))
 
 
 def _describe(entries: list[fs.FileInfo], folder: str) -> pa.RecordBatch:
-    files = [entry for entry in entries if entry.is_file]
+    names = [entry.path[len(folder) + 1 :] + ("" if entry.is_file else "/") for entry in entries]
     return pa.record_batch(
         {
-            "name": pa.array([file.path[len(folder) + 1 :] for file in files], pa.string()),
-            "size": pa.array([file.size for file in files], pa.int64()),
-            "changed_ns": pa.array([file.mtime_ns for file in files], pa.int64()),
+            "name": pa.array(names, pa.string()),
+            "size": pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64()),
+            "changed_ns": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
         }
     )
 
 
-def _next_cut(file: pa.NativeFile, position: int, pattern: re.Pattern) -> tuple[int, str | None]:
+def _next_match(file: pa.NativeFile, position: int, pattern: bytes) -> tuple[int, re.Match | None]:
+    """Where the next match of a pattern ends, and the match; without one, the end of the file."""
     for start in range(position, file.size(), 2**16):
-        if match := pattern.search(file.read_at(2**16 + _LONGEST_CUT, start)):
-            return start + match.end(), match[1].decode()
+        if match := re.search(pattern, file.read_at(2**16 + _LONGEST_CUT, start)):
+            return start + match.end(), match
     return file.size(), None

@@ -1,8 +1,7 @@
 """Folders of named files, written and read by the executors, whatever the size of a file."""
 
-import uuid
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -13,9 +12,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from regatlas.functions.columns import derive
+from regatlas.operators.joins import union
 from regatlas.session import task_count
 from regatlas.storage import file_tasks
 from regatlas.storage.folders import Location, OwnFolder
+from regatlas.storage.scratch import stage
 
 # The tasks travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -23,6 +24,8 @@ cloudpickle.register_pickle_by_value(file_tasks)
 # A multiple of every page and stripe size in use, so that no two tasks write to the same one.
 SPLICE_BYTES = 256 * 2**20
 
+_LISTING = "name STRING, size BIGINT, changed_ns BIGINT"
+
 
 def write_documents(fragments: DataFrame, folder: str, keep_identical: bool = False) -> None:
     """Write sorted fragments to files that appear under their final names only when complete.
@@ -46,16 +49,38 @@ def write_documents(fragments: DataFrame, folder: str, keep_identical: bool = Fa
             _join_parts(spark, parts, path, staging, keep_identical)
 
 
+def moves_folders(spark: SparkSession, folder: str) -> bool:
+    """Whether the storage moves a folder in one step. Object stores would copy its files one by one."""
+    system, _ = file_tasks.resolve(Location(spark, folder).uri())
+    return system.type_name in ("local", "hdfs")
+
+
+def publish_folders(names: DataFrame, source: str, target: str) -> None:
+    """Move the finished subfolders named in a one-column frame from `source` to `target`, and mark each complete.
+
+    Without `moves_folders`, write them in place and pass the same folder twice; the markers alone then publish them.
+    """
+    spark = names.sparkSession
+    Location(spark, target).make_folder()
+    task = partial(file_tasks.publish_folders, source=Location(spark, source).uri(), target=Location(spark, target).uri())
+    names.toDF("name").repartition(task_count(spark), "name").distinct().mapInArrow(task, "name STRING").count()
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `name`, `size` and `changed_ns` of every file under a folder. A listing can't be split."""
-    task = partial(file_tasks.list_folder, folder=Location(spark, folder).uri())
-    return spark.range(0, 1, 1, 1).mapInArrow(task, "name STRING, size BIGINT, changed_ns BIGINT")
+    """The `name`, `size` and `changed_ns` of every file under a folder.
+
+    The tree is listed level by level, with the folders of each level spread over tasks.
+    """
+    task = partial(file_tasks.list_folders, folder=Location(spark, folder).uri())
+    levels = [stage(spark.sql("SELECT '' AS name").mapInArrow(task, _LISTING))]
+    while not (folders := levels[-1].where("size IS NULL").select("name")).isEmpty():
+        levels.append(stage(folders.repartition(task_count(spark), "name").mapInArrow(task, _LISTING)))
+    return union(levels).where("size IS NOT NULL")
 
 
 def find_files(names: DataFrame, folder: str) -> DataFrame:
     """`list_files` for the files named in a one-column frame, looked up in parallel."""
-    task = partial(file_tasks.look_up, folder=Location(names.sparkSession, folder).uri())
-    return names.mapInArrow(task, "name STRING, size BIGINT, changed_ns BIGINT")
+    return names.mapInArrow(partial(file_tasks.look_up, folder=Location(names.sparkSession, folder).uri()), _LISTING)
 
 
 def with_contents(files: DataFrame, folder: str) -> DataFrame:
@@ -70,38 +95,56 @@ def with_contents(files: DataFrame, folder: str) -> DataFrame:
     return files.withColumn("content", content("name"))
 
 
-def read_chunks(files: DataFrame, folder: str, cut: bytes, chunk_bytes: int) -> DataFrame:
-    """Listed files in chunks of about `chunk_bytes`, each cut where the pattern `cut` matches."""
+def read_chunks(files: DataFrame, folder: str, opening: bytes, cut: bytes, chunk_bytes: int) -> DataFrame:
+    """Listed files in chunks of about `chunk_bytes`, cut by the patterns that `file_tasks.read_chunks` describes."""
+    spark = files.sparkSession
     ranges = files.selectExpr("name", f"explode(sequence(0L, greatest(size - 1, 0L), {chunk_bytes}L)) AS start")
-    ranges = derive(ranges, stop=f"start + {chunk_bytes}").repartition(task_count(files.sparkSession), "name", "start")
-    task = partial(file_tasks.read_chunks, folder=Location(files.sparkSession, folder).uri(), cut=cut)
-    return ranges.mapInArrow(task, "name STRING, offset BIGINT, starts_at STRING, stops_at STRING, content BINARY")
+    ranges = derive(ranges, stop=f"start + {chunk_bytes}").repartition(task_count(spark), "name", "start")
+    task = partial(file_tasks.read_chunks, folder=Location(spark, folder).uri(), opening=opening, cut=cut)
+    chunk = "name STRING, opening STRING, starts_at STRING, stops_at STRING, offset BIGINT, content BINARY"
+    return ranges.mapInArrow(task, chunk)
 
 
 def _join_parts(spark: SparkSession, parts: Sequence[Row], folder: str, staging: str, keep_identical: bool) -> None:
-    """Put together and publish the files that several tasks wrote.
+    """Put together and publish the files that several tasks wrote. Only names and sizes are handled here.
 
-    On a mounted file system many tasks fill one file side by side. Other storage accepts only a
-    single stream per file, which one task then copies the finished bytes into.
+    Storage that can join files does so itself. On a mounted file system many tasks fill one file side by side.
+    Any other storage accepts only a single stream per file, which one task then copies the finished bytes into.
     """
-    system, staging_path = file_tasks.resolve(staging)
-    range_bytes = SPLICE_BYTES if isinstance(system, fs.LocalFileSystem) else None
-    firsts = [place for place, part in enumerate(parts) if part.name is not None]
-    files = {uuid.uuid4().hex: parts[first:end] for first, end in zip(firsts, [*firsts[1:], len(parts)])}
-    tasks = [task for target, own in files.items() for task in _splice_tasks(target, own, range_bytes)]
-    copy = partial(file_tasks.splice, staging=staging)
-    spark.createDataFrame(pa.Table.from_pylist(tasks)).mapInArrow(copy, "target STRING").collect()
-    for target, own in files.items():
-        file_tasks.publish(system, f"{staging_path}/{target}", f"{folder}/{own[0].name}", keep_identical)
 
+    def run(task: Callable, work: list[dict], **options: str) -> set[str]:
+        if not work:
+            return set()
+        shares = spark.createDataFrame(pa.Table.from_pylist(work))
+        return {row.name for row in shares.mapInArrow(partial(task, staging=staging, **options), "name STRING").collect()}
 
-def _splice_tasks(target: str, parts: Sequence[Row], range_bytes: int | None) -> Iterator[dict]:
+    firsts = [place for place, part in enumerate(parts) if part.name is not None]
+    files = [parts[first:end] for first, end in zip(firsts, [*firsts[1:], len(parts)])]
+    if keep_identical:
+        changed = run(file_tasks.compare, [span for own in files for span in _spans(own, SPLICE_BYTES)], folder=folder)
+        files = [own for own in files if own[0].name in changed]
+
+    wholes = [whole for own in files for whole in _spans(own, None)]
+    if isinstance(file_tasks.resolve(staging)[0], fs.LocalFileSystem):
+        run(file_tasks.splice, [span for own in files for span in _spans(own, SPLICE_BYTES)])
+    elif Location(spark, staging).can_join_files():
+        for own, whole in zip(files, wholes):
+            Location(spark, staging).join_files([part.file for part in own])
+            whole["target"] = own[0].file
+    else:
+        run(file_tasks.splice, wholes)
+    run(file_tasks.publish_files, wholes, folder=folder)
+
+
+def _spans(parts: Sequence[Row], span_bytes: int | None) -> Iterator[dict]:
+    """A file in spans of `span_bytes`, or whole, each with the `ranges` of the part files that hold it."""
     starts = [0, *accumulate(part.size for part in parts)]
-    step = range_bytes or starts[-1]
+    file = {"name": parts[0].name, "target": f"{parts[0].file}.joined", "size": starts[-1]}
+    step = span_bytes or starts[-1]
     for offset in range(0, starts[-1], step):
         end = min(offset + step, starts[-1])
         ranges = []
         for place in range(bisect_right(starts, offset) - 1, bisect_left(starts, end)):
             first, last = max(offset, starts[place]), min(end, starts[place + 1])
             ranges.append({"file": parts[place].file, "start": first - starts[place], "size": last - first})
-        yield {"target": target, "offset": offset, "ranges": ranges}
+        yield file | {"offset": offset, "ranges": ranges}

@@ -1,16 +1,21 @@
 """Folder operations on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# GCS composes at most 32 objects at a time, the first included.
+FILES_PER_JOIN = 31
+
 
 class Location:
     """A path, resolved by the Hadoop settings of the session just as Spark's own writers do."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._gateway, self._make_path = context._gateway, getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._make_path(str(path))
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -31,6 +36,10 @@ class Location:
         numbers = (name.removeprefix(prefix) for name in self.names() if name.startswith(prefix))
         return 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -40,9 +49,23 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder to a name that is still free."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri()} to {target.uri()}")
 
+    def can_join_files(self) -> bool:
+        """Whether the storage offers `join_files`, as HDFS does."""
+        return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def join_files(self, names: Sequence[str]) -> None:
+        """Have the storage attach files of this folder to the first of them. Their bytes never leave it."""
+        first, *others = (self._make_path(self._path, name) for name in names)
+        for start in range(0, len(others), FILES_PER_JOIN):
+            some = others[start : start + FILES_PER_JOIN]
+            array = self._gateway.new_array(self._make_path, len(some))
+            array[:] = some
+            self._system.concat(first, array)
+
 
 class OwnFolder(Location):
     """A folder that this run creates under a new name, and therefore the only kind it may remove."""

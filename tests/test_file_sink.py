@@ -1,15 +1,17 @@
 """The writer of named files, apart from any XML."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.errors import PythonException
 
-from regatlas.storage import file_tasks, files
-from regatlas.storage.files import write_documents
-from tests.support.frames import setting
+from regatlas.storage import file_tasks, files, folders
+from regatlas.storage.files import list_files, moves_folders, publish_folders, write_documents
+from regatlas.storage.folders import Location
+from tests.support.frames import rows_of, setting
 
 EXPECTED = {
     "a": "0é",
@@ -59,11 +61,98 @@ def test_a_failed_job_shows_no_partial_file_and_keeps_the_old_one(fragments, tmp
     assert contents(tmp_path / "out") in ({"b": "old"}, {"a": EXPECTED["a"], "b": "old"})
 
 
-def test_storage_that_only_takes_streams_gets_the_same_files(fragments, tmp_path, monkeypatch):
+@pytest.fixture
+def remote_storage(monkeypatch):
+    """Let the local disk stand in for storage that isn't mounted."""
+
     def as_remote(uri):
         return fs.SubTreeFileSystem(os.sep, fs.LocalFileSystem()), uri.removeprefix("file:/")
 
     monkeypatch.setattr(file_tasks, "resolve", as_remote)
     monkeypatch.setattr(files, "SPLICE_BYTES", 32)
+
+
+@pytest.mark.usefixtures("remote_storage")
+def test_storage_that_only_takes_streams_gets_the_same_files(fragments, tmp_path):
+    write_documents(fragments, str(tmp_path / "out"))
+    assert contents(tmp_path / "out") == EXPECTED
+
+
+@pytest.mark.usefixtures("remote_storage")
+def test_no_task_copies_parts_that_the_storage_can_join(fragments, tmp_path, monkeypatch):
+    class JoiningSystem:
+        """Stands in for a Hadoop file system that joins files, as HDFS does."""
+
+        def __init__(self, system):
+            self.system = system
+
+        def __getattr__(self, name):
+            return {"hasPathCapability": lambda *_: True}.get(name) or getattr(self.system, name)
+
+        def concat(self, first, others):
+            assert len(others) <= folders.FILES_PER_JOIN
+            with open(first.toUri().getPath(), "ab") as joined:
+                joined.writelines(Path(other.toUri().getPath()).read_bytes() for other in others)
+
+    def joining(location, spark, path, set_up=Location.__init__):
+        set_up(location, spark, path)
+        location._system = JoiningSystem(location._system)
+
+    monkeypatch.setattr(Location, "__init__", joining)
+    monkeypatch.setattr(folders, "FILES_PER_JOIN", 3)
+    monkeypatch.delattr(file_tasks, "splice")
     write_documents(fragments, str(tmp_path / "out"))
     assert contents(tmp_path / "out") == EXPECTED
+
+
+def test_only_tasks_read_documents_and_they_leave_identical_ones_alone(fragments, tmp_path, monkeypatch):
+    blocks = file_tasks._blocks
+
+    def in_tasks_only(*arguments):
+        assert TaskContext.get()
+        return blocks(*arguments)
+
+    monkeypatch.setattr(file_tasks, "_blocks", in_tasks_only)
+    monkeypatch.setattr(files, "SPLICE_BYTES", 32)
+    out = tmp_path / "out"
+
+    def rewritten():
+        before = {path.name: path.stat().st_ino for path in out.iterdir()}
+        write_documents(fragments, str(out), keep_identical=True)
+        assert contents(out) == EXPECTED
+        return {path.name for path in out.iterdir() if path.stat().st_ino != before[path.name]}
+
+    write_documents(fragments, str(out))
+    assert rewritten() == set()
+    (out / "b").write_text(EXPECTED["b"].replace("77", "00"), "utf-8")
+    assert rewritten() == {"b"}
+
+
+def test_a_tree_is_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    tree, entries = tmp_path / "tree", file_tasks._entries
+    names = ["top", *(f"team{n}/project{m}/file" for n in range(4) for m in range(3))]
+    for name in names:
+        (tree / name).parent.mkdir(parents=True, exist_ok=True)
+        (tree / name).write_text(name)
+
+    def signed(system, folder):
+        Path(tmp_path, f"task-{TaskContext.get().partitionId()}").touch()
+        return entries(system, folder)
+
+    monkeypatch.setattr(file_tasks, "_entries", signed)
+    assert dict(rows_of(list_files(spark, str(tree)), "name", "size")) == {name: len(name) for name in names}
+    assert len(list(tmp_path.glob("task-*"))) > 1
+
+
+@pytest.mark.usefixtures("remote_storage")
+def test_folders_that_cannot_be_moved_are_published_by_a_marker(spark, tmp_path):
+    for name in ("done", "unfinished"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a").write_text(name)
+    assert not moves_folders(spark, str(tmp_path))
+    publish_folders(spark.sql("SELECT 'done'"), str(tmp_path), str(tmp_path))
+    assert dict(rows_of(list_files(spark, str(tmp_path)), "name", "size")) == {
+        "done/a": 4,
+        "done/_SUCCESS": 0,
+        "unfinished/a": 10,
+    }
