@@ -11,7 +11,7 @@ from regatlas.operators.validation import screen_workbooks
 from regatlas.operators.versions import newest, newest_arrivals, unseen
 from regatlas.sources.store import SAVE_ORDER, Store
 from regatlas.storage.scratch import scratch_scope, stage
-from regatlas.storage.tables import KeyedTable, Table
+from regatlas.storage.tables import KeyedTable, LogTable
 
 CATALOG_COLUMNS = (*REGISTER, "field_pos", "path", *IDENTITY, "addr", "reg_width", *FIELD_VALUES)
 _NUMBERS = ("workbook_id", "field_pos", "reg_width")
@@ -42,7 +42,7 @@ class FieldCatalog:
         columns = ", ".join(f"{name} {'BIGINT' if name in _NUMBERS else 'STRING'}" for name in CATALOG_COLUMNS)
         verdict = "workbook_id BIGINT, path STRING, modified_at TIMESTAMP, accepted BOOLEAN, error_codes STRING"
         self.fields = KeyedTable(spark, f"{output}/fields", ["path"], columns)
-        self.versions = Table(spark, f"{output}/versions", verdict)
+        self.versions = LogTable(spark, f"{output}/versions", verdict, ["path"])
 
     def rebuild(self, store: Store) -> DataFrame:
         """Replace the catalog by that of `store`, and return its rows."""
@@ -59,8 +59,9 @@ class FieldCatalog:
         merged before are skipped unread, and only the paths that change are written.
         """
         with scratch_scope(self.spark):
-            known = self.versions.read()
-            batch = store.only(unseen(store.workbooks if saves is None else saves, known))
+            saves = store.workbooks if saves is None else saves
+            known = self.versions.read(near=saves)
+            batch = store.only(unseen(saves, known))
             judged = stage(screen_workbooks(batch))
             promoted = newest_arrivals(known, judged, "path")
             self.fields.upsert(catalog_rows(batch, promoted), withdraw=promoted)

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regatlas.functions import paths
 from regatlas.functions.columns import derive, named
-from regatlas.jobs.export import count_elements, export_judged, write_components, xml_folder
+from regatlas.jobs.export import count_elements, export_judged, screen_exports, xml_folder
 from regatlas.jobs.ingest import unseen_files
 from regatlas.jobs.steps import side_by_side
 from regatlas.jobs.validate import validate_workbooks
 from regatlas.operators.joins import id_filter, lookup
 from regatlas.operators.render import render_documents
-from regatlas.operators.validation import all_issues, screen_workbooks, verdicts
+from regatlas.operators.validation import all_issues, name_issues, verdicts
 from regatlas.operators.versions import newest, newest_arrivals
 from regatlas.sources.store import ADDRESS_SHEET, VENDOR_SHEET
 from regatlas.sources.workbooks import load_store, open_files, with_sheet_names
-from regatlas.storage.files import find_files, write_documents
+from regatlas.storage.files import find_files, moves_folders, publish_folders, write_documents
 from regatlas.storage.folders import Location, OwnFolder
 from regatlas.storage.scratch import scratch_scope, stage
-from regatlas.storage.tables import KeyedTable, Table
+from regatlas.storage.tables import KeyedTable, LogTable, Table
 
 _VERDICT = ("workbook_id", "path", "modified_at", "error_codes")
 _SOURCE_DIGEST = "concat(sha2(content, 256), to_json(struct(vendor_sheet, address_sheet)))"
@@ -46,7 +46,7 @@ def convert_workbooks(
     files = source if isinstance(source, DataFrame) else open_files(spark, source)
     with scratch_scope(spark):
         store = load_store(with_sheet_names(files, vendor_sheet, address_sheet))
-        judged = validate_workbooks(store, output)
+        judged = validate_workbooks(store, output, name_issues(store))
         if on_error == "fail" and (faulty := judged.where("NOT accepted").orderBy("path", "workbook_id").first()):
             raise ConversionError(f"{faulty.path}: {faulty.error_codes}; all findings are in {output}/issues")
         return export_judged(store, judged, output).withColumnRenamed("workbook_id", "file_id")
@@ -65,19 +65,19 @@ class XmlFolder:
         file = "workbook_id BIGINT, path STRING, modified_at TIMESTAMP, error_codes STRING"
         document = "accepted BOOLEAN, xml_name STRING, n_blocks BIGINT, n_registers BIGINT, n_fields BIGINT"
         issue = "workbook_id BIGINT, code STRING, sheet STRING, row_idx BIGINT, header STRING, severity STRING"
-        self.ledger = Table(spark, f"{output}/ledger", f"{file}, {document}, source_digest STRING")
+        self.ledger = LogTable(spark, f"{output}/ledger", f"{file}, {document}, source_digest STRING", ["xml_name"])
         self.issues = KeyedTable(spark, f"{output}/issues", ["workbook_id"], issue)
         self.quarantine = KeyedTable(spark, f"{output}/quarantine", ["workbook_id"], file)
 
     def update(self, files: DataFrame) -> None:
         """Convert the files that the ledger lacks. Documents whose bytes stay the same aren't touched."""
         with scratch_scope(self.spark):
-            known = self.ledger.read()
+            known = self.ledger.read(near=derive(files, xml_name=paths.xml_name("path")))
             files = unseen_files(files, known) if self.ledger.exists() else files
             if files.isEmpty():
                 return
             store = load_store(files)
-            issues = stage(all_issues(store))
+            issues = stage(all_issues(store, name_issues(store)))
             judged = stage(verdicts(store.workbooks, issues).select(*_VERDICT, "accepted"))
             judged = derive(judged, xml_name=paths.xml_name("path"))
             documents = newest_arrivals(known, judged, "xml_name")
@@ -122,25 +122,27 @@ class XmlFolder:
 def convert_folders_strict(files: DataFrame, output: str) -> DataFrame:
     """Release each project folder as a whole: if the newest save of any of its paths fails, none is published.
 
-    Each run publishes `output/release-N` in one move, with a `folder=<name>` subfolder for every
-    folder that passed. The `failures` table names each failing file and its cause. Returns the
-    `folders` table, which has the outcome per folder.
+    Each run makes `output/release-N`, with a `folder=<name>` subfolder for every folder that passed. Executors move
+    each into place and then mark it with `_SUCCESS`; on an object store, which can't move folders, that marker
+    alone publishes it. The `failures` table names each failing file and its cause. Returns the `folders` table,
+    which has the outcome per folder and, if it passed, its `subfolder` below `output`.
     """
     spark = files.sparkSession
     with scratch_scope(spark), OwnFolder(spark, output, "_unreleased") as unreleased:
         latest = newest(files.selectExpr("path", "modified_at", "file_id AS workbook_id"), "path")
         store = load_store(id_filter(stage(latest.selectExpr("workbook_id AS file_id")), "file_id")(files))
-        judged = stage(_with_failure_cause(screen_workbooks(store), store.workbooks))
+        judged = stage(_with_failure_cause(screen_exports(store), store.workbooks))
         failing = judged.where("cause IS NOT NULL").selectExpr("folder", "workbook_id AS file_id", "path", "cause")
         failures = Table(spark, f"{output}/failures").replace(failing)
 
-        # Escaping keeps all subfolders side by side, whether a folder is nested, nameless or `..`.
-        subfolder = "concat('folder=', replace(replace(folder, '%', '%25'), '/', '%2F'))"
+        subfolder = paths.flat_name("folder")
         passing = lookup(judged, failures.select("folder").distinct(), "folder", "left_anti")
         documents = passing.selectExpr("workbook_id", f"concat({subfolder}, '/', xml_name) AS xml_name")
-        write_components(store, documents, unreleased)
-        release = f"{output}/release-{Location(spark, output).next_number('release-')}"
-        Location(spark, xml_folder(unreleased)).move_to(Location(spark, release))
+        release_name = f"release-{Location(spark, output).next_number('release-')}"
+        release = f"{output}/{release_name}"
+        workplace = xml_folder(unreleased) if moves_folders(spark, output) else release
+        write_documents(render_documents(store, documents), workplace)
+        publish_folders(passing.selectExpr(subfolder), workplace, release)
 
         present = find_files(documents.select("xml_name"), release).selectExpr("name AS xml_name")
         written = documents.join(present, "xml_name").selectExpr("workbook_id", "true AS written")
@@ -153,6 +155,7 @@ def convert_folders_strict(files: DataFrame, output: str) -> DataFrame:
             error_codes="min_by(cause, path) FILTER (WHERE cause IS NOT NULL)",
         )
         folders = judged.join(written, "workbook_id", "left").groupBy("folder").agg(*outcomes)
+        folders = derive(folders, subfolder=f"CASE WHEN exit_status = 0 THEN concat('{release_name}/', {subfolder}) END")
         return Table(spark, f"{output}/folders").replace(folders)
 
 

@@ -9,13 +9,13 @@ from regatlas.operators.blocks import address_blocks, with_sheet_totals
 from regatlas.operators.joins import lookup
 from regatlas.operators.registers import sheet_totals
 from regatlas.operators.render import render_documents
-from regatlas.operators.validation import screen_workbooks
+from regatlas.operators.validation import name_issues, screen_workbooks
 from regatlas.operators.versions import newest
 from regatlas.sources.documents import parse_documents, summarize_documents
 from regatlas.sources.store import SAVE_ORDER, Store
 from regatlas.storage.files import find_files, write_documents
 from regatlas.storage.scratch import scratch_scope, stage
-from regatlas.storage.tables import Table
+from regatlas.storage.tables import LogTable, Table
 
 ELEMENT_COUNTS = ("n_blocks", "n_registers", "n_fields")
 
@@ -28,7 +28,12 @@ def xml_folder(output: str) -> str:
 def export_components(store: Store, output: str) -> DataFrame:
     """Validate the workbooks, then `export_judged`."""
     with scratch_scope(store.workbooks.sparkSession):
-        return export_judged(store, stage(screen_workbooks(store)), output)
+        return export_judged(store, stage(screen_exports(store)), output)
+
+
+def screen_exports(store: Store) -> DataFrame:
+    """The verdict on each workbook. One whose name no file can bear is rejected, so that it stops no other."""
+    return screen_workbooks(store, name_issues(store))
 
 
 def export_judged(store: Store, judged: DataFrame, output: str) -> DataFrame:
@@ -76,8 +81,9 @@ def settle_names(judged: DataFrame) -> DataFrame:
 
 
 def count_elements(store: Store, judged: DataFrame) -> DataFrame:
-    """Add the numbers of blocks, registers and fields in each accepted workbook's document."""
-    blocks = with_sheet_totals(address_blocks(store.address_rows), sheet_totals(store.register_sheets))
+    """Add the numbers of blocks, registers and fields in each accepted workbook's document. No other is expanded."""
+    blocks = address_blocks(lookup(store.address_rows, judged.where("accepted"), "workbook_id", "left_semi"))
+    blocks = with_sheet_totals(blocks, sheet_totals(store.register_sheets.only(blocks)))
     sizes = blocks.groupBy("workbook_id").agg(
         *named(n_blocks="count(*)", n_registers="sum(n_registers)", n_fields="sum(n_fields)")
     )
@@ -91,7 +97,8 @@ class ResumableExport:
     The first run stores which documents are due. Each run then notes in the `progress` table which
     of them it found missing, before it writes any. A document is complete once its name shows a
     file other than the one that was there at the start, so no stop can fall between finishing a
-    file and recording that.
+    file and recording that. A run that finds all complete settles the list anew, and so writes the
+    documents whose workbooks have come or changed since.
     """
 
     def __init__(self, store: Store, output: str):
@@ -99,28 +106,40 @@ class ResumableExport:
         self.spark = store.workbooks.sparkSession
         self.output = output
         self.folder = xml_folder(output)
-        self._due = Table(self.spark, f"{output}/due", "workbook_id BIGINT, xml_name STRING, stale_ns BIGINT")
-        self._progress = Table(self.spark, f"{output}/progress", "workbook_id BIGINT, xml_name STRING, run_no INT")
+        self._due = Table(self.spark, f"{output}/due")
+        attempt = "workbook_id BIGINT, xml_name STRING, run_no INT"
+        self._progress = LogTable(self.spark, f"{output}/progress", attempt, ["xml_name"])
 
     def due(self) -> DataFrame:
-        """The documents of this export. They are settled once, so a restart doesn't validate again."""
-        if not self._due.exists():
-            with scratch_scope(self.spark):
-                owners = self._with_files(stage(name_owners(screen_workbooks(self.store))))
-                self._due.replace(owners.selectExpr("workbook_id", "xml_name", "changed_ns AS stale_ns"))
+        """The documents of this export. While any is missing the list stands, so a restart doesn't validate again."""
+        if not self._due.exists() or self._missing(self._due.read()).isEmpty():
+            self._settle()
         return self._due.read()
 
     def run(self, only: Column | str = "true") -> None:
         """Write the documents that are still missing; with `only`, stop after those that meet the condition."""
-        missing = self._with_files(self.due()).where("changed_ns IS NULL OR changed_ns = stale_ns")
+        missing = self._missing(self.due())
         run_no = 1 + self._progress.read().selectExpr("coalesce(max(run_no), 0)").first()[0]
         self._progress.append(missing.selectExpr("workbook_id", "xml_name", f"{run_no} AS run_no"))
         write_components(self.store, self._progress.read().where(f"run_no = {run_no}").where(only), self.output)
 
     def report(self) -> DataFrame:
-        """What each file in the folder holds, with the `run_no` of the run that completed it."""
+        """What each finished file holds, with the `run_no` of the run that completed it."""
         last_attempts = self._progress.read().groupBy("xml_name").agg(*named(run_no="max(run_no)"))
-        return summarize_documents(parse_documents(self.spark, self.folder)).join(last_attempts, "xml_name", "left")
+        parsed = parse_documents(self.spark, self.folder, names=last_attempts.select("xml_name"))
+        return summarize_documents(parsed).join(last_attempts, "xml_name")
+
+    def _settle(self) -> None:
+        with scratch_scope(self.spark):
+            due = derive(self._with_files(stage(name_owners(screen_exports(self.store)))), stale_ns="changed_ns")
+            if self._due.exists():
+                # The file of a workbook that the last list finished is no leftover to be replaced.
+                finished = self._due.read().selectExpr("workbook_id", "xml_name", "true AS finished")
+                due = derive(due.join(finished, ["workbook_id", "xml_name"], "left"), stale_ns="if(finished, NULL, stale_ns)")
+            self._due.replace(due.select("workbook_id", "xml_name", "stale_ns"))
+
+    def _missing(self, due: DataFrame) -> DataFrame:
+        return self._with_files(due).where("changed_ns IS NULL OR changed_ns = stale_ns")
 
     def _with_files(self, documents: DataFrame) -> DataFrame:
         present = find_files(documents.select("xml_name"), self.folder).selectExpr("name AS xml_name", "changed_ns")

@@ -7,14 +7,14 @@ from regatlas.sources.store import Store
 from regatlas.storage.tables import Table
 
 
-def validate_workbooks(store: Store, output: str) -> DataFrame:
-    """Check every workbook, and return the `workbooks` table with the verdicts added.
+def validate_workbooks(store: Store, output: str, *further: DataFrame) -> DataFrame:
+    """Check every workbook, and return the `workbooks` table with the verdicts added. `further` issues count too.
 
     Replaces three tables in `output`: `issues` has every error, warning and unmapped block,
     `verdicts` the returned rows, and `quarantine` the rejected workbooks with their error codes.
     """
     spark = store.workbooks.sparkSession
-    issues = Table(spark, f"{output}/issues").replace(all_issues(store))
+    issues = Table(spark, f"{output}/issues").replace(all_issues(store, *further))
     judged = Table(spark, f"{output}/verdicts").replace(verdicts(store.workbooks, issues))
     rejected = judged.where("NOT accepted").select("workbook_id", "path", "modified_at", "error_codes", "read_error")
     Table(spark, f"{output}/quarantine").replace(rejected)

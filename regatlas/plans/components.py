@@ -9,7 +9,7 @@ from regatlas.jobs.catalog import FieldCatalog
 from regatlas.operators import blocks, nesting, render, validation
 from regatlas.plans.files import MIDYEAR
 from regatlas.sources.store import Store, read_table
-from regatlas.storage.files import list_files
+from regatlas.storage.files import find_files
 from regatlas.storage.scratch import new_folder, scratch_scope, stage
 from regatlas.storage.tables import Table
 
@@ -82,10 +82,10 @@ def export_components(spark: SparkSession, folder: str, output: str | None = Non
 def write_xml(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the IP-XACT files without counting their elements, and list them with their sizes."""
     store, output = Store.read(spark, folder), output or new_folder(spark, "export")
-    documents = stage(export.name_owners(validation.screen_workbooks(store)))
+    documents = stage(export.name_owners(export.screen_exports(store)))
     export.write_components(store, documents, output)
-    files = list_files(spark, export.xml_folder(output)).selectExpr("name AS xml_name", "size AS n_bytes")
-    return documents.join(files, "xml_name").select("xml_name", "workbook_id", "n_bytes")
+    files = find_files(documents.select("xml_name"), export.xml_folder(output)).withColumnRenamed("name", "xml_name")
+    return documents.join(files, "xml_name").selectExpr("xml_name", "workbook_id", "size AS n_bytes")
 
 
 def resume_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

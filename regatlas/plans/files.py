@@ -58,7 +58,8 @@ def convert_changed_files(
 
 def convert_folders_strict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Convert each project folder in fail mode: with one error, none of its documents is published."""
-    return convert.convert_folders_strict(_files(spark, folder), output or new_folder(spark, "release"))
+    outcomes = convert.convert_folders_strict(_files(spark, folder), output or new_folder(spark, "release"))
+    return outcomes.drop("subfolder")
 
 
 def read_back_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,97 +1,160 @@
 """Parquet tables that a reader never sees half-written.
 
-Every write goes to a new `commit=N` folder and counts only once its marker is in `_commits`.
-A job that stops halfway thus leaves the table as it was. Nothing is ever deleted: old commits
-are left to the retention rules of the storage. A table has one writer at a time.
+Every write goes to a new `commit=N` folder and counts only once its marker is in `_commits`. A job that stops
+halfway thus leaves the table as it was. Nothing is ever deleted: commits that no longer count lie in folders
+that Parquet readers skip, and are left to the retention rules of the storage. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regatlas.storage.folders import Location
 
-# Beyond this many commits in use, a write folds them into one, which keeps reading cheap.
-MAX_LIVE_COMMITS = 64
+# Beyond this many commits in use, a write merges the newest ones, which keeps reading cheap.
+MAX_LIVE_COMMITS = 16
+BUCKET_BYTES = 128 * 2**20
 
 
 class Table:
-    """Rows that are replaced whole or appended to. With a schema, it reads as empty before any write."""
+    """Rows that each run replaces whole. Any Parquet reader can open `path`, and finds the current rows only."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._schema = schema
+
+    def exists(self) -> bool:
+        return Location(self.spark, f"{self.path}/_commits").exists()
 
     def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't change the returned frame."""
-        return self._scan(self.live_commits()).drop("commit")
+        """The current rows. The frame lasts until the table is replaced."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        current = Location(self.spark, f"{self.path}/_commits").next_number("") - 1
+        return self.spark.read.parquet(f"{self.path}/commit={current}")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the content of the table, and return them as read from it."""
-        self._commit(rows, "replace")
-        return self.read()
-
-    def append(self, rows: DataFrame) -> None:
-        self._commit(rows, "append")
-        if len(self.live_commits()) > MAX_LIVE_COMMITS:
-            self.compact()
+        """Make `rows` the content of the table, and return them as read from it. Earlier ones go to `_superseded`."""
+        folder = Location(self.spark, self.path)
+        earlier, number = [name for name in folder.names() if name.startswith("commit=")], folder.next_number("commit=")
+        rows.write.parquet(f"{self.path}/commit={number}")
+        Location(self.spark, f"{self.path}/_commits/{number:012d}").make_marker()
+        for name in earlier:
+            Location(self.spark, f"{self.path}/{name}").move_to(Location(self.spark, f"{self.path}/_superseded/{name}"))
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/commit={number}")
 
-    def compact(self) -> None:
-        """Rewrite the current rows as a single commit."""
-        self.replace(self.read())
 
-    def exists(self) -> bool:
-        return bool(self.live_commits())
+class Commit(NamedTuple):
+    """A write to a log. It stands in for all earlier commits from number `since` on."""
 
-    def live_commits(self) -> list[int]:
-        """The last replacement and the appends since. No other `commit=N` folder is read again."""
-        live = []
-        for marker in sorted(Location(self.spark, f"{self.path}/_commits").names()):
-            number, _, mode = marker.partition(".")
-            live = [*live, int(number)] if mode == "append" else [int(number)]
-        return live
+    number: int
+    since: int
+    buckets: int
 
-    def _commit(self, rows: DataFrame, mode: str) -> None:
-        number = Location(self.spark, self.path).next_number("commit=")
-        rows.write.parquet(f"{self.path}/commit={number}")
-        Location(self.spark, f"{self.path}/_commits/{number:012d}.{mode}").make_marker()
-        self._schema = rows.schema
 
-    def _scan(self, commits: Sequence[int]) -> DataFrame:
-        if not commits and not self._schema:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        if not commits:
-            return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/commit={n}" for n in commits))
+class LogTable:
+    """Rows that grow batch by batch. Their files lie under `_log`, as only the markers tell which of them count.
 
+    Commits are split into at least `buckets` folders by the hash of the `bucket_by` columns. Merged commits get
+    more as they grow, so that a lookup reads about `BUCKET_BYTES` per key and commit at most.
+    """
 
-class KeyedTable(Table):
-    """A table whose rows are replaced key by key. An update writes only the keys that change."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str], buckets: int = 1):
+        self.spark = spark
+        self.path = str(path)
+        self._schema, self._bucket_by, self._buckets = schema, bucket_by, buckets
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
-        super().__init__(spark, path, f"{schema}, withdrawn BOOLEAN")
-        self.keys = list(keys)
+    def exists(self) -> bool:
+        return bool(self.live_commits())
 
-    def read(self) -> DataFrame:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, whatever is written later; with `near`, just the buckets that its rows belong in."""
         commits = self.live_commits()
-        rows = self._scan(commits)
-        if len(commits) > 1:
-            updates = self._scan(commits[1:]).groupBy(*self.keys).agg(F.max("commit").alias("commit"))
-            same_key = [f"stored.{key} <=> later.{key}" for key in self.keys]
-            outdated = F.expr(" AND ".join([*same_key, "stored.commit < later.commit"]))
-            rows = rows.alias("stored").join(updates.alias("later"), outdated, "left_anti")
-        return rows.where("NOT withdrawn").drop("withdrawn", "commit")
+        finest = math.lcm(*(commit.buckets for commit in commits))
+        wanted = range(finest)
+        if near is not None and finest > 1:
+            wanted = [bucket for (bucket,) in near.select(self._bucket(finest)).distinct().collect()]
+        return self._rows(commits, wanted).drop("commit")
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(rows.selectExpr("*", "false AS withdrawn"))
+        """Make `rows` the content of the table, and return them as read from it."""
+        self._commit(rows, self._buckets, since=0)
+        return self.read()
+
+    def append(self, rows: DataFrame) -> None:
+        self._commit(rows, self._buckets)
+        if len(commits := self.live_commits()) > MAX_LIVE_COMMITS:
+            self._merge_newest(commits)
+
+    def live_commits(self) -> list[Commit]:
+        """The commits that count, oldest first. No other one, nor its marker, is needed again."""
+        live = []
+        for marker in sorted(Location(self.spark, f"{self.path}/_commits").names()):
+            commit = Commit(*map(int, marker.split(".")))
+            live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
+        return live
+
+    def _merge_newest(self, commits: list[Commit]) -> None:
+        """Merge back to the first commit of over twice the size gathered, so a row is rewritten ever more rarely."""
+        sizes = [Location(self.spark, self._folder(commit.number)).size() for commit in commits]
+        first = len(commits) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        buckets = self._buckets << (sum(sizes[first:]) // (BUCKET_BYTES * self._buckets)).bit_length()
+        everything = range(max(commit.buckets for commit in commits))
+        merged = self._rows(commits[first:], everything).drop("commit")
+        self._commit(merged if buckets > 1 else merged.hint("rebalance"), buckets, since=commits[first].number)
+
+    def _commit(self, rows: DataFrame, buckets: int, since: int | None = None) -> None:
+        number = Location(self.spark, f"{self.path}/_log").next_number("commit=")
+        if buckets == 1:
+            rows.write.parquet(f"{self._folder(number)}/bucket=0")
+        else:
+            dealt = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(self._folder(number))
+        marker = f"{number:012d}.{number if since is None else since}.{buckets}"
+        Location(self.spark, f"{self.path}/_commits/{marker}").make_marker()
+
+    def _rows(self, commits: Sequence[Commit], buckets: Collection[int]) -> DataFrame:
+        """What the commits hold in some buckets, with the `commit` of each row."""
+        paths = []
+        for commit in commits:
+            folder, wanted = self._folder(commit.number), {f"bucket={bucket % commit.buckets}" for bucket in buckets}
+            paths += [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name in wanted]
+        reader = self.spark.read.schema(f"{self._schema}, commit INT, bucket INT")
+        return (reader.option("basePath", f"{self.path}/_log") if paths else reader).parquet(*paths).drop("bucket")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets))
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/_log/commit={number}"
+
+
+class KeyedTable(LogTable):
+    """A log whose rows are replaced key by key, in buckets by the first of its `keys`."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, buckets: int = 1):
+        super().__init__(spark, path, f"{schema}, withdrawn BOOLEAN", keys[:1], buckets)
+        self.keys = list(keys)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        return super().read(near).where("withdrawn IS NULL").drop("withdrawn")
 
     def upsert(self, rows: DataFrame, withdraw: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in `rows` or in `withdraw` by that key's `rows`, if any."""
-        changes = rows.selectExpr("*", "false AS withdrawn")
         if withdraw is not None:
-            notices = withdraw.selectExpr(*self.keys, "true AS withdrawn")
-            changes = changes.unionByName(notices, allowMissingColumns=True)
-        self.append(changes)
+            rows = rows.unionByName(withdraw.selectExpr(*self.keys, "true AS withdrawn"), allowMissingColumns=True)
+        self.append(rows)
+
+    def _rows(self, commits: Sequence[Commit], buckets: Collection[int]) -> DataFrame:
+        rows = super()._rows(commits, buckets)
+        if len(commits) < 2:
+            return rows
+        updates = super()._rows(commits[1:], buckets).groupBy(*self.keys).agg(F.max("commit").alias("commit"))
+        same_key = [f"stored.{key} <=> later.{key}" for key in self.keys]
+        outdated = F.expr(" AND ".join([*same_key, "stored.commit < later.commit"]))
+        return rows.alias("stored").join(updates.alias("later"), outdated, "left_anti")

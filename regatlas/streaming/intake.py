@@ -9,7 +9,7 @@ from regatlas.operators.joins import lookup
 from regatlas.operators.lanes import Lane, divide, greatest
 from regatlas.storage.scratch import stage
 from regatlas.storage.tables import KeyedTable
-from regatlas.streaming.runner import start_batches
+from regatlas.streaming.runner import HISTORY_BUCKETS, start_batches
 
 _SECOND = 1_000_000
 LATE_AFTER_MICROS = 24 * 3600 * _SECOND
@@ -86,10 +86,10 @@ def start_save_sessions(workbooks: DataFrame, output: str, interval: str | None
     def revise(changed: DataFrame) -> None:
         spark = changed.sparkSession
         changed = stage(changed)
-        bursts = KeyedTable(spark, f"{output}/bursts", ["path", "slot"], f"slot BIGINT, {_SESSION}")
+        bursts = KeyedTable(spark, f"{output}/bursts", ["path", "slot"], f"slot BIGINT, {_SESSION}", HISTORY_BUCKETS)
         bursts.upsert(changed)
-        affected = lookup(bursts.read(), changed.select("path").distinct(), "path", "left_semi")
-        sessions_table(spark, output).upsert(join_bursts(affected))
+        affected = lookup(bursts.read(near=changed), changed.select("path").distinct(), "path", "left_semi")
+        sessions_table(spark, output).upsert(join_bursts(stage(affected)))
 
     return start_batches(save_bursts(workbooks), revise, output, interval)
 

@@ -5,14 +5,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regatlas.functions import access, cells, numbers
 from regatlas.functions.columns import derive, named, those_that_hold
-from regatlas.operators.joins import id_filter, union
+from regatlas.operators.joins import id_filter, lookup, union
 from regatlas.operators.lanes import Lane
 from regatlas.operators.normalize import YIELDS_FIELDS, describe_rows, expand_rows
 from regatlas.operators.registers import registers_of
-from regatlas.operators.sheets import CELLS, ROW, SHEET, divide_sheets, per_sheet
+from regatlas.operators.sheets import CELLS, ROW, SHEET, per_sheet
 from regatlas.sources.store import ROW_SCHEMA, with_roles
-from regatlas.storage.tables import KeyedTable, Table
-from regatlas.streaming.runner import start, start_batches
+from regatlas.storage.scratch import stage
+from regatlas.storage.tables import KeyedTable, LogTable
+from regatlas.streaming.runner import HISTORY_BUCKETS, start, start_batches
 
 
 def cell_alerts(register_rows: DataFrame) -> DataFrame:
@@ -60,20 +61,25 @@ def start_register_totals(register_rows: DataFrame, output: str, interval: str |
     """Keep `register_totals` in a table, recomputing just the sheets that each batch touches.
 
     A late row can change every row below it, so all rows are kept. They go to a table rather than
-    to the state store, where the longest sheet would be a single value.
+    to the state store, where the longest sheet would be a single value. A batch reads only its own buckets.
     """
 
     def revise(batch: DataFrame) -> None:
         spark = batch.sparkSession
-        received = Table(spark, f"{output}/rows", ", ".join([ROW_SCHEMA, *(f"{cell} STRING" for cell in CELLS)]))
+        received = received_table(spark, output)
         received.append(batch)
-        touched = batch.select(*SHEET).distinct()
-        rows = id_filter(touched, "workbook_id")(received.read())
-        totals_table(spark, output).upsert(register_totals(divide_sheets(rows).only(touched)))
+        touched = stage(batch.select(*SHEET).distinct())
+        rows = lookup(id_filter(touched, "workbook_id")(received.read(near=touched)), touched, SHEET, "left_semi")
+        totals_table(spark, output).upsert(register_totals(stage(rows)))
 
     return start_batches(register_rows.select(*ROW, *CELLS), revise, output, interval)
 
 
+def received_table(spark: SparkSession, output: str) -> LogTable:
+    schema = ", ".join([ROW_SCHEMA, *(f"{cell} STRING" for cell in CELLS)])
+    return LogTable(spark, f"{output}/rows", schema, SHEET, HISTORY_BUCKETS)
+
+
 def totals_table(spark: SparkSession, output: str) -> KeyedTable:
     counts = "n_rows BIGINT, last_row BIGINT, n_registers BIGINT, n_fields BIGINT, total_bits BIGINT"
     return KeyedTable(spark, f"{output}/totals", SHEET, f"workbook_id BIGINT, sheet STRING, {counts}")

@@ -13,6 +13,8 @@ from regatlas.storage.scratch import scratch_path, scratch_scope
 
 # A large batch comes as several files, so that several tasks can read it.
 ROWS_PER_FILE = 250_000
+# The buckets that a stream's stored history starts with. Their number grows as commits are merged.
+HISTORY_BUCKETS = 16
 
 
 def replay_table(

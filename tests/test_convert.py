@@ -7,14 +7,16 @@ import pytest
 
 from regatlas.cli import main
 from regatlas.jobs.convert import XmlFolder, convert_folders_strict
-from regatlas.plans import files
+from regatlas.plans import components, files, streams
 from regatlas.storage.tables import Table
 from tests.support.frames import assert_same_rows, by_sql, rows_of
 from tests.support.model import expected_folder, read_folder
-from tests.support.workbooks import UART, Workbook, files_of, write_store
+from tests.support.workbooks import START, UART, Workbook, files_of, write_store
 
 HOUR = timedelta(hours=1)
 SHORTER = {"uart": UART[:3]}
+# No file can bear the names of the last two documents.
+ODDLY_NAMED = [Workbook(1, path="a/sound.xlsx"), Workbook(2, path=f"b/{'寄' * 90}.xlsx"), Workbook(3, path="c/\0.xlsx")]
 
 
 def test_files_convert_like_their_loaded_tables(spark, odd_store, tmp_path):
@@ -89,7 +91,7 @@ def test_one_failure_holds_back_its_folder_and_no_other(spark, tmp_path):
         Workbook(15, path="twins/x.XLSX"),
     ]
     assert_same_rows(
-        convert_folders_strict(files_of(spark, books), str(tmp_path)),
+        convert_folders_strict(files_of(spark, books), str(tmp_path)).drop("subfolder"),
         [
             ("a", 0, 2, 0, 2, None, None),
             *((folder, 0, 1, 0, 1, None, None) for folder in ("a/b", "", "..")),
@@ -102,6 +104,62 @@ def test_one_failure_holds_back_its_folder_and_no_other(spark, tmp_path):
     assert sorted(rows_of(Table(spark, f"{tmp_path}/failures").read(), "file_id")) == [(13,), (14,), (15,)]
 
 
+def test_folders_of_any_depth_are_released_and_a_bad_name_fails_its_own(spark, tmp_path):
+    deep = "/".join(["twenty characters .."] * 15)
+    books = [*ODDLY_NAMED[:2], *(Workbook(n, path=f"{deep}/{n}/x.xlsx") for n in (4, 5)), Workbook(6, path="\0/x")]
+    outcomes = convert_folders_strict(files_of(spark, books), str(tmp_path))
+    assert_same_rows(
+        outcomes.select("folder", "n_written", "error_codes"),
+        [("b", 0, "unwritable_name"), *((folder, 1, None) for folder in ("a", f"{deep}/4", f"{deep}/5", "\0"))],
+    )
+    published = {str(marker.parent.relative_to(tmp_path)) for marker in tmp_path.glob("release-1/*/_SUCCESS")}
+    assert len(published) == 4 and {None, *published} == {name for (name,) in rows_of(outcomes, "subfolder")}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [files.convert_workbooks, files.convert_changed_files, components.export_components, components.resume_export],
+    ids=lambda job: job.__name__,
+)
+def test_a_name_that_no_file_can_bear_fails_alone(spark, tmp_path, job):
+    result = job(spark, write_store(tmp_path / "store", ODDLY_NAMED), str(tmp_path))
+    assert list(read_folder(tmp_path / "xml")) == ["sound.xml"]
+    if job is not components.resume_export:
+        record = Table(spark, f"{tmp_path}/manifest") if "status" in result.columns else XmlFolder(spark, tmp_path).ledger
+        verdicts = dict(rows_of(record.read(), "workbook_id", "error_codes"))
+        assert verdicts == {1: None, 2: "unwritable_name", 3: "unwritable_name"}
+
+
+def test_a_conversion_stream_passes_bad_names_and_keeps_the_newest_good_save(spark, tmp_path):
+    books = [*ODDLY_NAMED, replace(ODDLY_NAMED[0], id=4, saved=HOUR, sheets=SHORTER)]
+    assert_same_rows(
+        streams.stream_convert_workbooks(spark, write_store(tmp_path, books)),
+        [("sound.xml", 4, 2, 0, 1, 2), *((f"{name}.xml", None, 0, 1, None, None) for name in ("寄" * 90, "\0"))],
+    )
+
+
+def test_the_first_of_two_runs_takes_the_files_that_arrived_before_july(spark, tmp_path):
+    until_july = files.MIDYEAR - START
+    books = [
+        Workbook(1, path="a", delay=until_july - timedelta(microseconds=1)),
+        Workbook(2, path="b", delay=until_july),
+        Workbook(3, path="c", saved=until_july + HOUR, delay=-2 * HOUR),
+    ]
+    assert_same_rows(
+        files.convert_changed_files(spark, write_store(tmp_path, books)),
+        [("a.xml", 1, 1, "kept", 6), ("b.xml", 2, None, "created", 6), ("c.xml", 3, 3, "kept", 6)],
+    )
+
+
+def test_an_open_workbook_is_converted_with_a_note(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/soc.xlsm").write_bytes(Workbook(1).content())
+    (tmp_path / "in/~$soc.xlsm").write_text("a made-up lock file")
+    assert main(["convert", str(tmp_path / "in"), str(tmp_path), "--on-error", "fail"]) == 0
+    assert list(read_folder(tmp_path / "xml")) == ["soc.xml"]
+    assert ("lock_file", "note") in rows_of(spark.read.parquet(f"{tmp_path}/issues"), "code", "severity")
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_converts_a_folder_with_its_own_sheet_names(tmp_path, capsys):
     source = tmp_path / "in"

@@ -4,7 +4,9 @@ import time
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +18,7 @@ from regatlas.sources.store import SCHEMAS, Store
 from regatlas.storage import tables
 from regatlas.storage.folders import Location
 from regatlas.storage.scratch import scratch_scope, shared_folder, stage
-from regatlas.storage.tables import KeyedTable, Table
+from regatlas.storage.tables import KeyedTable, LogTable, Table
 from regatlas.streaming import intake, publishing, rows
 from regatlas.streaming.runner import replay_table
 from tests.support.frames import assert_same_rows, by_sql, rows_of
@@ -46,16 +48,53 @@ def run_with_a_stop(start, table, nth=1):
     start().awaitTermination()
 
 
-def test_a_table_changes_only_when_a_write_completes(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "numbers"), "id BIGINT")
+def test_any_reader_of_a_replaced_table_finds_just_the_new_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "numbers"))
+    table.replace(spark.range(2))
+    with pytest.raises(Stop), stop_before_commit("numbers"):
+        table.replace(spark.range(50))
+    assert table.read().count() == 2
+    table.replace(table.read().selectExpr("id + 7 AS id"))
+    for rows_read in (table.read(), spark.read.parquet(table.path), pq.read_table(table.path)):
+        assert sorted(rows_of(rows_read, "id")) == [(7,), (8,)]
+
+
+def test_a_log_changes_only_when_a_write_completes(spark, tmp_path):
+    table = LogTable(spark, str(tmp_path / "numbers"), "id BIGINT", ["id"])
     assert table.read().count() == 0
     first = table.replace(spark.range(2))
     with pytest.raises(Stop), stop_before_commit("numbers"):
         table.replace(spark.range(50))
     table.append(spark.range(1))
-    assert sorted(rows_of(Table(spark, table.path).read())) == [(0,), (0,), (1,)]
+    assert sorted(rows_of(LogTable(spark, table.path, "id BIGINT", ["id"]).read())) == [(0,), (0,), (1,)]
     assert table.replace(spark.range(5)).count() == 5
     assert first.count() == 2
+    assert spark.read.schema("id BIGINT").parquet(table.path).count() == 0
+
+
+def test_small_commits_are_merged_without_the_base_and_keep_their_withdrawals(spark, tmp_path, monkeypatch):
+    def frame(first, end):
+        return spark.range(first, end).selectExpr("id", f"sha2(string(id + {end}), 256) AS value")
+
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id BIGINT, value STRING", buckets=4)
+    base = set(table.replace(frame(0, 5000)).inputFiles())
+    table.upsert(frame(0, 1), withdraw=frame(9, 10))
+    table.upsert(frame(0, 2))
+    assert len(table.live_commits()) == 2 and base < set(table.read().inputFiles())
+    assert_same_rows(table.read(), frame(2, 5000).where("id <> 9").union(frame(0, 2)))
+
+
+def test_buckets_multiply_as_a_log_grows_and_lookups_still_find_every_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 2)
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 1000)
+    table = LogTable(spark, str(tmp_path), "id BIGINT", ["id"], buckets=2)
+    for _ in range(4):
+        table.append(spark.range(200))
+    merged, newest = table.live_commits()
+    assert merged.buckets > newest.buckets == 2 and table.read().count() == 800
+    near = table.read(near=spark.range(7, 8))
+    assert near.where("id = 7").count() == 4 and near.count() < 300
 
 
 def test_a_keyed_table_replaces_and_withdraws_whole_keys_across_compaction(spark, tmp_path, monkeypatch):
@@ -148,6 +187,23 @@ def test_a_late_row_lowers_the_totals_of_its_sheet(spark, tmp_path):
     assert_same_rows(rows.totals_table(spark, output).read(), [(1, "s", 2, 2, 1, 1, 16), (1, "other", 1, 1, 1, 1, 1)])
 
 
+def test_a_late_row_reads_only_the_bucket_of_its_sheet(spark, tmp_path):
+    inbox, output = Inbox(spark, tmp_path, "register_rows"), str(tmp_path)
+    inbox.deliver(*((book, "s", 1, "0x0", "r", "f", "[0]", "1") for book in range(40)))
+    rows.start_register_totals(inbox.stream, output).awaitTermination()
+    received = rows.received_table(spark, output)
+    own = received.read(near=spark.sql("SELECT 0L AS workbook_id, 's' AS sheet")).inputFiles()
+    others = set(received.read().inputFiles()) - set(own)
+    assert len(others) > 8 * len(own)
+    # Made-up damage, which would fail any read of the other buckets.
+    for file in others:
+        Path(urlparse(file).path).write_text("no Parquet")
+
+    inbox.deliver((0, "s", 2, None, None, "g", "[1]", "1"))
+    rows.start_register_totals(inbox.stream, output).awaitTermination()
+    assert rows_of(rows.totals_table(spark, output).read().where("n_fields = 2")) == [(0, "s", 2, 2, 1, 2, 2)]
+
+
 def test_a_late_partner_withdraws_the_warning(spark, tmp_path):
     blocks, sheets = Inbox(spark, tmp_path, "address_rows"), Inbox(spark, tmp_path, "sheets")
 
