@@ -5,7 +5,7 @@ Boosting visits the tables in turn and adds a shallow tree to each, in small ste
 """
 
 from dataclasses import dataclass, field
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -62,7 +62,9 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, boosting: Boost
 
 
 def _boost(
-    model: AdditiveModel, bins: list[np.ndarray], labels: np.ndarray, terms: list[tuple], rounds: int, boosting: Boosting
+    model: AdditiveModel, bins: list[
+        np.ndarray
+    ], labels: np.ndarray, terms: list[tuple], rounds: int, boosting: Boosting
 ) -> None:
     log_odds = model.log_odds(bins)
     cells_of = {term: _flat_cells(bins, term, boosting) for term in terms}
@@ -77,15 +79,18 @@ def _tree(gradients: np.ndarray, hessians: np.ndarray, depth: int) -> np.ndarray
     """The Newton step in each cell under a regression tree. A pair's tree cuts both axes at once, into quadrants."""
     if gradients.ndim == 2:
         row, column = _best_cut(gradients, hessians)
-        parts = [(rows, columns) for rows in (slice(row), slice(row, None)) for columns in (slice(column), slice(column, None))]
         steps = np.empty_like(gradients)
-        for part in parts:
+        for part in product(_sides(row), _sides(column)):
             steps[part] = gradients[part].sum() / (hessians[part].sum() + LEAF_PENALTY)
         return steps
     if depth == 0 or len(gradients) == 1:
         return np.full(len(gradients), gradients.sum() / (hessians.sum() + LEAF_PENALTY))
     (cut,) = _best_cut(gradients, hessians)
-    return np.concatenate([_tree(gradients[side], hessians[side], depth - 1) for side in (slice(cut), slice(cut, None))])
+    return np.concatenate([_tree(gradients[side], hessians[side], depth - 1) for side in _sides(cut)])
+
+
+def _sides(cut: int) -> tuple[slice, slice]:
+    return slice(cut), slice(cut, None)
 
 
 def _best_cut(gradients: np.ndarray, hessians: np.ndarray) -> tuple[int, ...]:

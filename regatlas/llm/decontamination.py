@@ -85,11 +85,11 @@ def _merge_spans(spans: Column) -> Column:
     """Join the spans of different passes that overlap or touch."""
 
     def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
+        all_but_last, last = F.slice(merged, 1, F.size(merged) - 1), F.try_element_at(merged, F.lit(-1))
         longer = last.withField("end_word", span["end_word"]).withField("end", span["end"])
         return (
             F.when(span["end_word"] <= last["end_word"], merged)
-            .when(span["first_word"] <= last["end_word"], F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer))
+            .when(span["first_word"] <= last["end_word"], F.array_append(all_but_last, longer))
             .otherwise(F.array_append(merged, span))
         )
 
@@ -97,7 +97,7 @@ def _merge_spans(spans: Column) -> Column:
 
 
 class _Matcher:
-    """Each pattern leads to its places in the items: the words `before` and `after` it, of which a window `needs` some."""
+    """A pattern leads to its places in items, with the words `before` and `after` it and how many a window `needs`."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         self.automaton = ahocorasick.Automaton()

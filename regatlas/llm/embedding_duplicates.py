@@ -167,12 +167,12 @@ def _tiles(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     first_block = starts[np.maximum(strips - reach, 0)] // block_rows
     last_block = (ends[np.minimum(strips + reach, STRIPS - 1)] - 1) // block_rows
 
-    start, size, first, last = (number_array(of, "long")[F.col("strip")] for of in (starts, sizes, first_block, last_block))
+    by_strip = (starts, sizes, first_block, last_block)
+    start, size, first, last = (number_array(values, "long")[F.col("strip")] for values in by_strip)
     own = F.floor((start + F.pmod(F.xxhash64("node"), size)) / block_rows)
     sent = nodes.withColumn("own", own).withColumn("other", F.explode(F.sequence(first, last)))
-    return sent.selectExpr(
-        "least(own, other) AS low", "greatest(own, other) AS high", "sign(own - other) AS side", "node", "copies", "vector"
-    )
+    place = ("least(own, other) AS low", "greatest(own, other) AS high", "sign(own - other) AS side")
+    return sent.selectExpr(*place, "node", "copies", "vector")
 
 
 def _linked_patches(

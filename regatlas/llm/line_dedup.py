@@ -68,7 +68,8 @@ def _hash_lines(texts: DataFrame) -> DataFrame:
         )
 
     described = F.array_compact(F.transform(F.split("text", "\n"), describe))
-    return texts.select("document", F.posexplode(described).alias("rank", "about")).select("document", "rank", "about.*")
+    ranked = texts.select("document", F.posexplode(described).alias("rank", "about"))
+    return ranked.select("document", "rank", "about.*")
 
 
 def _repeated(rows: DataFrame, position: str) -> DataFrame:

@@ -95,7 +95,8 @@ def _classify(docs: DataFrame, key: str, text: str, similarity: Similarity) -> D
         rows = signatures(sets, similarity.registers).astype("<u2")
         return [(row.tobytes() if len(one.elements) else None,) for row, one in zip(rows, sets)]
 
-    texts = docs.select(F.col(key).alias("id"), valid_text(text).alias("text")).withColumn("node", fingerprint(F.col("text")))
+    texts = docs.select(F.col(key).alias("id"), valid_text(text).alias("text"))
+    texts = texts.withColumn("node", fingerprint(F.col("text")))
     load = F.greatest(F.octet_length("text") / BLOCK_TEXT_BYTES, F.lit(1 / similarity.block_texts))
     signature = map_texts("text", "signature binary", sign)["signature"]
     sketches = stage(texts.select("id", "node", load.alias("load"), signature.alias("signature")))
@@ -110,13 +111,14 @@ def _classify(docs: DataFrame, key: str, text: str, similarity: Similarity) -> D
     links = links.union(_verify(_screen(tiles, sketches, similarity), suspects, similarity))
 
     classes = label_classes(sketches.select("id", "node"), links)
-    return classes.withColumn("kept", F.col("id").eqNullSafe(F.col("leader.id")) & (F.col("node") == F.col("leader.node")))
+    return classes.withColumn("kept", F.expr("id <=> leader.id AND node = leader.node"))
 
 
 def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows `(node, load, band, bucket, size)` for the buckets that hold two nodes or more."""
     width = 2 * similarity.band_registers
-    buckets = (F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width)) for band in range(similarity.bands))
+    starts = range(1, similarity.bands * width, width)
+    buckets = (F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts)
     nodes = sketches.drop("id").dropna().distinct()
     members = nodes.select("node", "load", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -161,7 +163,7 @@ def _open_tiles(members: DataFrame) -> DataFrame:
         "explode(sequence(0, outer_blocks - 1 + if(label = core, 0, core_blocks))) AS other",
     )
     tile = fingerprint(F.array("bucket", F.least("own", "other"), F.greatest("own", "other")))
-    return dealt.select(tile.alias("tile"), F.signum(F.col("own") - F.col("other")).alias("side"), "band", "node", "label")
+    return dealt.select(tile.alias("tile"), F.expr("sign(own - other) AS side"), "band", "node", "label")
 
 
 def _screen(tiles: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regatlas.llm.frames import unused_name, valid_text
@@ -127,8 +127,11 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence, with its joined `ids` and `loss_mask` and the `offsets` at which its segments begin."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids", "loss_mask")))
-    joined = (F.aggregate(parts[name], F.lit(b""), lambda a, b: F.concat(a, b)).alias(name) for name in ("ids", "loss_mask"))
-    return packed.groupBy("sequence_id").agg(*joined, parts["offset"].alias("offsets"))
+
+    def joined(name: str) -> Column:
+        return F.aggregate(parts[name], F.lit(b""), lambda so_far, part: F.concat(so_far, part)).alias(name)
+
+    return packed.groupBy("sequence_id").agg(joined("ids"), joined("loss_mask"), parts["offset"].alias("offsets"))
 
 
 def fill_sequences(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:

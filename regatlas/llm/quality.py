@@ -33,7 +33,9 @@ FEATURES = (
     "repeated_line_share",
 )
 
-_CLASS_OF_BYTE = np.array([[bool(re.match(kind, bytes([code]))) for code in range(256)] for kind in BYTE_CLASSES.values()], float)
+_CLASS_OF_BYTE = np.array(
+    [[bool(re.match(kind, bytes([code]))) for code in range(256)] for kind in BYTE_CLASSES.values()], float
+)
 
 
 def text_features(text: bytes) -> list[float]:

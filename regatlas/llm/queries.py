@@ -94,8 +94,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds a context of 2048 tokens."""
     counted = count_tokens(read_table(spark, folder, "documents"), read_tokenizer(COUNTING_TOKENIZER))
-    size = F.octet_length(valid_text("text")).cast("long")
-    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+    size = F.octet_length(valid_text("text")).cast("long").alias("n_bytes")
+    return counted.select("doc_id", size, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,5 +107,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from the `labels` that aren't `held_out`."""
     docs = read_table(spark, folder, "documents")
     model = train_quality_model(docs, read_table(spark, folder, "labels").where(~is_held_out()))
-    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
-    return score_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)

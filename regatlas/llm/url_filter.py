@@ -134,7 +134,7 @@ def _gradient(features: DataFrame, model: UrlModel) -> np.ndarray:
     bias_slot = len(model.weights)
     buckets = F.col("buckets")
     errors = features.select(buckets, (model.risk(buckets) - F.col("blocked")).alias("error"))
-    terms = errors.select("error", _gram_value(buckets).alias("value"), F.array_append(buckets, bias_slot).alias("slots"))
+    terms = errors.withColumns({"value": _gram_value(buckets), "slots": F.array_append(buckets, bias_slot)})
     sums = (
         terms.select("error", "value", F.explode("slots").alias("slot"))
         .groupBy("slot")

@@ -16,12 +16,19 @@ def labelled(spark, rows):
 def dictionaries(spark):
     sound = [(prose(seed, 80, lang), lang) for lang in SYLLABLES for seed in range(30)]
     mislabelled_copies = [(prose(99, 80, "br"), "ka")] * 50
-    return train_dictionaries(labelled(spark, [*sound, *mislabelled_copies, (None, "xx"), ("12", "yy"), ("words", None)]))
+    return train_dictionaries(
+        labelled(spark, [*sound, *mislabelled_copies, (None, "xx"), ("12", "yy"), ("words", None)])
+    )
 
 
 def test_unseen_texts_of_any_length_and_case_are_recognised(spark, dictionaries):
     assert set(dictionaries) == set(SYLLABLES)
-    rows = [(case(prose(500 + n, n, lang)), lang) for lang in SYLLABLES for n in (8, 60, 60_000) for case in (str, str.upper)]
+    rows = [
+        (case(prose(500 + n, n, lang)), lang)
+        for lang in SYLLABLES
+        for n in (8, 60, 60_000)
+        for case in (str, str.upper)
+    ]
     for row in identify_languages(labelled(spark, rows), dictionaries).drop("text").collect():
         assert (row.lang_pred, row.rejected) == (row.lang, False)
         assert 0.9 < row.score <= 1 and row.margin > 0.05
@@ -29,10 +36,13 @@ def test_unseen_texts_of_any_length_and_case_are_recognised(spark, dictionaries)
 
 def test_the_whole_text_counts_and_an_even_mix_is_rejected(spark, dictionaries):
     twins = {"b": dictionaries["ka"], "a": dictionaries["ka"]}
-    assert rows_of(identify_languages(documents(spark, [prose(1, 50)]), twins).drop("text")) == [(0, "a", 0.5, 0.0, True)]
+    tied = identify_languages(documents(spark, [prose(1, 50)]), twins)
+    assert rows_of(tied.drop("text")) == [(0, "a", 0.5, 0.0, True)]
 
     mixes = [f"{prose(700, 2000 - n, 'ka')} {prose(701, n, 'br')}" for n in range(0, 2001, 100)]
-    judged = rows_of(identify_languages(documents(spark, mixes), dictionaries, min_margin=0.05), "lang_pred", "rejected")
+    judged = rows_of(
+        identify_languages(documents(spark, mixes), dictionaries, min_margin=0.05), "lang_pred", "rejected"
+    )
     assert judged[0] == ("ka", False) and judged[-3] == ("br", False)
     assert any(rejected for _, rejected in judged[5:15])
 
@@ -52,13 +62,17 @@ def test_without_a_rival_nothing_with_a_letter_is_rejected(spark):
 def test_odd_tables(spark, dictionaries):
     docs = with_columns(documents(spark, [prose(40, 30, "br")] * 3, ids=[None, 1, 1]), "score", "result", "lang")
     judged = identify_languages(docs, dictionaries)
-    assert rows_of(judged, "doc_id", "lang_pred", "result", "lang") == [(n, "br", "result", "lang") for n in (None, 1, 1)]
+    assert rows_of(judged, "doc_id", "lang_pred", "result", "lang") == [
+        (n, "br", "result", "lang") for n in (None, 1, 1)
+    ]
     assert "Exchange" not in plan_of(judged)
     assert identify_languages(documents(spark, []), dictionaries).count() == 0
 
 
 def test_held_out_sample_documents_are_recognised(spark, sample_store):
-    found = queries.document_languages(spark, sample_store).join(queries.read_table(spark, sample_store, "documents"), "doc_id")
+    found = queries.document_languages(spark, sample_store).join(
+        queries.read_table(spark, sample_store, "documents"), "doc_id"
+    )
     held_out = rows_of(found.where("held_out"), "lang", "lang_pred", "rejected")
     assert len(held_out) > 20
     assert sum(lang == predicted and not rejected for lang, predicted, rejected in held_out) > 0.92 * len(held_out)

@@ -36,7 +36,9 @@ def test_lone_and_short_lines_stay_but_a_long_passage_goes(spark):
     heading, paragraph, pair = lines(0, 1), [prose(1, 51)], [lines(2, 1)[0], "", lines(3, 1)[0]]
 
     def text(name):
-        return [*heading, "", f"{name}1", "Yes.", "No.", f"{name}2", prose(4, 50), f"{name}3", *paragraph, f"{name}4", *pair]
+        return [
+            *heading, "", f"{name}1", "Yes.", "No.", f"{name}2", prose(4, 50), f"{name}3", *paragraph, f"{name}4", *pair
+        ]
 
     assert cleaned(spark, text("a"), text("b")) == [text("a"), [*text("b")[:8], "b4"]]
 
@@ -68,21 +70,23 @@ def test_every_cut_has_an_earlier_twin_that_stays(spark):
 
 def test_odd_tables(spark):
     passage, long = "\n".join(lines(0, 4)), "\n".join(lines(10, 20_000))
-    rows = [(7, None), (8, ""), (None, passage), (None, passage), (1, passage), (1, passage), (1, "x"), (2, long), (3, long)]
+    rows = [
+        (7, None), (8, ""), (None, passage), (None, passage), (1, passage), (1, passage), (1, "x"), (2, long), (3, long)
+    ]
     docs = with_columns(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "document", "cuts", "removed_lines")
+    repeated_rows = [(None, passage, 0), (1, "", 4)] * 2
+    expected = [(7, None, 0), (8, "", 0), *repeated_rows, (1, "x", 0), (2, long, 0), (3, "", 20_000)]
     assert_same_rows(
         remove_repeated_chunks(docs).select("doc_id", "text", "removed_lines", "document", "cuts"),
-        [
-            (*row, "document", "cuts")
-            for row in [(7, None, 0), (8, "", 0), *[(None, passage, 0), (1, "", 4)] * 2, (1, "x", 0), (2, long, 0), (3, "", 20_000)]
-        ],
+        [(*row, "document", "cuts") for row in expected],
     )
     assert remove_repeated_chunks(documents(spark, [])).count() == 0
 
 
 def test_the_sample_loses_repeats_but_no_line_altogether(spark, sample_store):
+    given = queries.read_table(spark, sample_store, "documents")
     before, after = (
         [line for (text,) in rows_of(docs, "text") for line in text.split("\n") if line.strip()]
-        for docs in (queries.read_table(spark, sample_store, "documents"), queries.documents_without_repeats(spark, sample_store))
+        for docs in (given, queries.documents_without_repeats(spark, sample_store))
     )
     assert set(after) == set(before) and len(after) < len(before)

@@ -18,7 +18,9 @@ from tests.support.frames import assert_same_rows, rows_of
 
 
 def by_definition(x, y):
-    return sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x.keys() | y.keys()) for i in x.keys() & y.keys())
+    return sum(
+        1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x.keys() | y.keys()) for i in x.keys() & y.keys()
+    )
 
 
 def as_set(weights):
@@ -35,7 +37,9 @@ def brute_force_classes(texts):
 
     sets = list(map(shingles, texts))
     pairs = combinations(range(len(texts)), 2)
-    return lowest_connected(len(texts), [(a, b) for a, b in pairs if probability_jaccard(sets[a], sets[b]) >= 0.8 - 1e-9])
+    return lowest_connected(
+        len(texts), [(a, b) for a, b in pairs if probability_jaccard(sets[a], sets[b]) >= 0.8 - 1e-9]
+    )
 
 
 @pytest.mark.parametrize("size", [3, 40, 300])
@@ -58,7 +62,9 @@ def test_a_signature_depends_neither_on_scale_nor_on_the_other_sets():
 
 
 @pytest.mark.parametrize(("block_texts", "max_broadcast_rows"), [(256, 1000), (8, 0)])
-def test_classes_equal_brute_force_where_many_pairs_lie_near_the_threshold(spark, monkeypatch, block_texts, max_broadcast_rows):
+def test_classes_equal_brute_force_where_many_pairs_lie_near_the_threshold(
+    spark, monkeypatch, block_texts, max_broadcast_rows
+):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     chance, texts = random.Random(1), [prose(seed, 150) for seed in range(4)]
     for number in range(200):
@@ -75,7 +81,9 @@ def test_classes_equal_brute_force_where_many_pairs_lie_near_the_threshold(spark
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     short, long = " ".join(f"w{n}" for n in range(54)), prose(3, 100_000)
     same_start = " ".join(long.split()[:50_000]) + " " + prose(4, 50_000)
-    texts = [short, short.rsplit(" ", 10)[0].upper(), short.split(" ", 11)[-1], long, edited(long, [5, 99_000]), same_start]
+    texts = [
+        short, short.rsplit(" ", 10)[0].upper(), short.split(" ", 11)[-1], long, edited(long, [5, 99_000]), same_start
+    ]
     assert rows_of(near_duplicate_classes(documents(spark, texts)).orderBy("doc_id"), "class_id") == [
         (label,) for label in (0, 0, 2, 3, 3, 5)
     ]

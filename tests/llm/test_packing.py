@@ -51,7 +51,10 @@ def check_sequences(pieces, limits):
 def test_the_sample_is_packed_tightly_and_each_id_lies_in_one_piece(spark, sample_store, encode):
     pieces = queries.packed_documents(spark, sample_store).orderBy("start").collect()
     assert check_sequences(pieces, queries.SEQUENCE_LIMITS) > 0.96
-    ids = {doc_id: encode(text) for doc_id, text in rows_of(queries.read_table(spark, sample_store, "documents"), "doc_id", "text")}
+    ids = {
+        doc_id: encode(text)
+        for doc_id, text in rows_of(queries.read_table(spark, sample_store, "documents"), "doc_id", "text")
+    }
     covered = dict.fromkeys(ids, 0)
     for piece in pieces:
         assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(ids[piece.doc_id]))
@@ -73,7 +76,9 @@ def test_awkward_texts_give_the_ids_of_the_library(spark, definition, encode):
 def test_conversations_keep_all_three_limits_and_read_back(spark, definition, encode):
     # The chat turns are made up for the test.
     roles = ("user", "assistant", None, "assistant")
-    turns = [(n, turn, roles[turn], prose(4 * n + turn, n * (turn + 1) % 11)) for n in range(80) for turn in range(n % 4 + 1)]
+    turns = [
+        (n, turn, roles[turn], prose(4 * n + turn, n * (turn + 1) % 11)) for n in range(80) for turn in range(n % 4 + 1)
+    ]
     frame = spark.createDataFrame(turns[::-1] + turns[:9], "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
     limits = Limits(tokens=96, segments=4, loss_tokens=30)
     packed = pack_pieces(cut_pieces(conversation_examples(frame), definition, limits), limits, pool_pieces=50)
@@ -95,7 +100,9 @@ def test_conversations_keep_all_three_limits_and_read_back(spark, definition, en
 def test_turns_without_a_conversation_stand_alone(spark):
     # The chat turns are made up for the test.
     turns = [(None, 0, "user", "a"), (None, 1, "assistant", None), (1, 0, "user", "c"), (1, None, "user", "d")]
-    examples = conversation_examples(spark.createDataFrame(turns, "conv_id BIGINT, turn BIGINT, role STRING, text STRING"))
+    examples = conversation_examples(
+        spark.createDataFrame(turns, "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+    )
     found = examples.selectExpr("example_id.*", "array_join(turns.text, '+')")
     assert_same_rows(found, [(None, 0, "a"), (None, 1, ""), (1, 0, "d+c")])
 

@@ -52,7 +52,9 @@ def test_each_stage_drops_just_what_was_planted_for_it(spark, folder):
         assert set(rows_of(kept, *CLASHING)) == {CLASHING}
         dropped[name] = sorted(doc_id for (doc_id,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id"))))
         docs = kept
-    assert dropped == {"language_id": [100, 101], "line_dedup": [112], "near_dedup": [6, 120, 121], "decontamination": [130]}
+    assert dropped == {
+        "language_id": [100, 101], "line_dedup": [112], "near_dedup": [6, 120, 121], "decontamination": [130]
+    }
     assert rows_of(docs.where("doc_id = 111"), "text", "n_chars") == [(prose(111, 45), len(prose(111, 45)))]
 
 
@@ -80,7 +82,8 @@ def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, folder, tmp_
 
 
 @pytest.mark.parametrize(
-    ("name", "blank_rows"), [("language_id", 0), ("line_dedup", 3), ("near_dedup", 1), ("decontamination", 3), ("packing", 3)]
+    ("name", "blank_rows"),
+    [("language_id", 0), ("line_dedup", 3), ("near_dedup", 1), ("decontamination", 3), ("packing", 3)],
 )
 def test_each_stage_takes_an_empty_table_and_blank_rows(spark, folder, name, blank_rows):
     apply = dict(corpus_pipeline.STAGES)[name]

@@ -58,14 +58,18 @@ def test_junk_after_a_good_start_lowers_the_score(spark):
         return prose(seed, words).replace(" ", "### ")
 
     texts = [(prose if n % 2 else junk)(n, 40 + n) for n in range(200)]
-    model = train_quality_model(documents(spark, texts), labels(spark, [(n, n % 2) for n in range(200)]), max_examples=150)
+    model = train_quality_model(
+        documents(spark, texts), labels(spark, [(n, n % 2) for n in range(200)]), max_examples=150
+    )
     unseen = documents(spark, [prose(900, 100), f"{prose(900, 100)} {junk(901, 200_000)}"])
     (good,), (bad,) = rows_of(score_quality(unseen, model), "score")
     assert good > 0.8 and bad < 0.2
 
 
 def test_odd_tables(spark):
-    docs = with_columns(documents(spark, [None, "", "a", "a", "b"], ids=[0, None, 1, 1, 2]), "score", "good", "id", "result")
+    docs = with_columns(
+        documents(spark, [None, "", "a", "a", "b"], ids=[0, None, 1, 1, 2]), "score", "good", "id", "result"
+    )
     untrained = score_quality(docs, train_quality_model(docs, labels(spark, [(None, 1), (0, None), (77, 1)])))
     assert rows_of(untrained, "score", "result") == [(0.5, "result")] * 5
     assert "Exchange" not in plan_of(untrained)

@@ -13,6 +13,7 @@ from tests.support.frames import assert_same_rows, rows_of, setting
 
 ROWS = 40_000
 TREE = regular_tree(40)
+MANY_TASKS = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def moves(spark, before, after):
@@ -22,7 +23,9 @@ def moves(spark, before, after):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    tree = [Shard(7, "a", "x", 4), Shard(3, "a", "x"), Shard(5, "a", "y", 2), Shard(9, "b", "x", 3), Shard(1, "c", "z", 0)]
+    tree = [
+        Shard(7, "a", "x", 4), Shard(3, "a", "x"), Shard(5, "a", "y", 2), Shard(9, "b", "x", 3), Shard(1, "c", "z", 0)
+    ]
     sizes = dict(rows_of(spark.range(ROWS).groupBy(shard_of("id", tree).alias("shard")).count()))
     assert sizes == {shard.number: pytest.approx(ROWS * shard.weight / 10, rel=0.05) for shard in tree[:4]}
 
@@ -52,7 +55,7 @@ def test_slots_are_gapless_and_the_same_under_any_partitioning(spark):
     for shard in (0, 1):
         slots = sorted(slot for _, number, slot in placed if number == shard)
         assert slots == list(range(len(slots)))
-    with setting(spark, {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with setting(spark, MANY_TASKS):
         spread = assign_shards(spark.range(0, 5_000, 1, 7), tree, "id")
         assert_same_rows(spread, placed)
         assert max(Counter(rows_of(spread.selectExpr("spark_partition_id() AS task", "slot"), "task")).values()) < 500
@@ -60,7 +63,7 @@ def test_slots_are_gapless_and_the_same_under_any_partitioning(spark):
 
 def test_the_rows_of_a_hot_key_share_a_shard_but_no_task(spark):
     rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS source")
-    with setting(spark, {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with setting(spark, MANY_TASKS):
         placed = assign_shards(rows, regular_tree(2), "source", tell_apart=["id"])
         found = rows_of(placed.selectExpr("source", "shard", "spark_partition_id()", "slot"))
     assert len({shard for source, shard, _, _ in found if source is None}) == 1
@@ -68,7 +71,7 @@ def test_the_rows_of_a_hot_key_share_a_shard_but_no_task(spark):
 
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):
-    with setting(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with setting(spark, MANY_TASKS):
         write_shards(assign_shards(spark.range(900), regular_tree(3), "id"), f"{tmp_path}/out")
     slots = defaultdict(list)
     for file in sorted(tmp_path.glob("out/shard=*/*.parquet")):
@@ -77,9 +80,12 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
 
 
 def test_odd_tables(spark):
-    docs = with_columns(documents(spark, [None, "", "a", "a"], ids=[None, None, 4, 4]), "shard", "part", "before", "count")
+    docs = with_columns(
+        documents(spark, [None, "", "a", "a"], ids=[None, None, 4, 4]), "shard", "part", "before", "count"
+    )
     placed = assign_shards(docs, regular_tree(1))
-    assert sorted(rows_of(placed, "shard", "slot", "part", "before")) == [(0, slot, "part", "before") for slot in range(4)]
+    assert placed.columns == [*docs.columns, "slot"]
+    assert sorted(rows_of(placed, "shard", "slot", "part", "before")) == [(0, n, "part", "before") for n in range(4)]
     assert assign_shards(documents(spark, []), TREE).count() == 0
     for tree in ([], [Shard(0, "a", "x"), Shard(0, "b", "x")]):
         with pytest.raises(ValueError, match="distinct"):

@@ -72,5 +72,7 @@ def test_the_sample_is_counted_without_a_shuffle(spark, sample_store):
     ids, texts = zip(*rows_of(queries.read_table(spark, sample_store, "documents"), "doc_id", "text"))
     counts = library_counts(queries.COUNTING_TOKENIZER, texts)
     counted = queries.document_token_counts(spark, sample_store)
-    assert_same_rows(counted, [(n, len(text.encode()), count, count > 2048) for n, text, count in zip(ids, texts, counts)])
+    assert_same_rows(
+        counted, [(n, len(text.encode()), count, count > 2048) for n, text, count in zip(ids, texts, counts)]
+    )
     assert "Exchange" not in plan_of(counted)

@@ -78,11 +78,14 @@ def test_the_model_tells_host_from_path_on_unseen_urls(spark):
 def test_the_risk_is_the_logistic_function_of_the_hashed_grams(spark):
     model = UrlModel(np.random.default_rng(0).normal(size=64).round(3), 0.25)
     parts = {"host": "^ab.io$", "path": "^/xyz$"}
-    grams = [(part, text[at : at + n]) for part, text in parts.items() for n in (3, 4, 5) for at in range(len(text) - n + 1)]
+    grams = [
+        (part, text[at : at + n]) for part, text in parts.items() for n in (3, 4, 5) for at in range(len(text) - n + 1)
+    ]
     hashes = rows_of(spark.createDataFrame(grams, "part STRING, gram STRING").select(F.hash("part", "gram")))
     buckets = list({value % 64 for (value,) in hashes})
     log_odds = model.bias + model.weights[buckets].sum() / math.sqrt(len(buckets))
-    assert judge_urls(urls(spark, "http://ab.io/XYZ"), model).first().risk == pytest.approx(1 / (1 + math.exp(-log_odds)))
+    judged = judge_urls(urls(spark, "http://ab.io/XYZ"), model).first()
+    assert judged.risk == pytest.approx(1 / (1 + math.exp(-log_odds)))
 
 
 def test_odd_tables(spark):
