@@ -115,7 +115,8 @@ def check_conformance(spark: SparkSession, folder: str, output: str, names: Data
         documents = stage(summarize_documents(chunks))
 
         malformed = _broken({"well_formed": (SCHEMA, "true", "xml_name")})
-        on_documents = documents.selectExpr("xml_name", f"inline(if(well_formed, {_broken(DOCUMENT_RULES)}, {malformed}))")
+        findings = f"inline(if(well_formed, {_broken(DOCUMENT_RULES)}, {malformed}))"
+        on_documents = documents.selectExpr("xml_name", findings)
         on_structure = check_structure(parsed).join(documents.where("well_formed"), "xml_name", "left_semi")
         on_elements = flatten_documents(chunks).each(_check_elements)
         found = union([on_elements, on_documents, derive(on_structure, level=f"'{SCHEMA}'")])

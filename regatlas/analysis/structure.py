@@ -28,7 +28,7 @@ CONTENT_MODELS = {
         description parameters assertions vendorExtensions""",
 }
 # The wrappers that must not be empty. Required leaves are checked with their values, in `conformance`.
-WRAPPED = {"resets": "reset", "memoryMaps": "memoryMap"}
+WRAPPERS = ("resets", "memoryMaps")
 # The values that the standard allows.
 ENUMERATIONS = {
     "access": "read-only write-only read-write writeOnce read-writeOnce",
@@ -62,7 +62,7 @@ def check_structure(chunks: DataFrame) -> DataFrame:
     children, values = (f"regexp_extract_all(content, r'{pattern}')" for pattern in (_ANY_ELEMENT, _forbidden_value()))
     shapes = f"array_distinct(transform(contents, content -> struct({children} AS children, {values} AS forbidden)))"
     shaped = rows.selectExpr("xml_name", "kind", f"inline({shapes})").distinct()
-    placed = derive(shaped, places=f"transform(children, child -> try_element_at({_places()}, concat(kind, '/', child)))")
+    placed = derive(shaped, places=f"transform(children, child -> try_element_at({_places()}, kind || '/' || child))")
 
     child, previous = (f"replace({name}, '{PREFIX}:')" for name in ("child", "get(children, n - 1)"))
     is_late = "places[n].place < get(places, n - 1).place + int(NOT places[n].repeats)"
@@ -71,10 +71,7 @@ def check_structure(chunks: DataFrame) -> DataFrame:
         ("places[n] IS NULL", _finding("'element_is_known'", child)),
         (is_late, _finding(order_rule, f"concat({child}, ' after ', {previous})")),
     ]
-    on_wrapper = [
-        (f"kind = '{kind}' AND NOT array_contains(children, '{PREFIX}:{needed}')", _finding("'wrapper_has_child'", f"'{needed}'"))
-        for kind, needed in WRAPPED.items()
-    ]
+    on_wrapper = [(f"kind IN {WRAPPERS} AND array_size(children) = 0", _finding("'wrapper_has_child'", "'empty'"))]
     on_value = _finding("'value_is_allowed'", r"regexp_replace(value, r'^(\w+)[^>]*>', '$1 ')")
     findings = f"""concat(
         flatten(transform(children, (child, n) -> {those_that_hold(on_child)})),
@@ -91,9 +88,8 @@ def _element(name: str) -> str:
 
 def _forbidden_value() -> str:
     """A pattern for an enumerated element with another value, which captures it from its name to its text."""
-    wrong = (
-        rf"{name}{_ATTRIBUTES}(?:/>|>(?!\s*(?:{'|'.join(values.split())})\s*<)[^<]*)" for name, values in ENUMERATIONS.items()
-    )
+    allowed = {name: "|".join(values.split()) for name, values in ENUMERATIONS.items()}
+    wrong = (rf"{name}{_ATTRIBUTES}(?:/>|>(?!\s*(?:{values})\s*<)[^<]*)" for name, values in allowed.items())
     return f"<{PREFIX}:({'|'.join(wrong)})"
 
 

@@ -155,7 +155,7 @@ def convert_folders_strict(files: DataFrame, output: str) -> DataFrame:
             error_codes="min_by(cause, path) FILTER (WHERE cause IS NOT NULL)",
         )
         folders = judged.join(written, "workbook_id", "left").groupBy("folder").agg(*outcomes)
-        folders = derive(folders, subfolder=f"CASE WHEN exit_status = 0 THEN concat('{release_name}/', {subfolder}) END")
+        folders = derive(folders, subfolder=f"CASE WHEN exit_status = 0 THEN '{release_name}/' || {subfolder} END")
         return Table(spark, f"{output}/folders").replace(folders)
 
 

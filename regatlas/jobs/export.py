@@ -135,7 +135,8 @@ class ResumableExport:
             if self._due.exists():
                 # The file of a workbook that the last list finished is no leftover to be replaced.
                 finished = self._due.read().selectExpr("workbook_id", "xml_name", "true AS finished")
-                due = derive(due.join(finished, ["workbook_id", "xml_name"], "left"), stale_ns="if(finished, NULL, stale_ns)")
+                due = due.join(finished, ["workbook_id", "xml_name"], "left")
+                due = derive(due, stale_ns="if(finished, NULL, stale_ns)")
             self._due.replace(due.select("workbook_id", "xml_name", "stale_ns"))
 
     def _missing(self, due: DataFrame) -> DataFrame:

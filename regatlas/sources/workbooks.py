@@ -101,7 +101,8 @@ def load_store(files: DataFrame, descriptions: bool = False) -> Store:
         return rows.select("workbook_id", "sheet", "row_idx", *HEADERS[role].values(), "description")
 
     failures = records.where("error IS NOT NULL").selectExpr("workbook_id", "error AS read_error")
-    saves = files.selectExpr("file_id AS workbook_id", "path", "modified_at", "arrived_at", *{"locked"} & {*files.columns})
+    facts = (name for name in ("path", "modified_at", "arrived_at", "locked") if name in files.columns)
+    saves = files.selectExpr("file_id AS workbook_id", *facts)
     sheets = records.where("row_idx = 0 AND error IS NULL")
     return Store.of(
         workbooks=saves.join(failures, "workbook_id", "left"),

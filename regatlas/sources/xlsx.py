@@ -103,7 +103,7 @@ class _Archive(zipfile.ZipFile):
         yield b""
 
     def parts(self, member: str, whole: str) -> Iterator[tuple[str, Element]]:
-        """The root's namespace and the elements that each block completes. Those named `whole` are never taken apart."""
+        """The root's namespace and the elements that each block completes. Those named `whole` stay in one piece."""
         builder = TreeBuilder()
         document, parser = builder.start("document", {}), XMLParser(target=builder)
         for block in self.blocks(member):

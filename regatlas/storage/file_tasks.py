@@ -155,7 +155,8 @@ def read_chunks(batches: Batches, folder: str, opening: bytes, cut: bytes) -> Ba
             start, starts = _next_match(file, task["start"], pattern) if task["start"] else (0, None)
             stop, stops = _next_match(file, task["stop"], pattern)
             if start < stop or not task["start"]:
-                found = (match and match[n].decode(errors="replace") for match, n in ((opened, 0), (starts, 1), (stops, 1)))
+                groups = ((opened, 0), (starts, 1), (stops, 1))
+                found = (match and match[group].decode(errors="replace") for match, group in groups)
                 chunks.append(dict(zip(schema.names, (task["name"], *found, start, file.read_at(stop - start, start)))))
                 held += stop - start
         if held >= COPY_BYTES:

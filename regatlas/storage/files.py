@@ -62,7 +62,8 @@ def publish_folders(names: DataFrame, source: str, target: str) -> None:
     """
     spark = names.sparkSession
     Location(spark, target).make_folder()
-    task = partial(file_tasks.publish_folders, source=Location(spark, source).uri(), target=Location(spark, target).uri())
+    source, target = Location(spark, source).uri(), Location(spark, target).uri()
+    task = partial(file_tasks.publish_folders, source=source, target=target)
     names.toDF("name").repartition(task_count(spark), "name").distinct().mapInArrow(task, "name STRING").count()
 
 
@@ -115,8 +116,8 @@ def _join_parts(spark: SparkSession, parts: Sequence[Row], folder: str, staging:
     def run(task: Callable, work: list[dict], **options: str) -> set[str]:
         if not work:
             return set()
-        shares = spark.createDataFrame(pa.Table.from_pylist(work))
-        return {row.name for row in shares.mapInArrow(partial(task, staging=staging, **options), "name STRING").collect()}
+        shares, task = spark.createDataFrame(pa.Table.from_pylist(work)), partial(task, staging=staging, **options)
+        return {row.name for row in shares.mapInArrow(task, "name STRING").collect()}
 
     firsts = [place for place, part in enumerate(parts) if part.name is not None]
     files = [parts[first:end] for first, end in zip(firsts, [*firsts[1:], len(parts)])]

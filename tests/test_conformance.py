@@ -53,7 +53,7 @@ BREACHES = [
     ("schema_location_given", re.sub(' xsi:schemaLocation="[^"]*"', "", SOUND)),
     ("vendor_is_name", SOUND.replace(">example.com<", ">two words<")),
     ("version_is_token", SOUND.replace(">1.0<", "><")),
-    ("resets_precede_bit_width", with_blocks("2</></field>", "2</><resets><reset><value>0</></reset></resets></field>")),
+    ("resets_precede_bit_width", with_blocks(">2</>", ">2</><resets><reset><value>0</></reset></resets>")),
     ("elements_in_order", with_blocks("<addressOffset>0x0</><size>32</>", "<size>32</><addressOffset>0x0</>")),
     ("elements_in_order", with_blocks("<description/>", "<description/><description/>")),
     ("element_is_known", with_blocks("<size>16</>", "<size>16</><colour>red</>")),

@@ -122,10 +122,11 @@ def test_folders_of_any_depth_are_released_and_a_bad_name_fails_its_own(spark, t
     ids=lambda job: job.__name__,
 )
 def test_a_name_that_no_file_can_bear_fails_alone(spark, tmp_path, job):
-    result = job(spark, write_store(tmp_path / "store", ODDLY_NAMED), str(tmp_path))
+    job(spark, write_store(tmp_path / "store", ODDLY_NAMED), str(tmp_path))
     assert list(read_folder(tmp_path / "xml")) == ["sound.xml"]
     if job is not components.resume_export:
-        record = Table(spark, f"{tmp_path}/manifest") if "status" in result.columns else XmlFolder(spark, tmp_path).ledger
+        manifest = Table(spark, f"{tmp_path}/manifest")
+        record = manifest if manifest.exists() else XmlFolder(spark, tmp_path).ledger
         verdicts = dict(rows_of(record.read(), "workbook_id", "error_codes"))
         assert verdicts == {1: None, 2: "unwritable_name", 3: "unwritable_name"}
 

@@ -63,7 +63,10 @@ def test_register_history(spark, saves):
 def test_time_to_repair(spark, saves):
     assert_same_rows(
         collection.time_to_repair(spark, saves).drop("path"),
-        [(98, START + 2 * HOUR, "missing_blocks", 2, 96, 7200), (93, START + 7 * HOUR, "missing_vendor", 1, None, None)],
+        [
+            (98, START + 2 * HOUR, "missing_blocks", 2, 96, 7200),
+            (93, START + 7 * HOUR, "missing_vendor", 1, None, None),
+        ],
     )
 
 
@@ -73,7 +76,9 @@ def test_free_address_ranges(spark, tmp_path):
 
     # They take bytes 4 to 7, 6 to 8 and 30 to 33, and none.
     sheet = [register("0x4", "32"), register("6", "17"), register("0X1E", "32"), register("TBD", "32")]
-    blocks = [("uart", "0", "0x20"), ("uart", "0", "5"), ("memory", "0", "1_000"), ("uart", "0", "4K"), ("full", "0", "4")]
+    blocks = [
+        ("uart", "0", "0x20"), ("uart", "0", "5"), ("memory", "0", "1_000"), ("uart", "0", "4K"), ("full", "0", "4")
+    ]
     store = write_store(tmp_path, [Workbook(1, blocks=blocks, sheets={"uart": sheet, "full": [register("0", "32")]})])
     assert_same_rows(
         quality.free_address_ranges(spark, store).select("block_row", "gap_start", "gap_bytes"),
