@@ -82,18 +82,16 @@ def _with_hits(docs: DataFrame, text: str, name: str, scans: Iterable[Column]) -
 
 
 def _merge_spans(spans: Column) -> Column:
-    """Join the spans of different passes that overlap or touch."""
-
-    def add(merged: Column, span: Column) -> Column:
-        all_but_last, last = F.slice(merged, 1, F.size(merged) - 1), F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", span["end_word"]).withField("end", span["end"])
-        return (
-            F.when(span["end_word"] <= last["end_word"], merged)
-            .when(span["first_word"] <= last["end_word"], F.array_append(all_but_last, longer))
-            .otherwise(F.array_append(merged, span))
-        )
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
+    """Join spans that overlap or touch. With starts and ends sorted apart, a gap is an end before the next start."""
+    starts = F.sort_array(F.transform(spans, lambda span: span.dropFields("end_word", "end")))
+    ends = F.sort_array(F.transform(spans, lambda span: span.dropFields("first_word", "start")))
+    breaks = F.arrays_zip(F.array_prepend(ends, None).alias("left"), starts.alias("right"))
+    gaps = F.filter(breaks, lambda gap: F.coalesce(gap["left"]["end_word"] < gap["right"]["first_word"], F.lit(True)))
+
+    def join(start: Column, end: Column) -> Column:
+        return F.struct(start["first_word"], end["end_word"], start["start"], end["end"])
+
+    return F.zip_with(F.array_compact(gaps["right"]), F.array_compact(gaps["left"]), join).cast(_SPANS)
 
 
 class _Matcher:
