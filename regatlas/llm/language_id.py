@@ -35,7 +35,8 @@ def train_dictionaries(
     references cost least. Counting distinct texts keeps copies, junk and wrong labels from filling it.
     Rows with a null language or without a letter teach nothing.
     """
-    labelled = docs.select(F.col(language).cast("string").alias("lang"), valid_text(text).alias("text")).dropna()
+    labelled = docs.select(F.col(language).cast("string").alias("lang"), valid_text(text).alias("text"))
+    labelled = labelled.where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language} has more than {MAX_LANGUAGES} values")
