@@ -27,7 +27,7 @@ class Table:
         self.path = str(path)
 
     def exists(self) -> bool:
-        return Location(self.spark, f"{self.path}/_commits").exists()
+        return bool(Location(self.spark, f"{self.path}/_commits").names())
 
     def read(self) -> DataFrame:
         """The current rows. The frame lasts until the table is replaced."""
@@ -92,7 +92,7 @@ class LogTable:
     def live_commits(self) -> list[Commit]:
         """The commits that count, oldest first. No other one, nor its marker, is needed again."""
         live = []
-        for marker in sorted(Location(self.spark, f"{self.path}/_commits").names()):
+        for marker in sorted(Location(self.spark, f"{self.path}/_log/_commits").names()):
             commit = Commit(*map(int, marker.split(".")))
             live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
         return live
@@ -116,7 +116,7 @@ class LogTable:
             dealt = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
             dealt.write.partitionBy("bucket").parquet(self._folder(number))
         marker = f"{number:012d}.{number if since is None else since}.{buckets}"
-        Location(self.spark, f"{self.path}/_commits/{marker}").make_marker()
+        Location(self.spark, f"{self.path}/_log/_commits/{marker}").make_marker()
 
     def _rows(self, commits: Sequence[Commit], buckets: Collection[int]) -> DataFrame:
         """What the commits hold in some buckets, with the `commit` of each row."""

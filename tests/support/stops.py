@@ -30,7 +30,7 @@ def _stop_at_commit(table: str, nth: int, committed: bool):
     make_marker, commits = Location.make_marker, count(1)
 
     def fail(marker: Location) -> None:
-        due = f"/{table}/_commits/" in marker.uri() and next(commits) == nth
+        due = f"/{table}/_commits/" in marker.uri().replace("/_log/", "/") and next(commits) == nth
         if committed or not due:
             make_marker(marker)
         if due:
