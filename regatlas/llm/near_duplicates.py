@@ -4,30 +4,26 @@ Equal texts are one node. Nodes whose signatures agree in a whole band share a b
 
 1. Every node is compared with the most central node of each of its buckets. This joins up a group of any size
    with about one comparison per member.
-2. Buckets that still span several components are cut into tiles of bounded size. There the remaining pairs are
-   screened by their signatures, and the plausible ones compared. Pairs inside one component are never formed.
+2. Buckets that still span several components are compared in full by `shingle_tiles`, which never forms the pairs
+   inside their largest component.
 
-So no bucket is capped, and the classes are those that verifying every candidate pair would give.
+So no bucket is capped, and no link is lost that verifying every candidate pair would give.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regatlas.llm.frames import broadcast_if_few, fingerprint, label_classes, unused_name, valid_text
-from regatlas.llm.probminhash import probability_jaccard, signatures, weighted_shingles
-from regatlas.llm.tasks import map_groups, map_texts
+from regatlas.llm.probminhash import signatures, weighted_shingles
+from regatlas.llm.shingle_tiles import CORE, PLAIN, Verifier
+from regatlas.llm.tasks import map_texts
 from regatlas.operators.graphs import connected_components, relabel
 from regatlas.operators.joins import lookup
 from regatlas.storage.scratch import stage
 
-BLOCK_TEXT_BYTES = 1 << 23
-# A pair is screened out only if its signatures fall this many standard deviations short of the threshold.
-SCREEN_DEVIATIONS = 5
+BLOCK_TEXT_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -41,17 +37,12 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     band_registers: int = 5
-    block_texts: int = 256
+    block_texts: int = 2048
 
     @property
     def registers(self) -> int:
         return self.bands * self.band_registers
 
-    @property
-    def least_agreement(self) -> float:
-        expected = self.registers * self.threshold
-        return expected - SCREEN_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
-
 
 def near_duplicate_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
@@ -97,122 +88,61 @@ def _classify(docs: DataFrame, key: str, text: str, similarity: Similarity) -> D
 
     texts = docs.select(F.col(key).alias("id"), valid_text(text).alias("text"))
     texts = texts.withColumn("node", fingerprint(F.col("text")))
+    # As decimals, loads add up to the same number of blocks in any order.
     load = F.greatest(F.octet_length("text") / BLOCK_TEXT_BYTES, F.lit(1 / similarity.block_texts))
+    load = load.cast("decimal(12, 8)")
     signature = map_texts("text", "signature binary", sign)["signature"]
     sketches = stage(texts.select("id", "node", load.alias("load"), signature.alias("signature")))
 
-    members = stage(_shared_buckets(sketches, similarity))
-    wanted = stage(members.select("node").distinct())
-    suspects = lookup(texts.drop("id"), broadcast_if_few(wanted, wanted.count()), "node", "left_semi")
-    suspects = stage(suspects.dropDuplicates(["node"]))
+    suspects = stage(_suspects(sketches, similarity))
+    wanted = lookup(texts.drop("id"), broadcast_if_few(suspects.select("node"), suspects.count()), "node", "left_semi")
+    verifier = Verifier(stage(wanted.dropDuplicates(["node"])), similarity.threshold, similarity.shingle_words)
 
-    links = stage(_verify(_central_pairs(members), suspects, similarity))
-    tiles = _open_tiles(relabel(members.withColumn("label", F.col("node")), connected_components(links), "label"))
-    links = links.union(_verify(_screen(tiles, sketches, similarity), suspects, similarity))
+    links = stage(verifier.link_tiles(_central_tiles(suspects)))
+    labelled = relabel(suspects.withColumn("label", F.col("node")), connected_components(links), "label")
+    links = links.union(verifier.link_groups(stage(_open_groups(labelled, similarity))))
 
     classes = label_classes(sketches.select("id", "node"), links)
     return classes.withColumn("kept", F.expr("id <=> leader.id AND node = leader.node"))
 
 
-def _shared_buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows `(node, load, band, bucket, size)` for the buckets that hold two nodes or more."""
+def _suspects(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that has company in some bucket, with its `load` and the `bucket` and `size` of those `shared`."""
     width = 2 * similarity.band_registers
     starts = range(1, similarity.bands * width, width)
     buckets = (F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts)
     nodes = sketches.drop("id").dropna().distinct()
-    members = nodes.select("node", "load", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    members = nodes.select("node", "load", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return lookup(members, sizes, "bucket")
+    shared = F.collect_list(F.struct("bucket", "size")).alias("shared")
+    return lookup(members, sizes, "bucket").groupBy("node", "load").agg(shared)
 
 
-def _central_pairs(members: DataFrame) -> DataFrame:
+def _central_tiles(suspects: DataFrame) -> DataFrame:
     """One tile per node, with the pivots of its buckets. A pivot is the member whose buckets are fullest overall."""
-    company = members.groupBy("node").agg(F.sum("size").alias("company"), F.collect_list("bucket").alias("buckets"))
-    pivots = (
-        company.select("node", "company", F.explode("buckets").alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
-    )
+    company = "aggregate(shared.size, 0L, (total, size) -> total + size) AS company"
+    members = suspects.selectExpr("node", "shared", company).selectExpr("node", "company", "inline(shared)")
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
     paired = lookup(members, pivots, "bucket").where("node <> pivot")
     tiles = paired.groupBy(F.col("node").alias("tile")).agg(F.collect_set("pivot").alias("pivots"))
-    return tiles.select("tile", "pivots", F.explode(F.array_append("pivots", F.col("tile"))).alias("node")).selectExpr(
-        "tile", "node", "node AS label", "if(node = tile, pivots, array()) AS partners"
-    )
+    nodes = tiles.selectExpr("tile", "explode(array_append(pivots, tile)) AS node")
+    return nodes.selectExpr("tile", "if(node = tile, -1, 1) AS side", "node", "node AS label")
 
 
-def _open_tiles(members: DataFrame) -> DataFrame:
-    """Rows `(tile, side, band, node, label)` that bring together any two differently labelled nodes of a bucket.
+def _open_groups(labelled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the buckets that hold several labels, of which the commonest is the bucket's core.
 
-    A bucket's largest component is its core. Core and outsiders are each dealt into blocks of load one, and only
-    pairs of blocks with an outsider block become tiles. Buckets of two were settled by their pivot.
+    A group of near copies fills much the same bucket in every band. So the buckets of one core become one group,
+    unless it would have more pairs than they have, as along a chain. Buckets of two were settled by their pivot.
     """
-    members = stage(members.where("size > 2"))
-    components = members.groupBy("bucket", "label").agg(F.sum(F.col("load").cast("decimal(20, 9)")).alias("load"))
-    core = F.max(F.struct("load", "label"))
-    buckets = components.groupBy("bucket").agg(
-        core["label"].alias("core"),
-        F.ceil(core["load"]).cast("long").alias("core_blocks"),
-        F.ceil(F.sum("load") - core["load"]).cast("long").alias("outer_blocks"),
-    )
-    dealt = lookup(members, buckets.where("outer_blocks > 0"), "bucket").selectExpr(
-        "bucket",
-        "band",
-        "node",
-        "label",
-        "if(label = core, outer_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), outer_blocks)) AS own",
-        "explode(sequence(0, outer_blocks - 1 + if(label = core, 0, core_blocks))) AS other",
+    members = labelled.selectExpr("node", "load", "label", "inline(shared)").where("size > 2")
+    labels = members.groupBy("bucket", "label").count().groupBy("bucket")
+    buckets = labels.agg(F.max(F.struct("count", "label"))["label"].alias("core"), F.count("*").alias("n_labels"))
+    by_core = lookup(members, buckets.where("n_labels > 1"), "bucket").groupBy("core", "node", "label", "load")
+    by_core = by_core.agg(F.collect_list("bucket").alias("buckets"), F.sum(F.col("size") * 1.0).alias("mates"))
+    merges = F.count("*") <= F.greatest(F.avg("mates"), F.lit(similarity.block_texts))
+    return lookup(by_core, by_core.groupBy("core").agg(merges.alias("merges")), "core").selectExpr(
+        "explode(if(merges, array(xxhash64(core)), buckets)) AS group",
+        *("node", "label", "load"),
+        f"if(label = core, {CORE}, {PLAIN}) AS kind",
     )
-    tile = fingerprint(F.array("bucket", F.least("own", "other"), F.greatest("own", "other")))
-    return dealt.select(tile.alias("tile"), F.expr("sign(own - other) AS side"), "band", "node", "label")
-
-
-def _screen(tiles: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the nodes of each tile that are in a plausible pair. A pair counts in the first band that it shares."""
-
-    def screen(records: Iterator[dict]) -> Iterator[dict]:
-        nodes = list(records)
-        registers = np.frombuffer(b"".join(node["signature"] for node in nodes), "<u2").reshape(len(nodes), -1)
-        labels = np.unique([node["label"] for node in nodes], return_inverse=True)[1]
-        left_side = sum(node["side"] < 0 for node in nodes)
-        partners = {}
-        for one in range(len(nodes) if nodes[0]["side"] == 0 else left_side):
-            first = max(left_side, one + 1)
-            others = first + np.flatnonzero(labels[first:] != labels[one])
-            others = others[(registers[others] == registers[one]).sum(axis=1) >= similarity.least_agreement]
-            bands = (registers[others] == registers[one]).reshape(-1, similarity.bands, similarity.band_registers)
-            for other in others[bands.all(axis=2).argmax(axis=1) == nodes[one]["band"]].tolist():
-                partners.setdefault(one, []).append(nodes[other]["node"])
-                partners.setdefault(other, [])
-        return (nodes[one] | {"partners": found} for one, found in partners.items())
-
-    signed = tiles.join(sketches.select("node", "signature").distinct(), "node")
-    schema = "tile binary, node binary, label binary, partners array<binary>"
-    return map_groups(signed, "tile", schema, screen, order=["side"])
-
-
-def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links `(src, dst)` between nodes and partners that are similar, unless their tile has connected them already."""
-
-    def verify(records: Iterator[dict]) -> Iterator[dict]:
-        nodes = {node["node"]: node for node in records}
-        sets = {name: weighted_shingles(node.pop("text"), similarity.shingle_words) for name, node in nodes.items()}
-        merged_into = {}
-
-        def component(name: bytes) -> bytes:
-            label = nodes[name]["label"]
-            while label in merged_into:
-                label = merged_into[label]
-            nodes[name]["label"] = label
-            return label
-
-        for name, node in nodes.items():
-            for partner in node["partners"]:
-                if component(name) == component(partner):
-                    continue
-                # Rounding must not lose a pair that is exactly at the threshold.
-                if probability_jaccard(sets[name], sets[partner]) >= similarity.threshold - 1e-9:
-                    merged_into[component(partner)] = component(name)
-                    yield {"src": name, "dst": partner}
-
-    with_texts = lookup(tiles, texts.withColumn("text", F.col("text").cast("binary")), "node")
-    return map_groups(with_texts, "tile", "src binary, dst binary", verify)

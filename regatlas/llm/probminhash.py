@@ -9,6 +9,8 @@ import numpy as np
 
 from regatlas.llm.words import hash_shingles, hash_words, scramble, split_words
 
+MATRIX_CELLS = 1 << 22
+
 _STREAM_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,6 +43,31 @@ def probability_jaccard(left: WeightedSet, right: WeightedSet) -> float:
     return float((1 / (from_left / x + from_right / y)).sum())
 
 
+def similarity_bound(left_share, right_share):
+    """The most that two sets can be similar if these shares of their weights lie on common elements.
+
+    With equal weights it is the similarity itself. The shares are positive numbers, arrays or columns.
+    """
+    return left_share * right_share / (left_share + right_share - left_share * right_share)
+
+
+def share_matrix(sets: list[WeightedSet]) -> np.ndarray:
+    """A row for each set, with the share of its weight on each element that several of the sets hold.
+
+    Beyond `MATRIX_CELLS` the rarer elements share columns, which can only overstate what two sets have in common.
+    """
+    elements = np.concatenate([one.elements for one in sets])
+    shares = np.concatenate([one.weights / one.weights.sum() for one in sets])
+    rows = np.repeat(np.arange(len(sets)), [len(one.elements) for one in sets])
+    _, numbers, holders = np.unique(elements, return_inverse=True, return_counts=True)
+    is_common = holders[numbers] > 1
+    ranks = np.argsort(np.argsort(-holders, kind="stable"))[numbers[is_common]]
+    width = max(min(np.count_nonzero(holders > 1), MATRIX_CELLS // len(sets)), 2)
+    columns = np.where(ranks < width, ranks, width - 1 - ranks % (width // 2))
+    cells = np.bincount(rows[is_common] * width + columns, shares[is_common], len(sets) * width)
+    return cells.reshape(-1, width)
+
+
 def signatures(sets: list[WeightedSet], registers: int) -> np.ndarray:
     """A row of `registers` elements for each set. Two rows agree in a register with the sets' similarity as chance.
 

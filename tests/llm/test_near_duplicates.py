@@ -9,9 +9,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from regatlas.llm import frames, queries
+from regatlas.llm import frames, probminhash, queries, shingle_tiles
 from regatlas.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from regatlas.llm.probminhash import WeightedSet, probability_jaccard, signatures
+from regatlas.llm.probminhash import WeightedSet, probability_jaccard, share_matrix, signatures, similarity_bound
 from regatlas.llm.words import scramble
 from tests.llm.support import documents, edited, lowest_connected, prose, with_columns
 from tests.support.frames import assert_same_rows, rows_of
@@ -61,6 +61,17 @@ def test_a_signature_depends_neither_on_scale_nor_on_the_other_sets():
     assert set(together[0]) == {0} and set(together[1]) == set(others[1].elements)
 
 
+@pytest.mark.parametrize("cells", [1 << 22, 200])
+def test_the_bound_from_common_shares_is_never_too_low(monkeypatch, cells):
+    monkeypatch.setattr(probminhash, "MATRIX_CELLS", cells)
+    chance = random.Random(2)
+    sets = [as_set({n: chance.choice([1, 1, 5]) for n in chance.sample(range(40), 25)}) for _ in range(20)]
+    shares = share_matrix(sets)
+    common = shares @ (shares > 0).T
+    for a, b in combinations(range(len(sets)), 2):
+        assert probability_jaccard(sets[a], sets[b]) <= similarity_bound(common[a, b], common[b, a]) + 1e-6
+
+
 @pytest.mark.parametrize(("block_texts", "max_broadcast_rows"), [(256, 1000), (8, 0)])
 def test_classes_equal_brute_force_where_many_pairs_lie_near_the_threshold(
     spark, monkeypatch, block_texts, max_broadcast_rows
@@ -78,6 +89,23 @@ def test_classes_equal_brute_force_where_many_pairs_lie_near_the_threshold(
     assert_same_rows(found, [(n, label, sizes[label], n == label) for n, label in enumerate(expected)])
 
 
+def test_a_crowd_of_filled_in_templates_is_thinned_out_without_losing_a_link(spark, monkeypatch):
+    template, tile_rows, deal = prose(0, 120), [], shingle_tiles._deal
+    texts = [f"{template} {prose(seed, 18 + seed % 20, 'br')}" for seed in range(300)]
+    texts += [edited(texts[19], [130]), *(f"{texts[39]} and {word}" for word in ("more", "less"))]
+    monkeypatch.setattr(
+        shingle_tiles, "_deal", lambda members: tile_rows.append(deal(members).count()) or deal(members)
+    )
+
+    for more in ([], [template]):
+        expected = brute_force_classes(texts + more)
+        found = near_duplicate_classes(documents(spark, texts + more), similarity=Similarity(block_texts=8))
+        assert_same_rows(found.select("doc_id", "class_id"), enumerate(expected))
+        assert expected[-3:] == ([39, 39, 0] if more else [19, 39, 39])
+    # All pairs of the crowd's 38 blocks would take over 11,000 rows.
+    assert max(tile_rows) < 3_000
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     short, long = " ".join(f"w{n}" for n in range(54)), prose(3, 100_000)
     same_start = " ".join(long.split()[:50_000]) + " " + prose(4, 50_000)
