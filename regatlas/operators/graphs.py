@@ -61,7 +61,8 @@ def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     def rank(node: str) -> str:
         return f"xxhash64({node}, {seed})"
 
-    shares = edges.selectExpr("src", "dst", rank("src"), rank("dst")).repartition(tasks, "src", "dst")
+    shares = edges.selectExpr("src", "dst", rank("src"), rank("dst"))
+    shares = shares.repartition(tasks, "src", "dst") if tasks > 1 else shares.coalesce(1)
     met = shares.mapInArrow(_label_share, edges.selectExpr("src AS node", "dst AS component").schema)
     return met.groupBy("node").agg(*named(component=f"min_by(component, {rank('component')})"))
 
