@@ -58,6 +58,19 @@ def test_only_the_needed_columns_are_read(spark, sample_store):
     assert re.findall(r"(\w+)#", scanned) == ["workbook_id", "sheet", "row_idx", "addr", "reg", "width"]
 
 
+@pytest.mark.parametrize(("job", "expected"), [(components.render_xml, 3), (components.export_components, 4)])
+def test_jobs_scan_the_register_rows_only_a_few_times(spark, sample_store, monkeypatch, job, expected):
+    scans, rows = spark.sparkContext.accumulator(0), read_table(spark, sample_store, "register_rows")
+
+    def counted(batches):
+        scans.add(1)
+        return batches
+
+    monkeypatch.setattr(Store, "register_rows", rows.coalesce(1).mapInArrow(counted, rows.schema).repartition(2))
+    job(spark, sample_store).collect()
+    assert scans.value == expected
+
+
 def test_registers_join_their_blocks_without_moving_again(spark, sample_store):
     plan = plan_of(components.attach_registers(spark, sample_store))
     assert plan.count("REPARTITION_BY_COL") == 1 and "BroadcastExchange" not in plan
