@@ -7,12 +7,17 @@ the tokenizer splits it further, so the ids are those of the whole text.
 
 import os
 import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from regatlas.llm.tasks import blocks
+
+STRETCH_BYTES = 1 << 18
 KEY_BYTES = 24
 CACHE_BITS = 21
 CACHED_IDS = 1 << 23
@@ -28,6 +33,7 @@ _BYTES_OF_KIND = {
 _KINDS = bytes(
     sum(kind for kind, pattern in _BYTES_OF_KIND.items() if re.match(pattern, bytes([code]))) for code in range(256)
 )
+_WORD_START = re.compile(_BYTES_OF_KIND[_SPACE] + _BYTES_OF_KIND[_VISIBLE])
 # Row n fills a key from byte n on with FF, which no UTF-8 text holds.
 _PADDING = np.triu(np.full((KEY_BYTES + 1, KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -49,7 +55,7 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Pretokens:
-    """Stretches of `data`, each with its padded bytes as a key."""
+    """Slices of `data`, each with its padded bytes as a key."""
 
     data: bytes
     starts: np.ndarray
@@ -63,6 +69,20 @@ class Pretokens:
         return [self.data[start : start + size] for start, size in zip(self.starts.tolist(), self.sizes.tolist())]
 
 
+def by_stretches(function: Callable[[list[bytes]], Iterable], texts: list[bytes]) -> Iterator[list]:
+    """For each text, what `function` gives for its stretches of whole words. So no text needs much memory at once."""
+
+    def stretches(text: bytes) -> list[bytes]:
+        cuts = [0]
+        while word := _WORD_START.search(text, cuts[-1] + STRETCH_BYTES):
+            cuts.append(word.start())
+        return [text[start:end] for start, end in zip(cuts, [*cuts[1:], None])]
+
+    cut = list(map(stretches, texts))
+    results = chain.from_iterable(map(function, blocks(chain.from_iterable(cut), len)))
+    return (list(islice(results, len(parts))) for parts in cut)
+
+
 def split_texts(texts: list[bytes]) -> tuple[Pretokens, np.ndarray]:
     """The pre-tokens of all texts in order, and the bounds between those of one text and the next."""
     data = b"".join(texts)
@@ -77,7 +97,7 @@ def split_texts(texts: list[bytes]) -> tuple[Pretokens, np.ndarray]:
 
 
 def cut_at(data: bytes, cuts: np.ndarray) -> Pretokens:
-    """The stretches between consecutive byte positions."""
+    """The slices between consecutive byte positions."""
     starts, sizes = cuts[:-1], np.diff(cuts)
     windows = np.ndarray(len(data) + 1, f"V{KEY_BYTES}", data + bytes(KEY_BYTES), strides=1)
     keys = windows[starts].view(np.uint64).reshape(-1, KEY_BYTES // 8)
@@ -129,16 +149,19 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each text."""
+        return list(map(np.concatenate, by_stretches(self._encode_block, texts)))
+
+    def count(self, pretokens: Pretokens) -> np.ndarray:
+        """The number of tokens in each pre-token."""
+        return self._locate(pretokens)[:, 1]
+
+    def _encode_block(self, texts: list[bytes]) -> list[np.ndarray]:
         pretokens, bounds = split_texts(texts)
         starts, counts = self._locate(pretokens).T
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self._ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
         return np.split(ids, ends[bounds[1:]])[:-1]
 
-    def count(self, pretokens: Pretokens) -> np.ndarray:
-        """The number of tokens in each pre-token."""
-        return self._locate(pretokens)[:, 1]
-
     def _clear(self) -> None:
         self._spans = HashTable.empty(self._cache_bits, np.dtype((np.int32, 2)))
         self._ids = np.empty(self._cached_ids, "<u4")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regatlas.llm.frames import bounded_sample, unpack, valid_text
-from regatlas.llm.pretokens import KEY_BYTES, Encoder, HashTable, cut_at, split_texts
+from regatlas.llm.pretokens import KEY_BYTES, Encoder, HashTable, by_stretches, cut_at, split_texts
 from regatlas.llm.tasks import PerWorker, blocks, map_records, map_texts
 
 SAMPLED_TEXT_BYTES = 1 << 14
@@ -56,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", frequent:
     first_tier = PerWorker(docs.sparkSession, HashTable, table.keys, table.values)
     second_tier = PerWorker(docs.sparkSession, Encoder, tokenizer)
 
-    def count(texts: list[bytes]) -> Iterator[tuple]:
+    def count_block(texts: list[bytes]) -> Iterator[tuple]:
         pretokens, bounds = split_texts(texts)
         known, missed = first_tier.get().get(pretokens)
         lengths = known.astype(np.int64)
@@ -65,4 +65,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", frequent:
         hits_before = bounds - np.searchsorted(missed, bounds)
         return zip(*np.diff([tokens_before, bounds, hits_before]).tolist())
 
+    def count(texts: list[bytes]) -> Iterator[tuple]:
+        return (tuple(map(sum, zip(*counts))) for counts in by_stretches(count_block, texts))
+
     return unpack(docs, map_texts(text, "n_tokens long, n_pretokens long, table_hits long", count))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from regatlas.llm import queries
+from regatlas.llm import pretokens, queries
 from regatlas.llm.pretokens import Encoder, HashTable, read_tokenizer
 from regatlas.llm.token_counts import count_tokens, frequent_lengths
 from tests.llm.support import AWKWARD_TEXTS, documents, library_tokenizer, prose, with_columns
@@ -39,6 +39,13 @@ def test_any_texts_encode_as_in_the_library(cramped_encoder, texts):
     assert found == [cramped_encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_texts_encode_the_same_in_stretches(cramped_encoder, monkeypatch):
+    monkeypatch.setattr(pretokens, "STRETCH_BYTES", 5)
+    texts = [text or "" for text in AWKWARD_TEXTS]
+    found = [ids.tolist() for ids in cramped_encoder.encode([text.encode() for text in texts])]
+    assert found == [cramped_encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_counts_are_exact_whatever_the_table_holds(spark, name):
     texts = [*AWKWARD_TEXTS, prose(0, 300), prose(1, 100_000, "ру")]
     docs, definition = documents(spark, texts), read_tokenizer(name)
