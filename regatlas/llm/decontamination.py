@@ -40,6 +40,8 @@ def find_contamination(
     A shorter one is a window as a whole; a null or wordless one has none. A span gives its words and its characters
     from 0, end excluded. `items` are the distinct keys as sorted strings, a null key being the empty one.
     A text is contaminated if it has a hit and at least `min_percent` of its words are hit. Each row is judged alone.
+    A null or empty text has no words, and one of any length is read whole. An empty frame stays empty, and results
+    replace columns of their names.
 
     The automaton takes some 40 bytes of each worker's memory per benchmark byte. A benchmark of more than
     `automaton_bytes` is dealt into parts of about that size. Each reads the corpus once, for the same result.

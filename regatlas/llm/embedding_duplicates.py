@@ -75,7 +75,7 @@ def embedding_duplicates(
     Rows are linked if their cosine in double precision is at least `threshold`. A component is all that links
     connect; its id is its lowest key, whose rows are kept. Null keys rank last. Equal vectors are linked, those of
     repeated rows too. Vectors that are null, empty or zero, or hold a null or non-finite number, link with
-    nothing, and vectors of different lengths don't link with each other.
+    nothing, and vectors of different lengths don't link with each other. No other column is read; no rows give none.
 
     A task holds two blocks of up to about `block_values` numbers. The axes are fitted on `sample_vectors` vectors;
     they decide how early comparisons stop, never the result.

@@ -62,6 +62,7 @@ def identify_languages(
     text is rejected. A tie names the first language in alphabetical order. A text that is null or has no letter
     is `und` with score 0, and rejected. With fewer than two dictionaries nothing else is rejected, and with
     none every text is `und`. Each row is judged alone, without a shuffle.
+    Texts of any length are read whole, an empty frame stays empty, and results replace columns of their names.
     """
     classifier = PerWorker(docs.sparkSession, _Classifier, dictionaries)
 

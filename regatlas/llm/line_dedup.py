@@ -35,6 +35,7 @@ def remove_repeated_chunks(
     The first occurrence is the one with the lowest `key`, null first, and then the earliest in its text. Rows
     equal in key and text are one document, edited alike. Every row is returned: a null or empty text as it was,
     a text that lost all its lines as an empty one.
+    Texts of any length are read whole, an empty frame stays empty, and results replace columns of their names.
     """
     document = F.struct(F.col(key).alias("id"), F.xxhash64(valid_text(text)).alias("version"))
     lines = F.split(valid_text(text), "\n")

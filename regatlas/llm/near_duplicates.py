@@ -53,6 +53,7 @@ def near_duplicate_classes(
     is all that links connect, and its id is its lowest key, whose row is kept. Null keys rank last. Texts without
     words are linked to equal texts only. Rows equal in key and text get equal results; of different texts under
     one key in one class, one is kept.
+    A null text is an empty one, and one of any length is read whole. No other column is read; no rows give none.
     """
     return _classify(docs, key, text, similarity).select(
         F.col("id").alias(key), F.col("leader.id").alias("class_id"), "class_size", "kept"

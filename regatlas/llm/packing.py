@@ -68,7 +68,7 @@ def cut_pieces(examples: DataFrame, tokenizer: str, limits: Limits = Limits(), e
 
     A piece has its `example_id`, its `start` and `length` among the `example_tokens`, its number of `loss_tokens`,
     its `ids` as little-endian 32-bit numbers, their `ids_crc32` and a `loss_mask` of one byte per id. Every id lies
-    in one piece.
+    in one piece, however long the text. An empty turn is just its `end_id`, and no other column is read.
     """
     encoder = PerWorker(examples.sparkSession, Encoder, tokenizer)
     end = np.array([end_id], "<u4")
@@ -102,6 +102,7 @@ def pack_pieces(
     The `expected` number of pieces sets the number of pools; without it the pieces are counted. Sequence ids are
     unique but not consecutive, and the same under any partitioning. Pieces with a null `example_id` and repeated
     pieces are packed like any other. Of pieces that fit equally well, the one with the lowest id goes first.
+    An empty frame stays empty, and results replace columns of their names.
     """
     pools = max(math.ceil((pieces.count() if expected is None else expected) / pool_pieces), 1)
     capacity = np.array([limits.tokens, limits.segments, limits.loss_tokens])

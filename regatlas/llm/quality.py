@@ -82,7 +82,10 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") -> DataFrame:
-    """Add `score`, the probability that a text is good. Each row is scored alone, an empty or null text too."""
+    """Add `score`, the probability that a text is good. Each row is scored alone, an empty or null text too.
+
+    Texts of any length are read whole, an empty frame stays empty, and results replace columns of their names.
+    """
 
     def score(texts: list[bytes]) -> list[tuple]:
         return [(chance,) for chance in model.probabilities(np.array([text_features(one) for one in texts])).tolist()]

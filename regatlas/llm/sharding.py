@@ -64,6 +64,7 @@ def assign_shards(
     No task sees a whole shard. Shards are cut into ranges of hashes, which are counted first and then numbered
     independently. If many rows may share a key, null included, name columns that `tell_apart` those rows, which
     spreads them too. Rows that agree in all of these take consecutive slots in any order.
+    Other columns pass unread, unless they are named `shard` or `slot` and so replaced. An empty frame stays empty.
     """
     draw = uniform(key, *tell_apart)
     ranges = max(min(RANGES_PER_TASK * task_count(rows.sparkSession), MAX_BROADCAST_ROWS) // len(tree), 1)

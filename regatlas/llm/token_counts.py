@@ -51,6 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", frequent:
 
     `table_hits` tells how many of the `n_pretokens` the `frequent` table knew; by default it is built from `docs`.
     A null or empty text has no tokens. Each row is counted alone, repeated rows included.
+    Texts of any length are read whole, an empty frame stays empty, and results replace columns of their names.
     """
     table = frequent or frequent_lengths(docs, tokenizer, text)
     first_tier = PerWorker(docs.sparkSession, HashTable, table.keys, table.values)

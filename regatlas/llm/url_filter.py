@@ -89,6 +89,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of equally long ones a blocking one. Without a rule, a risk over
     `max_risk` blocks. Each row is judged alone, so repeated rows get equal verdicts.
+    A null or empty URL has an empty host and path, and one of any length is read whole. An empty frame stays empty,
+    and results replace columns of their names.
     """
     host, path = F.col("host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: (len(rule.name), rule.verdict, rule.name), reverse=True)
