@@ -12,6 +12,7 @@ So no bucket is capped, and no link is lost that verifying every candidate pair
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from regatlas.llm.frames import broadcast_if_few, fingerprint, label_classes, un
 from regatlas.llm.probminhash import signatures, weighted_shingles
 from regatlas.llm.shingle_tiles import CORE, PLAIN, Verifier
 from regatlas.llm.tasks import map_texts
+from regatlas.llm.words import scramble
 from regatlas.operators.graphs import connected_components, relabel
 from regatlas.operators.joins import lookup
 from regatlas.storage.scratch import stage
@@ -84,7 +86,9 @@ def drop_near_duplicates(
 def _classify(docs: DataFrame, key: str, text: str, similarity: Similarity) -> DataFrame:
     def sign(texts: list[bytes]) -> list[tuple]:
         sets = [weighted_shingles(one, similarity.shingle_words) for one in texts]
-        rows = signatures(sets, similarity.registers).astype("<u2")
+        # Each register keeps other bits of its element, or texts of one shingle would differ in sixteen bits only.
+        salts = np.arange(similarity.registers, dtype=np.uint64)
+        rows = scramble(signatures(sets, similarity.registers) + salts).astype("<u2")
         return [(row.tobytes() if len(one.elements) else None,) for row, one in zip(rows, sets)]
 
     texts = docs.select(F.col(key).alias("id"), valid_text(text).alias("text"))

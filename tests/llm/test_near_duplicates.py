@@ -129,6 +129,12 @@ def test_one_row_of_each_class_stays_in_odd_tables(spark):
     assert_same_rows(drop_near_duplicates(docs), [(*row, "row", "node", "id", "kept") for row in kept])
 
 
+def test_unrelated_texts_of_one_shingle_share_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(shingle_tiles, "spanning_links", None)
+    words = spark.range(3_000).selectExpr("id AS doc_id", "'word' || id AS text")
+    assert near_duplicate_classes(words).where("kept").count() == 3_000
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
