@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regatlas.operators.graphs import connected_components, relabel
 from regatlas.operators.joins import lookup
 
+BROADCAST_ROWS_SETTING = "spark.regatlas.maxBroadcastRows"
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -55,7 +56,8 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Spare the texts a shuffle if the other side of a join holds a small `count` of short records."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    return F.broadcast(rows) if count <= limit else rows
 
 
 def label_classes(rows: DataFrame, links: DataFrame) -> DataFrame:

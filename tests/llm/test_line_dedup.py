@@ -5,9 +5,10 @@ import random
 from pyspark.sql import functions as F
 
 from regatlas.llm import queries
+from regatlas.llm.frames import BROADCAST_ROWS_SETTING
 from regatlas.llm.line_dedup import remove_repeated_chunks
 from tests.llm.support import documents, prose, with_columns
-from tests.support.frames import assert_same_rows, rows_of
+from tests.support.frames import assert_same_rows, plan_of, rows_of, setting
 
 
 def lines(first, count):
@@ -49,6 +50,18 @@ def test_chunks_with_colliding_hashes_are_compared_by_their_bytes(spark, monkeyp
     assert cleaned(spark, lines(0, 3), lines(10, 3), lines(0, 3)) == [lines(0, 3), lines(10, 3), [""]]
 
 
+def test_the_texts_stay_where_they_are_unless_the_cuts_are_too_many_to_broadcast(spark):
+    docs = documents(spark, ["\n".join(lines(0, 5) + lines(n, 2)) for n in (10, 20, 30)], ids=[None, 1, 2])
+    results = []
+    for limit in (1000, 0):
+        with setting(spark, {BROADCAST_ROWS_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            edited = remove_repeated_chunks(docs)
+            assert ("SortMergeJoin" in plan_of(edited)) == (limit == 0)
+            results.append(rows_of(edited, "doc_id", "text", "removed_lines"))
+    assert [removed for *_, removed in results[0]] == [0, 5, 5]
+    assert_same_rows(*results)
+
+
 def test_every_cut_has_an_earlier_twin_that_stays(spark):
     chance, stock = random.Random(3), lines(0, 40) + ["", " "]
 
