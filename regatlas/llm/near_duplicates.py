@@ -129,9 +129,9 @@ def _central_tiles(suspects: DataFrame) -> DataFrame:
     members = suspects.selectExpr("node", "shared", company).selectExpr("node", "company", "inline(shared)")
     pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
     paired = lookup(members, pivots, "bucket").where("node <> pivot")
-    tiles = paired.groupBy(F.col("node").alias("tile")).agg(F.collect_set("pivot").alias("pivots"))
-    nodes = tiles.selectExpr("tile", "explode(array_append(pivots, tile)) AS node")
-    return nodes.selectExpr("tile", "if(node = tile, -1, 1) AS side", "node", "node AS label")
+    tiles = paired.groupBy(F.col("node").alias("own")).agg(F.collect_set("pivot").alias("pivots"))
+    nodes = tiles.selectExpr("own", "explode(array_append(pivots, own)) AS node")
+    return nodes.selectExpr("xxhash64(own) AS tile", "if(node = own, -1, 1) AS side", "node", "node AS label")
 
 
 def _open_groups(labelled: DataFrame, similarity: Similarity) -> DataFrame:

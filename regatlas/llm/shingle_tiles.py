@@ -5,6 +5,7 @@ known to be connected already, and a `load` of one fills a block. A tile holds o
 that span its similar pairs, never the pairs themselves.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,15 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regatlas.functions.columns import named
-from regatlas.llm.frames import fingerprint
 from regatlas.llm.probminhash import WeightedSet, probability_jaccard, share_matrix, similarity_bound, weighted_shingles
 from regatlas.llm.tasks import map_groups, map_texts
 from regatlas.operators.joins import lookup, pin
+from regatlas.session import task_count
 from regatlas.storage.scratch import stage
 
 # The kinds of members. Two of a group's core are connected already, and two weak ones can't be similar.
-PLAIN, CORE, WEAK = range(3)
+KINDS = PLAIN, CORE, WEAK = range(3)
 PATCH_ROWS = 256
+# While there are idle tasks, a block is cut into up to this many smaller ones.
+MAX_BLOCK_CUTS = 16
 # Rounding must lose no pair that is exactly at the threshold.
 SLACK = 1e-9
 
@@ -123,8 +126,10 @@ def spanning_links(
 
 def _deal(members: DataFrame) -> DataFrame:
     """Deal each kind of a group's members into blocks, and send each block to its tiles. A light group is one tile."""
-    blocks = ", ".join(f"bigint(ceil(sum(if(kind = {kind}, load, 0))))" for kind in (PLAIN, CORE, WEAK))
-    groups = members.groupBy("group").agg(*named(is_light="sum(load) <= 1", blocks=f"array({blocks})"))
+    load = members.agg(F.sum("load")).first()[0] or 1
+    cuts = min(math.ceil(task_count(members.sparkSession) / load), MAX_BLOCK_CUTS)
+    blocks = ", ".join(f"bigint(ceil(sum(if(kind = {kind}, least({cuts} * load, 1), 0))))" for kind in KINDS)
+    groups = members.groupBy("group").agg(*named(is_light=f"{cuts} * sum(load) <= 1", blocks=f"array({blocks})"))
     # Blocks are numbered kind by kind. A member meets all but the `skipped` blocks from its kind's `first` on.
     placed = lookup(members, groups, "group").selectExpr(
         "*",
@@ -135,5 +140,6 @@ def _deal(members: DataFrame) -> DataFrame:
     sent = placed.where("n_tiles > 0").withColumn("n", F.expr("explode(sequence(0, n_tiles - 1))"))
     own = F.expr("if(is_light, 0, first + pmod(xxhash64(node), blocks[kind]))")
     other = F.expr("if(is_light OR n < first, n, n + skipped)")
-    tile = fingerprint(F.array("group", F.least(own, other), F.greatest(own, other)))
-    return sent.select(tile.alias("tile"), F.signum(own - other).alias("side"), "node", "label")
+    pairs = sent.withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "side": F.sign(own - other)})
+    # Tiles whose numbers happen to coincide are compared as one, which loses no pair.
+    return pairs.selectExpr("shiftright(group, 1) + high * (high + 1) DIV 2 + low AS tile", "side", "node", "label")

@@ -67,14 +67,18 @@ def map_groups(
     function: Callable[[Iterator[dict]], Iterable[dict]],
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """Like `map_records` for the rows of each `key`. Unlike `applyInArrow`, it costs next to nothing per group."""
+    """Like `map_records` for the rows of each integer `key`. Consecutive keys go to different tasks.
+
+    Unlike `applyInArrow`, it costs next to nothing per group, and streams a group's rows.
+    """
 
     def each_group(records: Iterator[dict]) -> Iterator[dict]:
         for _, group in groupby(records, itemgetter(key)):
             yield from function(group)
 
-    dealt = rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key, *order)
-    return map_records(dealt, schema, each_group)
+    tasks = task_count(rows.sparkSession)
+    dealt = rows.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+    return map_records(dealt.sortWithinPartitions(key, *order), schema, each_group)
 
 
 def blocks(items: Iterable, size_of: Callable[[Any], int]) -> Iterator[list]:
