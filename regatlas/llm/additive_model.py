@@ -12,6 +12,8 @@ import numpy as np
 # A pair's table merges this many neighbouring bins of either feature.
 PAIR_COARSENING = 4
 LEAF_PENALTY = 1.0
+# Below its root a tree makes only cuts that noise would rarely offer, or it would learn single examples by heart.
+SIGNIFICANT_GAIN = 10.0
 
 
 @dataclass(frozen=True)
@@ -75,32 +77,30 @@ def _boost(
         log_odds += step.ravel()[cells]
 
 
-def _tree(gradients: np.ndarray, hessians: np.ndarray, depth: int) -> np.ndarray:
+def _tree(gradients: np.ndarray, hessians: np.ndarray, depth: int, least_gain: float = -np.inf) -> np.ndarray:
     """The Newton step in each cell under a regression tree. A pair's tree cuts both axes at once, into quadrants."""
-    if gradients.ndim == 2:
-        row, column = _best_cut(gradients, hessians)
-        steps = np.empty_like(gradients)
-        for part in product(_sides(row), _sides(column)):
-            steps[part] = gradients[part].sum() / (hessians[part].sum() + LEAF_PENALTY)
-        return steps
-    if depth == 0 or len(gradients) == 1:
-        return np.full(len(gradients), gradients.sum() / (hessians.sum() + LEAF_PENALTY))
-    (cut,) = _best_cut(gradients, hessians)
-    return np.concatenate([_tree(gradients[side], hessians[side], depth - 1) for side in _sides(cut)])
+    step = gradients.sum() / (hessians.sum() + LEAF_PENALTY)
+    steps = np.full(gradients.shape, step)
+    if depth > 0 and min(gradients.shape) > 1:
+        gain, cuts = _best_cut(gradients, hessians)
+        if gain - step * gradients.sum() > least_gain:
+            for part in product(*map(_sides, cuts)):
+                steps[part] = _tree(gradients[part], hessians[part], depth - len(cuts), SIGNIFICANT_GAIN)
+    return steps
 
 
 def _sides(cut: int) -> tuple[slice, slice]:
     return slice(cut), slice(cut, None)
 
 
-def _best_cut(gradients: np.ndarray, hessians: np.ndarray) -> tuple[int, ...]:
-    """Where to cut each axis so that a constant step in each part lowers the loss most."""
+def _best_cut(gradients: np.ndarray, hessians: np.ndarray) -> tuple[float, list[int]]:
+    """The most that constant steps gain if each axis is cut once, and where to cut."""
     parts = [np.stack([gradients, hessians])]
     for axis in range(1, gradients.ndim + 1):
         before = [np.delete(part.cumsum(axis), -1, axis) for part in parts]
         parts = before + [part.sum(axis, keepdims=True) - running for part, running in zip(parts, before)]
     gains = sum(gradient**2 / (hessian + LEAF_PENALTY) for gradient, hessian in parts)
-    return tuple(index + 1 for index in np.unravel_index(gains.argmax(), gains.shape))
+    return gains.max(), [index + 1 for index in np.unravel_index(gains.argmax(), gains.shape)]
 
 
 def _histograms(cells: np.ndarray, shape: tuple, labels: np.ndarray, chances: np.ndarray) -> list[np.ndarray]:

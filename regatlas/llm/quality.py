@@ -1,8 +1,9 @@
-"""Score the quality of texts with an additive model of their shape: characters, words and repetition."""
+"""Score the quality of texts with an additive model of their shape: characters, words, lines and repetition."""
 
 import re
 
 import numpy as np
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ BYTE_CLASSES = {
     "symbol_share": rb"[!#$%&*+/<=>@\[\\\]^_`{|}~]",
     "non_ascii_share": rb"[\x80-\xff]",
 }
+SENTENCE_ENDS = tuple(mark.encode() for mark in '.?!"。')
 FEATURES = (
     *BYTE_CLASSES,
     "words",
@@ -31,6 +33,8 @@ FEATURES = (
     "stutter_share",
     "repeated_trigram_share",
     "repeated_line_share",
+    "unfinished_line_share",
+    "compressed_share",
 )
 
 _CLASS_OF_BYTE = np.array(
@@ -54,7 +58,15 @@ def text_features(text: bytes) -> list[float]:
         np.count_nonzero(trigrams[1:] == trigrams[:-1]),
     )
     repeated_lines = (len(lines) - len(set(lines))) / max(len(lines), 1)
-    return [*byte_shares.tolist(), len(words), *(int(total) / max(len(words), 1) for total in per_word), repeated_lines]
+    unfinished = sum(len(line) for line in lines if not line.rstrip().endswith(SENTENCE_ENDS))
+    per_byte = (unfinished, len(zstandard.compress(text, 1)) if text else 0)
+    return [
+        *byte_shares.tolist(),
+        len(words),
+        *(int(total) / max(len(words), 1) for total in per_word),
+        repeated_lines,
+        *(total / max(len(text), 1) for total in per_byte),
+    ]
 
 
 def train_quality_model(

@@ -46,7 +46,8 @@ def test_features_worked_out_by_hand():
             **{"punctuation_share": 0, "symbol_share": 1 / 26, "non_ascii_share": 0, "words": 8},
             **{"mean_word_bytes": 18 / 8, "short_word_share": 6 / 8, "distinct_word_share": 3 / 8},
             **{"top_word_share": 4 / 8, "stutter_share": 3 / 8, "repeated_trigram_share": 1 / 8},
-            "repeated_line_share": 1 / 3,
+            # So short a text doesn't compress, and gains nine bytes of framing.
+            **{"repeated_line_share": 1 / 3, "unfinished_line_share": 12 / 26, "compressed_share": 35 / 26},
         }
     )
     assert not any(text_features(b""))
