@@ -65,8 +65,9 @@ def test_suggested_codes_beat_the_baseline_and_ignore_later_labels(spark, sample
     relabelled = loaded.register_rows.join(later, "workbook_id").selectExpr(
         "* EXCEPT (attribute)", "if(later, 'W1T', attribute) AS attribute"
     )
+    first_run = rows_of(suggested.drop("given_code"))
     again = suggest_access_codes(Store.of(workbooks=loaded.workbooks, register_rows=relabelled), str(tmp_path), MIDYEAR)
-    assert_same_rows(again.drop("given_code"), suggested.drop("given_code"))
+    assert_same_rows(again.drop("given_code"), first_run)
 
 
 def test_without_training_rows_nothing_is_suggested(spark, odd_store):
