@@ -27,7 +27,7 @@ def divide_sheets(register_rows: DataFrame) -> Lanes:
     return _deal_sheets(register_rows, register_rows.groupBy(*SHEET).agg(*named(weight=_expanded_rows())))
 
 
-def survey_sheets(register_rows: DataFrame, condition: str) -> tuple[Lanes, DataFrame]:
+def profile_sheets(register_rows: DataFrame, condition: str) -> tuple[Lanes, DataFrame]:
     """`divide_sheets`, and from the same pass the staged list of the sheets that meet an aggregate condition."""
     sheets = register_rows.groupBy(*SHEET).agg(*named(weight=_expanded_rows(), wanted=condition))
     notable = stage(sheets.where(f"wanted OR weight > {heavy_rows(register_rows.sparkSession)}"))

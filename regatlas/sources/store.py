@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regatlas.operators.joins import id_filter
 from regatlas.operators.lanes import Lanes
-from regatlas.operators.sheets import divide_sheets, survey_sheets
+from regatlas.operators.sheets import divide_sheets, profile_sheets
 from regatlas.storage.tables import KeyedTable
 
 # The usual names of the two special sheets, and the headers of each role with the columns they fill.
@@ -122,7 +122,7 @@ class Store:
 
     def sheets_where(self, condition: str) -> DataFrame:
         """The register sheets whose rows, as typed, meet an aggregate condition. The same pass weighs all sheets."""
-        self.register_sheets, sheets = survey_sheets(self.register_rows, condition)
+        self.register_sheets, sheets = profile_sheets(self.register_rows, condition)
         return sheets
 
     def only(self, workbooks: DataFrame) -> "Store":
