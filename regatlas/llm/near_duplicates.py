@@ -32,7 +32,7 @@ BLOCK_TEXT_BYTES = 1 << 22
 class Similarity:
     """What counts as a near duplicate, and how it is searched for.
 
-    With the defaults, a pair exactly at the threshold is overlooked about four times in a million.
+    With the defaults, a pair exactly at the threshold is overlooked about three times in a million.
     """
 
     threshold: float = 0.8

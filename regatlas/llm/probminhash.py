@@ -84,7 +84,7 @@ def signatures(sets: list[WeightedSet], registers: int) -> np.ndarray:
 
     drawn = 0
     while len(elements):
-        # Short texts need many arrivals from few elements, so each round draws more of them at once.
+        # Short texts need many arrivals from few elements, so each pass draws more of them at once.
         burst = np.arange(drawn, drawn + 1 + drawn // 3, dtype=np.uint64)
         drawn += len(burst)
         bits = scramble(elements + burst[:, None] * _STREAM_STEP)
