@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One job, or one batch of a stream, generates more classes than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans are wide. Spark would trace where each column was built, and describe them at length after every stage.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # No row is ever too late for the streams, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
