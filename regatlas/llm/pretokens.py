@@ -19,7 +19,7 @@ from regatlas.llm.tasks import blocks
 
 STRETCH_BYTES = 1 << 18
 KEY_BYTES = 24
-CACHE_BITS = 21
+CACHE_BITS = 20
 CACHED_IDS = 1 << 23
 
 _SPACE, _VISIBLE, _ALPHANUMERIC, _CLOSING = 1, 2, 4, 8
@@ -119,6 +119,9 @@ class HashTable:
     def empty(cls, bits: int, value_type: np.dtype | type) -> "HashTable":
         return cls(np.tile(_PADDING[0], (1 << bits, 1)), np.zeros(1 << bits, value_type))
 
+    def clear(self) -> None:
+        self.keys[:] = _PADDING[0]
+
     def get(self, pretokens: Pretokens) -> tuple[np.ndarray, np.ndarray]:
         """A value for each pre-token, and the indices of the misses, whose values mean nothing."""
         slots = self._slots(pretokens)
@@ -138,14 +141,15 @@ class HashTable:
 
 
 class Encoder:
-    """A tokenizer behind a cache of about 100 MB, which starts afresh when it is full."""
+    """A tokenizer behind a cache of about 50 MB, which starts afresh when it is full."""
 
     def __init__(self, definition: str, cache_bits: int = CACHE_BITS, cached_ids: int = CACHED_IDS):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cache_bits, self._cached_ids = cache_bits, cached_ids
-        self._clear()
+        self._spans = HashTable.empty(cache_bits, np.dtype((np.int32, 2)))
+        id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        self._ids, self._used = np.empty(cached_ids, id_type), 0
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -159,18 +163,14 @@ class Encoder:
         pretokens, bounds = split_texts(texts)
         starts, counts = self._locate(pretokens).T
         ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = self._ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
+        ids = self._ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])].astype("<u4")
         return np.split(ids, ends[bounds[1:]])[:-1]
 
-    def _clear(self) -> None:
-        self._spans = HashTable.empty(self._cache_bits, np.dtype((np.int32, 2)))
-        self._ids = np.empty(self._cached_ids, "<u4")
-        self._used = 0
-
     def _locate(self, pretokens: Pretokens) -> np.ndarray:
         """Where each pre-token's ids start among the cached ones, and how many they are."""
-        if self._used + pretokens.sizes.sum() > self._cached_ids and self._used:
-            self._clear()
+        if self._used + pretokens.sizes.sum() > len(self._ids) and self._used:
+            self._spans.clear()
+            self._used = 0
         spans, missed = self._spans.get(pretokens)
         if len(missed):
             unknown, numbers = pretokens.take(missed), {}

@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from regatlas.llm.frames import valid_text
 from regatlas.session import task_count
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BLOCK_ROWS = 1024
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * BLOCK_BYTES
 
 
 class PerWorker:
@@ -57,6 +58,9 @@ def map_records(
         for results in slices(function(record for part in parts for record in part.to_pylist()), BLOCK_ROWS):
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
+    # Spark's default batch of 64 MB is held several times over, outside the heap. A user's own choice stands.
+    settings = rows.sparkSession.conf
+    settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, None) or str(ARROW_BATCH_BYTES))
     return rows.mapInArrow(run, struct)
 
 
