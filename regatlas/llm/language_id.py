@@ -29,21 +29,22 @@ def train_dictionaries(
     texts_per_language: int = 2_000,
     words_per_language: int = 4_000,
 ) -> dict[str, bytes]:
-    """Build a raw-content dictionary for each language from about `texts_per_language` of its texts.
+    """Build a raw-content dictionary for each language from about `texts_per_language` of its distinct texts.
 
     A dictionary lists the `words_per_language` words that most of those texts use, the commonest last, where
     references cost least. Counting distinct texts keeps copies, junk and wrong labels from filling it.
     Rows with a null language or without a letter teach nothing.
     """
     labelled = docs.select(F.col(language).cast("string").alias("lang"), valid_text(text).alias("text"))
-    labelled = labelled.where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    labelled = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+    # Copies share one draw, so the rate has to come from the number of distinct texts.
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language} has more than {MAX_LANGUAGES} values")
     if not sizes:
         return {}
     shares = F.create_map(*(F.lit(item) for lang, size in sizes for item in (lang, texts_per_language / size)))
-    sample = labelled.where(uniform("text") < shares[F.col("lang")]).where(F.col("text").rlike(r"\p{L}")).distinct()
+    sample = labelled.where(uniform("text") < shares[F.col("lang")]).distinct()
 
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     counts = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()

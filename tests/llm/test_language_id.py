@@ -34,6 +34,13 @@ def test_unseen_texts_of_any_length_and_case_are_recognised(spark, dictionaries)
         assert 0.9 < row.score <= 1 and row.margin > 0.05
 
 
+@pytest.mark.parametrize("filler", [f"'{prose(0, 20)}'", "NULL", "id"], ids=["copies", "nulls", "numbers"])
+def test_rows_that_teach_nothing_new_do_not_thin_the_sample(spark, filler):
+    distinct = labelled(spark, [(prose(seed, 20), "ka") for seed in range(30)])
+    crowd = spark.range(100_000).selectExpr(f"string({filler}) AS text", "'ka' AS lang")
+    assert train_dictionaries(distinct.union(crowd)) == train_dictionaries(distinct) != {}
+
+
 def test_the_whole_text_counts_and_an_even_mix_is_rejected(spark, dictionaries):
     twins = {"b": dictionaries["ka"], "a": dictionaries["ka"]}
     tied = identify_languages(documents(spark, [prose(1, 50)]), twins)
