@@ -2,17 +2,19 @@
 
 A line that the corpus holds only once can be in no repeated chunk, so it ends a run of repeated lines. Inside
 a run, a chunk begins wherever a rolling hash over the line hashes has a local minimum (Bjørner, Blass and
-Gurevich, 2010). Both kinds of boundary depend on content alone, so a passage is cut alike wherever it stands.
-Only hashes are shuffled until a chunk's hash proves repeated; then its bytes are compared.
+Gurevich, 2010). Where a run ends depends on a passage's neighbours, so two holders can chunk it differently.
+The shortest windows worth cutting that begin or end at each line are therefore matched as well.
+Only hashes are shuffled until a line's hash proves repeated; then its bytes are compared.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regatlas.llm.frames import broadcast_if_few, unpack, unused_name, valid_text
-from regatlas.operators.joins import lookup
+from regatlas.operators.joins import lookup, union
 from regatlas.storage.scratch import stage
 
 ROLLING_LINES = 2
@@ -26,11 +28,13 @@ def remove_repeated_chunks(
     min_bytes: int = 50,
     passage_words: int = 50,
 ) -> DataFrame:
-    """Cut every repeated chunk but its first occurrence out of `text`; add `removed_chunks` and `removed_lines`.
+    """Cut every repeated passage but its first occurrence out of `text`; add `removed_chunks` and `removed_lines`.
 
-    Chunks have at least `min_lines` lines, blank ones aside, and come from runs of at least `min_bytes`. A
-    shorter run stays, such as a common heading, unless it is a passage in itself of over `passage_words` words.
-    `removed_chunks` gives the `first` and `last` line of each chunk cut, counted from 0.
+    A passage is made of whole lines. It has at least `min_lines` lines, blank ones aside, and `min_bytes`, or else
+    over `passage_words` words. Anything shorter stays, such as a common heading, unless it is a chunk of a longer run.
+    A passage is cut in favour of an earlier one that is left whole, so where its first holder loses a part of it
+    to another passage, the rest is judged on its own. Lines that cuts bring together count from `passage_words` up.
+    `removed_chunks` gives the `first` and `last` line of each cut, counted from 0; neighbours can overlap.
 
     The first occurrence is the one with the lowest `key`, null first, and then the earliest in its text. Rows
     equal in key and text are one document, edited alike. Every row is returned: a null or empty text as it was,
@@ -41,18 +45,18 @@ def remove_repeated_chunks(
     lines = F.split(valid_text(text), "\n")
     texts = docs.select(document.alias("document"), valid_text(text).alias("text"))
 
-    runs = _repeated(stage(_hash_lines(texts)), "line")
-    suspects = stage(_repeated(stage(_cut_chunks(runs, min_lines, min_bytes, passage_words)), "first"))
-    surplus = stage(_later_occurrences(texts, suspects))
+    repeated = _repeated(stage(_hash_lines(texts)))
+    runs = _read_runs(texts, stage(_cut_chunks(repeated, min_lines, min_bytes, passage_words)))
+    surplus = stage(_surplus(runs, min_lines, min_bytes, passage_words))
 
     holder, cuts = unused_name(docs, "document"), unused_name(docs, "cuts")
-    edits = _chunks_by_document(surplus).toDF(holder, cuts)
+    edits = _chunks_by(surplus, "document").toDF(holder, cuts)
     edited = docs.join(broadcast_if_few(edits, surplus.count()), document == F.col(holder), "left")
     chunks = F.coalesce(F.col(cuts), F.array())
     result = F.struct(
-        F.when(F.isnull(cuts), F.col(text)).otherwise(_without(lines, chunks)).alias(text),
+        F.when(F.isnull(cuts), F.col(text)).otherwise(F.array_join(_without(lines, chunks), "\n")).alias(text),
         chunks.alias("removed_chunks"),
-        F.aggregate(chunks, F.lit(0), lambda total, chunk: total + _line_count(chunk)).alias("removed_lines"),
+        F.size(F.filter(_is_cut(chunks), lambda cut: cut)).alias("removed_lines"),
     )
     return unpack(edited, result).drop(holder, cuts)
 
@@ -61,27 +65,27 @@ def _hash_lines(texts: DataFrame) -> DataFrame:
     """One row for each line that isn't blank: its `line` number, its `rank` among those, its `hash` and size."""
 
     def describe(line: Column, number: Column) -> Column:
-        size = F.octet_length(line)
-        words = F.octet_length(F.trim(line)) - F.octet_length(F.replace(line, F.lit(" "))) + 1
-        return F.when(
-            line.rlike(r"\S"),
-            F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), size.alias("bytes"), words.alias("words")),
-        )
+        return F.when(line.rlike(r"\S"), F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), *_sizes(line)))
 
     described = F.array_compact(F.transform(F.split("text", "\n"), describe))
     ranked = texts.select("document", F.posexplode(described).alias("rank", "about"))
     return ranked.select("document", "rank", "about.*")
 
 
-def _repeated(rows: DataFrame, position: str) -> DataFrame:
+def _sizes(line: Column) -> tuple[Column, Column]:
+    words = F.octet_length(F.trim(line)) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+    return F.octet_length(line).alias("bytes"), words.alias("words")
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
     """The rows whose `hash` is found at two places or more. Each task sends one row per hash, however common."""
-    place = F.xxhash64("document", position)
+    place = F.xxhash64("document", "line")
     hashes = rows.groupBy("hash").agg((F.min(place) != F.max(place)).alias("repeats")).where("repeats")
     return lookup(rows, hashes.select("hash"), "hash", "left_semi")
 
 
 def _cut_chunks(lines: DataFrame, min_lines: int, min_bytes: int, passage_words: int) -> DataFrame:
-    """Cut the runs of adjacent lines into chunks `(document, first, last, hash)`, in one shuffle by document."""
+    """The runs of adjacent lines as `(document, first, last, chunks)`, cut in one shuffle by document."""
     lines = lines.repartition("document").distinct()
     runs = lines.withColumn("run", F.col("rank") - F.row_number().over(Window.partitionBy("document").orderBy("rank")))
     run = Window.partitionBy("document", "run")
@@ -104,38 +108,174 @@ def _cut_chunks(lines: DataFrame, min_lines: int, min_bytes: int, passage_words:
     marked = rolled.withColumn("first", F.when(begins, F.col("line")))
     return (
         marked.withColumn("first", F.max("first").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("document", "first")
-        .agg(F.max("line").alias("last"), F.bit_xor(F.xxhash64("hash", F.col("line") - F.col("first"))).alias("hash"))
+        .groupBy("document", "run", "first")
+        .agg(F.max("line").alias("last"))
+        .groupBy("document", "run")
+        .agg(F.min("first"), F.max("last"), F.collect_list(F.struct("first", "last")))
+        .drop("run")
+        .toDF("document", "first", "last", "chunks")
     )
 
 
-def _later_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The suspect chunks whose very bytes also stand at an earlier place."""
-    wanted = broadcast_if_few(_chunks_by_document(suspects), suspects.count())
+def _read_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs as `(document, start, chunks, lines)`. Two lines have the same `token` only if their bytes are equal."""
+    wanted = broadcast_if_few(_chunks_by(runs, "document"), runs.count())
     split = texts.join(wanted, "document").select("document", "chunks", F.split("text", "\n").alias("lines"))
 
-    def read(chunk: Column) -> Column:
-        content = F.array_join(F.slice("lines", chunk["first"] + 1, _line_count(chunk)), "\n")
-        return F.struct(content.alias("content"), chunk["first"].alias("first"))
+    def read(lines: Column) -> Column:
+        return F.transform("chunks", lambda run: F.struct(run["first"].alias("start"), _slice(lines, run).alias("run")))
+
+    held = split.select("document", F.inline(_once(F.col("lines"), read)))
+    contents = stage(held.select("document", "start", F.posexplode("run").alias("offset", "content")))
+    tokens = stage(contents.select("content").distinct().withColumn("token", F.monotonically_increasing_id()))
+
+    content, number = F.col("content"), F.col("start") + F.col("offset")
+    line = F.struct(number.alias("line"), "token", content.rlike(r"\S").alias("filled"), *_sizes(content))
+    return (
+        lookup(contents, tokens.hint("merge"), "content")
+        .select("document", "start", line.alias("line"))
+        .groupBy("document", "start")
+        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+        .join(runs.select("document", F.col("first").alias("start"), "chunks"), ["document", "start"])
+    )
+
+
+def _surplus(runs: DataFrame, min_lines: int, min_bytes: int, passage_words: int) -> DataFrame:
+    """The cuts `(document, start, first, last)` after which no chunk or window stands twice.
+
+    Each pass cuts at least the earliest repeat, whose twin lies before every other repeat.
+    """
+    passes = []
+    while True:
+        runs = stage(runs)
+        repeats = stage(_later_occurrences(stage(_spans(runs, min_lines, min_bytes, passage_words))))
+        passes.append(stage(_outermost(_joined(_with_lasting_twin(repeats)))))
+        if passes[-1].isEmpty():
+            return _outermost(union(passes))
+        cuts = _chunks_by(passes[-1], "document", "start").withColumnRenamed("chunks", "cuts")
+        left = _without(F.col("lines"), F.coalesce("cuts", F.array()), F.col("start"))
+        runs = runs.join(cuts, ["document", "start"], "left").withColumn("lines", left).drop("cuts")
+
+
+def _spans(runs: DataFrame, min_lines: int, min_bytes: int, passage_words: int) -> DataFrame:
+    """The chunks and windows `(document, start, first, last, tokens)` of runs, whose cut lines are null."""
+
+    def find(filled: Column) -> Column:
+        passages = _windows(filled, passage_words + 1, lambda size: size["words"] > passage_words)
+        multi_line = _windows(
+            filled, max(min_lines, min_bytes), lambda size: (size["lines"] >= min_lines) & (size["bytes"] >= min_bytes)
+        )
+        return F.concat(passages, F.filter(F.concat("chunks", multi_line), lambda span: ~F.exists(of(span), F.isnull)))
+
+    def of(span: Column) -> Column:
+        return _slice(F.col("lines"), span, F.col("start"))
+
+    def spell(span: Column) -> Column:
+        return span.withField("tokens", F.array_join(of(span)["token"].cast("array<string>"), " "))
+
+    spans = _once(F.filter("lines", lambda line: line["filled"]), find)
+    return runs.select("document", "start", F.inline(F.transform(spans, spell)))
+
+
+def _windows(lines: Column, most_lines: int, suffices: Callable[[Column], Column]) -> Column:
+    """The shortest windows `(first, last)` from and up to each line whose `lines`, `bytes` and `words` suffice.
+
+    Together they cover any stretch that suffices, whatever stands around it. None needs more than `most_lines`.
+    """
+    nothing = F.struct(*(F.lit(0).alias(name) for name in ("line", "lines", "bytes", "words")))
+
+    def grow(size: Column, line: Column) -> Column:
+        sums = ((size[name] + line[name]).alias(name) for name in ("bytes", "words"))
+        grown = F.struct(line["line"].alias("line"), (size["lines"] + 1).alias("lines"), *sums)
+        return F.when((size["lines"] > 0) & suffices(size), size).otherwise(grown)
+
+    def far_end(outwards: Column) -> Column:
+        return F.aggregate(outwards, nothing, grow, lambda size: F.when(suffices(size), size["line"]))
 
-    contents = split.select("document", F.inline(F.transform("chunks", read)))
-    originals = contents.groupBy("content").agg(F.min(F.struct("document", "first")).alias("place"))
-    return suspects.join(originals.select("place.*"), ["document", "first"], "left_anti")
+    # Spark finds distinct numbers by hashing, but compares every struct with every other.
+    def pack(first: Column, last: Column) -> Column:
+        return F.shiftleft(first.cast("long"), 32) + last
 
+    def bounds(packed: Column) -> Column:
+        return F.struct(F.shiftright(packed, 32).cast("int").alias("first"), (packed % 2**32).cast("int").alias("last"))
 
-def _chunks_by_document(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("chunks"))
+    def around(line: Column, at: Column) -> Column:
+        reach = F.lit(max(most_lines, 1))
+        back = F.least(at + 1, reach)
+        after, before = F.slice(lines, at + 1, reach), F.reverse(F.slice(lines, at + 2 - back, back))
+        return F.array(pack(line["line"], far_end(after)), pack(far_end(before), line["line"]))
 
+    return F.transform(F.array_compact(F.array_distinct(F.flatten(F.transform(lines, around)))), bounds)
 
-def _without(lines: Column, chunks: Column) -> Column:
-    """The text of the lines that lie before, between and after the sorted chunks."""
+
+def _later_occurrences(spans: DataFrame) -> DataFrame:
+    """The spans whose very bytes also stand at an earlier place, with the first such place as their `twin`."""
+    places = spans.groupBy("tokens").agg(
+        F.min(F.struct("document", "first", "last")).alias("twin"), F.count("*").alias("places")
+    )
+    twinned = lookup(spans.hint("merge"), places.where("places > 1").drop("places"), "tokens").drop("tokens")
+    return twinned.where("twin.document != document OR twin.last < first")
+
+
+def _with_lasting_twin(repeats: DataFrame) -> DataFrame:
+    """The repeats whose twin has no line in any repeat. The others wait until it is known what is left of theirs."""
+    each_line = F.explode(F.sequence("first", "last")).alias("line")
+    at_stake = repeats.select("document", each_line).distinct()
+    twins = repeats.select("twin").distinct().select("twin", "twin.*").select("twin", "document", each_line)
+    unsettled = twins.join(at_stake.hint("merge"), ["document", "line"], "left_semi").select("twin").distinct()
+    return lookup(repeats, unsettled, "twin", "left_anti")
+
+
+def _joined(repeats: DataFrame) -> DataFrame:
+    """Join the overlapping repeats whose twins overlap alike."""
+    alike = ("document", "start", "source", "shift")
+    shifted = repeats.withColumns({"source": F.col("twin.document"), "shift": F.col("first") - F.col("twin.first")})
+    along = Window.partitionBy(*alike).orderBy("first")
+    overlaps = F.col("first") <= F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        shifted.repartition("document")
+        .withColumn("begin", F.when(overlaps, None).otherwise(F.col("first")))
+        .withColumn("first", F.max("begin").over(along))
+        .groupBy(*alike, "first")
+        .agg(F.max("last").alias("last"))
+        .drop("source", "shift")
+    )
+
+
+def _outermost(cuts: DataFrame) -> DataFrame:
+    """The cuts that lie within no other."""
+    before = Window.partitionBy("document").orderBy("first", F.desc("last")).rowsBetween(Window.unboundedPreceding, -1)
+    reached = cuts.withColumn("reached", F.max("last").over(before))
+    return reached.where("reached IS NULL OR reached < last").drop("reached")
+
+
+def _chunks_by(chunks: DataFrame, *keys: str) -> DataFrame:
+    return chunks.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("chunks"))
+
+
+def _without(lines: Column, chunks: Column, start: Column | int = 0) -> Column:
+    """The lines, numbered from `start`, with null for those in the sorted chunks."""
+    return F.zip_with(lines, _is_cut(chunks, start), lambda line, cut: F.when(cut, None).otherwise(line))
+
+
+def _is_cut(chunks: Column, start: Column | int = 0) -> Column:
+    """For each line from `start` to the end of the sorted chunks, whether it lies in one."""
 
     def mask(chunk: Column, number: Column) -> Column:
-        gap = chunk["first"] - F.coalesce(F.get(chunks, number - 1)["last"] + 1, F.lit(0))
-        return F.concat(F.array_repeat(F.lit(False), gap), F.array_repeat(F.lit(True), _line_count(chunk)))
+        done = F.coalesce(F.get(chunks, number - 1)["last"] + 1, F.lit(start))
+        gap = F.greatest(chunk["first"] - done, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(False), gap), F.array_repeat(F.lit(True), chunk["last"] + 1 - done - gap))
+
+    return F.flatten(F.transform(chunks, mask))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once even if a loop over an array refers to it."""
+    return F.transform(F.array(value), use)[0]
+
 
-    is_cut = F.flatten(F.transform(chunks, mask))
-    return F.array_join(F.zip_with(lines, is_cut, lambda line, cut: F.when(cut, None).otherwise(line)), "\n")
+def _slice(lines: Column, chunk: Column, start: Column | int = 0) -> Column:
+    return F.slice(lines, chunk["first"] - start + 1, _line_count(chunk))
 
 
 def _line_count(chunk: Column) -> Column:

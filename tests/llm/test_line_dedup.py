@@ -44,6 +44,28 @@ def test_lone_and_short_lines_stay_but_a_long_passage_goes(spark):
     assert cleaned(spark, text("a"), text("b")) == [text("a"), [*text("b")[:8], "b4"]]
 
 
+def test_a_long_line_goes_although_a_frequent_line_follows_it_in_one_holder(spark):
+    paragraph, (footer, a, b, c) = prose(1, 80), lines(0, 4)
+    texts = [[a, footer], [b, paragraph], [c, paragraph, footer]]
+    assert cleaned(spark, *texts) == [*texts[:2], [c, footer]]
+
+
+def test_a_passage_goes_whole_although_its_first_holder_has_a_copy(spark):
+    passages = [[prose(1, 80)], lines(0, 7), [f"w{n}" for n in range(60)], [prose(2, 20), "", "Yes.", "No."]]
+    texts, expected = [], []
+    for n, passage in enumerate(passages, 1):
+        a, b, c, d = lines(100 * n, 4)
+        texts += [[a, *passage, b], [a, *passage, b], [c, *passage, d]]
+        expected += [[a, *passage, b], [""], [c, d]]
+    assert cleaned(spark, *texts) == expected
+
+
+def test_a_passage_that_a_cut_brings_together_goes_from_a_copy(spark):
+    passage, head, tail = lines(0, 7), prose(10, 30), prose(11, 30)
+    holder = [head, *passage, tail]
+    assert cleaned(spark, passage, holder, holder) == [passage, [head, tail], [""]]
+
+
 def test_chunks_with_colliding_hashes_are_compared_by_their_bytes(spark, monkeypatch):
     real_hash = F.xxhash64
     monkeypatch.setattr(F, "xxhash64", lambda *values: real_hash(*values) if len(values) > 1 else F.lit(0).cast("long"))
