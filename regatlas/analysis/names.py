@@ -59,11 +59,12 @@ def identity_conflicts(store: Store) -> DataFrame:
 
 @per_sheet
 def _name_uses(sheets: Lane) -> DataFrame:
-    """At how many addresses each register name is used, and on how many rows each field name, in one pass."""
-    uses = "stack(2, 'register', NULL, addr, 'field', field, CAST(row_idx AS STRING)) AS (kind, field, place)"
+    """At how many addresses each register name is used, and on how many rows each repeated field name, in one pass."""
+    uses = "stack(2, 'register', NULL, addr, 'field', field, NULL) AS (kind, field, addr)"
     marks = normalize_registers(sheets).selectExpr(*REGISTER, "row_idx", uses)
-    counts = named(n_uses="count(DISTINCT place)", first_row="min(row_idx)")
-    return marks.groupBy(*REGISTER, "kind", "field").agg(*counts)
+    places = marks.groupBy(*REGISTER, "kind", "field", "addr").agg(*named(n_rows="count(*)", first_row="min(row_idx)"))
+    counts = named(n_uses="if(kind = 'register', count(addr), sum(n_rows))", first_row="min(first_row)")
+    return places.where("kind = 'register' OR n_rows > 1").groupBy(*REGISTER, "kind", "field").agg(*counts)
 
 
 @per_sheet

@@ -1,11 +1,27 @@
 """A larger store makes more tasks and not larger ones, however few bytes its rows compress to."""
 
+import uuid
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
+import pytest
+
 from regatlas.analysis.authoring import consensus_deviations
 from regatlas.functions.columns import named
-from regatlas.operators.lanes import HEAVY_ROWS_SETTING
-from tests.support.frames import rows_of, setting
+from regatlas.operators.lanes import HEAVY_ROWS_SETTING, divide
+from regatlas.plans import all_queries
+from regatlas.session import TASK_ROWS_SETTING
+from regatlas.sources.store import HEADERS
+from tests.support.frames import assert_same_rows, by_sql, rows_of, setting
+from tests.support.workbooks import as_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+N_ROWS, TASK_ROWS = 960, 120
+SMALL_TASKS = NO_BROADCAST | {TASK_ROWS_SETTING: str(TASK_ROWS)}
+
+QUERIES = [
+    "name_clashes",
+]
 
 
 def task_sizes(frame):
@@ -28,3 +44,55 @@ def test_the_votes_for_a_common_name_never_meet_in_one_task(spark):
         found = consensus_deviations(rows)
         assert rows_of(found, "access", "n_votes", "usual_share") == [("read-only", 4_000, 0.95)] * 200
         assert max(task_sizes(found)) < 100
+
+
+@pytest.fixture(scope="module")
+def store(tmp_path_factory):
+    """Two saves of each of 60 workbooks, with `N_ROWS` register rows in all. The second changes every reset value."""
+    tables = {name: [] for name in ("workbooks", "sheets", "vendor_rows", "address_rows", "register_rows")}
+    for book in range(120):
+        saved, name = datetime(2025, 1, 1 + book % 2, tzinfo=UTC), f"ip{book // 2}"
+        tables["workbooks"].append((book, f"team/{name}.xlsx", saved, saved, None))
+        for place, (sheet, headers) in enumerate(zip(("version", "address_map", "uart"), HEADERS.values()), 1):
+            tables["sheets"].append((book, sheet, place, list(headers)))
+        tables["vendor_rows"].append((book, 1, "v", "l", name, "1"))
+        tables["address_rows"].append((book, 1, "uart", "0x0", "0x100", None))
+        for row, field in enumerate(("en", "en", "rsvd", "2x", "mode", "busy", f"rev{book % 2}", "data"), 1):
+            head = ("0x0", name) if row < 8 else ("0x10", "lane{n}, n=0~1")
+            tables["register_rows"].append((book, "uart", row, *head, field, f"[{row}]", "1", "RW", str(book % 2)))
+    tables["workbook_files"] = [(1, "team/empty.xlsx", saved, saved, None, None, None)]
+    folder = tmp_path_factory.mktemp("store")
+    for name, rows in tables.items():
+        pq.write_table(as_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def run_in_small_tasks(spark, store, name):
+    """The result of a query, and the number of tasks in its widest stage."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with setting(spark, SMALL_TASKS):
+            result = all_queries()[name](spark, store).toArrow()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return result, max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+@pytest.mark.parametrize("n_rows", [1_200, 4_800])
+def test_both_lanes_get_tasks_in_proportion_to_their_rows(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("if(id % 2 = 0, id, NULL) AS key")
+    with setting(spark, SMALL_TASKS | {HEAVY_ROWS_SETTING: "100"}):
+        ordinary, sliced = divide(rows, ["key"]).lanes
+        sizes = task_sizes(ordinary.rows)
+    assert sum(sizes) == n_rows / 2 and max(sizes) < 1.5 * TASK_ROWS
+    assert sliced.tasks >= n_rows / 2 / TASK_ROWS
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_queries_take_tasks_by_their_rows_and_keep_their_results(spark, store, name):
+    found, tasks = run_in_small_tasks(spark, store, name)
+    assert found.num_rows > 0 and tasks >= N_ROWS / TASK_ROWS
+    assert_same_rows(rows_of(found), rows_of(by_sql(store, name), *found.column_names))
