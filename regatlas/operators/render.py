@@ -22,6 +22,7 @@ from regatlas.operators.joins import lookup, union
 from regatlas.operators.lanes import Lane
 from regatlas.operators.registers import REGISTER_ORDER, decode_access, fields_in_registers
 from regatlas.operators.sheets import SHEET
+from regatlas.session import tasks_for
 from regatlas.sources.store import Store
 from regatlas.storage.scratch import stage
 
@@ -106,10 +107,11 @@ def render_documents(store: Store, documents: DataFrame) -> DataFrame:
         f"stack(2, {_START}, {_BLOCK_START}, {_END}, {_BLOCK_END}) AS (in_block, tags)",
     )
     fields = store.register_sheets.only(places).each(lambda lane: lane.join(fields_in_registers(lane), places))
-    # Cutting ranges reads the input twice. This shuffle is far cheaper than normalizing the sheets again.
-    fields = fields.drop("sheet").repartition("workbook_id", "block_row", *named(band="row_idx DIV 64"))
+    # Cutting ranges reads the input twice. Staging is far cheaper than normalizing the sheets again, and counts it.
+    fragments = stage(union([component_tags, block_tags, fields.drop("sheet")]))
+    tasks = tasks_for(fragments.sparkSession, fragments.count())
 
     order = ("workbook_id", "in_component", "block_row", "in_block", *_FIELD_ORDER)
-    fragments = union([component_tags, block_tags, fields])
-    fragments = decode_access(fragments.repartitionByRange(*order).sortWithinPartitions(*order))
+    ranges = fragments.repartitionByRange(tasks, *order) if tasks else fragments.repartitionByRange(*order)
+    fragments = decode_access(ranges.sortWithinPartitions(*order))
     return fragments.selectExpr("name", f"in_component = {_END} AS ends", f"coalesce(tags, {_FIELD}) AS text")

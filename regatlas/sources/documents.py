@@ -101,16 +101,21 @@ def summarize_documents(chunks: DataFrame) -> DataFrame:
     fields = f"flatten(array_compact({registers}.{_child('field')}))"
 
     def count(elements: str, continued: str = "false") -> str:
-        return f"sum(greatest(array_size({elements}) - int({continued}), 0))"
-
-    return chunks.groupBy("xml_name").agg(
+        return f"greatest(array_size({elements}) - int({continued}), 0)"
+
+    # The grouping sorts its input, which should hold the counts and not the elements themselves.
+    counts = {
+        "n_blocks": count("blocks", "starts_at <=> 'register' OR starts_at <=> 'field'"),
+        "n_registers": count(registers, "starts_at <=> 'field'"),
+        "n_fields": count(fields),
+    }
+    counted = derive(chunks, **counts)
+    return counted.groupBy("xml_name").agg(
         *named(
             well_formed="every(well_formed)",
             right_namespace="min_by(right_namespace, offset)",
             **{name: f"min_by({name}, offset)" for name in ("schema_location", *IDENTITY, "memory_map")},
-            n_blocks=count("blocks", "starts_at <=> 'register' OR starts_at <=> 'field'"),
-            n_registers=count(registers, "starts_at <=> 'field'"),
-            n_fields=count(fields),
+            **{name: f"sum({name})" for name in counts},
         )
     )
 

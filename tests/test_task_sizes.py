@@ -1,5 +1,6 @@
 """A larger store makes more tasks and not larger ones, however few bytes its rows compress to."""
 
+import re
 import uuid
 from datetime import UTC, datetime
 
@@ -9,10 +10,12 @@ import pytest
 from regatlas.analysis.authoring import consensus_deviations
 from regatlas.functions.columns import named
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING, divide
+from regatlas.operators.render import render_documents
 from regatlas.plans import all_queries
 from regatlas.session import TASK_ROWS_SETTING
-from regatlas.sources.store import HEADERS
-from tests.support.frames import assert_same_rows, by_sql, rows_of, setting
+from regatlas.sources.documents import parse_documents, summarize_documents
+from regatlas.sources.store import HEADERS, Store
+from tests.support.frames import assert_same_rows, by_sql, plan_of, rows_of, setting
 from tests.support.workbooks import as_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -96,3 +99,29 @@ def test_queries_take_tasks_by_their_rows_and_keep_their_results(spark, store, n
     found, tasks = run_in_small_tasks(spark, store, name)
     assert found.num_rows > 0 and tasks >= N_ROWS / TASK_ROWS
     assert_same_rows(rows_of(found), rows_of(by_sql(store, name), *found.column_names))
+
+
+def test_a_long_list_narrows_a_lane_within_its_one_shuffle(spark):
+    rows, wanted = spark.range(N_ROWS).selectExpr("id AS key", "-id AS value"), spark.range(0, N_ROWS, 2).toDF("key")
+    with setting(spark, SMALL_TASKS):
+        narrowed = divide(rows, ["key"]).only(wanted).each(lambda lane: lane.rows)
+        assert re.findall(r"Exchange hashpartitioning\(\S+, (\d+)\)", plan_of(narrowed)) == ["8", "8"]
+        assert_same_rows(rows_of(narrowed, "key"), wanted)
+
+
+def test_fragments_are_sorted_in_ranges_of_bounded_size(spark, store):
+    documents = spark.range(120).selectExpr("id AS workbook_id", "id || '.xml' AS xml_name")
+    with setting(spark, SMALL_TASKS):
+        assert max(task_sizes(render_documents(Store.read(spark, store), documents))) < 1.5 * TASK_ROWS
+
+
+def test_documents_are_summarized_without_sorting_their_elements(spark, tmp_path):
+    (tmp_path / "empty.xml").write_text("<component/>")
+    plan = summarize_documents(parse_documents(spark, str(tmp_path)))._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Aggregate" and "array" not in plan.child().schema().catalogString()
+
+
+def test_conformance_is_checked_in_tasks_sized_by_rows(spark, store):
+    found, tasks = run_in_small_tasks(spark, store, "check_standard_conformance")
+    assert tasks >= N_ROWS / TASK_ROWS
+    assert rows_of(found, "rule", "n_violations", "example").count(("field_name_unique", 1, "en")) == 60
