@@ -25,6 +25,7 @@ SMALL_TASKS = NO_BROADCAST | {TASK_ROWS_SETTING: str(TASK_ROWS)}
 QUERIES = [
     "name_clashes",
     "register_bit_coverage",
+    "expand_arrays",
 ]
 
 
