@@ -26,6 +26,7 @@ QUERIES = [
     "name_clashes",
     "register_bit_coverage",
     "expand_arrays",
+    "lead_register_names",
 ]
 
 
