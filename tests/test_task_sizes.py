@@ -27,6 +27,7 @@ QUERIES = [
     "register_bit_coverage",
     "expand_arrays",
     "lead_register_names",
+    "register_widths",
 ]
 
 
