@@ -28,6 +28,7 @@ QUERIES = [
     "expand_arrays",
     "lead_register_names",
     "register_widths",
+    "array_specs",
 ]
 
 
