@@ -29,6 +29,7 @@ QUERIES = [
     "lead_register_names",
     "register_widths",
     "array_specs",
+    "largest_expansions",
 ]
 
 
