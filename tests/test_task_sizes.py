@@ -30,6 +30,7 @@ QUERIES = [
     "register_widths",
     "array_specs",
     "largest_expansions",
+    "block_families",
 ]
 
 
