@@ -31,6 +31,7 @@ QUERIES = [
     "array_specs",
     "largest_expansions",
     "block_families",
+    "similar_blocks",
 ]
 
 
