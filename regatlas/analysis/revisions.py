@@ -9,10 +9,10 @@ from regatlas.functions.hashing import row_hash
 from regatlas.functions.paths import micros_between
 from regatlas.operators.blocks import identities
 from regatlas.operators.joins import lookup
-from regatlas.operators.lanes import Lane, divide, latest, running, total
+from regatlas.operators.lanes import Lane, divide, latest, running, spread, total
 from regatlas.operators.normalize import normalize_registers
 from regatlas.operators.registers import FIELD_NAMES, registers
-from regatlas.operators.sheets import CELLS, SHEET
+from regatlas.operators.sheets import CELLS, REGISTER, SHEET
 from regatlas.operators.validation import screen_workbooks
 from regatlas.sources.store import SAVE_ORDER, Store
 from regatlas.storage.scratch import stage
@@ -35,8 +35,10 @@ def revision_diff(store: Store, pairs: DataFrame | None = None) -> DataFrame:
     """
     pairs = consecutive_versions(store) if pairs is None else pairs
     edited = stage(_edited_sheets(store.register_rows, pairs))
-    fields = store.register_sheets.only(edited).each(lambda sheets: sheets.join(normalize_registers(sheets), edited))
-    compared = _old_and_new(derive(fields, attribute="upper(attribute)"), ("sheet", "reg", "field"), COMPARED)
+    lanes = store.register_sheets.only(edited)
+    fields = lanes.each(lambda sheets: sheets.join(_first_fields(sheets), edited))
+    keys = ("sheet", "reg", "field")
+    compared = _old_and_new(spread(fields, ("later_id", "previous_id", *keys), lanes.tasks), keys, COMPARED)
     unequal = those_that_hold((f"NOT old.{column} <=> new.{column}", f"'{column}'") for column in COMPARED)
     changes = compared.selectExpr(
         *("workbook_id", "sheet", "reg", "field", "previous_id"),
@@ -144,6 +146,13 @@ def _edited_sheets(register_rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return _both_sides(compared.where("NOT same").withColumnRenamed("later_id", "workbook_id"), "sheet")
 
 
+def _first_fields(sheets: Lane) -> DataFrame:
+    """The first row of each field name in its register, so that a name on very many rows crowds no later task."""
+    fields = derive(normalize_registers(sheets), attribute="upper(attribute)")
+    first = fields.groupBy(*REGISTER, "field").agg(*named(first=f"min(struct(row_idx, {', '.join(COMPARED)}))"))
+    return first.select(*REGISTER, "field", "first.*")
+
+
 def _old_and_new(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For each pair of saves and each key: the values on its first row in the `old` and in the `new` save."""
     first = f"min(struct(row_idx, {', '.join(values)})) FILTER (WHERE workbook_id = {{}})"

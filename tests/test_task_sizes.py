@@ -32,6 +32,7 @@ QUERIES = [
     "largest_expansions",
     "block_families",
     "similar_blocks",
+    "breaking_changes",
 ]
 
 
