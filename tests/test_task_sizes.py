@@ -134,3 +134,10 @@ def test_conformance_is_checked_in_tasks_sized_by_rows(spark, store):
     found, tasks = run_in_small_tasks(spark, store, "check_standard_conformance")
     assert tasks >= N_ROWS / TASK_ROWS
     assert rows_of(found, "rule", "n_violations", "example").count(("field_name_unique", 1, "en")) == 60
+
+
+def test_old_and_new_fields_meet_in_tasks_of_bounded_size(spark, store):
+    with setting(spark, SMALL_TASKS):
+        found = all_queries()["revision_diff"](spark, store)
+        assert max(task_sizes(found)) < TASK_ROWS
+        assert_same_rows(found, rows_of(by_sql(store, "revision_diff"), *found.columns))
