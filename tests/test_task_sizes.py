@@ -33,6 +33,7 @@ QUERIES = [
     "block_families",
     "similar_blocks",
     "breaking_changes",
+    "invalid_names",
 ]
 
 
