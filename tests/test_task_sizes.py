@@ -142,3 +142,9 @@ def test_old_and_new_fields_meet_in_tasks_of_bounded_size(spark, store):
         found = all_queries()["revision_diff"](spark, store)
         assert max(task_sizes(found)) < TASK_ROWS
         assert_same_rows(found, rows_of(by_sql(store, "revision_diff"), *found.columns))
+
+
+def test_small_tasks_write_the_same_files(spark, store):
+    found, tasks = run_in_small_tasks(spark, store, "write_xml")
+    assert found.num_rows == 60 and tasks >= N_ROWS / TASK_ROWS
+    assert_same_rows(rows_of(found), all_queries()["write_xml"](spark, store))
