@@ -34,6 +34,7 @@ QUERIES = [
     "similar_blocks",
     "breaking_changes",
     "invalid_names",
+    "drop_incomplete",
 ]
 
 
