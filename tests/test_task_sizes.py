@@ -35,6 +35,7 @@ QUERIES = [
     "breaking_changes",
     "invalid_names",
     "drop_incomplete",
+    "dropped_rows",
 ]
 
 
