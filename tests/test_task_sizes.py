@@ -36,6 +36,7 @@ QUERIES = [
     "invalid_names",
     "drop_incomplete",
     "dropped_rows",
+    "element_names",
 ]
 
 
