@@ -1,6 +1,7 @@
 """A larger store makes more tasks and not larger ones, however few bytes its rows compress to."""
 
 import re
+import shutil
 import uuid
 from datetime import UTC, datetime
 
@@ -9,12 +10,13 @@ import pytest
 
 from regatlas.analysis.authoring import consensus_deviations
 from regatlas.functions.columns import named
+from regatlas.operators import sheets
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING, divide
 from regatlas.operators.render import render_documents
 from regatlas.plans import all_queries
 from regatlas.session import TASK_ROWS_SETTING
 from regatlas.sources.documents import parse_documents, summarize_documents
-from regatlas.sources.store import HEADERS, Store
+from regatlas.sources.store import HEADERS, Store, ingested_table, read_table
 from tests.support.frames import assert_same_rows, by_sql, plan_of, rows_of, setting
 from tests.support.workbooks import as_table
 
@@ -151,3 +153,54 @@ def test_small_tasks_write_the_same_files(spark, store):
     found, tasks = run_in_small_tasks(spark, store, "write_xml")
     assert found.num_rows == 60 and tasks >= N_ROWS / TASK_ROWS
     assert_same_rows(rows_of(found), all_queries()["write_xml"](spark, store))
+
+
+SCANNING_QUERIES = [
+    "register_bit_coverage",
+]
+
+
+@pytest.fixture(scope="module")
+def split_store(store, tmp_path_factory):
+    """The same store, with its register rows in 16 files."""
+    folder = tmp_path_factory.mktemp("split")
+    shutil.copytree(store, folder, ignore=shutil.ignore_patterns("register_rows.*"), dirs_exist_ok=True)
+    rows, size = pq.read_table(f"{store}/register_rows.parquet"), N_ROWS // 16
+    (folder / "register_rows.parquet").mkdir()
+    for start in range(0, N_ROWS, size):
+        pq.write_table(rows.slice(start, size), folder / f"register_rows.parquet/{start}.parquet")
+    return str(folder)
+
+
+def first_arguments(monkeypatch, owner, name):
+    """A list that gains the first argument of every call to a function or method."""
+    seen, function = [], getattr(owner, name)
+
+    def noting(first, *others):
+        seen.append(first)
+        return function(first, *others)
+
+    monkeypatch.setattr(owner, name, noting)
+    return seen
+
+
+@pytest.mark.parametrize("name", SCANNING_QUERIES)
+def test_sheets_reach_their_shuffle_from_scans_of_bounded_size(spark, store, split_store, monkeypatch, name):
+    scans = first_arguments(monkeypatch, sheets, "deal")
+    with setting(spark, SMALL_TASKS):
+        found = all_queries()[name](spark, split_store)
+        assert max(task_sizes(scans[0])) < 3 * TASK_ROWS
+        assert_same_rows(found, rows_of(by_sql(store, name), *found.columns))
+
+
+def test_an_ingested_table_is_scanned_by_rows_and_no_setting_changes(spark, split_store, tmp_path):
+    expected = read_table(spark, split_store, "register_rows")
+    table = ingested_table(spark, str(tmp_path), "register_rows")
+    table.replace(expected.repartition(16))
+    with setting(spark, SMALL_TASKS):
+        before = spark.conf.getAll
+        found = read_table(spark, str(tmp_path), "register_rows")
+        assert found.sparkSession is spark and spark.conf.getAll == before
+        assert max(task_sizes(found)) < 3 * TASK_ROWS
+        table.upsert(expected.where("workbook_id < 10"))
+        assert_same_rows(read_table(spark, str(tmp_path), "register_rows"), expected)
