@@ -157,6 +157,7 @@ def test_small_tasks_write_the_same_files(spark, store):
 
 SCANNING_QUERIES = [
     "register_bit_coverage",
+    "expand_arrays",
 ]
 
 
