@@ -159,6 +159,7 @@ SCANNING_QUERIES = [
     "register_bit_coverage",
     "expand_arrays",
     "lead_register_names",
+    "register_widths",
 ]
 
 
