@@ -160,6 +160,7 @@ SCANNING_QUERIES = [
     "expand_arrays",
     "lead_register_names",
     "register_widths",
+    "array_specs",
 ]
 
 
