@@ -6,14 +6,15 @@ from regatlas.functions.columns import derive, named
 from regatlas.functions.hashing import row_hash, set_fingerprint
 from regatlas.operators.graphs import relabel
 from regatlas.operators.joins import lookup
-from regatlas.operators.lanes import Lane, total
+from regatlas.operators.lanes import Lane, deal, total
 from regatlas.operators.normalize import forward_fill, normalize_registers
 from regatlas.operators.sheets import SHEET, RegisterRows, per_sheet
 from regatlas.operators.similarity import SetIndex
-from regatlas.storage.scratch import stage
+from regatlas.storage.scratch import stage, stage_dense
 
 _LAYOUT = ("reg", "addr", "reg_width", "field", "bit_offset", "width", "attribute", "reset_value")
-_FIRST_SHEET = f"min(struct({', '.join(SHEET)}))"
+_SHEET_KEY = f"struct({', '.join(SHEET)})"
+_FIRST_SHEET = f"min({_SHEET_KEY})"
 
 
 def identical_blocks(register_rows: RegisterRows) -> DataFrame:
@@ -69,14 +70,17 @@ class Signatures:
     """
 
     def __init__(self, register_rows: RegisterRows):
-        self._tokens = stage(_name_pairs(register_rows))
-        self.sheets = self._tokens.groupBy(*SHEET).agg(*named(signature=set_fingerprint("token")))
+        self._tokens = stage_dense(_name_pairs(register_rows))
+        self.sheets = stage(self._tokens.groupBy(*SHEET).agg(*named(signature=set_fingerprint("token"))))
         variants = self.sheets.groupBy("signature").agg(*named(original=_FIRST_SHEET, n_copies="count(*)"))
         self.variants = stage(derive(variants, id="monotonically_increasing_id()"))
 
     def index(self, threshold: float) -> SetIndex:
-        originals = self.variants.select("original.*", "id", "signature.size")
-        return SetIndex(lookup(self._tokens, originals, SHEET).select("id", "size", "token"), threshold)
+        originals = self.variants.select("original", "id", "signature.size")
+        weights = derive(self.sheets, original=_SHEET_KEY, weight="signature.size")
+        by_sheet = deal(self._tokens.selectExpr(f"{_SHEET_KEY} AS original", "token"), ["original"], weights)
+        members = by_sheet.each(lambda lane: lane.join(lane.rows, originals))
+        return SetIndex(stage_dense(members.select("id", "size", "token")), threshold)
 
 
 @per_sheet

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from regatlas.analysis.authoring import consensus_deviations
+from regatlas.analysis.reuse import Signatures
 from regatlas.functions.columns import named
 from regatlas.operators import sheets
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING, divide
 from regatlas.operators.render import render_documents
+from regatlas.operators.similarity import SetIndex
 from regatlas.plans import all_queries
 from regatlas.session import TASK_ROWS_SETTING
 from regatlas.sources.documents import parse_documents, summarize_documents
@@ -209,3 +211,15 @@ def test_an_ingested_table_is_scanned_by_rows_and_no_setting_changes(spark, spli
         assert max(task_sizes(found)) < 3 * TASK_ROWS
         table.upsert(expected.where("workbook_id < 10"))
         assert_same_rows(read_table(spark, str(tmp_path), "register_rows"), expected)
+
+
+def test_signatures_reach_the_index_in_tasks_of_bounded_size(spark, monkeypatch):
+    rows = spark.range(N_ROWS).selectExpr(
+        *("id DIV 8 AS workbook_id", "if(id < 80, NULL, 'uart') AS sheet", "id % 8 AS row_idx", "hex(id) AS addr"),
+        *("'r' || id AS reg", "'en' AS field", "'[0]' AS bits", "'1' AS width", "'RW' AS attribute"),
+        "'0' AS reset_value",
+    )
+    monkeypatch.setattr(SetIndex, "__init__", lambda index, members, threshold: setattr(index, "members", members))
+    with setting(spark, SMALL_TASKS):
+        sizes = task_sizes(Signatures(rows).index(0.8).members)
+    assert sum(sizes) == N_ROWS and max(sizes) < 3.5 * TASK_ROWS
