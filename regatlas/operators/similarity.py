@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from regatlas.functions.columns import derive, named
 from regatlas.operators.graphs import connected_components, relabel
 from regatlas.operators.joins import lookup, union
-from regatlas.operators.lanes import divide, total
+from regatlas.operators.lanes import deal, running, total
 from regatlas.session import task_count
-from regatlas.storage.scratch import stage
+from regatlas.storage.scratch import stage, stage_dense
 
 # A token is crowded when more sets than this lead with it.
 CROWD = 32
@@ -38,7 +38,7 @@ class SetIndex:
         self._tokens_per_chunk = tokens_per_chunk
         # Whole numbers keep the pairs that lie exactly on the threshold.
         self._above, self._below = Fraction(str(threshold)).as_integer_ratio()
-        leading = stage(self._leading_tokens())
+        leading = stage_dense(self._leading_tokens())
         self._crowded = leading.groupBy("token").agg(*named(n_sets="count(*)")).where(f"n_sets > {crowd}")
         self._leading = lookup(leading, self._crowded, "token", "left").fillna(1, ["n_sets"])
 
@@ -78,10 +78,10 @@ class SetIndex:
         The smaller set of a similar pair has less room for differences: it must begin at an `early` token.
         """
         # Counting from the common end lets the tokens that a single set has be left out altogether.
-        uses = self._members.groupBy("token").agg(*named(rarity="-count(*)")).where("rarity < -1")
-        counted = divide(self._members, ["id"]).each(
-            lambda lane: lane.running(lookup(lane.source, uses, "token"), ["id"], ["rarity", "token"], left=total("1"))
-        )
+        uses = stage_dense(self._members.groupBy("token").agg(*named(weight="count(*)")))
+        shared = uses.where("weight > 1").selectExpr("token", "-weight AS rarity")
+        ranked = stage_dense(deal(self._members, ["token"], uses).each(lambda lane: lane.join(lane.rows, shared)))
+        counted = running(ranked, ["id"], ["rarity", "token"], left=total("1"))
         early = f"left * {self._above + self._below} >= size * {2 * self._above}"
         possible = counted.where(f"left * {self._below} >= size * {self._above}")
         return possible.selectExpr("id", "size", "token", "left", f"{early} AS early")

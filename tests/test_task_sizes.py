@@ -12,7 +12,7 @@ from regatlas.analysis.authoring import consensus_deviations
 from regatlas.analysis.reuse import Signatures
 from regatlas.functions.columns import named
 from regatlas.operators import sheets
-from regatlas.operators.lanes import HEAVY_ROWS_SETTING, divide
+from regatlas.operators.lanes import HEAVY_ROWS_SETTING, Lane, divide
 from regatlas.operators.render import render_documents
 from regatlas.operators.similarity import SetIndex
 from regatlas.plans import all_queries
@@ -223,3 +223,20 @@ def test_signatures_reach_the_index_in_tasks_of_bounded_size(spark, monkeypatch)
     with setting(spark, SMALL_TASKS):
         sizes = task_sizes(Signatures(rows).index(0.8).members)
     assert sum(sizes) == N_ROWS and max(sizes) < 3.5 * TASK_ROWS
+
+
+def test_tokens_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
+    # Sets come in equal pairs, and one token is in all of them.
+    token = "if(id % 4 = 0, -1, id DIV 8 * 4 + id % 4) AS token"
+    members = spark.range(N_ROWS).selectExpr("id DIV 4 AS id", "4L AS size", token)
+    ranked, running = [], Lane.running
+
+    def noting(*arguments, **folds):
+        ranked.append(running(*arguments, **folds))
+        return ranked[-1]
+
+    monkeypatch.setattr(Lane, "running", noting)
+    with setting(spark, SMALL_TASKS | {HEAVY_ROWS_SETTING: "100"}):
+        pairs = SetIndex(members, 0.7).similar_pairs()
+        assert max(task_sizes(ranked[0].where("left > 0"))) < 2 * TASK_ROWS
+        assert_same_rows(pairs, [(first, first + 1, 4, 1.0) for first in range(0, N_ROWS // 4, 2)])
