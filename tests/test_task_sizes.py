@@ -164,6 +164,7 @@ SCANNING_QUERIES = [
     "register_widths",
     "array_specs",
     "largest_expansions",
+    "revision_diff",
 ]
 
 
