@@ -165,6 +165,7 @@ SCANNING_QUERIES = [
     "array_specs",
     "largest_expansions",
     "revision_diff",
+    "invalid_names",
 ]
 
 
