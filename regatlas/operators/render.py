@@ -24,7 +24,7 @@ from regatlas.operators.registers import REGISTER_ORDER, decode_access, fields_i
 from regatlas.operators.sheets import SHEET
 from regatlas.session import tasks_for
 from regatlas.sources.store import Store
-from regatlas.storage.scratch import stage
+from regatlas.storage.scratch import stage, stage_dense
 
 _COMPONENT_START = f"""concat(
     '<?xml version="1.0" encoding="UTF-8"?>\n',
@@ -108,7 +108,7 @@ def render_documents(store: Store, documents: DataFrame) -> DataFrame:
     )
     fields = store.register_sheets.only(places).each(lambda lane: lane.join(fields_in_registers(lane), places))
     # Cutting ranges reads the input twice. Staging is far cheaper than normalizing the sheets again, and counts it.
-    fragments = stage(union([component_tags, block_tags, fields.drop("sheet")]))
+    fragments = stage_dense(union([component_tags, block_tags, fields.drop("sheet")]))
     tasks = tasks_for(fragments.sparkSession, fragments.count())
 
     order = ("workbook_id", "in_component", "block_row", "in_block", *_FIELD_ORDER)

@@ -242,3 +242,12 @@ def test_tokens_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
         pairs = SetIndex(members, 0.7).similar_pairs()
         assert max(task_sizes(ranked[0].where("left > 0"))) < 2 * TASK_ROWS
         assert_same_rows(pairs, [(first, first + 1, 4, 1.0) for first in range(0, N_ROWS // 4, 2)])
+
+
+def test_fragments_reach_their_sort_from_scans_sized_by_rows(spark, store, monkeypatch):
+    documents = spark.range(120).selectExpr("id AS workbook_id", "id || '.xml' AS xml_name")
+    scans = first_arguments(monkeypatch, type(documents), "repartitionByRange")
+    with setting(spark, SMALL_TASKS):
+        render_documents(Store.read(spark, store), documents)
+        sizes = task_sizes(scans[-1])
+    assert sum(sizes) == 120 * 12 and sum(sizes) / len(sizes) < 3 * TASK_ROWS
