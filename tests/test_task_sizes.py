@@ -166,6 +166,7 @@ SCANNING_QUERIES = [
     "largest_expansions",
     "revision_diff",
     "invalid_names",
+    "drop_incomplete",
 ]
 
 
