@@ -167,6 +167,7 @@ SCANNING_QUERIES = [
     "revision_diff",
     "invalid_names",
     "drop_incomplete",
+    "dropped_rows",
 ]
 
 
