@@ -168,6 +168,7 @@ SCANNING_QUERIES = [
     "invalid_names",
     "drop_incomplete",
     "dropped_rows",
+    "element_names",
 ]
 
 
