@@ -11,7 +11,7 @@ from regatlas.operators.registers import sheet_totals
 from regatlas.operators.render import render_documents
 from regatlas.operators.validation import name_issues, screen_workbooks
 from regatlas.operators.versions import newest
-from regatlas.sources.documents import parse_documents, summarize_documents
+from regatlas.sources.documents import SUMMARY_SCHEMA, parse_documents, summarize_documents
 from regatlas.sources.store import SAVE_ORDER, Store
 from regatlas.storage.files import find_files, write_documents
 from regatlas.storage.scratch import scratch_scope, stage
@@ -126,7 +126,7 @@ class ResumableExport:
     def report(self) -> DataFrame:
         """What each finished file holds, with the `run_no` of the run that completed it."""
         last_attempts = self._progress.read().groupBy("xml_name").agg(*named(run_no="max(run_no)"))
-        parsed = parse_documents(self.spark, self.folder, names=last_attempts.select("xml_name"))
+        parsed = parse_documents(self.spark, self.folder, names=last_attempts.select("xml_name"), schema=SUMMARY_SCHEMA)
         return summarize_documents(parsed).join(last_attempts, "xml_name")
 
     def _settle(self) -> None:

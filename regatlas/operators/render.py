@@ -21,7 +21,7 @@ from regatlas.operators.blocks import address_blocks, identities, number_blocks
 from regatlas.operators.joins import lookup, union
 from regatlas.operators.lanes import Lane
 from regatlas.operators.registers import REGISTER_ORDER, decode_access, fields_in_registers
-from regatlas.operators.sheets import SHEET
+from regatlas.operators.sheets import SHEET, only_sheets
 from regatlas.session import tasks_for
 from regatlas.sources.store import Store
 from regatlas.storage.scratch import stage, stage_dense
@@ -106,7 +106,7 @@ def render_documents(store: Store, documents: DataFrame) -> DataFrame:
         "block_row",
         f"stack(2, {_START}, {_BLOCK_START}, {_END}, {_BLOCK_END}) AS (in_block, tags)",
     )
-    fields = store.register_sheets.only(places).each(lambda lane: lane.join(fields_in_registers(lane), places))
+    fields = only_sheets(store.register_sheets, places).each(lambda lane: lane.join(fields_in_registers(lane), places))
     # Cutting ranges reads the input twice. Staging is far cheaper than normalizing the sheets again, and counts it.
     fragments = stage_dense(union([component_tags, block_tags, fields.drop("sheet")]))
     tasks = tasks_for(fragments.sparkSession, fragments.count())

@@ -11,7 +11,7 @@ from regatlas.operators.blocks import HAS_IDENTITY, unmapped_blocks
 from regatlas.operators.joins import lookup, union
 from regatlas.operators.lanes import Lane
 from regatlas.operators.normalize import YIELDS_FIELDS, describe_rows
-from regatlas.operators.sheets import ROW, SHEET, per_sheet
+from regatlas.operators.sheets import ROW, SHEET, only_sheets, per_sheet
 from regatlas.sources.store import ADDRESS_SHEET, HEADERS, Store
 
 ISSUE_COLUMNS = ("workbook_id", "code", "sheet", "row_idx", "header", "severity")
@@ -126,7 +126,7 @@ def screen_workbooks(store: Store, *further: DataFrame) -> DataFrame:
     Only the few suspect sheets are normalized for that.
     """
     suspects = suspect_sheets(store)
-    on_rows = row_issues(store.register_sheets.only(suspects), ROW_ERRORS)
+    on_rows = row_issues(only_sheets(store.register_sheets, suspects), ROW_ERRORS)
     errors = union([workbook_issues(store).where("severity = 'error'"), on_rows, *further])
     return verdicts(store.workbooks, errors).select("workbook_id", "path", "modified_at", "accepted", "error_codes")
 

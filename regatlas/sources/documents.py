@@ -46,10 +46,15 @@ def _many(leaves=(), **nested: str) -> str:
     return f"ARRAY<STRUCT<{_members(leaves, **nested)}>>"
 
 
+def _component(blocks: str) -> str:
+    memory_maps = f"STRUCT<{_members(memoryMap=_many(['name'], addressBlock=blocks))}>"
+    return f"STRUCT<{_members(IDENTITY, memoryMaps=memory_maps)}, _corrupt_record: STRING>"
+
+
 _FIELDS = _many(_FIELD_LEAVES, resets=f"STRUCT<{_members(reset=_many(['value']))}>")
-_BLOCKS = _many(_BLOCK_LEAVES, register=_many(_REGISTER_LEAVES, field=_FIELDS))
-_MEMORY_MAPS = f"STRUCT<{_members(memoryMap=_many(['name'], addressBlock=_BLOCKS))}>"
-COMPONENT_SCHEMA = f"STRUCT<{_members(IDENTITY, memoryMaps=_MEMORY_MAPS)}, _corrupt_record: STRING>"
+COMPONENT_SCHEMA = _component(_many(_BLOCK_LEAVES, register=_many(_REGISTER_LEAVES, field=_FIELDS)))
+# All that `summarize_documents` uses. Spark doesn't prune unused values from an XML schema by itself.
+SUMMARY_SCHEMA = _component(_many(["name"], register=_many(["name"], field=_many(["name"]))))
 
 # The start tag of the root, which captures its prefix, and the gap between two like elements with that prefix.
 _ROOT_TAG = rb"<((?:[^\s<>:/]+:)?)component(?:\s[^<>]*)?>"
@@ -57,7 +62,11 @@ _CUT = rf"</%(opening)b({'|'.join(_CUT_BEFORE)})>(?=\s{{0,200}}<%(opening)b\1[\s
 
 
 def parse_documents(
-    spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, names: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    names: DataFrame | None = None,
+    schema: str = COMPONENT_SCHEMA,
 ) -> DataFrame:
     """One row per chunk of every document in a folder, or of those in `names`, with its nested `blocks` and its `text`.
 
@@ -71,7 +80,7 @@ def parse_documents(
     close = " ".join(f"WHEN '{name}' THEN '{end_tag(*reversed(outer))}'" for name, outer in around.items())
     text = f"concat(CASE starts_at {reopen} ELSE '' END, text, CASE stops_at {close} ELSE '' END)"
     parsed = derive(_with_usual_prefix(chunks), text=text).withColumn(
-        "root", F.from_xml("text", COMPONENT_SCHEMA, {"ignoreSurroundingSpaces": "false"})
+        "root", F.from_xml("text", schema, {"ignoreSurroundingSpaces": "false"})
     )
     parses = "root IS NOT NULL AND root._corrupt_record IS NULL AND is_valid_utf8(text)"
     # The parser stops at the end of the root element, so what follows has to be checked apart.

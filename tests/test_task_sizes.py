@@ -11,6 +11,7 @@ import pytest
 from regatlas.analysis.authoring import consensus_deviations
 from regatlas.analysis.reuse import Signatures
 from regatlas.functions.columns import named
+from regatlas.jobs.export import ResumableExport
 from regatlas.operators import sheets
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING, Lane, divide
 from regatlas.operators.render import render_documents
@@ -254,3 +255,30 @@ def test_fragments_reach_their_sort_from_scans_sized_by_rows(spark, store, monke
         render_documents(Store.read(spark, store), documents)
         sizes = task_sizes(scans[-1])
     assert sum(sizes) == 120 * 12 and sum(sizes) / len(sizes) < 3 * TASK_ROWS
+
+
+def test_a_partial_export_shuffles_only_the_rows_of_its_own_workbooks(spark, store, monkeypatch):
+    documents = spark.range(0, 120, 12).selectExpr("id AS workbook_id", "id || '.xml' AS xml_name")
+    lanes = first_arguments(monkeypatch, Lane, "only")
+    with setting(spark, SMALL_TASKS):
+        assert render_documents(Store.read(spark, store), documents).count() == 10 * 12
+        assert [lane.source.count() for lane in lanes] == [N_ROWS / 12]
+
+
+@pytest.mark.parametrize("heavy_ids", [(7, 9), (7, "NULL"), ("NULL", "NULL")])
+def test_scans_for_heavy_sheets_can_skip_other_workbooks(spark, store, tmp_path, heavy_ids):
+    merged = "CASE WHEN workbook_id < 20 THEN {} WHEN workbook_id < 40 THEN {} ELSE workbook_id END".format(*heavy_ids)
+    rows = read_table(spark, store, "register_rows").selectExpr("* EXCEPT (workbook_id)", f"{merged} AS workbook_id")
+    rows.write.parquet(f"{tmp_path}/register_rows.parquet")
+    with setting(spark, {HEAVY_ROWS_SETTING: "100"}):
+        _, sliced = sheets.divide_sheets(read_table(spark, str(tmp_path), "register_rows")).lanes
+    assert sliced.rows.count() == N_ROWS / 3
+    assert re.search(r"PushedFilters: \[[^]]*workbook_id", plan_of(sliced.rows))
+
+
+def test_the_export_report_equals_a_full_reading_without_building_unused_values(spark, store, tmp_path):
+    export = ResumableExport(Store.read(spark, store), str(tmp_path))
+    export.run()
+    report = export.report().drop("run_no")
+    assert "bitOffset" not in plan_of(report) and report.count() == 60
+    assert_same_rows(report, summarize_documents(parse_documents(spark, export.folder)))
