@@ -282,3 +282,20 @@ def test_the_export_report_equals_a_full_reading_without_building_unused_values(
     report = export.report().drop("run_no")
     assert "bitOffset" not in plan_of(report) and report.count() == 60
     assert_same_rows(report, summarize_documents(parse_documents(spark, export.folder)))
+
+
+def test_a_heavy_group_is_filled_in_tasks_sized_by_its_rows_and_not_its_weight(spark):
+    rows = spark.range(N_ROWS).selectExpr("0 AS key", "id AS place", "if(id % 50 = 0, id, NULL) AS value")
+    with setting(spark, SMALL_TASKS | {HEAVY_ROWS_SETTING: "100"}):
+        _, sliced = divide(rows, ["key"], weight="10 * count(*)").lanes
+        filled = sliced.fill_down("place", value="value")
+        assert len(task_sizes(filled)) == N_ROWS / TASK_ROWS
+        assert_same_rows(filled, [(0, place, place - place % 50) for place in range(N_ROWS)])
+
+
+@pytest.mark.parametrize("ids", [[], [None], [None, 3]])
+def test_a_list_of_sheets_may_be_empty_or_lack_workbook_ids(spark, store, ids):
+    wanted = spark.createDataFrame([(book, "uart") for book in ids], "workbook_id BIGINT, sheet STRING")
+    with setting(spark, SMALL_TASKS):
+        narrowed = sheets.only_sheets(Store.read(spark, store).register_sheets, wanted)
+        assert rows_of(narrowed.each(lambda lane: lane.rows), "workbook_id") == [(3,)] * 8 * ids.count(3)
