@@ -14,6 +14,7 @@ from regatlas.functions.columns import named
 from regatlas.jobs.export import ResumableExport
 from regatlas.operators import sheets
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING, Lane, divide
+from regatlas.operators.normalize import normalize_registers
 from regatlas.operators.render import render_documents
 from regatlas.operators.similarity import SetIndex
 from regatlas.plans import all_queries
@@ -299,3 +300,16 @@ def test_a_list_of_sheets_may_be_empty_or_lack_workbook_ids(spark, store, ids):
     with setting(spark, SMALL_TASKS):
         narrowed = sheets.only_sheets(Store.read(spark, store).register_sheets, wanted)
         assert rows_of(narrowed.each(lambda lane: lane.rows), "workbook_id") == [(3,)] * 8 * ids.count(3)
+
+
+def test_listed_heavy_sheets_are_sliced_without_scanning_the_store_again(spark, store, tmp_path):
+    merged = ("greatest(workbook_id, 19) AS workbook_id", "workbook_id * 8 + row_idx AS row_idx")
+    rows = read_table(spark, store, "register_rows").selectExpr("* EXCEPT (workbook_id, row_idx)", *merged)
+    rows.write.parquet(f"{tmp_path}/register_rows.parquet")
+    wanted = spark.range(19, 30).selectExpr("id AS workbook_id", "'uart' AS sheet")
+    with setting(spark, SMALL_TASKS | {HEAVY_ROWS_SETTING: "100"}):
+        narrowed = sheets.only_sheets(Store.read(spark, str(tmp_path)).register_sheets, wanted)
+        _, sliced = narrowed.lanes
+        assert not any("register_rows" in file for file in sliced.rows.inputFiles())
+        found = rows_of(normalize_registers(narrowed))
+    assert_same_rows(found, normalize_registers(rows.where("workbook_id < 30")))
