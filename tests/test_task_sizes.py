@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 
 from regatlas.analysis.authoring import consensus_deviations
 from regatlas.analysis.reuse import Signatures
@@ -313,3 +314,41 @@ def test_listed_heavy_sheets_are_sliced_without_scanning_the_store_again(spark,
         assert not any("register_rows" in file for file in sliced.rows.inputFiles())
         found = rows_of(normalize_registers(narrowed))
     assert_same_rows(found, normalize_registers(rows.where("workbook_id < 30")))
+
+
+FILLING_QUERIES = [
+    "expand_arrays",
+]
+
+
+@pytest.fixture(scope="module")
+def long_sheet_store(store, tmp_path_factory):
+    """The same store, with its register rows in two saves of one sheet. Some blanks reach back to its first row."""
+    folder = tmp_path_factory.mktemp("long")
+    shutil.copytree(store, folder, ignore=shutil.ignore_patterns("register_rows.*"), dirs_exist_ok=True)
+    rows = []
+    for book in range(2):
+        for row, field in enumerate(("en", None, "rsvd", "2x", "mode", "busy", "irq", "data") * (N_ROWS // 16)):
+            name = f"r{row}" if row % 16 else f"lane{row}{{n}}, n=0~1"
+            head = (None, None) if row % 8 else (hex(row), name)
+            tail = (None if row else "RW", None if row % 70 else str((book + row // 70) % 2))
+            rows.append((book, "uart", row + 1, *head, field, f"[{row % 8}]", "1", *tail))
+    pq.write_table(as_table("register_rows", rows), folder / "register_rows.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", FILLING_QUERIES)
+def test_heavy_sheets_are_not_sorted_to_find_what_their_bands_inherit(spark, long_sheet_store, monkeypatch, name):
+    sorted_rows, agg = [], GroupedData.agg
+
+    def noting(grouped, *columns):
+        summary = agg(grouped, *columns)
+        if {"_band", "addr"} <= set(summary.columns):
+            sorted_rows.append(grouped._df.count())
+        return summary
+
+    monkeypatch.setattr(GroupedData, "agg", noting)
+    with setting(spark, {HEAVY_ROWS_SETTING: "470"}):
+        found = all_queries()[name](spark, long_sheet_store).toArrow()
+    assert_same_rows(rows_of(found), rows_of(by_sql(long_sheet_store, name), *found.column_names))
+    assert found.num_rows > 0 and 0 < max(sorted_rows) < N_ROWS / 8
