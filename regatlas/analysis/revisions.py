@@ -12,7 +12,7 @@ from regatlas.operators.joins import lookup
 from regatlas.operators.lanes import Lane, divide, latest, running, spread, total
 from regatlas.operators.normalize import normalize_registers
 from regatlas.operators.registers import FIELD_NAMES, registers
-from regatlas.operators.sheets import CELLS, REGISTER, SHEET
+from regatlas.operators.sheets import CELLS, REGISTER, SHEET, candidate_sheets
 from regatlas.operators.validation import screen_workbooks
 from regatlas.sources.store import SAVE_ORDER, Store
 from regatlas.storage.scratch import stage
@@ -35,7 +35,7 @@ def revision_diff(store: Store, pairs: DataFrame | None = None) -> DataFrame:
     """
     pairs = consecutive_versions(store) if pairs is None else pairs
     edited = stage(_edited_sheets(store.register_rows, pairs))
-    lanes = store.register_sheets.only(edited)
+    lanes = candidate_sheets(store.register_sheets, edited)
     fields = lanes.each(lambda sheets: sheets.join(_first_fields(sheets), edited))
     keys = ("sheet", "reg", "field")
     compared = _old_and_new(spread(fields, ("later_id", "previous_id", *keys), lanes.tasks), keys, COMPARED)

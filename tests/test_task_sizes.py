@@ -11,6 +11,7 @@ from pyspark.sql import GroupedData
 
 from regatlas.analysis.authoring import consensus_deviations
 from regatlas.analysis.reuse import Signatures
+from regatlas.analysis.revisions import revision_diff
 from regatlas.functions.columns import named
 from regatlas.jobs.export import ResumableExport
 from regatlas.operators import sheets
@@ -352,3 +353,22 @@ def test_heavy_sheets_are_not_sorted_to_find_what_their_bands_inherit(spark, lon
         found = all_queries()[name](spark, long_sheet_store).toArrow()
     assert_same_rows(rows_of(found), rows_of(by_sql(long_sheet_store, name), *found.column_names))
     assert found.num_rows > 0 and 0 < max(sorted_rows) < N_ROWS / 8
+
+
+@pytest.mark.parametrize("most_ids", [1_000, 10])
+def test_edited_sheets_are_picked_without_sorting_the_others(spark, store, monkeypatch, most_ids):
+    monkeypatch.setattr(sheets, "MAX_BROADCAST_IDS", most_ids, raising=False)
+    with setting(spark, SMALL_TASKS):
+        found = all_queries()["revision_diff"](spark, store)
+        joins = re.findall(r"(\w+)Join .*LeftSemi", plan_of(found))
+        assert_same_rows(found, rows_of(by_sql(store, "revision_diff"), *found.columns))
+    assert joins == ["BroadcastHash" if most_ids > 120 else "ShuffledHash"]
+
+
+def test_a_sheet_that_only_shares_its_hash_with_an_edited_one_changes_no_diff(spark, store, monkeypatch):
+    monkeypatch.setattr(sheets, "row_hash", lambda *key: "0L")
+    pairs = spark.range(1).selectExpr("id + 1 AS workbook_id", "id AS previous_id")
+    found = revision_diff(Store.read(spark, store), pairs)
+    expected = [row for row in rows_of(by_sql(store, "revision_diff"), *found.columns) if row[0] == 1]
+    assert expected
+    assert_same_rows(found, expected)
