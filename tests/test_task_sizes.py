@@ -320,6 +320,7 @@ def test_listed_heavy_sheets_are_sliced_without_scanning_the_store_again(spark,
 FILLING_QUERIES = [
     "expand_arrays",
     "lead_register_names",
+    "register_widths",
 ]
 
 
