@@ -321,6 +321,7 @@ FILLING_QUERIES = [
     "expand_arrays",
     "lead_register_names",
     "register_widths",
+    "array_specs",
 ]
 
 
