@@ -323,6 +323,7 @@ FILLING_QUERIES = [
     "register_widths",
     "array_specs",
     "largest_expansions",
+    "invalid_names",
 ]
 
 
