@@ -324,6 +324,7 @@ FILLING_QUERIES = [
     "array_specs",
     "largest_expansions",
     "invalid_names",
+    "drop_incomplete",
 ]
 
 
