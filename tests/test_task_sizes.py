@@ -325,6 +325,7 @@ FILLING_QUERIES = [
     "largest_expansions",
     "invalid_names",
     "drop_incomplete",
+    "dropped_rows",
 ]
 
 
