@@ -326,6 +326,7 @@ FILLING_QUERIES = [
     "invalid_names",
     "drop_incomplete",
     "dropped_rows",
+    "element_names",
 ]
 
 
