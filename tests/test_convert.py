@@ -6,8 +6,12 @@ from datetime import timedelta
 import pytest
 
 from regatlas.cli import main
+from regatlas.jobs import convert
 from regatlas.jobs.convert import XmlFolder, convert_folders_strict
+from regatlas.operators.versions import newest_arrivals
 from regatlas.plans import components, files, streams
+from regatlas.sources.store import Store
+from regatlas.sources.workbooks import load_store
 from regatlas.storage.tables import Table
 from tests.support.frames import assert_same_rows, by_sql, rows_of
 from tests.support.model import expected_folder, read_folder
@@ -77,6 +81,49 @@ def test_an_update_touches_only_the_documents_that_change(spark, tmp_path):
     assert folder.ledger.read().count() == len(early + late)
 
 
+def test_an_update_reads_its_files_a_few_times_and_what_it_derives_from_them_once(spark, tmp_path, monkeypatch):
+    reads = {}
+
+    def counted(name, rows):
+        passes = reads[name] = spark.sparkContext.accumulator(0)
+
+        def note(batches):
+            passes.add(1)
+            return batches
+
+        return rows.coalesce(1).mapInArrow(note, rows.schema)
+
+    def counted_store(batch):
+        store = load_store(batch)
+        return Store(lambda name: counted(name, getattr(store, name)))
+
+    folder = XmlFolder(spark, str(tmp_path))
+    folder.update(files_of(spark, [Workbook(1)]))
+    monkeypatch.setattr(convert, "load_store", counted_store)
+    monkeypatch.setattr(convert, "newest_arrivals", lambda *saves: counted("documents", newest_arrivals(*saves)))
+    folder.update(counted("files", files_of(spark, [Workbook(1), Workbook(2, saved=HOUR, sheets=SHORTER)])))
+
+    once = dict.fromkeys(["workbooks", "sheets", "vendor_rows", "address_rows", "documents"], 1)
+    assert {name: passes.value for name, passes in reads.items()} == {"files": 4, "register_rows": 4, **once}
+    assert rows_of(folder.status()) == [("soc.xml", 2, 2, 0, 1, 2)]
+
+
+def test_an_update_takes_empty_batches_null_cells_and_repeated_ids(spark, tmp_path):
+    books = [Workbook(5, path="twice"), Workbook(5, path="twice"), Workbook(None, path="no_id"), Workbook(6, path=None)]
+    odd, folder = files_of(spark, [None, b"", *books]), XmlFolder(spark, str(tmp_path))
+    folder.update(files_of(spark, []))
+    assert not folder.ledger.exists()
+
+    for batch in (files_of(spark, [Workbook(9)]), odd, odd.where("file_id IS NOT NULL"), files_of(spark, [])):
+        folder.update(batch)
+    assert len(folder.ledger.live_commits()) == 2
+    assert set(read_folder(tmp_path / "xml")) == {"soc.xml", "twice.xml"}
+    # Within a batch, each copy of an id meets the digest of each.
+    assert_same_rows(
+        folder.status(), [("soc.xml", 9, 1, 2, 3, 6), ("twice.xml", 5, 4, 0, 3, 6), (None, None, 0, 1, None, None)]
+    )
+
+
 def test_one_failure_holds_back_its_folder_and_no_other(spark, tmp_path):
     books = [
         *(
