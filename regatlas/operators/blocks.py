orphan_sheets: find the orphans first and shuffle only their rows

Symptom: Nearly every register row was shuffled and sorted, only to be dropped because a block names its sheet.
Evidence: On 0.05 GB of input the query wrote 114 MB of shuffle and read 116 MB; 104 MB of that were 4,006,743 register rows, of which 269,068 belong to orphans.
Fix: Stage the list of orphans and screen rows in the scan with hash ranges in a fixed number of buckets, so the broadcast has a ceiling at any size; the exact join still follows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 596 -> 490 s, shuffle 1.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 250 -> 177 MB; at 6 GB of input CPU 1992 -> 1548 s, shuffle 7.13 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 5.39 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 253 -> 305 MB; with hot keys, at 1 GB of input CPU 775 -> 679 s, shuffle 1.15 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.89 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 391 -> 205 MB.

@@ -6,8 +6,9 @@ from regatlas.functions.columns import derive, named
 from regatlas.operators.joins import lookup
 from regatlas.operators.lanes import Lane, running, total
 from regatlas.operators.registers import number_registers, registers, sheet_totals
-from regatlas.operators.sheets import SHEET
+from regatlas.operators.sheets import SHEET, rare_sheets
 from regatlas.sources.store import Store
+from regatlas.storage.scratch import stage
 
 IDENTITY = ("vendor", "library", "name", "version")
 HAS_IDENTITY = " AND ".join(f"{column} IS NOT NULL" for column in IDENTITY)
@@ -64,8 +65,8 @@ def unused_sheets(store: Store) -> DataFrame:
 
 def orphan_sheets(store: Store) -> DataFrame:
     """The unused sheets, with the numbers of registers and fields that thereby miss the export."""
-    unused = unused_sheets(store)
-    return with_sheet_totals(unused, sheet_totals(store.register_sheets.only(unused)))
+    unused = stage(unused_sheets(store))
+    return with_sheet_totals(unused, sheet_totals(rare_sheets(store.register_sheets, unused)))
 
 
 def block_register_counts(store: Store) -> DataFrame:

@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regatlas.functions.columns import named
+from regatlas.functions.hashing import row_hash
 from regatlas.storage.scratch import stage
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_IDS = 1_000_000
+FILTER_BUCKETS = 1_000_000
 
 
 def lookup(many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,6 +52,19 @@ def id_filter(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]
     return lambda table: lookup(table.where(in_span), wanted, column, "left_semi")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are in `wanted` and some others, picked without a shuffle of the rows ahead of an exact join.
+
+    The list is reduced to the lowest and highest hash in each of `FILTER_BUCKETS` buckets. So however long it gets,
+    no more rows than that are broadcast. A list as long as that lets about a tenth of the other keys through.
+    """
+    hashed = row_hash(*keys)
+    bucket = f"pmod({hashed}, {FILTER_BUCKETS})"
+    spans = wanted.groupBy(*named(_bucket=bucket)).agg(*named(_lowest=f"min({hashed})", _highest=f"max({hashed})"))
+    in_span = F.expr(f"{bucket} = _bucket AND {hashed} BETWEEN _lowest AND _highest")
+    return rows.join(F.broadcast(spans), in_span, "left_semi")
+
+
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

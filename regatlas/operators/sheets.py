@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from regatlas.functions import cells
 from regatlas.functions.columns import derive, named
 from regatlas.functions.hashing import row_hash
-from regatlas.operators.joins import MAX_BROADCAST_IDS, id_filter
+from regatlas.operators.joins import MAX_BROADCAST_IDS, id_filter, likely_matches
 from regatlas.operators.lanes import Lane, Lanes, deal, heavy_rows
 from regatlas.storage.scratch import stage, stage_dense
 
@@ -61,6 +61,13 @@ def candidate_sheets(sheets: Lanes, wanted: DataFrame) -> Lanes:
     return replace(sheets, lanes=[ordinary, *Lanes(heavy).only(wanted).lanes])
 
 
+def rare_sheets(sheets: Lanes, wanted: DataFrame) -> Lanes:
+    """Just the sheets on a staged list that is a small share of all. Most others are dropped before the shuffle."""
+    ordinary, *heavy = sheets.lanes
+    ordinary = replace(ordinary, source=likely_matches(ordinary.source, wanted, SHEET))
+    return replace(sheets, lanes=[ordinary, *heavy]).only(wanted)
+
+
 def per_sheet(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a computation on one `Lane` of sheets also take `Lanes`, or a plain frame of register rows."""
 

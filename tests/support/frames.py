@@ -39,6 +39,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows the shuffles in the frame's plan write."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def setting(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -6,6 +6,7 @@ import pytest
 
 from regatlas.functions.columns import derive, named
 from regatlas.operators import joins
+from regatlas.operators.blocks import orphan_sheets
 from regatlas.operators.joins import id_filter, lookup
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING, Lane, divide, greatest, latest, least, total
 from regatlas.operators.normalize import describe_rows, forward_fill
@@ -15,7 +16,7 @@ from regatlas.operators.sheets import divide_sheets
 from regatlas.operators.validation import ROW_ERRORS, row_issues, suspect_sheets
 from regatlas.plans import components, quality, registers
 from regatlas.sources.store import Store, read_table
-from tests.support.frames import assert_same_rows, plan_of, rows_of, setting
+from tests.support.frames import assert_same_rows, plan_of, rows_of, setting, shuffled_rows
 from tests.support.workbooks import as_table
 
 # What a session with 24 cores and tables too large to broadcast or coalesce would do.
@@ -166,3 +167,42 @@ def test_screening_skips_only_sheets_without_errors(spark, odd_store):
     rows = read_table(spark, odd_store, "register_rows")
     faulty, everything = (set(rows_of(frame, "workbook_id", "sheet")) for frame in (row_issues(rows, ROW_ERRORS), rows))
     assert set() < faulty <= set(rows_of(suspect_sheets(Store.read(spark, odd_store)))) < everything
+
+
+def test_only_the_rows_of_orphan_sheets_are_shuffled(spark):
+    rows = derive(one_register(spark, 10_000), workbook_id="row_idx % 2", sheet="'s' || row_idx % 50", reg="'all'")
+    sheets = spark.range(50).selectExpr("id % 2 AS workbook_id", "'s' || id AS sheet")
+    blocks = sheets.where("sheet <> 's7'").withColumnRenamed("sheet", "block")
+    with setting(spark, LIKE_A_CLUSTER):
+        orphans = orphan_sheets(Store.of(sheets=sheets, address_rows=blocks, register_rows=rows))
+        assert 200 <= shuffled_rows(orphans) < 400
+        assert rows_of(orphans) == [(1, "s7", 1, 200)]
+
+
+@pytest.mark.parametrize("buckets", [1, 1_000])
+def test_orphan_sheets_may_be_empty_repeated_or_lack_their_keys(spark, monkeypatch, buckets):
+    monkeypatch.setattr(joins, "FILTER_BUCKETS", buckets, raising=False)
+    filled = [*((book, "uart") for book in range(20)), (1, ""), (None, "uart"), (1, None)]
+    unlisted, empty = (1, "unlisted"), (1, "empty")
+
+    def orphans(listed):
+        tables = {
+            "sheets": listed * 2,
+            "address_rows": [*((book, 1, "uart") for book in (None, *range(2, 20))), (1, 1, None), (1, 2, "UART")],
+            "register_rows": [(*sheet, row, "0x0", "r", "f") for sheet in (*filled, unlisted) for row in (1, 2, 2)],
+        }
+        return orphan_sheets(Store(lambda name: spark.createDataFrame(as_table(name, tables[name]))))
+
+    counted = [(0, "uart", 1, 2), (1, "uart", 1, 2), (1, "", 1, 2)]
+    assert_same_rows(orphans([*filled, empty]), [*counted, (*empty, 0, 0), (None, "uart", 0, 0), (1, None, 0, 0)])
+    assert_same_rows(orphans([]), [])
+
+
+@pytest.mark.parametrize(("n_wanted", "most_others"), [(100, 1_500), (5_000, 5_000)])
+def test_a_list_of_any_length_keeps_its_matches_with_a_bounded_broadcast(spark, monkeypatch, n_wanted, most_others):
+    sent = []
+    monkeypatch.setattr(joins, "FILTER_BUCKETS", 100)
+    monkeypatch.setattr(joins.F, "broadcast", lambda rows: sent.append(rows.count()) or rows)
+    kept = joins.likely_matches(spark.range(10_000), spark.range(n_wanted), ["id"])
+    assert_same_rows(kept.where(f"id < {n_wanted}"), spark.range(n_wanted))
+    assert kept.count() - n_wanted < most_others and max(sent) <= 100
