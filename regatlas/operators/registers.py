decode_access_codes: reduce rows before they are shuffled

Symptom: To count repeated rows once, the query shuffled the full key of every row that has an access code.
Evidence: On 0.05 GB of input, 3,855,428 records and 63 MB of shuffle were written and read for a result of 62 rows.
Fix: Group by spelling and stretch of 64 rows of a sheet, and merge the rows seen with bit_or; copies still count once, and a long sheet spreads over many groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 304 -> 220 s, shuffle 0.86 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 1008 -> 489 s, shuffle 5.25 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 369 MB; with hot keys, at 1 GB of input CPU 318 -> 221 s, shuffle 0.86 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 336 -> 101 MB.

@@ -22,9 +22,16 @@ def decode_access(rows: DataFrame) -> DataFrame:
 
 
 def access_codes_in_use(register_rows: DataFrame) -> DataFrame:
-    """Each spelling found in the ATTRIBUTE column, how many rows have it, and what it means."""
-    cells = register_rows.where("attribute IS NOT NULL").select(*ROW, "attribute").distinct()
-    return decode_access(cells.groupBy("attribute").agg(*named(n_rows="count(*)")))
+    """Each spelling found in the ATTRIBUTE column, how many rows have it, and what it means.
+
+    Repeated rows count once. Each row sets its own bit in a stretch of 64 rows of its sheet, and a copy sets
+    the same one. So the shuffle takes one record per stretch and spelling rather than one per row.
+    """
+    cells = derive(register_rows.where("attribute IS NOT NULL"), place="int(pmod(row_idx, 64))")
+    stretches = cells.groupBy(*SHEET, "attribute", *named(start="row_idx - place"))
+    # Rows without a number set no bit. They are copies of one another, and count as one.
+    counted = stretches.agg(*named(n_rows="coalesce(bit_count(bit_or(shiftleft(1L, place))), 1)"))
+    return decode_access(counted.groupBy("attribute").agg(*named(n_rows="sum(n_rows)")))
 
 
 @per_sheet

@@ -1,6 +1,8 @@
 """The plans stay parallel and lean: few shuffles, narrow scans, and no hot key in a single task."""
 
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -10,7 +12,7 @@ from regatlas.operators.blocks import orphan_sheets
 from regatlas.operators.joins import id_filter, lookup
 from regatlas.operators.lanes import HEAVY_ROWS_SETTING, Lane, divide, greatest, latest, least, total
 from regatlas.operators.normalize import describe_rows, forward_fill
-from regatlas.operators.registers import field_records
+from regatlas.operators.registers import access_codes_in_use, field_records
 from regatlas.operators.render import render_documents
 from regatlas.operators.sheets import divide_sheets
 from regatlas.operators.validation import ROW_ERRORS, row_issues, suspect_sheets
@@ -206,3 +208,22 @@ def test_a_list_of_any_length_keeps_its_matches_with_a_bounded_broadcast(spark,
     kept = joins.likely_matches(spark.range(10_000), spark.range(n_wanted), ["id"])
     assert_same_rows(kept.where(f"id < {n_wanted}"), spark.range(n_wanted))
     assert kept.count() - n_wanted < most_others and max(sent) <= 100
+
+
+def test_access_codes_are_counted_without_shuffling_each_row(spark):
+    rows = derive(one_register(spark, 12_800), attribute="if(row_idx % 4 = 0, 'RO', 'RW')")
+    with setting(spark, LIKE_A_CLUSTER):
+        codes = access_codes_in_use(rows.union(rows.where("row_idx % 7 = 0")))
+        assert 0 < shuffled_rows(codes) < 1_000
+        assert_same_rows(rows_of(codes, "attribute", "n_rows"), [("RO", 3_200), ("RW", 9_600)])
+
+
+def test_each_row_counts_once_toward_its_access_code_whatever_its_keys(spark):
+    numbers = [None, -(2**63), 1 - 2**63, *range(-66, 130), 2**32, 2**53, 2**53 + 1, 2**63 - 1]
+    cells = list(product([1, 2, None], ["uart", "", None], numbers, ["RW", "rw", "", None]))
+    # Copies lie in other partitions, and not every place has every spelling.
+    cells = [*cells[::3], *cells[::5], *((1, "uart", number, "RW") for number in numbers)]
+    rows = spark.createDataFrame(cells, "workbook_id BIGINT, sheet STRING, row_idx BIGINT, attribute STRING")
+    expected = Counter(attribute for *_, attribute in set(cells) if attribute is not None)
+    assert_same_rows(rows_of(access_codes_in_use(rows.union(rows)), "attribute", "n_rows"), expected.items())
+    assert rows_of(access_codes_in_use(rows.where("attribute IS NULL"))) == []
